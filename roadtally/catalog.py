@@ -19,11 +19,13 @@ from roadtally.plans.names.nearest import nearest_make
 from roadtally.plans.names.variants import name_variant_groups
 from roadtally.plans.partitions.audits import batch_ledger, offset_gaps, partition_balance
 from roadtally.plans.partitions.intake import capped_catch_up, intake_cap_backlog
+from roadtally.plans.published.clocks import publisher_clock_offsets
 from roadtally.plans.published.gaps import publish_gaps
 from roadtally.plans.published.totals import count_reconciliation, history_serving_view, published_rollup
 from roadtally.plans.readers.commits import commit_delay, commit_rewinds, consumer_lag_history
 from roadtally.plans.readers.launches import downtime_losses, subscribed_run_counts
 from roadtally.plans.readers.restarts import replay_from_time, resume_from_commits
+from roadtally.plans.readers.stops import uncommitted_at_stop
 from roadtally.plans.sends.reports import ack_report, delivery_audit, send_outages
 from roadtally.plans.sends.resend import resend_failed
 from roadtally.plans.upkeep.corrections import late_correction_merge
@@ -42,77 +44,89 @@ from roadtally.streaming.upserts import (
     running_totals_upsert,
 )
 from roadtally.streaming.validation import quarantine_malformed, read_count_records
-from roadtally.streaming.windows import event_time_counts, sliding_counts, surge_alerts
+from roadtally.streaming.windows import daily_name_counts, event_time_counts, sliding_counts, surge_alerts
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     query.__name__: query
     for query in (
-        archive_messages,
+        # The counting, echo and sending jobs
         count_and_publish_job,
         count_and_print_job,
         count_job_restart,
+        count_job_strict,
         echo_job,
         echo_sample,
-        decayed_name_counts,
-        approx_frequent_names,
-        known_make_counts,
-        sender_sessions,
-        silent_senders,
         send_keyed,
         send_unkeyed_metrics,
-        ack_latency_quantiles,
-        running_totals_upsert,
-        latest_value_per_key,
-        latest_count_upsert,
-        deduplicated_counts,
+        # Lines and their quality
+        decode_messages,
+        parse_lines,
         quarantine_malformed,
-        read_count_records,
-        event_time_counts,
-        sliding_counts,
-        surge_alerts,
-        recount_echo_files,
+        repair_rejects,
+        sender_quality,
+        arrival_delay_quantiles,
+        late_data_loss,
+        # Counts from stored messages
+        count_by_name,
+        count_by_interval,
+        compact_batch_counts,
+        late_correction_merge,
         replay_count_messages,
-        count_job_strict,
+        recount_echo_files,
+        suppress_resent_lines,
         watched_name_series,
         daily_leaderboard,
         approx_distinct_counts,
-        count_by_name,
-        suppress_resent_lines,
-        arrival_delay_quantiles,
-        late_data_loss,
-        decode_messages,
-        parse_lines,
-        sender_quality,
-        traffic_anomalies,
-        hourly_name_forecast,
-        sender_segments,
-        nearest_make,
-        name_variant_groups,
+        # Tables and alerts kept up by a stream
+        archive_messages,
+        running_totals_upsert,
+        deduplicated_counts,
+        latest_value_per_key,
+        daily_name_counts,
+        event_time_counts,
+        sliding_counts,
+        surge_alerts,
+        sender_sessions,
+        silent_senders,
+        known_make_counts,
+        decayed_name_counts,
+        approx_frequent_names,
+        # Partitions
         batch_ledger,
         offset_gaps,
         partition_balance,
         capped_catch_up,
         intake_cap_backlog,
-        publish_gaps,
-        published_rollup,
-        history_serving_view,
-        count_reconciliation,
+        # Reader groups and launches
+        resume_from_commits,
+        replay_from_time,
         consumer_lag_history,
         commit_delay,
         commit_rewinds,
         subscribed_run_counts,
         downtime_losses,
-        resume_from_commits,
-        replay_from_time,
+        uncommitted_at_stop,
+        # Published counts
+        read_count_records,
+        latest_count_upsert,
+        published_rollup,
+        history_serving_view,
+        count_reconciliation,
+        publish_gaps,
+        publisher_clock_offsets,
+        # Sends
         ack_report,
+        ack_latency_quantiles,
         delivery_audit,
         send_outages,
         resend_failed,
-        late_correction_merge,
-        count_by_interval,
-        compact_batch_counts,
-        repair_rejects,
+        # Spellings and models
+        name_variant_groups,
+        nearest_make,
+        hourly_name_forecast,
+        sender_segments,
+        traffic_anomalies,
     )
 }

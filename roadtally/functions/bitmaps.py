@@ -34,4 +34,23 @@ def mask_holds(mask: ColumnOrName, number: ColumnOrName) -> Column:
 
 def count_below(mask: ColumnOrName, number: ColumnOrName) -> Column:
     """How many values below ``number`` the mask of its word holds."""
-    return F.bit_count(as_column(mask).bitwiseAND(F.bitwise_not(_shifted(-1, number))))
+    return F.bit_count(mask_below(mask, number))
+
+
+def mask_below(mask: ColumnOrName, number: ColumnOrName) -> Column:
+    """The mask without ``number`` and the values above it."""
+    return as_column(mask).bitwiseAND(F.bitwise_not(_shifted(-1, number)))
+
+
+def run_starts(mask: ColumnOrName) -> Column:
+    """The mask of those values whose predecessor is not in the mask."""
+    return as_column(mask).bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+
+
+def number_at(word: ColumnOrName, place: Column | int) -> Column:
+    return F.shiftleft(word, WORD_BITS) + place
+
+
+def highest_in(word: ColumnOrName, mask: ColumnOrName) -> Column:
+    """The greatest value in a word's mask; null if the mask is empty."""
+    return F.when(as_column(mask) != 0, number_at(word, F.length(F.bin(mask)) - 1))

@@ -48,7 +48,9 @@ def event_time_of(line: ColumnOrName) -> Column:
 
 def extra_fields_of(line: ColumnOrName) -> Column:
     """How many fields of a named line follow the name."""
-    return F.size(F.split(F.rtrim(decode_utf8(line), F.lit(",")), ",")) - 2
+    text = _as_text(line)
+    fields = F.size(F.split(F.rtrim(decode_utf8(line), F.lit(",")), ","))
+    return F.when(F.substring_index(text, ",", 2) == text, 0).otherwise(fields - 2)
 
 
 def reject_reason(line: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\b": r"\b", "\t": r"\t", "\n": r"\n",
 # which makes a record safe to embed in HTML and JavaScript.
 MARKUP_CHARACTERS = "<>&='\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
+_AS_WRITTEN = r'\A\{"name":"[^"\\\x00-\x1f]*+","total":[1-9]\d{0,8},"date_time":"[\d :-]{19}"\}\z'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MEMBERS = "struct<name: variant, total: variant, date_time: string>"
 
@@ -48,29 +49,48 @@ def record_json(name: ColumnOrName, total: ColumnOrName, date_time: ColumnOrName
     )
 
 
-def record_members(text: ColumnOrName) -> Column:
-    """The three members, still untyped, of a text that is exactly one JSON object; else null.
+def is_as_written(text: ColumnOrName) -> Column:
+    """Whether a text is laid out as :func:`record_json` writes it, with nothing escaped. Most are."""
+    return as_column(text).rlike(_AS_WRITTEN)
+
+
+def cut_members(text: ColumnOrName) -> dict[str, Column]:
+    """The members of a text that :func:`is_as_written`, several times faster than a JSON parser gets them."""
+
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+    total = F.substring_index(F.substring_index(before_quote(7), ":", -1), ",", 1)
+    return {"name": before_quote(4), "total": total.cast("int"), "date_time": before_quote(10)}
+
+
+def parse_sealed(text: ColumnOrName) -> Column:
+    """Parse any text as standard JSON, for :func:`sole_object`.
 
     Spark's parser stops after the first value and overlooks what follows. The text is therefore
-    parsed inside an array, followed by a seal that holds the text's own hash. The seal comes out
-    as the second element only if the text was one whole value.
+    parsed inside an array, followed by a seal that holds the text's own hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"date_time":"'), seal, F.lit('"}]'))
-    parsed = F.array(F.from_json(sealed, f"array<{_MEMBERS}>", _STANDARD_JSON))
-    intact = F.filter(parsed, lambda elements: F.get(elements, 1)["date_time"] == seal)
-    return F.get(F.get(intact, 0), 0)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"date_time":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(sealed, f"array<{_MEMBERS}>", _STANDARD_JSON)
+
+
+def sole_object(parsed: ColumnOrName, text: ColumnOrName) -> Column:
+    """The parsed object, or null unless the seal came right after it, so that it was the whole text."""
+    return F.when(F.get(parsed, 1)["date_time"] == _seal(text), F.get(parsed, 0))
 
 
-def json_string(member: Column) -> Column:
-    """The member's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def typed_members(record: Column) -> dict[str, Column]:
+    """The members of a :func:`sole_object`. A name must be a string and a total a plain 32-bit integer."""
+    name, total = record["name"], record["total"]
+    return {
+        "name": F.when(F.schema_of_variant(name) == "STRING", name.cast("string")),
+        "total": F.when(F.schema_of_variant(total) == "BIGINT", total.try_cast("int")),
+        "date_time": record["date_time"],
+    }
 
 
-def json_count(member: Column) -> Column:
-    """The member's value if it is a plain, positive JSON integer that fits 32 bits, else null."""
-    number = member.try_cast("int")
-    return F.when((F.schema_of_variant(member) == "BIGINT") & (number > 0), number)
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def send_time_key() -> Column:

@@ -21,10 +21,8 @@ TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 def parse_time(text: ColumnOrName) -> Column:
     """The instant that a ``yyyy-MM-dd HH:mm:ss`` text states; null for any other text."""
     text = as_column(text)
-    day = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long")
-    hour, minute, second = (text.substr(start, 2).cast("int") for start in (12, 15, 18))
-    seconds = day * DAY + hour * HOUR + minute * MINUTE + second
-    return F.when(text.rlike(TIME_PATTERN), F.timestamp_seconds(seconds))
+    wall_clock = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.timestamp_seconds(F.unix_timestamp(wall_clock))
 
 
 def format_time(time: ColumnOrName) -> Column:

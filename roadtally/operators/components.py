@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_tidy(edges))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        targets = _merge_targets(edges, seed=len(merges))
+        # Going on to the target's own target saves about every third pass.
+        merges.append(materialize(_relabel(targets.toDF("node", "target"), "target", targets).toDF("_from", "_to")))
         edges = materialize(_tidy(_relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])))
     components = merges[0].toDF("node", "component")
     for merge in merges[1:]:

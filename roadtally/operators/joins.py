@@ -1,6 +1,8 @@
 """Joins of the large message tables with sides that are usually, but not provably, small."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.text import byte_length
@@ -13,7 +15,7 @@ SPAN_BUCKET_SECONDS = 6 * HOUR
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows of a flat table take, from their real contents."""
+    """About how much memory the rows take, from their real contents. Columns must not be nested."""
     lengths = [byte_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("long"))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
@@ -33,14 +35,14 @@ def lookup_side(side: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(side))
 
 
-def join_spans(points: DataFrame, spans: DataFrame, key: str, time: str, start: str, end: str) -> DataFrame:
-    """Pair each point with the spans of its ``key`` for which ``start <= time < end``.
+def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, start: str, end: str) -> DataFrame:
+    """Pair each point with the spans of its ``keys`` for which ``start <= time < end``.
 
     A null ``start`` or ``end`` leaves that side open. Spans are listed under every time bucket they
-    reach into, so a point is compared with the spans around it and not with all spans of its key.
+    reach into, so a point is compared with the spans around it and not with all spans of its keys.
     """
 
-    def bucket(column: str):
+    def bucket(column: str) -> Column:
         return period_number(column, SPAN_BUCKET_SECONDS)
 
     first, last = points.agg(F.min(bucket(time)), F.max(bucket(time))).first()
@@ -51,7 +53,7 @@ def join_spans(points: DataFrame, spans: DataFrame, key: str, time: str, start:
     not_over = F.col(end).isNull() | (F.col(time) < F.col(end))
     return (
         points.withColumn("_bucket", bucket(time))
-        .join(lookup_side(spans.withColumn("_bucket", F.explode(buckets))), [key, "_bucket"])
+        .join(lookup_side(spans.withColumn("_bucket", F.explode(buckets))), [*keys, "_bucket"])
         .where(begun & not_over)
         .drop("_bucket")
     )

@@ -1,8 +1,9 @@
 """Row-by-row steps on raw messages. They work alike on stored tables and on streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.functions.columns import computed_once
 from roadtally.functions.lines import echo_line, event_time_of, has_name, name_of, reject_reason
 from roadtally.functions.text import decode_utf8
 from roadtally.sources.tables import MESSAGE_SCHEMA, POSITION
@@ -32,14 +33,13 @@ def rejects(messages: DataFrame) -> DataFrame:
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("event_time", event_time_of("msg_value"))
+    """All messages, with an ``event_time`` that is null where the line states no readable time."""
+    return messages.withColumn("event_time", computed_once(event_time_of("msg_value")))
 
 
 def timed(messages: DataFrame) -> DataFrame:
-    """The messages that have both a ``name`` and a readable ``event_time``."""
-    # A filter is not pushed through a generator, so the time is parsed once and not once per use.
-    event_time = F.explode(F.array(event_time_of("msg_value")))
-    return named(messages).withColumn("event_time", event_time).where(F.col("event_time").isNotNull())
+    """The messages that have both a ``name`` and an ``event_time``."""
+    return with_event_time(named(messages)).where(F.col("event_time").isNotNull())
 
 
 def with_sender(messages: DataFrame) -> DataFrame:
@@ -58,9 +58,3 @@ def echo_lines(messages: DataFrame) -> DataFrame:
 def drop_empty(outgoing: DataFrame) -> DataFrame:
     """The rows whose ``value`` is worth sending: not null and not empty."""
     return outgoing.where(F.col("value") != "")
-
-
-def latest_time(rows: DataFrame, time: str) -> Column:
-    """The greatest ``time`` of a stored table as a constant, which scans can skip files by."""
-    micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -1,13 +1,28 @@
-"""Counting and ranking messages by position, so that copies of a message count once."""
+"""Counting and ranking messages by position, so that copies of a message count once.
+
+Positions are packed into bit masks where they are read, and only the masks are shuffled.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.bitmaps import WORD_BITS, WORD_SIZE, bit_of, count_below, mask_holds, word_of
+from roadtally.functions.bitmaps import (
+    WORD_SIZE,
+    bit_of,
+    count_below,
+    highest_in,
+    mask_below,
+    mask_holds,
+    number_at,
+    run_starts,
+    word_of,
+)
 from roadtally.functions.columns import ColumnOrName, or_zero
 from roadtally.operators.joins import lookup_side
 from roadtally.operators.ordered import with_preceding
-from roadtally.sources.tables import PARTITION
+from roadtally.sources.tables import PARTITION, POSITION
 
 # A partition is sorted in blocks of 2 ** BLOCK_BITS neighbouring offsets.
 BLOCK_BITS = 18
@@ -33,41 +48,55 @@ def count_messages(messages: DataFrame, *keys: str, alias: str = "messages") ->
 
 
 def ranked_offsets(messages: DataFrame) -> DataFrame:
-    """Each position once, with its ``rank``: how many messages of its partition come before it.
-
-    Only masks are shuffled; they are unpacked into positions afterwards.
-    """
-    places = F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1)))
-    return (
-        _word_index(_bits(messages))
-        .withColumn("place", places)
-        .where(mask_holds("_mask", "place"))
-        .withColumn("msg_offset", F.shiftleft("_word", WORD_BITS) + F.col("place"))
-        .select(*PARTITION, "msg_offset", _rank("msg_offset").alias("rank"))
-    )
+    """Each position once, with its ``rank``: how many messages of its partition come before it."""
+    positions = _unpack(_with_count_before(_words(_bits(messages))), "_mask")
+    return positions.select(*POSITION, _rank("msg_offset").alias("rank"))
 
 
 def with_rank(rows: DataFrame, offset: str, messages: DataFrame) -> DataFrame:
     """Add ``rank``: how many messages of the row's partition lie below ``offset``, stored there or not."""
     rows = rows.withColumn("_word", word_of(offset))
     asked_words = rows.select(*PARTITION, "_word", F.lit(0).cast("long").alias("_mask"))
-    index = _word_index(_bits(messages).unionByName(asked_words), F.bool_or(F.col("_mask") == 0).alias("_asked"))
+    words = _words(_bits(messages).unionByName(asked_words), F.bool_or(F.col("_mask") == 0).alias("_asked"))
     return (
-        rows.join(lookup_side(index.where("_asked")), [*PARTITION, "_word"])
+        rows.join(lookup_side(_with_count_before(words).where("_asked")), [*PARTITION, "_word"])
         .withColumn("rank", _rank(offset))
         .drop("_word", "_mask", "_asked", "_before")
     )
 
 
+def offset_jumps(messages: DataFrame) -> DataFrame:
+    """The ``lower`` and ``upper`` offset of every two neighbouring messages that aren't consecutive."""
+    words = _with_earlier_words(_words(_bits(messages)), "_previous", F.max, highest_in("_word", "_mask"))
+    lower = F.coalesce(highest_in("_word", mask_below("_mask", "msg_offset")), "_previous")
+    return (
+        _unpack(words, run_starts("_mask"))
+        .select(*PARTITION, lower.alias("lower"), F.col("msg_offset").alias("upper"))
+        .where(F.col("lower") + 1 < F.col("upper"))
+    )
+
+
 def _bits(messages: DataFrame) -> DataFrame:
     return messages.select(*PARTITION, word_of("msg_offset").alias("_word"), bit_of("msg_offset").alias("_mask"))
 
 
-def _word_index(bits: DataFrame, *extra_aggregates: Column) -> DataFrame:
-    """Per word, the mask of its offsets and the number of offsets in earlier words."""
-    words = bits.groupBy(*PARTITION, "_word").agg(F.bit_or("_mask").alias("_mask"), *extra_aggregates)
-    block = F.shiftright("_word", BLOCK_BITS - WORD_BITS)
-    return with_preceding(words, "_before", F.sum, F.bit_count("_mask"), keys=PARTITION, order=["_word"], block=block)
+def _words(bits: DataFrame, *extra_aggregates: Column) -> DataFrame:
+    return bits.groupBy(*PARTITION, "_word").agg(F.bit_or("_mask").alias("_mask"), *extra_aggregates)
+
+
+def _with_earlier_words(words: DataFrame, alias: str, aggregate: Callable[[str], Column], value: Column) -> DataFrame:
+    block = offset_block(number_at("_word", 0))
+    return with_preceding(words, alias, aggregate, value, keys=PARTITION, order=["_word"], block=block)
+
+
+def _with_count_before(words: DataFrame) -> DataFrame:
+    return _with_earlier_words(words, "_before", F.sum, F.bit_count("_mask"))
+
+
+def _unpack(words: DataFrame, mask: ColumnOrName) -> DataFrame:
+    """One row for each ``msg_offset`` in the mask."""
+    places = words.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+    return places.where(mask_holds(mask, "_place")).withColumn("msg_offset", number_at("_word", F.col("_place")))
 
 
 def _rank(offset: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import ColumnOrName, as_column, or_zero
+from roadtally.operators.joins import lookup_side
 from roadtally.storage import materialize
 
 
@@ -60,26 +61,20 @@ def with_range_block(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, block: Column) -> DataFrame:
-    """The exact weighted median of ``value`` per group, the lower one of two middles.
+def lower_median(rows: DataFrame, group: str, value: str, block: Column) -> DataFrame:
+    """The exact median of ``value`` per ``group`` of a stored table, the lower one of two middles.
 
-    The block that holds the middle is found from the blocks' weights, and only the rows of that
-    block are sorted. ``block`` must never fall as ``value`` rises.
+    The block that holds the middle is found by counting, and only the different values in that block
+    are sorted. ``block`` must never fall as ``value`` rises.
     """
-    values = histogram.withColumns({"_group": F.struct(*keys), "_block": block})
-    before_block = or_zero(F.sum(weight).over(rows_before(["_group"], "_block")))
-    middle = F.shiftright(F.sum(weight).over(Window.partitionBy("_group")) + 1, 1)
-    middle_blocks = (
-        values.groupBy("_group", "_block")
-        .agg(F.sum(weight).alias(weight))
-        .withColumn("_rank", middle - before_block)
-        .where(F.col("_rank").between(1, F.col(weight)))
-        .drop(weight)
-    )
-    before_row = or_zero(F.sum(weight).over(rows_before(["_group", "_block"], value)))
-    return (
-        values.join(middle_blocks, ["_group", "_block"])
-        .withColumn("_rank", F.col("_rank") - before_row)
-        .where(F.col("_rank").between(1, F.col(weight)))
-        .select(*keys, value)
-    )
+    values = rows.select(group, value, block.alias("_block")).where(F.col(value).isNotNull())
+    middle = F.shiftright(F.sum("count").over(Window.partitionBy(group)) + 1, 1)
+    blocks = values.groupBy(group, "_block").count().withColumn("_rank", middle)
+    candidates = values.join(lookup_side(_holding_rank(blocks, group, "_block")), [group, "_block"])
+    return _holding_rank(candidates.groupBy(group, "_rank", value).count(), group, value).drop("_rank")
+
+
+def _holding_rank(histogram: DataFrame, group: str, order: str) -> DataFrame:
+    """The bar of each group's histogram that holds its ``_rank``-th row, with the rank within that bar."""
+    rank_in_bar = F.col("_rank") - or_zero(F.sum("count").over(rows_before([group], order)))
+    return histogram.withColumn("_rank", rank_in_bar).where(F.col("_rank").between(1, F.col("count"))).drop("count")

@@ -5,7 +5,16 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.records import json_count, json_string, record_json, record_members, send_time_key
+from roadtally.functions.columns import computed_once, or_zero
+from roadtally.functions.records import (
+    cut_members,
+    is_as_written,
+    parse_sealed,
+    record_json,
+    send_time_key,
+    sole_object,
+    typed_members,
+)
 from roadtally.functions.text import byte_length, decode_utf8
 from roadtally.functions.times import parse_time
 from roadtally.sources.tables import PARTITION
@@ -43,27 +52,26 @@ def parse_records(messages: DataFrame) -> DataFrame:
     Adds ``status``, which is "ok" or names the first fault, and the typed ``name``, ``total`` and
     ``date_time``, which are null unless the status is "ok".
     """
-    members = F.col("_members")
-    typed = F.struct(
-        json_string(members["name"]).alias("name"),
-        json_count(members["total"]).alias("total"),
-        parse_time(members["date_time"]).alias("date_time"),
-    )
+    as_written, record = F.col("_as_written"), sole_object("_parsed", "_text")
+    cut, parsed = cut_members("_text"), typed_members(record)
+    members = {field: F.when(as_written, cut[field]).otherwise(parsed[field]) for field in RECORD_FIELDS}
     status = (
         F.when(byte_length("msg_value") == 0, "empty")
-        .when(members.isNull(), "not_object")
+        .when(~as_written & record.isNull(), "not_object")
         .when(F.col("name").isNull(), "bad_name")
-        .when(F.col("total").isNull(), "bad_total")
+        .when(or_zero("total") < 1, "bad_total")
         .when(F.col("date_time").isNull(), "bad_time")
         .otherwise(OK)
     )
-    # The one-element generators keep the optimizer from repeating the parse in later filters.
     return (
-        messages.withColumn("_members", F.explode(F.array(record_members(decode_utf8("msg_value")))))
-        .select("*", F.inline(F.array(typed)))
+        messages.withColumn("_text", decode_utf8("msg_value"))
+        .withColumn("_as_written", is_as_written("_text"))
+        .withColumn("_parsed", computed_once(F.when(~as_written, parse_sealed("_text"))))
+        .withColumns(members)
+        .withColumn("date_time", computed_once(parse_time("date_time")))
         .withColumn("status", status)
         .withColumns({field: F.when(F.col("status") == OK, F.col(field)) for field in RECORD_FIELDS})
-        .drop("_members")
+        .drop("_text", "_as_written", "_parsed")
     )
 
 

@@ -48,12 +48,12 @@ def leaderboard(daily_counts: DataFrame, places: int = LEADERBOARD_PLACES) -> Da
         F.date_add("arrival_day", 1).alias("arrival_day"), "name", F.col("total").alias("previous_total")
     )
     leaders = materialize(top_names(counts, "arrival_day", places).join(day_totals, "arrival_day"))
-    standing = F.struct((-F.col("previous_total")).alias("behind_by"), "name")
-    returning = day_before.join(leaders, ["arrival_day", "name"], "left_semi").withColumn("standing", standing)
+    returning = day_before.join(leaders, ["arrival_day", "name"], "left_semi")
+    margin = F.col("rival_total") - F.col("previous_total")
     previous_places = (
-        day_before.select("arrival_day", standing.alias("rival_standing"))
+        day_before.toDF("arrival_day", "rival", "rival_total")
         .join(lookup_side(returning), "arrival_day")
-        .where(F.col("rival_standing") <= F.col("standing"))
+        .where((margin > 0) | ((margin == 0) & (F.col("rival") <= F.col("name"))))
         .groupBy("arrival_day", "name", "previous_total")
         .agg(F.count("*").alias("previous_place"))
     )

@@ -11,6 +11,7 @@ from roadtally.functions.times import add_seconds, elapsed_ms, period_number, ut
 from roadtally.operators.messages import timed
 from roadtally.operators.ordered import rows_before
 from roadtally.sources.tables import CAR_MESSAGES
+from roadtally.storage import materialize
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # An estimated quantile is off by at most one part in this many, measured in ranks.
@@ -38,7 +39,7 @@ def watermark_losses(messages: DataFrame, choices_sec: Sequence[int] = LATENESS_
     its stated time, but not past its arrival, so that a clock set to the future does no harm.
     """
     batch = period_number("msg_ts", BATCH_SECONDS).alias("batch")
-    arrivals = (
+    arrivals = materialize(
         timed(messages)
         .groupBy("topic", batch, "event_time")
         .agg(F.count("*").alias("lines"), F.max(F.least("event_time", "msg_ts")).alias("progress"))

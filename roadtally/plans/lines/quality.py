@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import sum_if
 from roadtally.functions.lines import event_time_of, has_name
 from roadtally.functions.text import is_damaged
 from roadtally.functions.times import elapsed_ms
-from roadtally.operators.messages import with_sender
-from roadtally.operators.offsets import count_messages
+from roadtally.operators.messages import with_event_time, with_sender
 from roadtally.operators.ordered import lower_median
 from roadtally.sources.tables import CAR_MESSAGES
 from roadtally.storage import materialize
 
 # The median is first narrowed to a stretch of 2 ** DELAY_BLOCK_BITS milliseconds.
-DELAY_BLOCK_BITS = 14
+DELAY_BLOCK_BITS = 8
 
 
 def quality_by_sender(messages: DataFrame) -> DataFrame:
@@ -23,28 +21,26 @@ def quality_by_sender(messages: DataFrame) -> DataFrame:
     Copies count once, and messages without a key form one null sender. A median far from zero
     points at a wrong clock.
     """
-    keys = ["topic", "sender"]
-    is_named = has_name("msg_value")
-    judged = with_sender(messages).withColumns(
-        {
-            "is_named": is_named,
-            "is_damaged": is_damaged("msg_value"),
-            "delay_ms": F.when(is_named, elapsed_ms(event_time_of("msg_value"), "msg_ts")),
-        }
+    judged = with_event_time(with_sender(messages)).select(
+        # As part of a struct, the null sender is a join key like any other.
+        F.struct("topic", "sender").alias("source"),
+        "partition_id",
+        "msg_offset",
+        has_name("msg_value").alias("is_named"),
+        is_damaged("msg_value").alias("is_damaged"),
+        F.when(has_name("msg_value"), elapsed_ms("event_time", "msg_ts")).alias("delay_ms"),
     )
-    kinds = materialize(count_messages(judged, *keys, "is_named", "is_damaged", "delay_ms"))
-    faults = kinds.groupBy(*keys).agg(
-        F.sum("messages").alias("messages"),
-        sum_if(~F.col("is_named"), "messages").alias("nameless"),
-        sum_if(F.col("is_named") & F.col("delay_ms").isNull(), "messages").alias("bad_time"),
-        sum_if(F.col("is_damaged"), "messages").alias("bad_bytes"),
+    judged = materialize(judged.distinct().drop("partition_id", "msg_offset"))
+    faults = judged.groupBy("source").agg(
+        F.count("*").alias("messages"),
+        F.count_if(~F.col("is_named")).alias("nameless"),
+        F.count_if(F.col("is_named") & F.col("delay_ms").isNull()).alias("bad_time"),
+        F.count_if("is_damaged").alias("bad_bytes"),
+    )
+    medians = lower_median(judged, "source", "delay_ms", F.shiftright("delay_ms", DELAY_BLOCK_BITS))
+    return faults.join(medians, "source", "left").select(
+        "source.*", "messages", "nameless", "bad_time", "bad_bytes", F.col("delay_ms").alias("median_delay_ms")
     )
-    delays = kinds.where(F.col("delay_ms").isNotNull())
-    medians = lower_median(delays, keys, "delay_ms", "messages", F.shiftright("delay_ms", DELAY_BLOCK_BITS))
-    # Joining on a struct lets the null sender find its median.
-    sender = F.struct(*keys).alias("of_sender")
-    medians = medians.select(sender, F.col("delay_ms").alias("median_delay_ms"))
-    return faults.select(sender, "*").join(medians, "of_sender", "left").drop("of_sender")
 
 
 def sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:

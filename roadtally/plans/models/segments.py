@@ -10,16 +10,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import or_zero, sum_if
+from roadtally.functions.columns import computed_once, or_zero, sum_if
 from roadtally.operators.counts import count_names
-from roadtally.operators.joins import broadcast_if_small, lookup_side
 from roadtally.operators.messages import from_senders, named
 from roadtally.sources.tables import CAR_MESSAGES
 from roadtally.storage import materialize
 
 SEGMENTS = 5
 MIN_NAMED_ROWS = 20
-HASHED_DIMENSIONS = 512
+HASHED_DIMENSIONS = 256
 SENDERS_PER_TASK = 20_000
 SEED = 1
 # Settling ends when at most this share of the senders has a nearer centre than its own.
@@ -32,7 +31,7 @@ def name_profiles(messages: DataFrame, min_named: int = MIN_NAMED_ROWS) -> DataF
     """For the senders with enough ``named`` rows, the ``total`` and ``share`` of each name among them."""
     counts = materialize(count_names(from_senders(named(messages)), "sender"))
     senders = counts.groupBy("sender").agg(F.sum("total").alias("named")).where(F.col("named") >= min_named)
-    return counts.join(lookup_side(senders), "sender").withColumn("share", F.col("total") / F.col("named"))
+    return counts.join(materialize(senders), "sender").withColumn("share", F.col("total") / F.col("named"))
 
 
 def segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -85,14 +84,15 @@ def _hashed_vectors(profiles: DataFrame) -> DataFrame:
         profiles.groupBy("sender", "named", dimension)
         .agg(F.sum(F.when(name_hash < 0, -1).otherwise(1) * F.col("total")).alias("total"))
         .groupBy("sender", "named")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "total"))).alias("totals"))
+        .agg(F.collect_list(F.struct("dimension", "total")).alias("totals"))
+        .withColumn("totals", computed_once(F.map_from_entries("totals")))
         .select("sender", "named", array_to_vector(shares).alias("features"))
     )
 
 
 def _measure(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Each member's ``squared`` distance from its own centre, and the ``nearest`` centre."""
-    placed = profiles.join(broadcast_if_small(members.select("sender", "segment")), "sender")
+    placed = profiles.join(members.select("sender", "segment"), "sender")
     centre = {number: F.col(f"centre_{number}") for number in sorted(sizes)}
     means = ((sum_if(F.col("segment") == n, "share") / sizes[n]).alias(f"centre_{n}") for n in centre)
     centres = materialize(placed.groupBy("name").agg(*means))
@@ -108,7 +108,7 @@ def _measure(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) ->
     )
     own = F.filter("distances", lambda distance: distance["segment"] == F.col("segment"))[0]["squared"]
     return (
-        placed.join(broadcast_if_small(centres), "name")
+        placed.join(centres, "name")
         .groupBy("sender", "named", "segment")
         .agg(F.array(*distances).alias("distances"))
         .withColumns({"squared": F.when(own > ROUNDING, own).otherwise(0.0), "nearest": F.array_min("distances")})

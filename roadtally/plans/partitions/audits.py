@@ -9,9 +9,9 @@ from roadtally.functions.columns import or_zero
 from roadtally.functions.lines import has_name
 from roadtally.functions.text import byte_length
 from roadtally.functions.times import floor_time
+from roadtally.operators.joins import lookup_side
 from roadtally.operators.messages import with_sender
-from roadtally.operators.offsets import count_messages, distinct_in_word, offset_block
-from roadtally.operators.ordered import with_preceding
+from roadtally.operators.offsets import count_messages, distinct_in_word, offset_jumps
 from roadtally.sources.tables import CAR_MESSAGES, PARTITION, POSITION
 
 
@@ -42,24 +42,20 @@ def ledger(messages: DataFrame, interval_sec: int = BATCH_SECONDS) -> DataFrame:
 
 def find_gaps(messages: DataFrame) -> DataFrame:
     """Every run of offsets that is missing between two messages, with the times of those two."""
-    positions = messages.select(*POSITION, "msg_ts").distinct()
-    neighbours = with_preceding(
-        positions,
-        "previous",
-        F.max,
-        F.struct("msg_offset", "msg_ts"),
-        keys=PARTITION,
-        order=["msg_offset"],
-        block=offset_block("msg_offset"),
-    )
-    first_missing = F.col("previous.msg_offset") + 1
-    return neighbours.where(first_missing < F.col("msg_offset")).select(
-        *PARTITION,
-        first_missing.alias("first_missing"),
-        (F.col("msg_offset") - 1).alias("last_missing"),
-        (F.col("msg_offset") - first_missing).alias("missing"),
-        F.col("previous.msg_ts").alias("ts_before"),
-        F.col("msg_ts").alias("ts_after"),
+    lower, upper, offset = F.col("lower"), F.col("upper"), F.col("msg_offset")
+    neighbours = offset_jumps(messages).withColumn("msg_offset", F.explode(F.array(lower, upper)))
+    return (
+        messages.join(lookup_side(neighbours), POSITION)
+        .groupBy(
+            *PARTITION,
+            (lower + 1).alias("first_missing"),
+            (upper - 1).alias("last_missing"),
+            (upper - lower - 1).alias("missing"),
+        )
+        .agg(
+            F.max(F.when(offset == lower, F.col("msg_ts"))).alias("ts_before"),
+            F.max(F.when(offset == upper, F.col("msg_ts"))).alias("ts_after"),
+        )
     )
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtally.functions.bitmaps import WORD_SIZE, bit_of, count_below, number_at, word_of
 from roadtally.functions.columns import floor_div
 from roadtally.functions.times import HOUR, MICROS_PER_SECOND, elapsed_ms, period_number, period_start
 from roadtally.operators.joins import lookup_side
-from roadtally.operators.messages import latest_time
+from roadtally.operators.latest import latest_time
 from roadtally.operators.offsets import offset_block, with_rank
 from roadtally.operators.ordered import with_preceding, with_range_block
-from roadtally.sources.tables import CAR_MESSAGES, OFFSET_COMMITS, PARTITION, POSITION
+from roadtally.sources.tables import CAR_MESSAGES, OFFSET_COMMITS, PARTITION
 from roadtally.storage import materialize
 
 READER = ["group_id", *PARTITION]
@@ -54,38 +55,54 @@ def hourly_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def waiting_times(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per group and topic, how long messages waited for the group's first commit past them.
 
-    Commits are sorted in among the messages by offset. A message's commit time is then the earliest
-    one further down the partition, so no message is compared with more than its neighbours.
+    Messages and commit times are both packed by word of 64 offsets and meet in an equality join. The
+    messages are so shuffled once, however many groups read them, and look their time up in an array.
     """
-    followers = lookup_side(commits.select(*READER).distinct())
-    waiting = messages.select(*POSITION, "msg_ts").distinct().join(followers, PARTITION)
-    marks = commits.where(F.col("next_offset").isNotNull()).groupBy(*READER, F.col("next_offset").alias("msg_offset"))
-    marks = marks.agg(F.min("committed_at").alias("committed_at"))
-    is_message = F.col("msg_ts").isNotNull()
-    merged = waiting.unionByName(marks, allowMissingColumns=True).withColumn("is_message", is_message)
-    committed = with_preceding(
-        merged,
-        "commit_time",
-        F.min,
-        "committed_at",
-        keys=READER,
-        order=["msg_offset", "is_message"],
-        block=offset_block("msg_offset"),
-        descending=True,
-    )
-    delay = elapsed_ms("msg_ts", "commit_time")
+    words = messages.withColumn("word", word_of("msg_offset"))
+    packed = words.groupBy(*PARTITION, "word").agg(F.collect_set(F.struct("msg_offset", "msg_ts")).alias("messages"))
+    commit_times = _commit_times(commits, words.select(*PARTITION, "word").distinct())
+    delay = elapsed_ms("msg_ts", F.get("times", count_below("steps", "msg_offset")))
     return (
-        committed.where("is_message")
+        packed.join(commit_times, [*PARTITION, "word"])
+        .select("group_id", "topic", "steps", "times", F.inline("messages"))
+        .withColumn("delay", delay)
         .groupBy("group_id", "topic")
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(F.col("commit_time").isNull()).alias("uncommitted"),
-            F.avg(delay).alias("mean_delay_ms"),
-            F.max(delay).alias("max_delay_ms"),
+            F.count_if(F.col("delay").isNull()).alias("uncommitted"),
+            F.avg("delay").alias("mean_delay_ms"),
+            F.max("delay").alias("max_delay_ms"),
         )
     )
 
 
+def _commit_times(commits: DataFrame, words: DataFrame) -> DataFrame:
+    """When each group first got past the offsets of each word, as a staircase.
+
+    ``steps`` is the mask of the offsets at which a step ends, and ``times`` has each step's time.
+    """
+    word_ends = words.join(lookup_side(commits.select(*READER).distinct()), PARTITION).select(
+        *READER, number_at("word", WORD_SIZE - 1).alias("offset")
+    )
+    covered = commits.select(*READER, (F.col("next_offset") - 1).alias("offset"), "committed_at").dropna()
+    steps = with_preceding(
+        covered.unionByName(word_ends, allowMissingColumns=True)
+        .groupBy(*READER, "offset")
+        .agg(F.min("committed_at").alias("committed_at")),
+        "passed_at",
+        F.min,
+        "committed_at",
+        keys=READER,
+        order=["offset"],
+        block=offset_block("offset"),
+        descending=True,
+    )
+    step = F.struct("offset", F.least("committed_at", "passed_at").alias("time"))
+    return steps.groupBy(*READER, word_of("offset").alias("word")).agg(
+        F.bit_or(bit_of("offset")).alias("steps"), F.sort_array(F.collect_list(step))["time"].alias("times")
+    )
+
+
 def find_rewinds(commits: DataFrame) -> DataFrame:
     """The commits that moved a position backwards, with the ``previous_offset`` they moved it from."""
     positions = with_range_block(commits.where(F.col("next_offset").isNotNull()), *READER, "commit_id")

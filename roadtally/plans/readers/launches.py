@@ -1,6 +1,6 @@
 """What each launch of a job received, and what arrived while none was running."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import sum_if
@@ -30,7 +30,7 @@ def subscriptions(runs: DataFrame) -> DataFrame:
 
 def received_by_launch(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per launch, the rows and names that arrived on its topics while it ran."""
-    received = join_spans(messages, subscriptions(runs), "topic", "msg_ts", "started_at", "stopped_at")
+    received = join_spans(messages, subscriptions(runs), ["topic"], "msg_ts", "started_at", "stopped_at")
     counts = (
         count_names(with_name(received), "run_id")
         .groupBy("run_id")
@@ -50,7 +50,7 @@ def coverage(runs: DataFrame) -> DataFrame:
     The first stretch has a null ``since`` and the last a null ``until``.
     """
 
-    def change(time, step: int):
+    def change(time: Column, step: int) -> Column:
         return F.struct(time.alias("since"), F.lit(step).alias("step"))
 
     started, stopped = F.col("started_at"), F.col("stopped_at")
@@ -74,7 +74,7 @@ def coverage(runs: DataFrame) -> DataFrame:
 def missed_and_overlapped(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per group and topic: all messages, those that no launch saw, and those that several saw."""
     keys = ["group_id", "topic"]
-    placed = join_spans(messages, coverage(runs), "topic", "msg_ts", "since", "until")
+    placed = join_spans(messages, coverage(runs), ["topic"], "msg_ts", "since", "until")
     counts = (
         count_messages(placed, *keys, "running")
         .groupBy(*keys)

@@ -1,12 +1,15 @@
 """Restarting the counting from saved positions or from a point in time."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import sum_if
 from roadtally.functions.times import HOUR, add_seconds
 from roadtally.operators.joins import broadcast_if_small
-from roadtally.operators.messages import latest_time, named
+from roadtally.operators.latest import latest_time
+from roadtally.operators.messages import named
 from roadtally.operators.offsets import count_messages
 from roadtally.sources.tables import CAR_MESSAGES, OFFSET_COMMITS, PARTITION
 from roadtally.storage import new_folder, store
@@ -38,7 +41,7 @@ def resume(messages: DataFrame, positions: DataFrame, reached_path: str) -> Data
     return count_messages(named(unread), "group_id", "name", alias="total")
 
 
-def seek_and_count(messages: DataFrame, restart_time: Column, starts_path: str) -> DataFrame:
+def seek_and_count(messages: DataFrame, restart_time: Column | datetime, starts_path: str) -> DataFrame:
     """Count per topic and name from each partition's first message at or after ``restart_time``.
 
     Reading goes by offset, so it can take in messages stamped earlier; ``older`` counts those.

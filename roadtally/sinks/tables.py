@@ -1,7 +1,7 @@
 """Parquet tables that stay right when a write fails half-way or is done twice.
 
 Nothing is overwritten. Every write has a number and goes to a folder of its own,
-``<table>/<label>=<number>/attempt=<random>``, and counts once Spark has put its ``_SUCCESS``
+``<table>/<label>=<number>_<random>``, and counts once Spark has put its ``_SUCCESS``
 marker there. Readers ignore unfinished attempts, and writers skip a number that is finished.
 That needs no atomic rename, so it holds on object stores too. A table has one writer at a time.
 """
@@ -9,10 +9,11 @@ That needs no atomic rename, so it holds on object stores too. A table has one w
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtally.storage import OwnFolder, as_schema, cached, find_paths, make_folder, read_folders
+from roadtally.storage import OwnFolder, as_schema, cached, find_paths, make_folder, partition_value, read_folders
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -30,26 +31,26 @@ class _NumberedWrites:
 
     def _finished(self, number: int | str = "*") -> dict[int, str]:
         """The folder of each finished write, in the order of their numbers."""
-        markers = find_paths(self.spark, f"{self.path}/{self.label}={number}/attempt=*/_SUCCESS")
+        markers = find_paths(self.spark, f"{self.path}/{self.label}={number}_*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return dict(sorted((int(folder.split("/")[-2].partition("=")[2]), folder) for folder in folders))
+        return dict(sorted((int(partition_value(folder).partition("_")[0]), folder) for folder in folders))
 
     def _new_attempt(self, number: int) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self.path}/{self.label}={number}/attempt=")
+        return OwnFolder(self.spark, f"{self.path}/{self.label}={number}_")
 
     def _write(self, rows: DataFrame, attempt: OwnFolder, *partition_by: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("append").partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt.path)
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType([*self.schema.fields]).add(self.label, "long").add("attempt", "string")
-        return read_folders(self.spark, self.path, list(folders), schema).select(*self.schema.names, self.label)
+    def _read(self, folders: Iterable[str], *more_columns: Column) -> DataFrame:
+        schema = StructType([*self.schema.fields]).add(self.label, "string")
+        return read_folders(self.spark, self.path, list(folders), schema).select(*self.schema.names, *more_columns)
 
 
 class BatchTable(_NumberedWrites):
     """An append-only table that holds the rows of each batch exactly once."""
 
-    label = "batch_id"
+    label = "batch"
 
     @property
     def batch_ids(self) -> list[int]:
@@ -61,7 +62,8 @@ class BatchTable(_NumberedWrites):
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch or of all, with a ``batch_id`` column."""
-        return self._read(self._finished("*" if batch_id is None else batch_id).values())
+        number = F.substring_index(self.label, "_", 1).cast("long").alias("batch_id")
+        return self._read(self._finished("*" if batch_id is None else batch_id).values(), number)
 
 
 class _VersionedTable(_NumberedWrites):
@@ -103,7 +105,7 @@ class SnapshotTable(_VersionedTable):
     """A table that each version replaces as a whole."""
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        return self._read(list(self._versions(as_of).values())[-1:]).drop(self.label)
+        return self._read(list(self._versions(as_of).values())[-1:])
 
     def replace(self, rows: DataFrame, version: int) -> None:
         if self.has_reached(version):
@@ -138,7 +140,7 @@ class DailyTable(_VersionedTable):
         """The given days or all of them. The files of other days aren't even listed."""
         folders = self._day_folders(as_of)
         wanted = folders.keys() if days is None else folders.keys() & set(days)
-        return self._read(folders[day][1] for day in sorted(wanted)).drop(self.label)
+        return self._read(folders[day][1] for day in sorted(wanted))
 
     def replace(self, rows: DataFrame, version: int, days: Iterable[date] = ()) -> None:
         """Replace the days that occur in ``rows``, and ``days`` even if they are left empty."""
@@ -164,7 +166,7 @@ class DailyTable(_VersionedTable):
 
     def _day_folders(self, as_of: int | None) -> dict[date, tuple[int, str]]:
         return {
-            date.fromisoformat(day_folder.rpartition("=")[2]): (version, day_folder)
+            date.fromisoformat(partition_value(day_folder)): (version, day_folder)
             for version, folder in self._versions(as_of).items()
             for day_folder in find_paths(self.spark, f"{folder}/{self.day_column}=*")
         }

@@ -46,7 +46,8 @@ def replay(
 
     slices = OwnFolder(spark, f"{shared_root(spark)}/slices-")
     try:
-        rows.write.option("maxRecordsPerFile", _slice_rows(rows.count(), batches, cores)).parquet(slices.path)
+        writer = rows.write.option("maxRecordsPerFile", _slice_rows(rows.count(), batches, cores))
+        writer.option("parquet.enable.dictionary", "false").parquet(slices.path)
         files = len(spark.read.schema(rows.schema).parquet(slices.path).inputFiles())
         yield stream_files(spark, slices.path, rows.schema, files_per_batch(files, batches, cores))
     finally:

@@ -66,8 +66,13 @@ def read_folders(spark: SparkSession, table_path: str, folders: Sequence[str], s
     return spark.range(1).select(*nulls).limit(0)
 
 
+def partition_value(folder: str) -> str:
+    """The value in the name of a ``column=value`` folder."""
+    return folder.rpartition("=")[2]
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 

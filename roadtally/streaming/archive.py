@@ -11,7 +11,7 @@ from roadtally.functions.text import byte_length
 from roadtally.functions.times import utc_day
 from roadtally.sources.replay import SEVERAL_BATCHES, replay
 from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_SCHEMA, PARTITION
-from roadtally.storage import find_paths, new_folder, read_folders
+from roadtally.storage import find_paths, new_folder, partition_value, read_folders
 from roadtally.streaming.job import StreamJob
 
 ARCHIVE_SCHEMA = f"{MESSAGE_SCHEMA}, arrival_day date"
@@ -47,8 +47,9 @@ class Archiver:
         """The archived messages of the given days, or of all."""
         folders = find_paths(self._spark, f"{self._path}/topic=*/arrival_day=*")
         if days is not None:
-            folders = [folder for folder in folders if date.fromisoformat(folder.rpartition("=")[2]) in days]
-        return read_folders(self._spark, self._path, folders, ARCHIVE_SCHEMA)
+            folders = [folder for folder in folders if date.fromisoformat(partition_value(folder)) in days]
+        # Spark reads an empty partition value back as null.
+        return read_folders(self._spark, self._path, folders, ARCHIVE_SCHEMA).fillna({"topic": ""})
 
 
 def summarise_archive(archive: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.config import BATCH_SECONDS
+from roadtally.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -27,21 +29,32 @@ class StreamJob:
         self._writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
         self._query: StreamingQuery | None = None
         self._grace_sec: float = BATCH_SECONDS
+        self._is_live = False
 
     @classmethod
     def per_batch(cls, stream: DataFrame, handle: BatchHandler, folder: str) -> Self:
-        """A job that calls ``handle(rows, batch_id)``. After a crash the last batch comes a second time."""
-        return cls(stream.writeStream.foreachBatch(handle), folder)
+        """A job that calls ``handle(rows, batch_id)``. After a crash the last batch comes a second time.
+
+        A live batch is cached, so that the broker is asked once however many outputs ``handle`` writes.
+        The large batches of a replay are not: reading their files again costs less than caching them.
+        """
+
+        def run_batch(rows: DataFrame, batch_id: int) -> None:
+            with cached(rows) if job._is_live else nullcontext():
+                handle(rows, batch_id)
+
+        job = cls(stream.writeStream.foreachBatch(run_batch), folder)
+        return job
 
     @property
     def is_running(self) -> bool:
         return self._query is not None and self._query.isActive
 
     def start(self, interval_sec: float = BATCH_SECONDS) -> Self:
-        """Run in the background, with a batch every ``interval_sec`` seconds."""
+        """Run live in the background, with a batch every ``interval_sec`` seconds."""
         if interval_sec <= 0:
             raise ValueError(f"the batch interval must be positive, not {interval_sec}")
-        self._launch(processingTime=f"{round(interval_sec * 1000)} milliseconds")
+        self._launch(is_live=True, processingTime=f"{round(interval_sec * 1000)} milliseconds")
         self._grace_sec = interval_sec
         return self
 
@@ -89,9 +102,10 @@ class StreamJob:
     def __exit__(self, *_) -> None:
         self.stop()
 
-    def _launch(self, **trigger) -> StreamingQuery:
+    def _launch(self, is_live: bool = False, **trigger) -> StreamingQuery:
         if self.is_running:
             raise RuntimeError("the job is already running")
+        self._is_live = is_live
         self._query = self._writer.trigger(**trigger).start()
         return self._query
 

@@ -28,7 +28,8 @@ class SenderActivity(MergedStream):
     """Tracks each sender's activity closely enough to find every pause of more than ``gap_sec``.
 
     Such a pause can't lie inside a time slot of that length, so one row per sender and slot is all
-    that is kept and sorted, however much a sender says. A late row simply updates its slot.
+    that is kept and sorted, however much a sender says. A late row simply updates its slot. Rows
+    without a key are kept under the null sender, because they too tell how far the stream has got.
     """
 
     def __init__(self, messages: DataFrame, folder: str, gap_sec: int):

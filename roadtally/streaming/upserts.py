@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.text import decode_utf8
 from roadtally.functions.times import format_time
+from roadtally.operators.latest import latest_per_key
 from roadtally.operators.messages import named
 from roadtally.operators.records import RECORD_FIELDS, valid_records
 from roadtally.sinks.tables import SnapshotTable
@@ -49,7 +50,7 @@ class LatestValues(MergedStream):
         super().__init__(keyed, folder)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, [*PARTITION, "key_text"], ["msg_offset"])
+        return latest_per_key(rows, [*PARTITION, "key_text"], ["msg_offset"])
 
     def current(self) -> DataFrame:
         """The keys that aren't deleted. Deletions stay in the table, or a late row would undo them."""
@@ -63,7 +64,7 @@ class LatestCounts(MergedStream):
         super().__init__(valid_records(messages).select(*POSITION, "msg_ts", *RECORD_FIELDS), folder)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, ["topic", "name"], ["date_time", "msg_ts", "partition_id", "msg_offset"])
+        return latest_per_key(rows, ["topic", "name"], ["date_time", "msg_ts", "partition_id", "msg_offset"])
 
     def current(self) -> DataFrame:
         return self.table.read().select("topic", "name", "total", format_time("date_time").alias("date_time"))
@@ -89,12 +90,6 @@ class ExactlyOnceTotals:
         return rows.groupBy("name").agg(F.sum("total").alias("total"), F.sum("repeats").alias("repeats"))
 
 
-def greatest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The last row of each key in that order. As an aggregate, it shrinks a hot key before the shuffle."""
-    others = [column for column in rows.columns if column not in keys + order]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner")).select(*keys, "winner.*")
-
-
 def running_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build up all-time totals per name batch by batch, across a restart."""
     with replay(spark, CAR_MESSAGES, data_dir, ["msg_ts", "msg_value"], SEVERAL_BATCHES) as messages:

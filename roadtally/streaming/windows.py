@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from roadtally.config import BATCH_SECONDS
 from roadtally.functions.columns import or_zero
-from roadtally.functions.times import HOUR, MINUTE, floor_time, utc_day
-from roadtally.operators.counts import add_totals
+from roadtally.functions.times import DAY, HOUR, MINUTE, floor_time, utc_day
+from roadtally.operators.counts import add_totals, count_names
 from roadtally.operators.messages import named, with_event_time
 from roadtally.sinks.tables import BatchTable, DailyTable
-from roadtally.sources.replay import SEVERAL_BATCHES, replay
+from roadtally.sources.replay import replay
 from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_SCHEMA
 from roadtally.storage import new_folder
 from roadtally.streaming.job import StreamJob
@@ -36,6 +36,30 @@ def tallies(lines: DataFrame, time: str, window_sec: int) -> DataFrame:
     )
 
 
+class WatermarkedCounts:
+    """Counts per window of arrival time, for streams whose disorder has a known bound.
+
+    The open windows live in Spark's streaming state, and each batch upserts those it changed into
+    ``table``. A window is closed ``lateness_sec`` after its end, and rows that come later are dropped.
+    """
+
+    def __init__(self, messages: DataFrame, folder: str, window_sec: int, lateness_sec: int):
+        lines = named(messages).withWatermark("msg_ts", f"{lateness_sec} seconds")
+        counts = count_names(lines, F.window("msg_ts", f"{window_sec} seconds")).select(
+            utc_day("window.start").alias("day"), F.col("window.start").alias("window_start"), "name", "total"
+        )
+        self.table = DailyTable(messages.sparkSession, f"{folder}/table", counts.schema, "day")
+        self.job = StreamJob(counts.writeStream.outputMode("update").foreachBatch(self.process), folder)
+
+    def process(self, updated: DataFrame, _batch_id: int) -> None:
+        # Counts only grow, so keeping the greater one makes a redone batch harmless.
+        self.table.merge(updated, self.table.next_version, self._greatest)
+
+    @staticmethod
+    def _greatest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("day", "window_start", "name").agg(F.max("total").alias("total"))
+
+
 class EventTimeCounts:
     """Counts per window of the time that a line states. Lines with an unreadable one go to ``untimed``."""
 
@@ -106,9 +130,19 @@ class SurgeWatch(MergedStream):
         self.alerts.replace(find_surges(counts).where(F.col("day").isin(*affected)), batch_id, affected)
 
 
+def daily_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count names per day of arrival in streaming state, under a watermark that no stored row is behind."""
+    times = CAR_MESSAGES.read(spark, data_dir).select(F.unix_seconds("msg_ts").alias("second"))
+    span_sec = times.agg(or_zero(F.max("second") - F.min("second"))).first()[0] + 1
+    with replay(spark, CAR_MESSAGES, data_dir) as messages:
+        counts = WatermarkedCounts(messages, new_folder(spark, "daily_counts"), DAY, span_sec)
+        counts.job.drain()
+    return counts.table.read().select(F.col("day").alias("arrival_day"), "name", "total")
+
+
 def event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count names per 30 seconds of stated time, so that a late line corrects its own window."""
-    with replay(spark, CAR_MESSAGES, data_dir, batches=SEVERAL_BATCHES) as messages:
+    with replay(spark, CAR_MESSAGES, data_dir, batches=2) as messages:
         counts = EventTimeCounts(messages, new_folder(spark, "event_time_counts"))
         counts.job.drain()
     return counts.table.read().drop("day")
