@@ -25,8 +25,9 @@ def parse(spark, values):
 
 
 def test_the_published_text_is_exact(spark):
-    [(_, value)] = plain.tuples(to_messages(records_of(spark, ["é/\x7f \"\\\b\t\n\f\r\x1f<>&='  "])))
-    escaped = r"\"\\\b\t\n\f\r\u001f<>&='  "
+    name = "é/\x7f \"\\\b\t\n\f\r\x1f<>&='\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+    [(_, value)] = plain.tuples(to_messages(records_of(spark, [name])))
+    escaped = r"\"\\\b\t\n\f\r\u001f\u003c\u003e\u0026\u003d\u0027\u2028\u2029"
     assert value == f'{{"name":"é/\x7f {escaped}","total":3,"date_time":"{STAMP}"}}'
 
 
