@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.plans.counts.recount import recount_echo_files
 from roadtally.plans.counts.replays import count_job_strict, replay_count_messages
 from roadtally.plans.counts.series import daily_leaderboard, watched_name_series
 from roadtally.plans.counts.sketches import approx_distinct_counts
@@ -19,6 +18,7 @@ from roadtally.plans.names.nearest import nearest_make
 from roadtally.plans.names.variants import name_variant_groups
 from roadtally.plans.partitions.audits import batch_ledger, offset_gaps, partition_balance
 from roadtally.plans.partitions.intake import capped_catch_up, intake_cap_backlog
+from roadtally.plans.partitions.ordering import arrival_disorder, key_partition_spread
 from roadtally.plans.published.clocks import publisher_clock_offsets
 from roadtally.plans.published.gaps import publish_gaps
 from roadtally.plans.published.totals import count_reconciliation, history_serving_view, published_rollup
@@ -28,12 +28,15 @@ from roadtally.plans.readers.restarts import replay_from_time, resume_from_commi
 from roadtally.plans.readers.stops import uncommitted_at_stop
 from roadtally.plans.sends.reports import ack_report, delivery_audit, send_outages
 from roadtally.plans.sends.resend import resend_failed
+from roadtally.plans.sizing.batches import batch_interval_sizing
+from roadtally.plans.sizing.retention import retention_sizing
 from roadtally.plans.upkeep.corrections import late_correction_merge
-from roadtally.plans.upkeep.intervals import compact_batch_counts, count_by_interval
+from roadtally.plans.upkeep.intervals import count_by_interval
 from roadtally.plans.upkeep.repairs import repair_rejects
 from roadtally.streaming.archive import archive_messages
 from roadtally.streaming.counting import count_and_print_job, count_and_publish_job, count_job_restart
 from roadtally.streaming.echo import echo_job, echo_sample
+from roadtally.streaming.live import live_broker_jobs
 from roadtally.streaming.popularity import approx_frequent_names, decayed_name_counts, known_make_counts
 from roadtally.streaming.senders import sender_sessions, silent_senders
 from roadtally.streaming.sending import ack_latency_quantiles, send_keyed, send_unkeyed_metrics
@@ -60,6 +63,7 @@ QUERIES: dict[str, Query] = {
         echo_sample,
         send_keyed,
         send_unkeyed_metrics,
+        live_broker_jobs,
         # Lines and their quality
         decode_messages,
         parse_lines,
@@ -71,10 +75,8 @@ QUERIES: dict[str, Query] = {
         # Counts from stored messages
         count_by_name,
         count_by_interval,
-        compact_batch_counts,
         late_correction_merge,
         replay_count_messages,
-        recount_echo_files,
         suppress_resent_lines,
         watched_name_series,
         daily_leaderboard,
@@ -93,12 +95,16 @@ QUERIES: dict[str, Query] = {
         known_make_counts,
         decayed_name_counts,
         approx_frequent_names,
-        # Partitions
+        # Partitions and their sizing
         batch_ledger,
         offset_gaps,
         partition_balance,
         capped_catch_up,
         intake_cap_backlog,
+        arrival_disorder,
+        key_partition_spread,
+        batch_interval_sizing,
+        retention_sizing,
         # Reader groups and launches
         resume_from_commits,
         replay_from_time,

@@ -27,6 +27,7 @@ class JobConfig:
     max_rate: int = MAX_RATE_PER_PARTITION
     partitions: int | None = None
     group_id: str | None = None
+    starting_offsets: str = "latest"
 
     def __post_init__(self) -> None:
         if not self.topics:
@@ -37,8 +38,9 @@ class JobConfig:
                 raise ValueError(f"{setting} must be positive, not {value}")
 
     @property
-    def publishes(self) -> bool:
-        return bool(self.write_topic and self.write_topic.strip())
+    def output_topic(self) -> str | None:
+        """The topic to publish to; None if none was given or its name is blank."""
+        return (self.write_topic or "").strip() or None
 
     @property
     def max_messages_per_batch(self) -> int:

@@ -10,15 +10,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a column of its own that is evaluated once per row.
-
-    The optimizer copies an ordinary expression into every filter that uses it, which multiplies the
-    cost of parsing. It moves nothing through a generator, even one that yields a single row.
-    """
-    return F.explode(F.array(value))
-
-
 def floor_to(number: ColumnOrName, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that is not above ``number``."""
     return as_column(number) - F.pmod(as_column(number), F.lit(step))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import ColumnOrName, as_column
+from roadtally.functions.times import TIME_FORMAT
 
 # How characters of a name are written on the wire. The backslash has to stay first.
 SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
@@ -56,12 +57,15 @@ def is_as_written(text: ColumnOrName) -> Column:
 
 def cut_members(text: ColumnOrName) -> dict[str, Column]:
     """The members of a text that :func:`is_as_written`, several times faster than a JSON parser gets them."""
-
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
-
-    total = F.substring_index(F.substring_index(before_quote(7), ":", -1), ",", 1)
-    return {"name": before_quote(4), "total": total.cast("int"), "date_time": before_quote(10)}
+    raw = as_column(text).cast("binary")
+    after_total = len(f',"date_time":"{TIME_FORMAT}"}}')
+    up_to_total = F.substring(raw, 1, F.octet_length(text) - after_total).cast("string")
+    from_name_on = F.substr(raw, F.lit(len('{"name":"') + 1)).cast("string")
+    return {
+        "name": F.substring_index(from_name_on, '"', 1),
+        "total": F.substring_index(up_to_total, ":", -1).cast("int"),
+        "date_time": F.substring(raw, -len(f'{TIME_FORMAT}"}}'), len(TIME_FORMAT)).cast("string"),
+    }
 
 
 def parse_sealed(text: ColumnOrName) -> Column:

@@ -14,15 +14,26 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-# The shape of yyyy-MM-dd HH:mm:ss, the time format of incoming lines and published records.
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# The time format of incoming lines and published records.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """The instant that a ``yyyy-MM-dd HH:mm:ss`` text states; null for any other text."""
+    """The instant that a ``yyyy-MM-dd HH:mm:ss`` text states; null for any other text.
+
+    Spark's cast checks the digits and the calendar, but also takes signs, padding, short fields and zones.
+    Looking at the separators and both ends rules those out, at a fraction of the cost of a pattern.
+    """
     text = as_column(text)
-    wall_clock = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
-    return F.timestamp_seconds(F.unix_timestamp(wall_clock))
+
+    def byte_at(place: int) -> Column:
+        return F.substring(text.cast("binary"), place, 1)
+
+    is_exact = (F.octet_length(text) == len(TIME_FORMAT)) & (text >= "0001") & byte_at(-1).between(b"0", b"9")
+    for place, symbol in enumerate(TIME_FORMAT, 1):
+        if not symbol.isalpha():
+            is_exact &= byte_at(place) == symbol.encode()
+    return F.when(is_exact, F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz"))))
 
 
 def format_time(time: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""What the counting and echo entry points share: their arguments, their input and their life cycle."""
+"""What the streaming entry points share: their arguments, their input and their life cycle."""
 
 import argparse
 import hashlib
@@ -19,7 +19,7 @@ from roadtally.sources.kafka import subscribe
 from roadtally.sources.replay import stream_files
 from roadtally.sources.tables import MESSAGE_SCHEMA
 from roadtally.storage import shared_root
-from roadtally.streaming.job import StreamJob
+from roadtally.streaming.job import StreamJob, run_live
 
 FROM_ENVIRONMENT = "env:"
 
@@ -38,19 +38,21 @@ def job_arguments(program: str, description: str) -> ArgumentParser:
     add("brokers", help="comma list of host:port")
     add("topics", type=parse_topics, help="comma list of the topics to read")
     add("username")
-    add("password", type=_secret, help=f"the password, or better {FROM_ENVIRONMENT}NAME to read it from that variable")
+    add("password", type=secret, help=f"the password, or better {FROM_ENVIRONMENT}NAME to read it from that variable")
     add("--folder", help="where progress and tables are kept (default: under spark.checkpoint.dir)")
     add("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default: %(default)s)")
     add("--max-rate", type=int, default=MAX_RATE_PER_PARTITION, help="per second and partition (default: %(default)s)")
     add("--partitions", type=int, help="how many partitions the topics have in all (default: one each)")
     add("--group-id", help="the reader group, if the broker's access rules call for a certain one")
+    add("--start", default="latest", help="where a first launch begins: latest (default), earliest or JSON offsets")
     add("--replay", metavar="PATH", help="read stored messages instead of the broker, publish to the folder, and exit")
     add("--files-per-batch", type=int, default=64, help="the intake limit of a replay (default: %(default)s)")
     parser.set_defaults(write_topic=None)
     return parser
 
 
-def _secret(argument: str) -> str:
+def secret(argument: str) -> str:
+    """The argument itself, or for ``env:NAME`` that variable, which unlike an argument other users can't see."""
     if not argument.startswith(FROM_ENVIRONMENT):
         return argument
     variable = argument.removeprefix(FROM_ENVIRONMENT)
@@ -73,6 +75,7 @@ class Launch:
                 max_rate=args.max_rate,
                 partitions=args.partitions,
                 group_id=args.group_id,
+                starting_offsets=args.start,
             )
         except ValueError as problem:
             parser.error(str(problem))
@@ -86,27 +89,27 @@ class Launch:
         return stored.where(F.col("topic").isin(*self.config.topics))
 
     def output_topic(self) -> Topic | None:
-        if not self.config.publishes:
+        name = self.config.output_topic
+        if name is None:
             return None
-        name = self.config.write_topic.strip()
         if self.args.replay is None:
             return KafkaTopic(self.config.broker, name)
         return FolderTopic(self.spark, f"{self.folder}/published", name)
 
-    def run(self, job: StreamJob) -> None:
-        """Run a replay to its end, and a live job until it fails or SIGINT or SIGTERM asks it to stop."""
+    def run(self, *jobs: StreamJob) -> None:
+        """Run a replay to its end, and live jobs until one fails or SIGINT or SIGTERM asks them to stop."""
+        print(f"reading {', '.join(self.config.topics)}; progress and tables are in {self.folder}", file=sys.stderr)
         if self.args.replay is not None:
-            job.drain()
+            for job in jobs:
+                job.drain()
             return
         asked_to_stop = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: asked_to_stop.set())
-        with job.start(self.config.interval_sec):
-            while not (job.wait(timeout_sec=1) or asked_to_stop.is_set()):
-                pass
+        run_live(jobs, self.config.interval_sec, until=asked_to_stop.is_set)
 
     def _identity(self) -> str:
         """The same for launches with the same input and output, so that one resumes where the other stopped."""
         config = self.config
-        route = (self.args.replay, sorted(config.topics), config.write_topic, config.group_id)
+        route = (self.args.replay or config.broker.servers, sorted(config.topics), config.output_topic, config.group_id)
         return hashlib.sha256(repr(route).encode()).hexdigest()[:12]

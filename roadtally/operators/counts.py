@@ -1,5 +1,7 @@
 """Counting names. Spark sums within each task first, so a very common name costs no extra shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def count_per_interval(lines: DataFrame, seconds: int = BATCH_SECONDS, time: str
     return count_names(lines, floor_time(time, seconds).alias("interval_start"))
 
 
+def count_or_set_aside(rows: DataFrame, is_usable: Column, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """Two results from one reading of ``rows``.
+
+    The usable rows give a ``total`` per ``keys``. Every other row comes out with its ``kept`` columns and
+    its number of ``copies``, so that a flood of one bad message stays one row. The columns that belong
+    to the other result are null.
+    """
+    count, is_aside = F.col("count"), F.col("_aside").isNotNull()
+    grouped = rows.groupBy(
+        *(F.when(is_usable, F.col(key)).alias(key) for key in keys), F.when(~is_usable, F.struct(*kept)).alias("_aside")
+    )
+    unpacked = {column: F.col("_aside")[column] for column in kept}
+    unpacked |= {key: F.coalesce(key, unpacked[key]) for key in keys if key in kept}
+    numbers = {"total": F.when(~is_aside, count), "copies": F.when(is_aside, count)}
+    return grouped.count().withColumns(unpacked | numbers).drop("_aside", "count")
+
+
 def add_totals(counts: DataFrame) -> DataFrame:
     """Sum ``total`` over the rows that agree in all other columns."""
     keys = [column for column in counts.columns if column != "total"]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import computed_once
 from roadtally.functions.lines import echo_line, event_time_of, has_name, name_of, reject_reason
 from roadtally.functions.text import decode_utf8
+from roadtally.operators.costly import with_costly_column
 from roadtally.sources.tables import MESSAGE_SCHEMA, POSITION
 
 REJECT_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
@@ -34,7 +34,7 @@ def rejects(messages: DataFrame) -> DataFrame:
 
 def with_event_time(messages: DataFrame) -> DataFrame:
     """All messages, with an ``event_time`` that is null where the line states no readable time."""
-    return messages.withColumn("event_time", computed_once(event_time_of("msg_value")))
+    return with_costly_column(messages, "event_time", event_time_of("msg_value"))
 
 
 def timed(messages: DataFrame) -> DataFrame:

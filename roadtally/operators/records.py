@@ -5,7 +5,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import computed_once, or_zero
+from roadtally.functions.columns import or_zero
 from roadtally.functions.records import (
     cut_members,
     is_as_written,
@@ -17,6 +17,7 @@ from roadtally.functions.records import (
 )
 from roadtally.functions.text import byte_length, decode_utf8
 from roadtally.functions.times import parse_time
+from roadtally.operators.costly import with_costly_column
 from roadtally.sources.tables import PARTITION
 
 RECORD_FIELDS = ["name", "total", "date_time"]
@@ -52,7 +53,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     Adds ``status``, which is "ok" or names the first fault, and the typed ``name``, ``total`` and
     ``date_time``, which are null unless the status is "ok".
     """
-    as_written, record = F.col("_as_written"), sole_object("_parsed", "_text")
+    as_written, record = F.col("_as_written"), F.col("_object")
     cut, parsed = cut_members("_text"), typed_members(record)
     members = {field: F.when(as_written, cut[field]).otherwise(parsed[field]) for field in RECORD_FIELDS}
     status = (
@@ -66,12 +67,13 @@ def parse_records(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("_text", decode_utf8("msg_value"))
         .withColumn("_as_written", is_as_written("_text"))
-        .withColumn("_parsed", computed_once(F.when(~as_written, parse_sealed("_text"))))
+        .withColumn("_parsed", F.when(~as_written, parse_sealed("_text")))
+        .transform(with_costly_column, "_object", sole_object("_parsed", "_text"))
         .withColumns(members)
-        .withColumn("date_time", computed_once(parse_time("date_time")))
-        .withColumn("status", status)
+        .withColumn("date_time", parse_time("date_time"))
+        .transform(with_costly_column, "status", status)
         .withColumns({field: F.when(F.col("status") == OK, F.col(field)) for field in RECORD_FIELDS})
-        .drop("_text", "_as_written", "_parsed")
+        .drop("_text", "_as_written", "_parsed", "_object")
     )
 
 

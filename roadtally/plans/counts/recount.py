@@ -1,14 +1,11 @@
 """Counts from the echo job's text files, for when the messages themselves are gone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.lines import strip_echo_prefix
 from roadtally.operators.counts import count_names
-from roadtally.operators.messages import echo_lines, named, rejects
-from roadtally.sources.tables import CAR_MESSAGES
-from roadtally.sources.text import read_lines
-from roadtally.storage import new_folder
+from roadtally.operators.messages import named, rejects
 
 
 def count_echoed(lines: DataFrame, set_aside_path: str) -> DataFrame:
@@ -17,10 +14,3 @@ def count_echoed(lines: DataFrame, set_aside_path: str) -> DataFrame:
     reason = F.when(F.col("msg_value").isNull(), "no_prefix").otherwise(F.col("reason"))
     rejects(messages).select("line", reason.alias("reason")).write.parquet(set_aside_path)
     return count_names(named(messages))
-
-
-def recount_echo_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Echo the stored messages to text files, then count names from those files alone."""
-    folder = new_folder(spark, "echo_recount")
-    echo_lines(CAR_MESSAGES.read(spark, data_dir)).write.text(f"{folder}/lines")
-    return count_echoed(read_lines(spark, f"{folder}/lines"), f"{folder}/set_aside")

@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import computed_once, or_zero, sum_if
+from roadtally.functions.columns import or_zero, sum_if
+from roadtally.operators.costly import with_costly_column
 from roadtally.operators.counts import count_names
 from roadtally.operators.messages import from_senders, named
 from roadtally.sources.tables import CAR_MESSAGES
@@ -85,7 +86,7 @@ def _hashed_vectors(profiles: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(name_hash < 0, -1).otherwise(1) * F.col("total")).alias("total"))
         .groupBy("sender", "named")
         .agg(F.collect_list(F.struct("dimension", "total")).alias("totals"))
-        .withColumn("totals", computed_once(F.map_from_entries("totals")))
+        .transform(with_costly_column, "totals", F.map_from_entries("totals"))
         .select("sender", "named", array_to_vector(shares).alias("features"))
     )
 

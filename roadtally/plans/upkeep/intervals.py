@@ -57,11 +57,3 @@ def count_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(
         F.col("period_start").alias("interval_start"), "name", F.col("total").cast("int"), "arrival_day"
     )
-
-
-def compact_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the per-batch counts, then keep only hourly sums for all but the newest day."""
-    table = period_counts_table(spark, new_folder(spark, "period_counts"))
-    backfill(CAR_MESSAGES.read(spark, data_dir), table)
-    compact(table)
-    return table.read().drop("arrival_day")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.lines import has_name, repair_separator
-from roadtally.operators.counts import count_names
 from roadtally.operators.messages import REJECT_SCHEMA, named, rejects
 from roadtally.sinks.tables import SnapshotTable
 from roadtally.sources.tables import CAR_MESSAGES
@@ -14,12 +13,12 @@ from roadtally.storage import new_folder
 class RepairableCounts:
     """Counts per name, next to a quarantine of the lines that could not be counted.
 
-    The two tables move in step, and the quarantine is written last. A step that dies between the two
-    writes is run again under the same version, so it adds nothing to the counts twice.
+    A step writes both tables under one version, the quarantine last, and the counts are read as of the
+    quarantine's version. A step that dies between the two writes has therefore not happened at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counts = SnapshotTable(spark, f"{folder}/counts", "name string, accepted bigint, repaired bigint")
+        self._counts = SnapshotTable(spark, f"{folder}/counts", "name string, accepted bigint, repaired bigint")
         self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
     def load(self, messages: DataFrame) -> None:
@@ -33,12 +32,16 @@ class RepairableCounts:
         self._commit(quarantined.select(mended.alias("msg_value")), "repaired", quarantined.where(~has_name(mended)))
 
     def totals(self) -> DataFrame:
-        return self.counts.read().withColumn("total", F.col("accepted") + F.col("repaired"))
+        return self._committed_counts().withColumn("total", F.col("accepted") + F.col("repaired"))
+
+    def _committed_counts(self) -> DataFrame:
+        return self._counts.read(as_of=self.quarantine.next_version - 1)
 
     def _commit(self, messages: DataFrame, counted_as: str, still_rejected: DataFrame) -> None:
-        version = self.quarantine.next_version
-        additions = {"accepted": F.lit(0), "repaired": F.lit(0), counted_as: F.col("total")}
-        self.counts.merge(count_names(named(messages)).withColumns(additions).drop("total"), version, _add_counts)
+        version = self._counts.next_version
+        columns = {"accepted": F.lit(0), "repaired": F.lit(0), counted_as: F.lit(1)}
+        additions = named(messages).select("name").withColumns(columns)
+        self._counts.replace(_add_counts(additions.unionByName(self._committed_counts())), version)
         self.quarantine.replace(still_rejected, version)
 
 

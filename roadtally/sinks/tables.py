@@ -6,14 +6,24 @@ marker there. Readers ignore unfinished attempts, and writers skip a number that
 That needs no atomic rename, so it holds on object stores too. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtally.storage import OwnFolder, as_schema, cached, find_paths, make_folder, partition_value, read_folders
+from roadtally.storage import (
+    OwnFolder,
+    as_schema,
+    cached,
+    find_paths,
+    folder_bytes,
+    make_folder,
+    partition_value,
+    read_folders,
+)
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -28,6 +38,12 @@ class _NumberedWrites:
         self.spark = spark
         self.path = path
         self.schema = as_schema(schema)
+        # The only folders that are ever removed are those that this very object wrote.
+        self._written_here: dict[int, OwnFolder] = {}
+
+    def bytes_written(self, numbers: Iterable[int]) -> int:
+        """The size of the files of these finished writes."""
+        return sum(folder_bytes(self.spark, folder) for folder in self._folders(numbers))
 
     def _finished(self, number: int | str = "*") -> dict[int, str]:
         """The folder of each finished write, in the order of their numbers."""
@@ -35,12 +51,17 @@ class _NumberedWrites:
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return dict(sorted((int(partition_value(folder).partition("_")[0]), folder) for folder in folders))
 
+    def _folders(self, numbers: Iterable[int]) -> list[str]:
+        finished = self._finished()
+        return [finished[number] for number in numbers]
+
     def _new_attempt(self, number: int) -> OwnFolder:
         return OwnFolder(self.spark, f"{self.path}/{self.label}={number}_")
 
-    def _write(self, rows: DataFrame, attempt: OwnFolder, *partition_by: str) -> None:
+    def _write(self, rows: DataFrame, number: int, attempt: OwnFolder, *partition_by: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("append").partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt.path)
+        self._written_here[number] = attempt
 
     def _read(self, folders: Iterable[str], *more_columns: Column) -> DataFrame:
         schema = StructType([*self.schema.fields]).add(self.label, "string")
@@ -51,6 +72,7 @@ class BatchTable(_NumberedWrites):
     """An append-only table that holds the rows of each batch exactly once."""
 
     label = "batch"
+    partition_by: Sequence[str] = ()
 
     @property
     def batch_ids(self) -> list[int]:
@@ -58,23 +80,53 @@ class BatchTable(_NumberedWrites):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if not self._finished(batch_id):
-            self._write(rows, self._new_attempt(batch_id))
+            self._write(rows, batch_id, self._new_attempt(batch_id), *self.partition_by)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch or of all, with a ``batch_id`` column."""
         number = F.substring_index(self.label, "_", 1).cast("long").alias("batch_id")
         return self._read(self._finished("*" if batch_id is None else batch_id).values(), number)
 
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of these stored batches, as they were appended."""
+        return self._read(self._folders(batch_ids))
+
+    def retire_batches_before(self, batch_id: int) -> None:
+        """Remove the earlier batches that this object appended. Those of other runs stay."""
+        for old in [number for number in self._written_here if number < batch_id]:
+            self._written_here.pop(old).remove()
+
+
+@dataclass(frozen=True)
+class Output:
+    """One of the tables of a :class:`SplitTables`."""
+
+    tables: BatchTable
+    name: str
+    columns: Sequence[str]
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """Like :meth:`BatchTable.read`. The files of the other outputs aren't opened."""
+        return self.tables.read(batch_id).where(F.col("output") == self.name).select(*self.columns, "batch_id")
+
+
+class SplitTables(BatchTable):
+    """Append-only tables that one write fills, each row going to the one that its ``output`` column names.
+
+    A batch is so read once however many outputs it has, and it is in all of them or in none.
+    """
+
+    partition_by = ("output",)
+
+    def output(self, name: str, columns: Sequence[str]) -> Output:
+        return Output(self, name, columns)
+
 
 class _VersionedTable(_NumberedWrites):
     """A table whose rows are replaced by writes with rising version numbers, such as batch ids."""
 
     label = "version"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        super().__init__(spark, path, schema)
-        self._written_here: dict[int, OwnFolder] = {}
-
     @property
     def version(self) -> int | None:
         return max(self._finished(), default=None)
@@ -86,15 +138,17 @@ class _VersionedTable(_NumberedWrites):
     def has_reached(self, version: int) -> bool:
         return any(finished >= version for finished in self._finished())
 
-    def _versions(self, as_of: int | None) -> dict[int, str]:
+    def versions(self, as_of: int | None = None) -> list[int]:
+        """The stored versions up to ``as_of``, oldest first."""
+        return list(self._version_folders(as_of))
+
+    def _version_folders(self, as_of: int | None) -> dict[int, str]:
         return {n: folder for n, folder in self._finished().items() if as_of is None or n <= as_of}
 
     def _versions_in_use(self, as_of: int) -> set[int]:
         raise NotImplementedError
 
-    def _retire_old_versions(self, version: int, attempt: OwnFolder) -> None:
-        """Remove replaced versions, but only those that this very object wrote."""
-        self._written_here[version] = attempt
+    def _retire_old_versions(self) -> None:
         written = list(self._written_here)
         if len(written) > KEPT_VERSIONS:
             for old in set(written[:-KEPT_VERSIONS]) - self._versions_in_use(written[-KEPT_VERSIONS]):
@@ -105,14 +159,13 @@ class SnapshotTable(_VersionedTable):
     """A table that each version replaces as a whole."""
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        return self._read(list(self._versions(as_of).values())[-1:])
+        return self._read(list(self._version_folders(as_of).values())[-1:])
 
     def replace(self, rows: DataFrame, version: int) -> None:
         if self.has_reached(version):
             return
-        attempt = self._new_attempt(version)
-        self._write(rows, attempt)
-        self._retire_old_versions(version, attempt)
+        self._write(rows, version, self._new_attempt(version))
+        self._retire_old_versions()
 
     def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
         """Upsert: ``combine`` gets the stored rows and the changes, and returns one row per key."""
@@ -150,8 +203,8 @@ class DailyTable(_VersionedTable):
         for day in days:
             make_folder(self.spark, f"{attempt.path}/{self.day_column}={day}")
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
-        self._write(rows.hint("rebalance", self.day_column), attempt, self.day_column)
-        self._retire_old_versions(version, attempt)
+        self._write(rows.hint("rebalance", self.day_column), version, attempt, self.day_column)
+        self._retire_old_versions()
 
     def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
         """Upsert into the days that ``changes`` touches; see :meth:`SnapshotTable.merge`."""
@@ -167,7 +220,7 @@ class DailyTable(_VersionedTable):
     def _day_folders(self, as_of: int | None) -> dict[date, tuple[int, str]]:
         return {
             date.fromisoformat(partition_value(day_folder)): (version, day_folder)
-            for version, folder in self._versions(as_of).items()
+            for version, folder in self._version_folders(as_of).items()
             for day_folder in find_paths(self.spark, f"{folder}/{self.day_column}=*")
         }
 

@@ -31,10 +31,10 @@ def connection_options(broker: Broker) -> dict[str, str]:
 
 
 def subscription_options(config: JobConfig) -> dict[str, str]:
-    """Reader options. A first start begins at the latest offsets; later ones at the job's checkpoint."""
+    """Reader options. A first start begins at the starting offsets; later ones at the job's checkpoint."""
     options = connection_options(config.broker) | {
         "subscribe": ",".join(config.topics),
-        "startingOffsets": "latest",
+        "startingOffsets": config.starting_offsets,
         "maxOffsetsPerTrigger": str(config.max_messages_per_batch),
         "kafka.session.timeout.ms": str(SESSION_TIMEOUT_MS),
     }

@@ -16,6 +16,12 @@ SEVERAL_BATCHES = 3
 MAX_FILES_PER_CORE = 8
 # Slices below this size cost more to open than they gain in parallelism.
 MIN_SLICE_ROWS = 40_000
+# Slices are read once and whole, so dictionaries and statistics wouldn't pay for themselves.
+_SLICE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -47,7 +53,7 @@ def replay(
     slices = OwnFolder(spark, f"{shared_root(spark)}/slices-")
     try:
         writer = rows.write.option("maxRecordsPerFile", _slice_rows(rows.count(), batches, cores))
-        writer.option("parquet.enable.dictionary", "false").parquet(slices.path)
+        writer.options(**_SLICE_OPTIONS).parquet(slices.path)
         files = len(spark.read.schema(rows.schema).parquet(slices.path).inputFiles())
         yield stream_files(spark, slices.path, rows.schema, files_per_batch(files, batches, cores))
     finally:

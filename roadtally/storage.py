@@ -87,6 +87,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from roadtally.config import BATCH_SECONDS
 from roadtally.functions.columns import ColumnOrName
+from roadtally.functions.lines import reject_reason
 from roadtally.functions.times import floor_time
-from roadtally.operators.counts import add_totals, count_names, top_names
-from roadtally.operators.messages import REJECT_SCHEMA, named, rejects, require_name
-from roadtally.operators.records import MessageKey, to_messages, to_records, valid_records
+from roadtally.operators.counts import add_totals, count_or_set_aside, top_names
+from roadtally.operators.messages import require_name, with_name
+from roadtally.operators.records import MessageKey, to_messages, to_records
 from roadtally.sinks.console import PREVIEW_ROWS, format_preview, preview_line
-from roadtally.sinks.tables import BatchTable
+from roadtally.sinks.tables import SplitTables
 from roadtally.sinks.topics import FolderTopic, Topic
 from roadtally.sources.replay import SEVERAL_BATCHES, replay
-from roadtally.sources.tables import CAR_MESSAGES
+from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_COLUMNS
 from roadtally.storage import new_folder
-from roadtally.streaming.job import StreamJob
+from roadtally.streaming.job import BatchHandler, StreamJob
 
 DATE_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 _DRILL_FAILURE = "recovery drill: failing on purpose before the batch's progress is saved"
@@ -29,8 +30,8 @@ class NameCounter:
     """Counts the names in each batch of a message stream. The counts start from zero every batch.
 
     Under ``folder`` it keeps each batch's ``counts``, split further by the ``by`` columns if there are
-    any, and its ``rejects``. With ``strict``, a line without a name fails the job instead. Counts are
-    published only if there is a ``topic``.
+    any, and its ``rejects``: each message without a name, with the ``reason`` and its number of ``copies``.
+    With ``strict``, such a message fails the job instead. Counts are published only if there is a ``topic``.
     """
 
     def __init__(
@@ -45,17 +46,22 @@ class NameCounter:
         clock: Callable[[], datetime] = datetime.now,
         show: Callable[[str], None] = print,
     ):
-        self._topic, self._by, self._strict, self._key = topic, by, strict, key
-        self._clock, self._show = clock, show
-        self.counts = BatchTable(messages.sparkSession, f"{folder}/counts", self._count(messages).schema)
-        self.rejects = BatchTable(messages.sparkSession, f"{folder}/rejects", REJECT_SCHEMA)
-        self.job = StreamJob.per_batch(messages, self.process, folder)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one batch. The counts are computed once; preview and topic read the stored ones."""
-        self.counts.append(self._count(batch), batch_id)
-        if not self._strict:
-            self.rejects.append(rejects(batch), batch_id)
+        self._topic, self._key, self._clock, self._show = topic, key, clock, show
+        self._by = messages.select(*by).columns
+        lines = (require_name if strict else with_name)(messages).withColumns(dict(zip(self._by, by)))
+        self._batches = SplitTables(messages.sparkSession, f"{folder}/batches", self._tally(lines).schema)
+        self.counts = self._batches.output("counts", [*self._by, "name", "total"])
+        self.rejects = self._batches.output("rejects", [*MESSAGE_COLUMNS, "reason", "copies"])
+        self._lines, self._folder = lines, folder
+        self.job = self.job_with(self.process)
+
+    def job_with(self, handle: BatchHandler) -> StreamJob:
+        """The job with another handler in place of :meth:`process`. It shares the saved progress."""
+        return StreamJob.per_batch(self._lines, handle, self._folder, reads_once=True)
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        """Handle one batch. It is read once; preview and topic take the stored counts."""
+        self._batches.append(self._tally(lines), batch_id)
         counts = self.counts.read(batch_id).select("name", "total")
         if self._by:
             counts = add_totals(counts)
@@ -64,8 +70,11 @@ class NameCounter:
         if self._topic is not None:
             self._topic.publish(to_messages(to_records(counts, F.lit(date_time)), self._key), batch_id)
 
-    def _count(self, messages: DataFrame) -> DataFrame:
-        return count_names(require_name(messages) if self._strict else named(messages), *self._by)
+    def _tally(self, lines: DataFrame) -> DataFrame:
+        is_named = F.col("name").isNotNull()
+        output = F.when(is_named, "counts").otherwise("rejects")
+        tally = count_or_set_aside(lines, is_named, [*self._by, "name"], MESSAGE_COLUMNS)
+        return tally.withColumns({"reason": F.when(~is_named, reject_reason("msg_value")), "output": output})
 
 
 def interval_previews(counts: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def count_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/published", "counts")
     with replay(spark, CAR_MESSAGES, data_dir, batches=SEVERAL_BATCHES) as messages:
         NameCounter(messages, folder, topic).job.drain()
-    records = valid_records(topic.read().select(F.col("value").alias("msg_value")))
+    records = topic.read().select(F.from_json("value", "name string, total int").alias("record")).select("record.*")
     return records.groupBy("name").agg(F.sum("total").alias("total"), F.count("*").alias("messages"))
 
 
@@ -103,17 +112,16 @@ def count_and_print_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the counting job, crash it, restart it, and total the counts it stored."""
-    folder = new_folder(spark, "counting")
     with replay(spark, CAR_MESSAGES, data_dir, batches=SEVERAL_BATCHES) as messages:
-        counter = NameCounter(messages, folder, by=["topic"])
+        counter = NameCounter(messages, new_folder(spark, "counting"), by=["topic"])
 
-        def process_then_fail(batch: DataFrame, batch_id: int) -> None:
-            counter.process(batch, batch_id)
+        def process_then_fail(lines: DataFrame, batch_id: int) -> None:
+            counter.process(lines, batch_id)
             raise RuntimeError(_DRILL_FAILURE)
 
         counter.job.run_one_batch()
         try:
-            StreamJob.per_batch(messages, process_then_fail, folder).drain()
+            counter.job_with(process_then_fail).drain()
         except StreamingQueryException as failure:
             if _DRILL_FAILURE not in str(failure):
                 raise

@@ -10,19 +10,24 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roadtally.functions.bitmaps import bit_of, mask_holds, word_of
+from roadtally.functions.bitmaps import bit_of, word_of
+from roadtally.functions.columns import or_zero
 from roadtally.functions.times import utc_day
-from roadtally.sinks.tables import DailyTable
+from roadtally.sinks.merged import MergedTable
 
 
 class DeliveryLog:
-    """Remembers which values of the ``number`` column have come, within each ``scope``."""
+    """Remembers which values of the ``number`` column have come, within each ``scope``.
+
+    Both public methods log the batch that they are given. One that is redone gets the same answer as before.
+    """
 
     def __init__(self, spark: SparkSession, path: str, number: str, time: str, scope: Sequence[str] = ()):
-        schema = ", ".join(["day date", *scope, "word bigint", "mask bigint"])
-        self._table = DailyTable(spark, path, schema, "day")
-        self._keys = self._table.schema.names[:-1]
+        schema = StructType.fromDDL(", ".join(["day date", *scope, "word bigint", "mask bigint"]))
+        self._keys = schema.names[:-1]
+        self._table = MergedTable(spark, path, schema, self._unite, "day")
         self._number, self._time = number, time
 
     @classmethod
@@ -34,19 +39,29 @@ class DeliveryLog:
         return cls(spark, path, "send_id", "started_at")
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch and return, once each, its rows that no earlier batch brought.
-
-        A batch that is redone gets the same answer as the first time.
-        """
-        rows = batch.withColumns({"day": utc_day(self._time), "word": word_of(self._number)})
-        self._table.merge(self._unite(rows.withColumn("mask", bit_of(self._number))), batch_id, self._unite)
-        earlier = self._table.read(self._table.days_written_by(batch_id), as_of=batch_id - 1)
-        return (
-            rows.distinct()
-            .join(earlier, self._keys, "left")
-            .where(F.col("mask").isNull() | ~mask_holds("mask", self._number))
-            .select(*batch.columns)
-        )
+        """Once each, the rows that no earlier batch brought."""
+        bits = self._log(batch, batch_id)
+        return self._clear_earlier(bits.distinct(), batch_id).where(F.col("mask") != 0).select(*batch.columns)
+
+    def count_deliveries(self, batch: DataFrame, batch_id: int, *keys: str) -> DataFrame:
+        """Partial sums, several per ``keys``, of the ``total`` of first deliveries and of the ``repeats``."""
+        bits = self._log(batch, batch_id)
+        words = bits.groupBy(*self._keys, *keys).agg(F.bit_or("mask").alias("mask"), F.count("*").alias("rows"))
+        total = F.bit_count("mask").cast("long")
+        repeats = F.col("rows") - total
+        return self._clear_earlier(words, batch_id).select(*keys, total.alias("total"), repeats.alias("repeats"))
+
+    def _log(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        place = {"day": utc_day(self._time), "word": word_of(self._number), "mask": bit_of(self._number)}
+        bits = batch.withColumns(place)
+        self._table.upsert(bits.select(*self._keys, "mask"), batch_id)
+        return bits
+
+    def _clear_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take out of each ``mask`` what the batches before this one brought."""
+        earlier = self._table.read(self._table.days_changed_by(batch_id), as_of=batch_id - 1)
+        new_bits = F.col("mask").bitwiseAND(F.bitwise_not(or_zero("earlier")))
+        return rows.join(earlier.withColumnRenamed("mask", "earlier"), self._keys, "left").withColumn("mask", new_bits)
 
     def _unite(self, words: DataFrame) -> DataFrame:
         return words.groupBy(*self._keys).agg(F.bit_or("mask").alias("mask"))

@@ -1,8 +1,8 @@
 """Starting, awaiting and stopping a streaming job."""
 
 import time
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,16 @@ from roadtally.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Defaults for the work on a batch. A stream runs in a copy of the session, so the caller's isn't changed.
+BATCH_SETTINGS = {
+    # A task fills the few folders of a divided table side by side, instead of sorting its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Unlike the default type, this one has statistics by which later scans can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small cached result is held in few partitions, not in as many as a shuffle may have.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _POLL_SECONDS = 0.02
 # A trigger fires once at the start and then at every multiple of its period, so this one fires once.
 _NEVER_AGAIN = "100000 days"
@@ -32,15 +42,18 @@ class StreamJob:
         self._is_live = False
 
     @classmethod
-    def per_batch(cls, stream: DataFrame, handle: BatchHandler, folder: str) -> Self:
+    def per_batch(cls, stream: DataFrame, handle: BatchHandler, folder: str, reads_once: bool = False) -> Self:
         """A job that calls ``handle(rows, batch_id)``. After a crash the last batch comes a second time.
 
-        A live batch is cached, so that the broker is asked once however many outputs ``handle`` writes.
+        Unless ``handle`` ``reads_once``, a live batch is cached so that the broker is asked only once.
         The large batches of a replay are not: reading their files again costs less than caching them.
         """
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows) if job._is_live else nullcontext():
+            settings = rows.sparkSession.conf
+            for key, default in BATCH_SETTINGS.items():
+                settings.set(key, settings.get(key, default))
+            with cached(rows) if job._is_live and not reads_once else nullcontext():
                 handle(rows, batch_id)
 
         job = cls(stream.writeStream.foreachBatch(run_batch), folder)
@@ -50,6 +63,11 @@ class StreamJob:
     def is_running(self) -> bool:
         return self._query is not None and self._query.isActive
 
+    @property
+    def has_progressed(self) -> bool:
+        """Whether the current or last run has looked for input and dealt with what it found."""
+        return self._query is not None and self._last_trigger() is not None
+
     def start(self, interval_sec: float = BATCH_SECONDS) -> Self:
         """Run live in the background, with a batch every ``interval_sec`` seconds."""
         if interval_sec <= 0:
@@ -112,3 +130,12 @@ class StreamJob:
     def _last_trigger(self) -> str | None:
         progress = self._query.lastProgress
         return progress and progress["timestamp"]
+
+
+def run_live(jobs: Sequence[StreamJob], interval_sec: float, until: Callable[[], bool]) -> None:
+    """Run jobs side by side until the condition holds or one fails, then stop them all gracefully."""
+    with ExitStack() as running:
+        for job in jobs:
+            running.enter_context(job.start(interval_sec))
+        while not (any(job.wait(_POLL_SECONDS) for job in jobs) or until()):
+            pass

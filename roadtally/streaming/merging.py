@@ -1,14 +1,14 @@
 """The base of the jobs that fold a stream into a stored table.
 
 These jobs take rows however late they are. Spark's own streaming state could then never be
-dropped, so the state is a table instead, and the days that a batch doesn't touch cost it nothing.
+dropped, so the state is a table instead, which other jobs can read as well.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from roadtally.sinks.tables import DailyTable, SnapshotTable
+from roadtally.sinks.merged import MergedTable
 from roadtally.streaming.job import StreamJob
 
 
@@ -16,13 +16,13 @@ class MergedStream(ABC):
     """Keeps ``table`` equal to :meth:`combine` of all rows so far; divided by ``day_column`` if given."""
 
     def __init__(self, rows: DataFrame, folder: str, day_column: str | None = None):
-        location = rows.sparkSession, f"{folder}/table", self.combine(rows).schema
-        self.table = DailyTable(*location, day_column) if day_column else SnapshotTable(*location)
-        self.job = StreamJob.per_batch(rows, self.process, folder)
+        schema = self.combine(rows).schema
+        self.table = MergedTable(rows.sparkSession, f"{folder}/table", schema, self.combine, day_column)
+        self.job = StreamJob.per_batch(rows, self.process, folder, reads_once=True)
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce any mix of new and stored rows to rows with the same columns, whatever their order."""
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.merge(rows, batch_id, self.combine)
+        self.table.upsert(rows, batch_id)

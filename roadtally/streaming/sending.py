@@ -30,17 +30,22 @@ def send_metrics(texts: DataFrame) -> DataFrame:
 
 
 class Forwarder:
-    """Sends the text of every message to ``topic``, and records each sent batch's ``metrics``."""
+    """Sends the text of every message to ``topic``, keyed by the time of sending or not at all.
 
-    def __init__(self, messages: DataFrame, folder: str, topic: Topic, keyed: bool):
+    If ``metered``, it records each sent batch's ``metrics``, for which it reads the batch a second time.
+    """
+
+    def __init__(self, messages: DataFrame, folder: str, topic: Topic, keyed: bool, metered: bool = True):
         texts = messages.select("topic", decode_utf8("msg_value").alias("value"))
         self._topic, self._key = topic, MessageKey.SEND_TIME if keyed else MessageKey.NONE
+        self._metered = metered
         self.metrics = BatchTable(messages.sparkSession, f"{folder}/metrics", send_metrics(texts).schema)
-        self.job = StreamJob.per_batch(texts, self.process, folder)
+        self.job = StreamJob.per_batch(texts, self.process, folder, reads_once=not metered)
 
     def process(self, texts: DataFrame, batch_id: int) -> None:
         self._topic.publish(texts.select(self._key.column().alias("key"), "value"), batch_id)
-        self.metrics.append(send_metrics(texts), batch_id)
+        if self._metered:
+            self.metrics.append(send_metrics(texts), batch_id)
 
 
 class SendHealth:
@@ -87,7 +92,7 @@ def send_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "forwarding")
     topic = FolderTopic(spark, f"{folder}/published", "forwarded")
     with replay(spark, CAR_MESSAGES, data_dir) as messages:
-        Forwarder(messages, folder, topic, keyed=True).job.drain()
+        Forwarder(messages, folder, topic, keyed=True, metered=False).job.drain()
     return topic.read().select(F.col("key").alias("key_text"), F.col("value").alias("value_text"))
 
 

@@ -11,7 +11,7 @@ from roadtally.functions.times import format_time
 from roadtally.operators.latest import latest_per_key
 from roadtally.operators.messages import named
 from roadtally.operators.records import RECORD_FIELDS, valid_records
-from roadtally.sinks.tables import SnapshotTable
+from roadtally.sinks.merged import MergedTable
 from roadtally.sources.replay import SEVERAL_BATCHES, replay
 from roadtally.sources.tables import CAR_MESSAGES, COUNT_MESSAGES, PARTITION, POSITION
 from roadtally.storage import new_folder
@@ -76,14 +76,11 @@ class ExactlyOnceTotals:
     def __init__(self, messages: DataFrame, folder: str):
         spark = messages.sparkSession
         self._deliveries = DeliveryLog.of_messages(spark, f"{folder}/deliveries")
-        self.table = SnapshotTable(spark, f"{folder}/table", "name string, total bigint, repeats bigint")
+        self.table = MergedTable(spark, f"{folder}/table", "name string, total bigint, repeats bigint", self._combine)
         self.job = StreamJob.per_batch(named(messages).select(*POSITION, "msg_ts", "name"), self.process, folder)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        # Every row is booked as a repeat, and each first delivery then moves one over to the total.
-        delivered = lines.select("name", F.lit(0).alias("total"), F.lit(1).alias("repeats"))
-        first = self._deliveries.first_deliveries(lines, batch_id).select("name", F.lit(1), F.lit(-1))
-        self.table.merge(delivered.union(first), batch_id, self._combine)
+        self.table.upsert(self._deliveries.count_deliveries(lines, batch_id, "name"), batch_id)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

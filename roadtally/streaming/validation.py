@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.functions.lines import reject_reason
 from roadtally.functions.records import send_time_of
 from roadtally.functions.text import decode_utf8
-from roadtally.operators.messages import REJECT_SCHEMA, named, rejects
+from roadtally.operators.messages import with_name
 from roadtally.operators.records import OK, RECORD_FIELDS, parse_records
-from roadtally.sinks.tables import BatchTable
+from roadtally.sinks.tables import SplitTables
 from roadtally.sources.replay import replay
-from roadtally.sources.tables import CAR_MESSAGES, COUNT_MESSAGES, POSITION
-from roadtally.storage import cached, new_folder
+from roadtally.sources.tables import CAR_MESSAGES, COUNT_MESSAGES, MESSAGE_COLUMNS, POSITION
+from roadtally.storage import new_folder
 from roadtally.streaming.job import StreamJob
 
 
@@ -18,34 +19,33 @@ class LineSorter:
     """Puts each message in ``accepted``, with its name, or in ``quarantine``, with the reason."""
 
     def __init__(self, messages: DataFrame, folder: str):
-        self.accepted = BatchTable(messages.sparkSession, f"{folder}/accepted", named(messages).schema)
-        self.quarantine = BatchTable(messages.sparkSession, f"{folder}/quarantine", REJECT_SCHEMA)
-        self.job = StreamJob.per_batch(messages, self.process, folder)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.accepted.append(named(batch), batch_id)
-        self.quarantine.append(rejects(batch), batch_id)
+        output = F.when(F.col("name").isNotNull(), "accepted").otherwise("quarantine")
+        judged = with_name(messages).withColumns({"reason": reject_reason("msg_value"), "output": output})
+        tables = SplitTables(messages.sparkSession, f"{folder}/batches", judged.schema)
+        self.accepted = tables.output("accepted", [*MESSAGE_COLUMNS, "name"])
+        self.quarantine = tables.output("quarantine", [*MESSAGE_COLUMNS, "reason"])
+        self.job = StreamJob.per_batch(judged, tables.append, folder, reads_once=True)
 
 
 class RecordReader:
-    """Consumes an output topic: typed ``records``, and a ``quarantine`` of the messages that are none."""
+    """Consumes an output topic: typed ``records``, and a ``quarantine`` with the bytes of all other messages."""
 
     def __init__(self, messages: DataFrame, folder: str):
-        checked = parse_records(messages).withColumn("sent_at", send_time_of("msg_key"))
-        typed = checked.select(*POSITION, "status", *RECORD_FIELDS, "sent_at")
-        self.records = BatchTable(messages.sparkSession, f"{folder}/records", typed.schema)
-        self.quarantine = BatchTable(messages.sparkSession, f"{folder}/quarantine", checked.drop(*RECORD_FIELDS).schema)
-        self.job = StreamJob.per_batch(checked, self.process, folder)
-
-    def process(self, checked: DataFrame, batch_id: int) -> None:
-        with cached(checked):
-            self.records.append(checked.where(F.col("status") == OK), batch_id)
-            self.quarantine.append(checked.where(F.col("status") != OK), batch_id)
+        is_record = F.col("status") == OK
+        judged = (
+            parse_records(messages)
+            .withColumn("sent_at", send_time_of("msg_key"))
+            .withColumns({raw: F.when(~is_record, F.col(raw)) for raw in ("msg_key", "msg_value")})
+            .withColumn("output", F.when(is_record, "records").otherwise("quarantine"))
+        )
+        self._tables = SplitTables(messages.sparkSession, f"{folder}/batches", judged.schema)
+        self.records = self._tables.output("records", [*POSITION, "msg_ts", *RECORD_FIELDS, "sent_at"])
+        self.quarantine = self._tables.output("quarantine", [*MESSAGE_COLUMNS, "status"])
+        self.job = StreamJob.per_batch(judged, self._tables.append, folder, reads_once=True)
 
     def outcomes(self) -> DataFrame:
         """A row for every message read, with its status and, if that is "ok", its record."""
-        both = self.records.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return both.select(*self.records.schema.names)
+        return self._tables.read().select(*POSITION, "status", *RECORD_FIELDS, "sent_at")
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from roadtally.config import BATCH_SECONDS
 from roadtally.functions.columns import or_zero
 from roadtally.functions.times import DAY, HOUR, MINUTE, floor_time, utc_day
-from roadtally.operators.counts import add_totals, count_names
+from roadtally.operators.counts import add_totals, count_names, count_or_set_aside
 from roadtally.operators.messages import named, with_event_time
-from roadtally.sinks.tables import BatchTable, DailyTable
+from roadtally.sinks.merged import MergedTable
+from roadtally.sinks.tables import DailyTable, SplitTables
 from roadtally.sources.replay import replay
-from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_SCHEMA
+from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_COLUMNS
 from roadtally.storage import new_folder
 from roadtally.streaming.job import StreamJob
 from roadtally.streaming.merging import MergedStream
 
+WINDOW_COUNTS_SCHEMA = "day date, window_start timestamp, name string, total bigint"
 SLIDING_WINDOW_SEC = 5 * MINUTE
 
 # A surge is a window with at least the minimum count and more than the factor times the usual one.
@@ -48,12 +50,13 @@ class WatermarkedCounts:
         counts = count_names(lines, F.window("msg_ts", f"{window_sec} seconds")).select(
             utc_day("window.start").alias("day"), F.col("window.start").alias("window_start"), "name", "total"
         )
-        self.table = DailyTable(messages.sparkSession, f"{folder}/table", counts.schema, "day")
+        self.table = MergedTable(messages.sparkSession, f"{folder}/table", WINDOW_COUNTS_SCHEMA, self._greatest, "day")
         self.job = StreamJob(counts.writeStream.outputMode("update").foreachBatch(self.process), folder)
 
     def process(self, updated: DataFrame, _batch_id: int) -> None:
-        # Counts only grow, so keeping the greater one makes a redone batch harmless.
-        self.table.merge(updated, self.table.next_version, self._greatest)
+        # A redone batch must not be skipped, because Spark saves its state only as the rows are read.
+        # Counts only grow, so keeping the greater one makes the second upsert harmless.
+        self.table.upsert(updated, self.table.next_batch_id)
 
     @staticmethod
     def _greatest(counts: DataFrame) -> DataFrame:
@@ -61,21 +64,31 @@ class WatermarkedCounts:
 
 
 class EventTimeCounts:
-    """Counts per window of the time that a line states. Lines with an unreadable one go to ``untimed``."""
+    """Counts per window of the time that a line states, in ``table``.
+
+    What each batch added to which window is kept in ``additions``. Messages with an unreadable time go
+    to ``untimed``, with their number of ``copies``.
+    """
 
     def __init__(self, messages: DataFrame, folder: str, window_sec: int = BATCH_SECONDS):
-        spark, lines = messages.sparkSession, with_event_time(named(messages))
-        self._window_sec = window_sec
-        self.table = DailyTable(spark, f"{folder}/table", self._tallies(lines).schema, "day")
-        self.untimed = BatchTable(spark, f"{folder}/untimed", MESSAGE_SCHEMA)
-        self.job = StreamJob.per_batch(lines, self.process, folder)
+        spark = messages.sparkSession
+        lines = with_event_time(named(messages)).withColumn("window_start", floor_time("event_time", window_sec))
+        self._batches = SplitTables(spark, f"{folder}/batches", self._tally(lines).schema)
+        self.additions = self._batches.output("additions", ["window_start", "name", "total"])
+        self.untimed = self._batches.output("untimed", [*MESSAGE_COLUMNS, "copies"])
+        self.table = MergedTable(spark, f"{folder}/table", WINDOW_COUNTS_SCHEMA, add_totals, "day")
+        self.job = StreamJob.per_batch(lines, self.process, folder, reads_once=True)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        self.untimed.append(lines.where(F.col("event_time").isNull()), batch_id)
-        self.table.merge(self._tallies(lines), batch_id, add_totals)
+        self._batches.append(self._tally(lines), batch_id)
+        additions = self.additions.read(batch_id).drop("batch_id")
+        self.table.upsert(additions.withColumn("day", utc_day("window_start")), batch_id)
 
-    def _tallies(self, lines: DataFrame) -> DataFrame:
-        return tallies(lines.where(F.col("event_time").isNotNull()), "event_time", self._window_sec)
+    @staticmethod
+    def _tally(lines: DataFrame) -> DataFrame:
+        is_timed = F.col("window_start").isNotNull()
+        tally = count_or_set_aside(lines, is_timed, ["window_start", "name"], MESSAGE_COLUMNS)
+        return tally.withColumn("output", F.when(is_timed, "additions").otherwise("untimed"))
 
 
 class SlidingCounts(MergedStream):
@@ -124,8 +137,8 @@ class SurgeWatch(MergedStream):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         super().process(rows, batch_id)
         # The hour before a window can lie on the day before.
-        changed = set(self.table.days_written_by(batch_id))
-        affected = changed | {day for day in self.table.days() if day - timedelta(days=1) in changed}
+        changed = self.table.days_changed_by(batch_id)
+        affected = changed | {day + timedelta(days=1) for day in changed}
         counts = self.table.read(affected | {day - timedelta(days=1) for day in affected})
         self.alerts.replace(find_surges(counts).where(F.col("day").isin(*affected)), batch_id, affected)
 

@@ -71,6 +71,17 @@ def test_a_repair_adds_its_lines_once_even_if_it_is_interrupted(spark, folder, m
     assert plain.tuples(counts.quarantine.read().select("msg_value")) == [(None,), (b"t;",)]
 
 
+def test_a_load_after_an_interrupted_repair_loses_nothing(spark, folder, monkeypatch):
+    counts = RepairableCounts(spark, folder)
+    counts.load(frame(spark, [message(0, "t;A")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(counts.quarantine, "replace", fail)
+        counts.repair()
+    counts.load(frame(spark, [message(1, "t,B")]))
+    counts.repair()
+    assert plain.tuples(counts.totals()) == [("A", 0, 1, 1), ("B", 1, 0, 1)]
+
+
 def test_republished_records_reach_the_topic(spark, folder):
     topic = FolderTopic(spark, folder, "counts")
     republish(frame(spark, sightings("AA", time=at(29))), topic)

@@ -40,6 +40,15 @@ def test_counts_restart_with_each_batch_and_share_its_stamp(spark, tmp_path, fol
     assert plain.tuples(rejected) == [(3, b"no name", "no_comma")]
 
 
+def test_a_flood_of_one_bad_message_is_set_aside_as_one_row(spark, tmp_path, folder):
+    # The invalid bytes are made up for the test.
+    bad = message(7, b"\xff", key=b"\xfe")
+    counter = NameCounter(Feed(spark, tmp_path, [bad] * 500).stream, folder, by=["topic"])
+    counter.job.drain()
+    assert plain.tuples(counter.rejects.read()) == [(*bad, "no_comma", 500, 0)]
+    assert counter.counts.read().collect() == []
+
+
 def test_the_preview_stops_at_ten_counts(spark, tmp_path, folder):
     shown = []
     feed = Feed(spark, tmp_path, sightings("KKJIHGFEDCBA"), sightings("ABCDEFGHIJ", 20))

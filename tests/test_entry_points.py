@@ -12,11 +12,13 @@ from pyspark import SparkConf
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from roadtally.config import Broker, JobConfig, parse_topics
-from roadtally.jobs import count, echo, query
+from roadtally.jobs import count, echo, forward, keep, query
 from roadtally.session import build_session, fill_defaults
 from roadtally.sinks.topics import FolderTopic
 from roadtally.sources import kafka
 from roadtally.sources.text import read_lines
+from roadtally.streaming.live import live_broker_jobs
+from roadtally.streaming.upserts import RunningTotals
 from tests import plain
 from tests.made_up import STAMP, Feed, sightings
 
@@ -91,6 +93,27 @@ def test_the_echo_job_writes_its_topics(spark, feed, folder):
     assert plain.tuples(read_lines(spark, f"{folder}/lines")) == [(f"kafka: {STAMP},A",)] * 3
 
 
+@pytest.mark.parametrize("options", [[], ["--unkeyed"]])
+def test_texts_are_forwarded_with_or_without_a_key(spark, feed, folder, options):
+    forward.main([*SIGN_IN, "copy", *options, "--replay", str(feed.path), "--folder", folder])
+    sent = FolderTopic(spark, f"{folder}/published").read().collect()
+    assert [(row.topic, row.key is None, row.value) for row in sent] == [("copy", bool(options), f"{STAMP},A")] * 3
+
+
+@pytest.mark.parametrize(("main", "last"), [(forward.main, []), (forward.main, [" "]), (keep.main, ["no-such-table"])])
+def test_forwarding_needs_a_topic_and_keeping_a_known_table(main, last):
+    with pytest.raises(SystemExit) as stop:
+        main([*SIGN_IN, *last])
+    assert stop.value.code == 1
+
+
+def test_every_table_can_be_kept_from_the_command_line(feed, folder):
+    keep.main([*SIGN_IN, *keep.KEEPERS, "--replay", str(feed.path), "--folder", folder])
+    assert {path.parts[-4] for path in Path(folder).glob("*/checkpoint/commits/0")} == set(keep.KEEPERS)
+    totals = RunningTotals(feed.stream, f"{folder}/running-totals").table.read()
+    assert plain.tuples(totals.select("name", "total")) == [("A", 3)]
+
+
 def test_a_query_can_be_saved(spark, sample_dir, folder):
     query.main(["count_by_name", sample_dir, "--output", folder])
     assert dict(plain.tuples(spark.read.parquet(folder))) == plain.name_counts(sample_dir)
@@ -134,9 +157,14 @@ def stand_in_connector(log):
     return StandIn
 
 
-def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark, tmp_path, folder, monkeypatch):
+@pytest.fixture
+def stand_in_broker(spark, tmp_path, monkeypatch):
     spark.dataSource.register(stand_in_connector(str(tmp_path)))
     monkeypatch.setattr(kafka, "CONNECTOR", "StandIn")
+
+
+@pytest.mark.usefixtures("stand_in_broker")
+def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark, tmp_path, folder, monkeypatch):
     monkeypatch.setenv("BROKER_PASSWORD", "made-up")
     handlers = {}
     monkeypatch.setattr(signal, "signal", handlers.__setitem__)
@@ -156,3 +184,30 @@ def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark,
     assert all(options["kafka.sasl.jaas.config"].endswith('password="made-up";') for options in (reader, writer))
     assert Path(folder, "checkpoint", "commits", "0").exists()
     assert spark.streams.active == []
+
+
+@pytest.mark.usefixtures("stand_in_broker")
+def test_a_trial_run_uses_the_broker_that_the_session_names(spark, tmp_path, settings):
+    settings({"spark.roadtally.brokers": SIGN_IN[0]})
+    with pytest.raises(ValueError, match="but not spark.roadtally.topics"):
+        live_broker_jobs(spark, "unused")
+
+    names = ["brokers", "topics", "username", "password", "writeTopic", "trialSeconds"]
+    settings({f"spark.roadtally.{name}": value for name, value in zip(names, [*SIGN_IN, "counts", "1"], strict=True)})
+    assert plain.tuples(live_broker_jobs(spark, "unused")) == [
+        ("broker", "count", "count_records", 1),
+        ("broker", "count", "messages_counted", 2),
+        ("broker", "echo", "lines_written", 2),
+    ]
+    assert json.loads((tmp_path / "sent.json").read_text())["topic"] == "counts"
+
+
+def test_a_trial_run_without_a_broker_covers_all_stored_messages(spark, data_dir):
+    rows, counts = plain.car_rows(data_dir), plain.name_counts(data_dir)
+    line_feeds = sum((row.msg_value or b"").count(b"\n") for row in rows)
+    assert plain.tuples(live_broker_jobs(spark, data_dir)) == [
+        ("stored_messages", "count", "count_records", len(counts)),
+        ("stored_messages", "count", "messages_counted", counts.total()),
+        ("stored_messages", "count", "messages_rejected", len(rows) - counts.total()),
+        ("stored_messages", "echo", "lines_written", len(rows) + line_feeds),
+    ]

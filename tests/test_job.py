@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roadtally.streaming.job import StreamJob
+from roadtally.streaming.job import BATCH_SETTINGS, StreamJob, run_live
 from tests.made_up import Feed, sightings
 
 PATIENCE_SEC = 60
@@ -81,6 +81,30 @@ def test_a_live_batch_is_cached_for_its_outputs(feed, folder):
     assert all(was_cached)
 
 
+def test_batch_settings_neither_leak_nor_override_the_callers(spark, settings, feed, folder):
+    chosen, *others = BATCH_SETTINGS
+    seen = {}
+
+    def note(rows, _):
+        seen.update((key, rows.sparkSession.conf.get(key)) for key in BATCH_SETTINGS)
+
+    settings({chosen: "7"})
+    StreamJob.per_batch(feed.stream, note, folder).drain()
+    assert seen == BATCH_SETTINGS | {chosen: "7"}
+    assert all(spark.conf.get(key, None) is None for key in others)
+
+
+def test_the_failure_of_one_live_job_stops_the_others(feed, folder):
+    def fail(*_):
+        raise OSError("disk full")
+
+    jobs = [StreamJob.per_batch(feed.stream, handle, f"{folder}/{n}") for n, handle in enumerate([print, fail])]
+    deadline = time.monotonic() + PATIENCE_SEC
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        run_live(jobs, 30, until=lambda: time.monotonic() > deadline)
+    assert not any(job.is_running for job in jobs)
+
+
 def test_waiting_raises_the_failure_of_a_batch(feed, folder):
     def fail(*_):
         raise OSError("disk full")

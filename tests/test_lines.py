@@ -82,6 +82,18 @@ def test_only_exact_real_times_are_read_and_they_print_back(spark):
     assert printed == expected
 
 
+def test_no_slip_of_one_or_two_characters_passes_for_a_time(spark):
+    symbols = "1 -:.+TZ\n"
+    slips = [(place, symbol) for place in range(len(STAMP)) for symbol in symbols]
+    texts = sorted(
+        {
+            "".join(dict(pair).get(place, symbol) for place, symbol in enumerate("2024-11-12 13:14:15"))
+            for pair in itertools.combinations(slips, 2)
+        }
+    )
+    assert evaluate(spark, texts, lines.event_time_of) == list(map(plain.time_of, texts))
+
+
 def test_times_round_down_also_before_the_epoch(spark):
     instant = F.lit(datetime(1969, 12, 31, 23, 59, 59, 999999, UTC))
     rounded = spark.range(1).select(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from roadtally.operators import joins
 from roadtally.operators.components import connected_components
+from roadtally.operators.costly import with_costly_column
+from roadtally.operators.counts import count_or_set_aside
 from roadtally.operators.offsets import count_messages, offset_jumps, ranked_offsets, with_rank
 from roadtally.operators.ordered import lower_median, with_preceding, with_range_block
 from roadtally.operators.spelling import join_within_edits, one_edit_links
@@ -37,6 +39,27 @@ def test_copies_count_once(messages):
     assert plain.tuples(count_messages(messages, "topic")) == [("cars", 2 * len(OFFSETS))]
 
 
+def test_rows_are_either_counted_or_set_aside_with_their_copies(spark):
+    rows = table(
+        spark,
+        topic=["a", "a", "a", "a", "b", None],
+        name=["X", "X", None, None, None, None],
+        line=["1,X", "2,X", "bad", "bad", None, None],
+    )
+    tally = count_or_set_aside(rows, F.col("name").isNotNull(), ["topic", "name"], ["topic", "line"])
+    assert plain.tuples(tally.select("topic", "name", "total", "line", "copies")) == [
+        (None, None, None, None, 1),
+        ("a", None, None, "bad", 2),
+        ("a", "X", 2, None, None),
+        ("b", None, None, None, 1),
+    ]
+
+
+def test_a_costly_column_is_not_copied_into_filters(spark):
+    rows = with_costly_column(spark.range(9), "digest", F.md5(F.col("id").cast("string")))
+    assert plain.plan_of(rows.where("digest between '1' and 'c'")).count("md5(") == 1
+
+
 def test_ranks_skip_holes(messages):
     expected = [("cars", p, offset, rank) for p in (0, 1) for rank, offset in enumerate(OFFSETS)]
     assert plain.tuples(ranked_offsets(messages)) == expected

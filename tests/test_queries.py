@@ -1,48 +1,17 @@
 """Every query against its SQL, and on tables with no rows."""
 
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from roadtally.catalog import QUERIES
 from roadtally.crosscheck import sql_for
-from roadtally.sources.tables import TABLES
-from tests import plain
+from tests.sql import assert_equals_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
-UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
-
-
-def comparable(table):
-    """In a fixed order, with instants as UTC wall-clock times."""
-    fields = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
-    table = table.cast(pa.schema(field.with_nullable(True) for field in fields))
-    return table.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_floating(field.type)])
-
-
-@pytest.fixture(scope="module")
-def database(data_dir):
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.from_arrow(pq.read_table(table.path(data_dir))).create(table.name)
-        yield connection
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_equals_sql(spark, data_dir, database, name):
-    result = QUERIES[name](spark, data_dir)
-    actual = comparable(result.toArrow())
-    expected = comparable(database.sql(sql_for(QUERIES[name])).to_arrow_table())
-
-    assert actual.schema == expected.schema
-    assert actual.num_rows == expected.num_rows
-    for field in expected.schema:
-        values = expected[field.name].to_pylist()
-        wanted = pytest.approx(values, rel=1e-9, abs=1e-300) if pa.types.is_floating(field.type) else values
-        assert actual[field.name].to_pylist() == wanted, field.name
-    plan = plain.plan_of(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+def test_result_equals_sql(spark, data_dir, name):
+    assert_equals_sql(spark, QUERIES[name], data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)

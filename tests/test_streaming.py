@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from roadtally.sinks import merged
 from roadtally.sources.tables import CAR_MAKES, SEND_ACKS
 from roadtally.streaming.archive import Archiver
 from roadtally.streaming.echo import SampledEcho
@@ -34,15 +35,26 @@ def run_with_crash(spark, tmp_path, folder):
     return run
 
 
+@pytest.fixture(params=["merged at once", "left waiting"])
+def either_table_size(request, monkeypatch):
+    if request.param == "left waiting":
+        monkeypatch.setattr(merged, "CHEAP_REWRITE_BYTES", 0)
+
+
+with_small_and_large_table = pytest.mark.usefixtures("either_table_size")
+
+
 def record(offset, total, stamp=STAMP, **details):
     return message(offset, f'{{"name":"A","total":{total},"date_time":"{stamp}"}}', **details)
 
 
+@with_small_and_large_table
 def test_running_totals(run_with_crash):
     totals = run_with_crash(RunningTotals, sightings("AA", time=at(9)), sightings("AB", 2, time=at(1)))
     assert plain.tuples(totals.table.read()) == [("A", 3, at(1), at(9)), ("B", 1, at(1), at(1))]
 
 
+@with_small_and_large_table
 def test_a_late_row_does_not_revive_a_deleted_key(run_with_crash):
     first = [message(5, None, key="gone"), message(6, "old", key=""), message(7, None, key="back")]
     second = [message(1, "late", key="gone"), message(8, "", key=""), message(9, "new", key="back"), message(10, "x")]
@@ -56,6 +68,7 @@ def test_an_older_record_does_not_replace_a_newer_one(run_with_crash):
     assert plain.tuples(counts.current()) == [("cars", "A", 5, STAMP)]
 
 
+@with_small_and_large_table
 def test_repeats_are_recognised_within_and_across_batches(run_with_crash):
     first = [*sightings("AB"), *sightings("A"), *sightings("C", 9, time=at(days=-40))]
     second = [*sightings("ABA"), *sightings("A", partition=1), first[-1]]
@@ -93,6 +106,7 @@ def test_bad_records_keep_their_bytes(run_with_crash):
     assert plain.tuples(reader.quarantine.read().select("msg_value", "status")) == [(b"{", "not_object")]
 
 
+@with_small_and_large_table
 def test_a_line_that_is_years_late_corrects_its_window(run_with_crash):
     first = [message(0, f"{STAMP},A"), message(1, "2025-03-30 00:00:00,A")]
     second = [message(2, "2024-03-30 00:00:29,A", time=at(days=900)), message(3, "noon,A"), message(4, "nameless")]
@@ -109,6 +123,7 @@ def test_sliding_windows(run_with_crash):
         counts.windows(45)
 
 
+@with_small_and_large_table
 def test_a_redone_batch_leaves_streaming_state_right(run_with_crash):
     def build(messages, folder):
         return WatermarkedCounts(messages, folder, window_sec=30, lateness_sec=60)
@@ -126,6 +141,7 @@ def test_a_watermark_drops_only_what_is_too_late(spark, tmp_path, folder):
     assert plain.tuples(counts.table.read().select("window_start", "total")) == [(START, 1), (at(570), 1), (at(600), 1)]
 
 
+@with_small_and_large_table
 def test_late_lines_of_the_day_before_withdraw_an_alert(spark, tmp_path, folder):
     feed = Feed(spark, tmp_path, sightings("A" * 20 + "B" * 19))
     watch = SurgeWatch(feed.stream, folder)
@@ -136,6 +152,7 @@ def test_late_lines_of_the_day_before_withdraw_an_alert(spark, tmp_path, folder)
     assert watch.alerts.read().collect() == []
 
 
+@with_small_and_large_table
 def test_a_late_row_joins_two_sessions_and_ends_a_silence(run_with_crash):
     def heard(sender, *seconds):
         return [message(second, None, key=sender, time=at(second)) for second in seconds]
@@ -146,6 +163,7 @@ def test_a_late_row_joins_two_sessions_and_ends_a_silence(run_with_crash):
     assert plain.tuples(activity.silences()) == [("post", at(300), at(601)), ("post", at(601), None)]
 
 
+@with_small_and_large_table
 def test_scores_halve_and_do_not_overflow_over_decades(run_with_crash):
     first = [*sightings("A"), *sightings("C", 1, time=at(days=-15_000))]
     second = [*sightings("AB", 2, time=at(hours=-6)), *sightings("B", 4, time=at(hours=-15))]
@@ -170,6 +188,7 @@ def test_make_counts(spark, run_with_crash):
     assert plain.tuples(counts.table.read().drop("arrival_day")) == [(None, None, None, 2), (1, " A", "Holding", 2)]
 
 
+@with_small_and_large_table
 def test_a_sampled_message_is_echoed_once(run_with_crash):
     echo = run_with_crash(lambda rows, folder: SampledEcho(rows, folder, rate=1), sightings("A"), sightings("AB") * 2)
     assert plain.tuples(echo.sample.read().select("line")) == [(f"kafka: {STAMP},A",), (f"kafka: {STAMP},B",)]

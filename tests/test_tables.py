@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.operators.counts import add_totals
-from roadtally.sinks import tables
-from roadtally.sinks.tables import BatchTable, DailyTable, SnapshotTable
+from roadtally.sinks import merged, tables
+from roadtally.sinks.merged import MergedTable
+from roadtally.sinks.tables import BatchTable, DailyTable, SnapshotTable, SplitTables
 from roadtally.storage import materialize, shared_root
 from tests import plain
 
@@ -83,6 +84,56 @@ def test_only_replaced_versions_of_the_same_run_are_removed(spark, folder, total
     assert plain.tuples(table.read(as_of=3)) == [(MONDAY, 1), (TUESDAY, 3)]
 
 
+def test_one_write_fills_separate_outputs(spark, folder, totals):
+    rows = totals((MONDAY, 1), (TUESDAY, -1)).withColumn("output", F.expr("if(total > 0, 'good', 'bad')"))
+    both = SplitTables(spark, folder, rows.schema)
+    for batch_id, batch in [(0, rows.limit(0)), (1, rows), (1, rows), (2, rows.where("total > 0"))]:
+        both.append(batch, batch_id)
+    assert plain.tuples(both.output("good", ["total"]).read()) == [(1, 1), (1, 2)]
+    assert plain.tuples(both.output("bad", ["day"]).read()) == [(TUESDAY, 1)]
+    assert both.output("bad", ["day"]).read(0).collect() == []
+    assert sorted(path.name for path in Path(folder).glob("batch=1_*/output=*")) == ["output=bad", "output=good"]
+
+
+@pytest.fixture
+def large_table(spark, folder, monkeypatch):
+    """A table that counts as too large to rewrite for fewer than three batches."""
+    monkeypatch.setattr(merged, "CHEAP_REWRITE_BYTES", 0)
+    monkeypatch.setattr(merged, "WORTHWHILE_SHARE", 1000)
+    monkeypatch.setattr(merged, "MAX_WAITING_BATCHES", 2)
+    return lambda: MergedTable(spark, folder, SCHEMA, add_totals, "day")
+
+
+def stored_numbers(folder, part):
+    return sorted(int(path.name.split("=")[1].split("_")[0]) for path in Path(folder, part).iterdir())
+
+
+def test_batches_wait_beside_a_large_table_and_are_seen_at_once(folder, totals, large_table):
+    table = large_table()
+    for batch_id in range(8):
+        for _ in range(2):
+            table.upsert(totals((TUESDAY if batch_id else MONDAY, 1)), batch_id)
+        assert plain.tuples(table.read()) == [(MONDAY, 1), (TUESDAY, batch_id)][: batch_id + 1]
+    assert (stored_numbers(folder, "merged"), stored_numbers(folder, "waiting")) == ([0, 3, 6], [4, 5, 7])
+    assert plain.tuples(table.read([TUESDAY], as_of=5)) == [(TUESDAY, 5)]
+    assert plain.tuples(table.read([MONDAY])) == [(MONDAY, 1)]
+    assert table.days_changed_by(6) == table.days_changed_by(7) == {TUESDAY}
+
+
+def test_a_restart_merges_the_waiting_batches_and_leaves_their_files(folder, totals, large_table):
+    for batch_id in range(7):
+        large_table().upsert(totals((MONDAY, 1)), batch_id)
+    assert plain.tuples(large_table().read()) == [(MONDAY, 7)]
+    assert stored_numbers(folder, "waiting") == [1, 2, 4, 5]
+
+
+def test_changes_as_large_as_the_table_do_not_wait_long(folder, totals, large_table, monkeypatch):
+    monkeypatch.setattr(merged, "WORTHWHILE_SHARE", 0.25)
+    for batch_id in range(3):
+        large_table().upsert(totals((MONDAY, 1)), batch_id)
+    assert stored_numbers(folder, "merged") == [0, 2]
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
