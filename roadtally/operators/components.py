@@ -24,9 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Going on to the target's own target saves about every third pass.
         merges.append(materialize(_relabel(targets.toDF("node", "target"), "target", targets).toDF("_from", "_to")))
         edges = materialize(_tidy(_relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])))
-    components = merges[0].toDF("node", "component")
-    for merge in merges[1:]:
-        components = _relabel(components, "component", merge)
+    # Working back from the last and smallest pass, only the final join involves all nodes.
+    components = merges.pop().toDF("node", "component")
+    for merge in reversed(merges):
+        components = _relabel(merge.toDF("node", "component"), "component", components.toDF("_from", "_to"))
     return components
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from roadtally.functions.text import byte_length
 from roadtally.functions.times import HOUR, period_number
@@ -15,10 +16,19 @@ SPAN_BUCKET_SECONDS = 6 * HOUR
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take, from their real contents. Columns must not be nested."""
-    lengths = [byte_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """About how much memory the rows take, from their real contents."""
+    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"the size of a column of type {kind.simpleString()} can't be measured")
+    if isinstance(kind, StructType):
+        return BYTES_PER_FIELD + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return BYTES_PER_FIELD + byte_length(value)
+    return BYTES_PER_FIELD
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:

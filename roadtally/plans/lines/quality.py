@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.lines import event_time_of, has_name
+from roadtally.functions.lines import has_name
 from roadtally.functions.text import is_damaged
 from roadtally.functions.times import elapsed_ms
+from roadtally.operators.medians import lower_median
 from roadtally.operators.messages import with_event_time, with_sender
-from roadtally.operators.ordered import lower_median
 from roadtally.sources.tables import CAR_MESSAGES
 from roadtally.storage import materialize
 
-# The median is first narrowed to a stretch of 2 ** DELAY_BLOCK_BITS milliseconds.
-DELAY_BLOCK_BITS = 8
-
 
 def quality_by_sender(messages: DataFrame) -> DataFrame:
     """Per topic and sender: its messages, how many have each fault, and their exact median delay.
@@ -37,7 +34,7 @@ def quality_by_sender(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("is_named") & F.col("delay_ms").isNull()).alias("bad_time"),
         F.count_if("is_damaged").alias("bad_bytes"),
     )
-    medians = lower_median(judged, "source", "delay_ms", F.shiftright("delay_ms", DELAY_BLOCK_BITS))
+    medians = lower_median(judged, "source", "delay_ms")
     return faults.join(medians, "source", "left").select(
         "source.*", "messages", "nameless", "bad_time", "bad_bytes", F.col("delay_ms").alias("median_delay_ms")
     )

@@ -5,4 +5,3 @@ SELECT topic, sender, count(*) AS partitions, first(partition_id ORDER BY here D
     sum(here)::BIGINT AS messages, (sum(here) - max(here))::BIGINT AS strays
 FROM shares
 GROUP BY topic, sender
-HAVING count(*) > 1

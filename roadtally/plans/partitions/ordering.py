@@ -27,8 +27,8 @@ def disorder(messages: DataFrame) -> DataFrame:
     )
 
 
-def split_keys(messages: DataFrame) -> DataFrame:
-    """The senders with messages in several partitions of one topic, where nothing keeps them in order.
+def key_spread(messages: DataFrame) -> DataFrame:
+    """Per topic and sender, how many ``partitions`` hold its messages. Only within one do they keep their order.
 
     The ``home_partition`` holds most of them, the lowest of equals; ``strays`` counts the others. Copies count once.
     """
@@ -41,7 +41,6 @@ def split_keys(messages: DataFrame) -> DataFrame:
             F.sum("messages").alias("messages"),
             (F.sum("messages") - F.max("messages")).alias("strays"),
         )
-        .where(F.col("partitions") > 1)
     )
 
 
@@ -51,5 +50,5 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the senders whose messages are spread over partitions, so that they have no single latest value."""
-    return split_keys(CAR_MESSAGES.read(spark, data_dir))
+    """Check that each sender keeps to one partition of a topic, as its order and its latest value require."""
+    return key_spread(CAR_MESSAGES.read(spark, data_dir))

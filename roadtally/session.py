@@ -1,4 +1,7 @@
-"""The Spark session of the command-line jobs."""
+"""The Spark session of the command-line jobs, and temporary changes to a session's settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -6,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.master": "local[*]",
     "spark.ui.enabled": "false",
+    # At the usual level, Spark's own log buries the previews.
+    "spark.log.level": "WARN",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
@@ -37,3 +42,16 @@ def fill_defaults(conf: SparkConf, app_name: str) -> SparkConf:
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return conf
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's SQL settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -8,6 +8,11 @@ from roadtally.operators.counts import largest_first
 PREVIEW_ROWS = 10
 
 
+def show_now(text: str) -> None:
+    """Print without waiting for a buffer to fill, which takes hours when the output goes to a log file."""
+    print(text, flush=True)
+
+
 def preview_line() -> Column:
     """A count as it is shown: ``(name,total)``."""
     return F.concat(F.lit("("), "name", F.lit(","), F.col("total").cast("string"), F.lit(")"))

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.bitmaps import bit_of, mask_holds, word_of
 from roadtally.functions.text import byte_length
 from roadtally.functions.times import utc_day
 from roadtally.sources.replay import SEVERAL_BATCHES, replay
-from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_SCHEMA, PARTITION
+from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_SCHEMA, POSITION
 from roadtally.storage import find_paths, new_folder, partition_value, read_folders
+from roadtally.streaming.deliveries import DeliveryLog
 from roadtally.streaming.job import StreamJob
 
 ARCHIVE_SCHEMA = f"{MESSAGE_SCHEMA}, arrival_day date"
@@ -20,25 +20,20 @@ ARCHIVE_SCHEMA = f"{MESSAGE_SCHEMA}, arrival_day date"
 class Archiver:
     """Keeps each message once in ``<folder>/messages``, a plain Parquet table by topic and day.
 
-    A batch appends only what the archive doesn't hold yet. That one rule covers late copies, redone
-    batches and half-finished writes alike.
+    A batch appends the messages that no earlier one brought, going by a log of positions. Only a batch
+    that is redone after a crash looks into the archive itself, where any part of it may already be.
     """
 
     def __init__(self, messages: DataFrame, folder: str):
         self._spark, self._path = messages.sparkSession, f"{folder}/messages"
-        self.job = StreamJob.per_batch(messages.withColumn("arrival_day", utc_day("msg_ts")), self.process, folder)
+        self._deliveries = DeliveryLog.of_messages(self._spark, f"{folder}/deliveries")
+        self.job = StreamJob.per_batch(messages, self.process, folder)
 
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
-        days = {day for (day,) in batch.select("arrival_day").distinct().collect()}
-        word = word_of("msg_offset").alias("word")
-        archived = self.read(days).groupBy(*PARTITION, word).agg(F.bit_or(bit_of("msg_offset")).alias("mask"))
-        new = (
-            batch.distinct()
-            .select("*", word)
-            .join(archived, [*PARTITION, "word"], "left")
-            .where(F.col("mask").isNull() | ~mask_holds("mask", "msg_offset"))
-            .select(*batch.columns)
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        is_redone = self._deliveries.has_logged(batch_id)
+        new = self._deliveries.first_deliveries(batch, batch_id).withColumn("arrival_day", utc_day("msg_ts"))
+        if is_redone:
+            new = new.join(self.read(self._deliveries.days_of(batch_id)), POSITION, "left_anti")
         writer = new.hint("rebalance", "topic", "arrival_day").write.partitionBy("topic", "arrival_day")
         # With a staging folder of its own, this write can't commit files that a crashed one left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").parquet(self._path)

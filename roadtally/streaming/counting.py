@@ -14,7 +14,7 @@ from roadtally.functions.times import floor_time
 from roadtally.operators.counts import add_totals, count_or_set_aside, top_names
 from roadtally.operators.messages import require_name, with_name
 from roadtally.operators.records import MessageKey, to_messages, to_records
-from roadtally.sinks.console import PREVIEW_ROWS, format_preview, preview_line
+from roadtally.sinks.console import PREVIEW_ROWS, format_preview, preview_line, show_now
 from roadtally.sinks.tables import SplitTables
 from roadtally.sinks.topics import FolderTopic, Topic
 from roadtally.sources.replay import SEVERAL_BATCHES, replay
@@ -44,7 +44,7 @@ class NameCounter:
         strict: bool = False,
         key: MessageKey = MessageKey.SEND_TIME,
         clock: Callable[[], datetime] = datetime.now,
-        show: Callable[[str], None] = print,
+        show: Callable[[str], None] = show_now,
     ):
         self._topic, self._key, self._clock, self._show = topic, key, clock, show
         self._by = messages.select(*by).columns

@@ -6,6 +6,7 @@ any shuffle. A copy carries the time of its original, so a batch consults only t
 """
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from roadtally.sinks.merged import MergedTable
 class DeliveryLog:
     """Remembers which values of the ``number`` column have come, within each ``scope``.
 
-    Both public methods log the batch that they are given. One that is redone gets the same answer as before.
+    Asking about a batch logs it. A batch that is redone gets the same answer as the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, number: str, time: str, scope: Sequence[str] = ()):
@@ -38,28 +39,38 @@ class DeliveryLog:
     def of_sends(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark, path, "send_id", "started_at")
 
+    def has_logged(self, batch_id: int) -> bool:
+        return batch_id < self._table.next_batch_id
+
+    def days_of(self, batch_id: int) -> set[date]:
+        """Days among which are all those of a logged batch."""
+        return self._table.days_changed_by(batch_id)
+
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Once each, the rows that no earlier batch brought."""
-        bits = self._log(batch, batch_id)
-        return self._clear_earlier(bits.distinct(), batch_id).where(F.col("mask") != 0).select(*batch.columns)
+        self._log(batch, batch_id)
+        bits = self._with_bit(batch.distinct())
+        return self._clear_earlier(bits, batch_id).where(F.col("mask") != 0).select(*batch.columns)
 
     def count_deliveries(self, batch: DataFrame, batch_id: int, *keys: str) -> DataFrame:
         """Partial sums, several per ``keys``, of the ``total`` of first deliveries and of the ``repeats``."""
-        bits = self._log(batch, batch_id)
+        self._log(batch, batch_id)
+        bits = self._with_bit(batch)
         words = bits.groupBy(*self._keys, *keys).agg(F.bit_or("mask").alias("mask"), F.count("*").alias("rows"))
         total = F.bit_count("mask").cast("long")
         repeats = F.col("rows") - total
         return self._clear_earlier(words, batch_id).select(*keys, total.alias("total"), repeats.alias("repeats"))
 
-    def _log(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        place = {"day": utc_day(self._time), "word": word_of(self._number), "mask": bit_of(self._number)}
-        bits = batch.withColumns(place)
-        self._table.upsert(bits.select(*self._keys, "mask"), batch_id)
-        return bits
+    def _with_bit(self, rows: DataFrame) -> DataFrame:
+        day, word, mask = utc_day(self._time), word_of(self._number), bit_of(self._number)
+        return rows.withColumns({"day": day, "word": word, "mask": mask})
+
+    def _log(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(self._with_bit(batch).select(*self._keys, "mask"), batch_id)
 
     def _clear_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Take out of each ``mask`` what the batches before this one brought."""
-        earlier = self._table.read(self._table.days_changed_by(batch_id), as_of=batch_id - 1)
+        earlier = self._table.read(self.days_of(batch_id), as_of=batch_id - 1)
         new_bits = F.col("mask").bitwiseAND(F.bitwise_not(or_zero("earlier")))
         return rows.join(earlier.withColumnRenamed("mask", "earlier"), self._keys, "left").withColumn("mask", new_bits)
 

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.config import BATCH_SECONDS
+from roadtally.session import temporary_settings
 from roadtally.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Defaults for the work on a batch. A stream runs in a copy of the session, so the caller's isn't changed.
 BATCH_SETTINGS = {
+    # Spark turns this off for a stream with state, though what is done with its batches has none.
+    "spark.sql.adaptive.enabled": "true",
     # A task fills the few folders of a divided table side by side, instead of sorting its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the default type, this one has statistics by which later scans can skip files.
@@ -42,21 +45,22 @@ class StreamJob:
         self._is_live = False
 
     @classmethod
-    def per_batch(cls, stream: DataFrame, handle: BatchHandler, folder: str, reads_once: bool = False) -> Self:
+    def per_batch(
+        cls, stream: DataFrame, handle: BatchHandler, folder: str, *, reads_once: bool = False, mode: str = "append"
+    ) -> Self:
         """A job that calls ``handle(rows, batch_id)``. After a crash the last batch comes a second time.
 
         Unless ``handle`` ``reads_once``, a live batch is cached so that the broker is asked only once.
         The large batches of a replay are not: reading their files again costs less than caching them.
         """
+        settings = {key: stream.sparkSession.conf.get(key, default) for key, default in BATCH_SETTINGS.items()}
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            settings = rows.sparkSession.conf
-            for key, default in BATCH_SETTINGS.items():
-                settings.set(key, settings.get(key, default))
-            with cached(rows) if job._is_live and not reads_once else nullcontext():
+            holding = cached(rows) if job._is_live and not reads_once else nullcontext()
+            with temporary_settings(rows.sparkSession, settings), holding:
                 handle(rows, batch_id)
 
-        job = cls(stream.writeStream.foreachBatch(run_batch), folder)
+        job = cls(stream.writeStream.outputMode(mode).foreachBatch(run_batch), folder)
         return job
 
     @property

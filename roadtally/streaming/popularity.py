@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.text import fold
 from roadtally.functions.times import HOUR, MICROS_PER_SECOND, floor_time, utc_day
-from roadtally.operators.counts import largest_first
+from roadtally.operators.counts import add_totals, count_names, largest_first
 from roadtally.operators.joins import lookup_side
 from roadtally.operators.makes import by_folded_name
 from roadtally.operators.messages import named
-from roadtally.sinks.tables import SnapshotTable
+from roadtally.sinks.merged import MergedTable
 from roadtally.sources.replay import SEVERAL_BATCHES, replay
 from roadtally.sources.tables import CAR_MAKES, CAR_MESSAGES
 from roadtally.storage import new_folder
@@ -99,20 +99,23 @@ class FrequentNames(MergedStream):
 class KnownMakeCounts:
     """Rows per day and known make; a day's unknown names share a row with a null make.
 
-    There are few days and makes, so Spark's own streaming state holds the running counts. The list of
-    makes is read once, when the job is set up.
+    The list of makes is read once, when the job is set up. A batch is counted first, so that each of its
+    names is folded and looked up once and a very common name weighs no more on the join than any other.
     """
 
     def __init__(self, messages: DataFrame, makes: DataFrame, folder: str):
-        lines = named(messages).select(utc_day("msg_ts").alias("arrival_day"), fold("name").alias("folded"))
-        matched = lines.join(lookup_side(by_folded_name(makes)), "folded", "left")
-        counts = matched.groupBy("arrival_day", "make_id", "make_name", "maker").agg(F.count("*").alias("total"))
-        self.table = SnapshotTable(messages.sparkSession, f"{folder}/table", counts.schema)
-        self.job = StreamJob(counts.writeStream.outputMode("complete").foreachBatch(self.process), folder)
-
-    def process(self, all_counts: DataFrame, _batch_id: int) -> None:
-        # A redone batch is written again and not skipped: Spark saves its state only as the rows are read.
-        self.table.replace(all_counts, self.table.next_version)
+        self._makes = lookup_side(by_folded_name(makes))
+        lines = named(messages).select(utc_day("msg_ts").alias("arrival_day"), "name")
+        self.table = MergedTable(messages.sparkSession, f"{folder}/table", self._match(lines).schema, add_totals)
+        self.job = StreamJob.per_batch(lines, self.process, folder, reads_once=True)
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self._match(lines), batch_id)
+
+    def _match(self, lines: DataFrame) -> DataFrame:
+        counts = count_names(lines, "arrival_day").withColumn("folded", fold("name"))
+        matched = counts.join(self._makes, "folded", "left")
+        return matched.select("arrival_day", "make_id", "make_name", "maker", "total")
 
 
 def decayed_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:

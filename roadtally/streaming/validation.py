@@ -20,11 +20,11 @@ class LineSorter:
 
     def __init__(self, messages: DataFrame, folder: str):
         output = F.when(F.col("name").isNotNull(), "accepted").otherwise("quarantine")
-        judged = with_name(messages).withColumns({"reason": reject_reason("msg_value"), "output": output})
-        tables = SplitTables(messages.sparkSession, f"{folder}/batches", judged.schema)
+        checked = with_name(messages).withColumns({"reason": reject_reason("msg_value"), "output": output})
+        tables = SplitTables(messages.sparkSession, f"{folder}/batches", checked.schema)
         self.accepted = tables.output("accepted", [*MESSAGE_COLUMNS, "name"])
         self.quarantine = tables.output("quarantine", [*MESSAGE_COLUMNS, "reason"])
-        self.job = StreamJob.per_batch(judged, tables.append, folder, reads_once=True)
+        self.job = StreamJob.per_batch(checked, tables.append, folder, reads_once=True)
 
 
 class RecordReader:
@@ -32,16 +32,16 @@ class RecordReader:
 
     def __init__(self, messages: DataFrame, folder: str):
         is_record = F.col("status") == OK
-        judged = (
+        checked = (
             parse_records(messages)
             .withColumn("sent_at", send_time_of("msg_key"))
             .withColumns({raw: F.when(~is_record, F.col(raw)) for raw in ("msg_key", "msg_value")})
             .withColumn("output", F.when(is_record, "records").otherwise("quarantine"))
         )
-        self._tables = SplitTables(messages.sparkSession, f"{folder}/batches", judged.schema)
+        self._tables = SplitTables(messages.sparkSession, f"{folder}/batches", checked.schema)
         self.records = self._tables.output("records", [*POSITION, "msg_ts", *RECORD_FIELDS, "sent_at"])
         self.quarantine = self._tables.output("quarantine", [*MESSAGE_COLUMNS, "status"])
-        self.job = StreamJob.per_batch(judged, self._tables.append, folder, reads_once=True)
+        self.job = StreamJob.per_batch(checked, self._tables.append, folder, reads_once=True)
 
     def outcomes(self) -> DataFrame:
         """A row for every message read, with its status and, if that is "ok", its record."""

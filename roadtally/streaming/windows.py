@@ -51,7 +51,7 @@ class WatermarkedCounts:
             utc_day("window.start").alias("day"), F.col("window.start").alias("window_start"), "name", "total"
         )
         self.table = MergedTable(messages.sparkSession, f"{folder}/table", WINDOW_COUNTS_SCHEMA, self._greatest, "day")
-        self.job = StreamJob(counts.writeStream.outputMode("update").foreachBatch(self.process), folder)
+        self.job = StreamJob.per_batch(counts, self.process, folder, reads_once=True, mode="update")
 
     def process(self, updated: DataFrame, _batch_id: int) -> None:
         # A redone batch must not be skipped, because Spark saves its state only as the rows are read.

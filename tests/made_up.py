@@ -38,7 +38,8 @@ def sightings(names, first_offset=0, **details):
 
 def to_arrow(rows, table=CAR_MESSAGES):
     columns = [column.split() for column in table.schema.split(",")]
-    return pa.table({name: pa.array([r[i] for r in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    return pa.table([[row[i] for row in rows] for i in range(len(columns))], schema=schema)
 
 
 def frame(spark, rows, table=CAR_MESSAGES):
@@ -80,7 +81,8 @@ class Feed:
 NAMES = [
     *["Quorvane"] * 12,
     *["quorvane", " Quorvane\t", "QUORVANE\r", "Quorvan", "Quorvanx", "Quorxanx", "Qurovane", "Quorvane K9"],
-    *["Öbrékan", "O\u0308bre\u0301kan", "ゼルノカ", "ゼノ", "🚗🚗🚗🚗🚗", "🚗🚗🚙🚗🚗", "İzmor", "ΟΔΟΣ", "A", "ab", "", " "],
+    *["Öbrékan", "O\u0308bre\u0301kan", "ゼルノカ", "ゼノ", "🚗🚗🚗🚗🚗", "🚗🚗🚙🚗🚗"],
+    *["İzmor", "ΟΔΟΣ", "A", "ab", "", " "],
     *["Krelt & Vunn", "D'Ulvarre", '"quoted"', "back\\slash\\u001F", "<a=b>", "\x00\x1f\x7f\b\f", "\u2028\u2029"],
     *["two\nlines", "trailing\n", "x\nkafka: t,Inner", "long" * 2000],
 ]
@@ -125,7 +127,8 @@ def awkward_tables():
     rng = random.Random(7)
     cars = _car_messages(rng)
     counts = _count_messages(rng)
-    makes = ["Quorvane", "QUORVANE ", None, "Quorvant", "öbrékan", "ゼルノカ", "i\u0307zmor", "οδος", "b", "Krelt + Vun"]
+    makes = ["Quorvane", "QUORVANE ", None, "Quorvant"]
+    makes += ["öbrékan", "ゼルノカ", "i\u0307zmor", "οδος", "b", "Krelt + Vun"]
     return {
         "car_messages": _with_copies(rng, cars),
         "count_messages": _with_copies(rng, counts),
@@ -139,7 +142,8 @@ def awkward_tables():
 def _time(rng):
     """Often exactly on, or a microsecond off, a boundary that some query cares about."""
     hours = rng.choice([0, 1, 7, 13, 23, 24, 25, 26, 49, 50, 62])
-    return at(rng.choice([0, 0, 30, 60, 300, 600, rng.randrange(900)]), hours=hours, microseconds=rng.choice([0, 0, 1, -1]))
+    seconds = rng.choice([0, 0, 30, 60, 300, 600, rng.randrange(900)])
+    return at(seconds, hours=hours, microseconds=rng.choice([0, 0, 1, -1]))
 
 
 def _with_copies(rng, rows):

@@ -37,7 +37,8 @@ def test_rebuilding_a_day_leaves_the_others_alone(spark, folder):
 
 def test_compaction_survives_an_interruption_and_happens_once(spark, tmp_path):
     table = period_counts_table(spark, str(tmp_path))
-    backfill(frame(spark, [row for second in (0, 30, 86_400, 86_430) for row in sightings("A", time=at(second))]), table)
+    rows = [row for second in (0, 30, 86_400, 86_430) for row in sightings("A", time=at(second))]
+    backfill(frame(spark, rows), table)
     detailed = plain.tuples(table.read())
 
     compact(table)
@@ -89,7 +90,8 @@ def test_republished_records_reach_the_topic(spark, folder):
 
 
 def test_a_strict_replay_stores_nothing_from_the_failed_batch_on(spark, folder):
-    rows = [*sightings("A"), *sightings("B", 1, time=at(30)), message(2, "", time=at(59)), *sightings("C", 3, time=at(60))]
+    rows = [*sightings("A"), *sightings("B", 1, time=at(30)), message(2, "", time=at(59))]
+    rows += sightings("C", 3, time=at(60))
     assert plain.tuples(count_until_failure(frame(spark, rows), folder)) == [("cars", at(30), 0, 2, 1, 1, 3)]
     assert plain.tuples(spark.read.parquet(f"{folder}/counts")) == [("cars", START, "A", 1)]
 

@@ -85,7 +85,8 @@ def test_echo_keeps_every_character_across_a_restart(spark, tmp_path, folder):
     echo.job.run_one_batch()
     assert echo.lines().count() == 4
     Echo(feed.stream, folder).job.drain()
-    assert sorted(line for (line,) in echo.lines().collect()) == ["", "b", *["kafka: "] * 2, "kafka: a\r", "kafka: null"]
+    lines = sorted(line for (line,) in echo.lines().collect())
+    assert lines == ["", "b", *["kafka: "] * 2, "kafka: a\r", "kafka: null"]
 
 
 def test_keyed_sends_carry_the_clock(spark, data_dir):

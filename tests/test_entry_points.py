@@ -178,7 +178,8 @@ def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark,
     threading.Thread(target=signal_once_published, daemon=True).start()
     count.main([*SIGN_IN[:3], "env:BROKER_PASSWORD", "counts", "--folder", folder])
 
-    sent, reader, writer = (json.loads((tmp_path / f"{name}.json").read_text()) for name in ("sent", "reader", "writer"))
+    notes = (tmp_path / f"{name}.json" for name in ("sent", "reader", "writer"))
+    sent, reader, writer = (json.loads(note.read_text()) for note in notes)
     assert (sent["topic"], json.loads(sent["value"])["total"]) == ("counts", 2)
     assert reader["subscribe"] == "cars,vans"
     assert all(options["kafka.sasl.jaas.config"].endswith('password="made-up";') for options in (reader, writer))

@@ -73,7 +73,8 @@ def test_arrival_delays(spark, data_dir):
     estimates = plain.records(arrival_delay_quantiles(spark, data_dir))
     assert len(estimates) == len(groups)
     for estimate in estimates:
-        delays = [plain.milliseconds(row.event_time, row.msg_ts) for row in groups[estimate.topic, estimate.arrival_day]]
+        group = groups[estimate.topic, estimate.arrival_day]
+        delays = [plain.milliseconds(row.event_time, row.msg_ts) for row in group]
         assert estimate.timed_rows == len(delays)
         assert estimate.p50_ms <= estimate.p95_ms <= estimate.p99_ms
         for value, rank in ((estimate.p50_ms, 0.5), (estimate.p95_ms, 0.95), (estimate.p99_ms, 0.99)):

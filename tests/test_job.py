@@ -82,7 +82,8 @@ def test_a_live_batch_is_cached_for_its_outputs(feed, folder):
 
 
 def test_batch_settings_neither_leak_nor_override_the_callers(spark, settings, feed, folder):
-    chosen, *others = BATCH_SETTINGS
+    chosen = "spark.sql.maxConcurrentOutputFileWriters"
+    others = BATCH_SETTINGS.keys() - {chosen}
     seen = {}
 
     def note(rows, _):
@@ -109,5 +110,6 @@ def test_waiting_raises_the_failure_of_a_batch(feed, folder):
     def fail(*_):
         raise OSError("disk full")
 
-    with StreamJob.per_batch(feed.stream, fail, folder) as job, pytest.raises(StreamingQueryException, match="disk full"):
+    job = StreamJob.per_batch(feed.stream, fail, folder)
+    with job, pytest.raises(StreamingQueryException, match="disk full"):
         job.wait(PATIENCE_SEC)

@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadtally.operators import joins
+from roadtally.operators import joins, medians
 from roadtally.operators.components import connected_components
 from roadtally.operators.costly import with_costly_column
 from roadtally.operators.counts import count_or_set_aside
 from roadtally.operators.offsets import count_messages, offset_jumps, ranked_offsets, with_rank
-from roadtally.operators.ordered import lower_median, with_preceding, with_range_block
+from roadtally.operators.ordered import with_preceding, with_range_block
 from roadtally.operators.spelling import join_within_edits, one_edit_links
 from tests import plain
 from tests.made_up import at, frame, message
@@ -103,13 +103,24 @@ def test_running_aggregates_cross_blocks(spark, settings, aggregate, reduce, des
     assert plain.tuples(result.select("step", "so_far")) == [(step, expected(step)) for step in range(90)]
 
 
-def test_the_median_is_the_lower_middle(spark):
+@pytest.mark.parametrize("sort_limit", [medians.SORT_LIMIT, 2])
+def test_the_median_is_the_lower_middle(spark, monkeypatch, sort_limit):
+    monkeypatch.setattr(medians, "SORT_LIMIT", sort_limit)
     rng = random.Random(3)
     groups = {size: rng.choices([*range(-20, 20), 5, 5, 5, 10**15], k=size) for size in (1, 2, 3, 4, 50, 301)}
+    groups |= {-1: [-(10**14) + rng.randrange(5000) for _ in range(400)], -2: [2**60 + n for n in range(99)]}
     pairs = [(group, value) for group, values in groups.items() for value in [*values, None]] + [(0, None)]
     rows = table(spark, group=[group for group, _ in pairs], value=[value for _, value in pairs])
-    medians = lower_median(rows, "group", "value", F.shiftright("value", 2))
-    assert dict(plain.tuples(medians)) == {group: statistics.median_low(values) for group, values in groups.items()}
+    found = medians.lower_median(rows, "group", "value")
+    assert dict(plain.tuples(found)) == {group: statistics.median_low(values) for group, values in groups.items()}
+
+
+def test_texts_count_towards_the_size_of_a_join_side_even_inside_structs(spark):
+    numbers = spark.range(10)
+    assert joins.measure_bytes(numbers) == 10 * joins.BYTES_PER_FIELD
+    assert joins.measure_bytes(numbers.select(F.struct(F.lit("x" * 1000)).alias("key"))) > 10_000
+    with pytest.raises(TypeError, match="can't be measured"):
+        joins.measure_bytes(numbers.select(F.array("id").alias("ids")))
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])

@@ -86,6 +86,15 @@ def test_the_archive_holds_each_message_once_byte_for_byte(run_with_crash):
     assert any("/topic=cars/arrival_day=2024-03-27/" in file for file in archive.inputFiles())
 
 
+def test_a_half_archived_batch_is_completed(spark, tmp_path, folder):
+    archiver = Archiver(Feed(spark, tmp_path).stream, folder)
+    batch = frame(spark, [*sightings("A"), *sightings("B", 1, time=at(days=1))])
+    archiver.process(batch, 0)
+    next(Path(folder).glob("messages/*/arrival_day=2024-03-31/*.parquet")).unlink()
+    archiver.process(batch, 0)
+    assert plain.tuples(archiver.read().select("msg_offset")) == [(0,), (1,)]
+
+
 def test_the_archive_ignores_what_a_crashed_write_left_behind(spark, tmp_path, folder):
     leftovers = f"{folder}/messages/_temporary/0/task_1_0001_m_000000/topic=cars/arrival_day=2024-03-30"
     frame(spark, sightings("A")).drop("topic").write.parquet(leftovers)
