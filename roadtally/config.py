@@ -28,6 +28,7 @@ class JobConfig:
     partitions: int | None = None
     group_id: str | None = None
     starting_offsets: str = "latest"
+    skip_expired: bool = False
 
     def __post_init__(self) -> None:
         if not self.topics:

@@ -49,7 +49,7 @@ def event_time_of(line: ColumnOrName) -> Column:
 def extra_fields_of(line: ColumnOrName) -> Column:
     """How many fields of a named line follow the name."""
     text = _as_text(line)
-    fields = F.size(F.split(F.rtrim(decode_utf8(line), F.lit(",")), ","))
+    fields = F.size(F.split(F.regexp_replace(text, r"(?<!,),++\z", ""), ","))
     return F.when(F.substring_index(text, ",", 2) == text, 0).otherwise(fields - 2)
 
 

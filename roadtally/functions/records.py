@@ -98,8 +98,11 @@ def _seal(text: ColumnOrName) -> Column:
 
 
 def send_time_key() -> Column:
-    """The key of a keyed send: the clock in epoch milliseconds, as text."""
-    return F.unix_millis(F.current_timestamp()).cast("string")
+    """The key of a keyed send: the clock in epoch milliseconds, as text, read anew for each message.
+
+    ``current_timestamp`` has one value for a whole batch, which would send all of it to one partition.
+    """
+    return F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
 
 
 def send_time_of(key: ColumnOrName) -> Column:

@@ -37,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", nargs="+", choices=KEEPERS, metavar="table", help=f"any of: {', '.join(KEEPERS)}")
     launch = Launch(parser, argv)
     tables = dict.fromkeys(launch.args.tables)
+    if launch.config.group_id and len(tables) > 1:
+        parser.error("jobs that share a reader group disturb each other; keep one table per --group-id")
     launch.run(*(KEEPERS[table](launch.messages(), f"{launch.folder}/{table}").job for table in tables))
 
 

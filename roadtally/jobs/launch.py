@@ -2,6 +2,7 @@
 
 import argparse
 import hashlib
+import logging
 import os
 import signal
 import sys
@@ -20,9 +21,12 @@ from roadtally.sources.replay import stream_files
 from roadtally.sources.tables import MESSAGE_SCHEMA
 from roadtally.storage import shared_root
 from roadtally.streaming.job import StreamJob, run_live
+from roadtally.streaming.progress import logging_progress
 
 FROM_ENVIRONMENT = "env:"
 
+log = logging.getLogger(__name__)
+
 
 class ArgumentParser(argparse.ArgumentParser):
     """Answers bad arguments with the usage text and exit status 1."""
@@ -45,6 +49,7 @@ def job_arguments(program: str, description: str) -> ArgumentParser:
     add("--partitions", type=int, help="how many partitions the topics have in all (default: one each)")
     add("--group-id", help="the reader group, if the broker's access rules call for a certain one")
     add("--start", default="latest", help="where a first launch begins: latest (default), earliest or JSON offsets")
+    add("--skip-expired", action="store_true", help="carry on if the broker has dropped unread messages; don't fail")
     add("--replay", metavar="PATH", help="read stored messages instead of the broker, publish to the folder, and exit")
     add("--files-per-batch", type=int, default=64, help="the intake limit of a replay (default: %(default)s)")
     parser.set_defaults(write_topic=None)
@@ -76,9 +81,12 @@ class Launch:
                 partitions=args.partitions,
                 group_id=args.group_id,
                 starting_offsets=args.start,
+                skip_expired=args.skip_expired,
             )
         except ValueError as problem:
             parser.error(str(problem))
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("roadtally").setLevel(logging.INFO)
         self.spark = build_session(parser.prog)
         self.folder = args.folder or f"{shared_root(self.spark)}/{parser.prog}-{self._identity()}"
 
@@ -98,7 +106,7 @@ class Launch:
 
     def run(self, *jobs: StreamJob) -> None:
         """Run a replay to its end, and live jobs until one fails or SIGINT or SIGTERM asks them to stop."""
-        print(f"reading {', '.join(self.config.topics)}; progress and tables are in {self.folder}", file=sys.stderr)
+        log.info("reading %s; progress and tables are in %s", ", ".join(self.config.topics), self.folder)
         if self.args.replay is not None:
             for job in jobs:
                 job.drain()
@@ -106,7 +114,8 @@ class Launch:
         asked_to_stop = threading.Event()
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: asked_to_stop.set())
-        run_live(jobs, self.config.interval_sec, until=asked_to_stop.is_set)
+        with logging_progress(self.spark, self.config.interval_sec):
+            run_live(jobs, self.config.interval_sec, until=asked_to_stop.is_set)
 
     def _identity(self) -> str:
         """The same for launches with the same input and output, so that one resumes where the other stopped."""

@@ -1,21 +1,24 @@
-"""Build, correct, repair and shrink stored tables. These are the steps that a scheduler runs."""
+"""The batch steps around the jobs: build, correct, repair and shrink tables, resend, and prepare a restart."""
 
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally.config import Broker
 from roadtally.jobs.launch import ArgumentParser, secret
 from roadtally.plans.counts.recount import count_echoed
+from roadtally.plans.readers.restarts import current_positions
 from roadtally.plans.sends.resend import Resender
 from roadtally.plans.upkeep.corrections import event_day_table, merge_arrivals
 from roadtally.plans.upkeep.intervals import backfill, compact, period_counts_table
 from roadtally.plans.upkeep.repairs import RepairableCounts
 from roadtally.session import build_session
 from roadtally.sinks.topics import FolderTopic, KafkaTopic
-from roadtally.sources.tables import MESSAGE_SCHEMA, SEND_ACKS
+from roadtally.sources.kafka import starting_offsets
+from roadtally.sources.tables import MESSAGE_SCHEMA, OFFSET_COMMITS, SEND_ACKS
 from roadtally.sources.text import read_lines
 
 Step = Callable[[SparkSession, argparse.Namespace], None]
@@ -62,15 +65,21 @@ def run_resend(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"messages resent: {resent.count()}")
 
 
+def run_positions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a reader group's last commits as a value for --start, so that a job can take over from it."""
+    commits = spark.read.schema(OFFSET_COMMITS.schema).parquet(args.commits)
+    print(starting_offsets(current_positions(commits.where(F.col("group_id") == args.group))))
+
+
 def upkeep_arguments() -> ArgumentParser:
     parser = ArgumentParser(prog="roadtally-upkeep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="step")
 
-    def add_step(name: str, run: Step, *paths: str) -> argparse.ArgumentParser:
+    def add_step(name: str, run: Step, *arguments: str) -> argparse.ArgumentParser:
         step = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         step.set_defaults(run=run)
-        for path in paths:
-            step.add_argument(path)
+        for argument in arguments:
+            step.add_argument(argument)
         return step
 
     add_step("backfill", run_backfill, "messages", "table").add_argument(
@@ -87,6 +96,7 @@ def upkeep_arguments() -> ArgumentParser:
     add_step("resend", run_resend, "acks", "folder").add_argument(
         "--broker", nargs=3, type=secret, metavar=("BROKERS", "USERNAME", "PASSWORD"), help="where to send"
     )
+    add_step("positions", run_positions, "commits", "group")
     return parser
 
 

@@ -70,7 +70,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
         .withColumn("_parsed", F.when(~as_written, parse_sealed("_text")))
         .transform(with_costly_column, "_object", sole_object("_parsed", "_text"))
         .withColumns(members)
-        .withColumn("date_time", parse_time("date_time"))
+        .transform(with_costly_column, "date_time", parse_time("date_time"))
         .transform(with_costly_column, "status", status)
         .withColumns({field: F.when(F.col("status") == OK, F.col(field)) for field in RECORD_FIELDS})
         .drop("_text", "_as_written", "_parsed", "_object")

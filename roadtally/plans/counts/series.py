@@ -1,15 +1,16 @@
-"""Counts over time: one watched name, and each day's leaders."""
+"""Counts over time: watched names, and each day's leaders."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.config import BATCH_SECONDS
 from roadtally.functions.columns import floor_div, or_zero
-from roadtally.functions.lines import name_of
 from roadtally.functions.times import DAY, period_number, period_start, utc_day
 from roadtally.operators.counts import count_names, top_names
 from roadtally.operators.joins import lookup_side
-from roadtally.operators.messages import named
+from roadtally.operators.messages import named, with_name
 from roadtally.operators.ordered import with_preceding
 from roadtally.sources.tables import CAR_MESSAGES
 from roadtally.storage import materialize
@@ -18,18 +19,21 @@ WATCHED_NAME = "Quorvane"
 LEADERBOARD_PLACES = 10
 
 
-def name_series(messages: DataFrame, name: str, interval_sec: int = BATCH_SECONDS) -> DataFrame:
-    """The count and running total of one name in every interval from the first message to the last."""
-    seen = materialize(
-        messages.groupBy(period_number("msg_ts", interval_sec).alias("interval")).agg(
-            F.count_if(name_of("msg_value") == name).alias("total")
-        )
-    )
+def name_series(messages: DataFrame, names: Collection[str], interval_sec: int = BATCH_SECONDS) -> DataFrame:
+    """The count and running total of each of these names in every interval from the first message to the last."""
+    # All other rows are counted under the null name, as they too tell how far the series reach.
+    lines = with_name(messages).withColumn("name", F.when(F.col("name").isin(*names), F.col("name")))
+    seen = materialize(count_names(lines, period_number("msg_ts", interval_sec).alias("interval")))
     first, end = seen.agg(or_zero(F.min("interval")), or_zero(F.max("interval") + 1)).first()
     calendar = messages.sparkSession.range(first, end).toDF("interval")
-    series = calendar.join(seen, "interval", "left").withColumn("total", or_zero("total"))
+    series = (
+        calendar.withColumn("name", F.explode(F.lit(sorted(set(names)))))
+        .join(seen, ["interval", "name"], "left")
+        .withColumn("total", or_zero("total"))
+    )
     day = floor_div(F.col("interval") * interval_sec, DAY)
-    return with_preceding(series, "earlier", F.sum, "total", keys=[], order=["interval"], block=day).select(
+    return with_preceding(series, "earlier", F.sum, "total", keys=["name"], order=["interval"], block=day).select(
+        "name",
         period_start("interval", interval_sec).alias("interval_start"),
         F.col("total").cast("int"),
         (or_zero("earlier") + F.col("total")).alias("running_total"),
@@ -70,7 +74,7 @@ def leaderboard(daily_counts: DataFrame, places: int = LEADERBOARD_PLACES) -> Da
 
 def watched_name_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart one make batch by batch, quiet batches included, with its running total."""
-    return name_series(CAR_MESSAGES.read(spark, data_dir), WATCHED_NAME)
+    return name_series(CAR_MESSAGES.read(spark, data_dir), [WATCHED_NAME]).drop("name")
 
 
 def daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

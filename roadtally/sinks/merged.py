@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtally.sinks.tables import BatchTable, Combine, DailyTable, SnapshotTable
+from roadtally.sinks.tables import BatchTable, Combine, DailyTable, LostProgressError, SnapshotTable
 
 # A rewrite of up to this size is done for every batch.
 CHEAP_REWRITE_BYTES = 256 * 1024 * 1024
@@ -40,8 +40,11 @@ class MergedTable:
         return max(self._merged.next_version, max(self._waiting.batch_ids, default=-1) + 1)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch's changes. A batch that is already in changes nothing."""
-        if batch_id < self.next_batch_id:
+        """Apply a batch's changes. Doing the last batch again changes nothing."""
+        last_batch_id = self.next_batch_id - 1
+        if batch_id < last_batch_id:
+            raise LostProgressError(self._merged.path, batch_id)
+        if batch_id == last_batch_id:
             return
         waiting = self._waiting_batches(as_of=batch_id)
         if not self._is_rewrite_due(waiting):

@@ -31,6 +31,13 @@ Combine = Callable[[DataFrame], DataFrame]
 KEPT_VERSIONS = 20
 
 
+class LostProgressError(RuntimeError):
+    """A job's batch numbers went back further than a redone batch explains. Going on would skip new input."""
+
+    def __init__(self, path: str, batch_id: int):
+        super().__init__(f"{path} already holds batches after {batch_id}; restore the checkpoint or use a new folder")
+
+
 class _NumberedWrites:
     label: str
 
@@ -79,8 +86,11 @@ class BatchTable(_NumberedWrites):
         return list(self._finished())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is the last one being done again."""
         if not self._finished(batch_id):
             self._write(rows, batch_id, self._new_attempt(batch_id), *self.partition_by)
+        elif self._finished(batch_id + 1):
+            raise LostProgressError(self.path, batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch or of all, with a ``batch_id`` column."""

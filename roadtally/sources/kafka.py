@@ -1,5 +1,7 @@
 """Live Kafka topics. Needs Spark's ``spark-sql-kafka-0-10`` connector on the class path."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ SASL_MECHANISM = "SCRAM-SHA-256"
 LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"
 SESSION_TIMEOUT_MS = 30_000
 
+# A partition with more messages than this in one batch is read by several tasks.
+MAX_MESSAGES_PER_TASK = 500_000
+# What the connector takes for "the end of the partition" in a list of starting offsets.
+LATEST_OFFSET = -1
+
 
 def _quoted(text: str) -> str:
     escapes = str.maketrans({"\\": r"\\", '"': r"\"", "\n": r"\n", "\r": r"\r"})
@@ -36,13 +43,24 @@ def subscription_options(config: JobConfig) -> dict[str, str]:
         "subscribe": ",".join(config.topics),
         "startingOffsets": config.starting_offsets,
         "maxOffsetsPerTrigger": str(config.max_messages_per_batch),
+        "maxRecordsPerPartition": str(MAX_MESSAGES_PER_TASK),
         "kafka.session.timeout.ms": str(SESSION_TIMEOUT_MS),
     }
     if config.group_id:
         options["kafka.group.id"] = config.group_id
+    if config.skip_expired:
+        options["failOnDataLoss"] = "false"
     return options
 
 
+def starting_offsets(positions: DataFrame) -> str:
+    """The JSON that starts a job at ``next_offset``, given one row per partition. Null means the latest."""
+    by_topic: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in positions.select("topic", "partition_id", "next_offset").collect():
+        by_topic.setdefault(topic, {})[partition] = LATEST_OFFSET if offset is None else offset
+    return json.dumps(by_topic, sort_keys=True)
+
+
 def subscribe(spark: SparkSession, config: JobConfig) -> DataFrame:
     """The configured topics as a stream with the columns of the stored message tables."""
     records = spark.readStream.format(CONNECTOR).options(**subscription_options(config)).load()

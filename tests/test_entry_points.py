@@ -37,9 +37,15 @@ def test_the_reader_signs_in_and_starts_at_the_latest_offsets():
         "subscribe": "cars,vans",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "15000",
+        "maxRecordsPerPartition": "500000",
     }
 
 
+def test_a_launch_can_start_elsewhere_and_pass_over_expired_messages():
+    options = kafka.subscription_options(JobConfig(BROKER, ("cars",), starting_offsets="earliest", skip_expired=True))
+    assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
+
+
 def test_the_password_is_not_shown():
     assert "made" not in repr(JobConfig(BROKER, ("cars",)))
 
@@ -100,8 +106,16 @@ def test_texts_are_forwarded_with_or_without_a_key(spark, feed, folder, options)
     assert [(row.topic, row.key is None, row.value) for row in sent] == [("copy", bool(options), f"{STAMP},A")] * 3
 
 
-@pytest.mark.parametrize(("main", "last"), [(forward.main, []), (forward.main, [" "]), (keep.main, ["no-such-table"])])
-def test_forwarding_needs_a_topic_and_keeping_a_known_table(main, last):
+@pytest.mark.parametrize(
+    ("main", "last"),
+    [
+        (forward.main, []),
+        (forward.main, [" "]),
+        (keep.main, ["no-such-table"]),
+        (keep.main, ["archive", "surges", "--group-id", "shared"]),
+    ],
+)
+def test_forwarding_and_keeping_refuse_what_cannot_work(spark, main, last):
     with pytest.raises(SystemExit) as stop:
         main([*SIGN_IN, *last])
     assert stop.value.code == 1
@@ -164,7 +178,7 @@ def stand_in_broker(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.usefixtures("stand_in_broker")
-def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark, tmp_path, folder, monkeypatch):
+def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark, tmp_path, folder, monkeypatch, caplog):
     monkeypatch.setenv("BROKER_PASSWORD", "made-up")
     handlers = {}
     monkeypatch.setattr(signal, "signal", handlers.__setitem__)
@@ -185,6 +199,7 @@ def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark,
     assert all(options["kafka.sasl.jaas.config"].endswith('password="made-up";') for options in (reader, writer))
     assert Path(folder, "checkpoint", "commits", "0").exists()
     assert spark.streams.active == []
+    assert "batch 0: 2 rows read" in caplog.text
 
 
 @pytest.mark.usefixtures("stand_in_broker")

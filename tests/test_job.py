@@ -2,11 +2,13 @@
 
 import threading
 import time
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadtally.streaming.job import BATCH_SETTINGS, StreamJob, run_live
+from roadtally.streaming.progress import ProgressLog
 from tests.made_up import Feed, sightings
 
 PATIENCE_SEC = 60
@@ -106,6 +108,17 @@ def test_the_failure_of_one_live_job_stops_the_others(feed, folder):
     assert not any(job.is_running for job in jobs)
 
 
+def test_a_batch_that_takes_longer_than_the_interval_is_a_warning(caplog):
+    caplog.set_level("INFO", "roadtally")
+    for milliseconds in (30_000, 31_000):
+        progress = Mock(id="j", batchId=4, numInputRows=9, batchDuration=milliseconds)
+        ProgressLog(interval_sec=30).onQueryProgress(Mock(progress=progress))
+    assert [(record.levelname, record.message) for record in caplog.records] == [
+        ("INFO", "job j, batch 4: 9 rows read in 30.0 s"),
+        ("WARNING", "job j, batch 4: 9 rows read in 31.0 s, which is longer than the interval of 30 s"),
+    ]
+
+
 def test_waiting_raises_the_failure_of_a_batch(feed, folder):
     def fail(*_):
         raise OSError("disk full")

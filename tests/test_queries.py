@@ -7,6 +7,20 @@ from roadtally.crosscheck import sql_for
 from tests.sql import assert_equals_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
+# One query for each kind of merge and each join that takes another way when the data are large.
+CHANGING_WITH_SIZE = [
+    *["count_and_print_job", "deduplicated_counts", "daily_name_counts", "surge_alerts", "sender_sessions"],
+    *["known_make_counts", "latest_count_upsert", "count_job_strict", "sender_quality", "daily_leaderboard"],
+    *["offset_gaps", "capped_catch_up", "resume_from_commits", "commit_rewinds", "delivery_audit", "nearest_make"],
+]
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    monkeypatch.setattr("roadtally.sources.replay.MAX_FILES_PER_CORE", 0)
+    monkeypatch.setattr("roadtally.sinks.merged.CHEAP_REWRITE_BYTES", 0)
+    monkeypatch.setattr("roadtally.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -14,6 +28,11 @@ def test_result_equals_sql(spark, data_dir, name):
     assert_equals_sql(spark, QUERIES[name], data_dir)
 
 
+@pytest.mark.parametrize("name", CHANGING_WITH_SIZE)
+def test_result_is_the_same_with_many_batches_put_off_merges_and_no_broadcast(spark, awkward_dir, as_if_large, name):
+    assert_equals_sql(spark, QUERIES[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

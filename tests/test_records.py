@@ -82,6 +82,10 @@ def test_message_keys(spark):
     assert (key_of(MessageKey.NAME), key_of(MessageKey.NONE)) == ("A", None)
 
 
+def test_the_messages_of_a_large_batch_do_not_all_get_one_key(spark):
+    assert spark.range(500_000).select(MessageKey.SEND_TIME.column()).distinct().count() > 1
+
+
 def test_only_a_key_of_digits_is_a_send_time(spark):
     keys = ["1711756800005", "17117568000050", "-1", "1 ", "", None]
     messages = frame(spark, [message(offset, None, key=key) for offset, key in enumerate(keys)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadtally.operators.counts import add_totals
 from roadtally.sinks import merged, tables
 from roadtally.sinks.merged import MergedTable
-from roadtally.sinks.tables import BatchTable, DailyTable, SnapshotTable, SplitTables
+from roadtally.sinks.tables import BatchTable, DailyTable, LostProgressError, SnapshotTable, SplitTables
 from roadtally.storage import materialize, shared_root
 from tests import plain
 
@@ -84,6 +84,15 @@ def test_only_replaced_versions_of_the_same_run_are_removed(spark, folder, total
     assert plain.tuples(table.read(as_of=3)) == [(MONDAY, 1), (TUESDAY, 3)]
 
 
+def test_batch_numbers_that_start_over_are_refused(spark, folder, totals):
+    appended, upserted = BatchTable(spark, f"{folder}/a", SCHEMA), MergedTable(spark, f"{folder}/u", SCHEMA, add_totals)
+    for store in (appended.append, upserted.upsert):
+        for batch_id in (0, 1, 1):
+            store(totals((MONDAY, 1)), batch_id)
+        with pytest.raises(LostProgressError, match="batches after 0"):
+            store(totals((MONDAY, 1)), 0)
+
+
 def test_one_write_fills_separate_outputs(spark, folder, totals):
     rows = totals((MONDAY, 1), (TUESDAY, -1)).withColumn("output", F.expr("if(total > 0, 'good', 'bad')"))
     both = SplitTables(spark, folder, rows.schema)

@@ -8,7 +8,7 @@ from roadtally.jobs import upkeep
 from roadtally.plans.upkeep.corrections import event_day_table
 from roadtally.plans.upkeep.intervals import period_counts_table
 from roadtally.plans.upkeep.repairs import RepairableCounts
-from roadtally.sources.tables import CAR_MESSAGES, SEND_ACKS
+from roadtally.sources.tables import CAR_MESSAGES, OFFSET_COMMITS, SEND_ACKS
 from tests import plain
 from tests.made_up import START, at, message, sightings, write_tables
 
@@ -52,6 +52,13 @@ def test_recount(spark, tmp_path, folder):
     assert plain.tuples(spark.read.parquet(f"{folder}/counts")) == [("A", 1)]
 
 
+def test_a_groups_last_commits_become_starting_offsets(spark, tmp_path, capsys):
+    saved = [("old", 0, 9), ("old", 0, 2**40), ("old", 1, 3), ("old", 1, None), ("other", 2, 5)]
+    commits = [(n, group, "cars", partition, offset, START) for n, (group, partition, offset) in enumerate(saved)]
+    upkeep.main(["positions", OFFSET_COMMITS.path(write_tables(tmp_path, offset_commits=commits)), "old"])
+    assert capsys.readouterr().out == '{"cars": {"0": 1099511627776, "1": -1}}\n'
+
+
 def test_a_second_resend_finds_nothing(spark, tmp_path, folder, capsys):
     data_dir = write_tables(tmp_path / "data", send_acks=[(1, "out", "lost", START, at(1), None, None, "full")])
     for _ in range(2):
