@@ -1,5 +1,6 @@
 WITH answered AS (
-    SELECT *, count(*) FILTER (answer = 'confirmed') OVER in_order AS streak, lead(started) OVER in_order AS next_started
+    SELECT *, count(*) FILTER (answer = 'confirmed') OVER in_order AS streak,
+        lead(started) OVER in_order AS next_started
     FROM sends
     WHERE answer <> 'pending'
     WINDOW in_order AS (PARTITION BY topic ORDER BY started, send_id)

@@ -13,7 +13,7 @@ from roadtally.functions.lines import reject_reason
 from roadtally.functions.times import floor_time
 from roadtally.operators.counts import add_totals, count_or_set_aside, top_names
 from roadtally.operators.messages import require_name, with_name
-from roadtally.operators.records import MessageKey, to_messages, to_records
+from roadtally.operators.records import RECORD_FIELDS, MessageKey, to_messages, to_records
 from roadtally.sinks.console import PREVIEW_ROWS, format_preview, preview_line, show_now
 from roadtally.sinks.tables import SplitTables
 from roadtally.sinks.topics import FolderTopic, Topic
@@ -49,9 +49,10 @@ class NameCounter:
         self._topic, self._key, self._clock, self._show = topic, key, clock, show
         self._by = messages.select(*by).columns
         lines = (require_name if strict else with_name)(messages).withColumns(dict(zip(self._by, by)))
-        self._batches = SplitTables(messages.sparkSession, f"{folder}/batches", self._tally(lines).schema)
+        self._batches = SplitTables(messages.sparkSession, f"{folder}/batches", self._tally(lines, "").schema)
         self.counts = self._batches.output("counts", [*self._by, "name", "total"])
         self.rejects = self._batches.output("rejects", [*MESSAGE_COLUMNS, "reason", "copies"])
+        self._records = self._batches.output("counts", RECORD_FIELDS)
         self._lines, self._folder = lines, folder
         self.job = self.job_with(self.process)
 
@@ -60,21 +61,28 @@ class NameCounter:
         return StreamJob.per_batch(self._lines, handle, self._folder, reads_once=True)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Handle one batch. It is read once; preview and topic take the stored counts."""
-        self._batches.append(self._tally(lines), batch_id)
-        counts = self.counts.read(batch_id).select("name", "total")
+        """Handle one batch. It is read once; preview and topic take the stored counts.
+
+        The stamp is stored too, so a batch that is redone publishes the same records and readers can tell.
+        """
+        now = self._clock().strftime(DATE_TIME_FORMAT)
+        self._batches.append(self._tally(lines, now), batch_id)
+        counts = self._records.read(batch_id).drop("batch_id")
         if self._by:
             counts = add_totals(counts)
-        date_time = self._clock().strftime(DATE_TIME_FORMAT)
-        self._show(format_preview(counts, f"batch {batch_id} at {date_time}"))
+        self._show(format_preview(counts, f"batch {batch_id} at {now}"))
         if self._topic is not None:
-            self._topic.publish(to_messages(to_records(counts, F.lit(date_time)), self._key), batch_id)
+            self._topic.publish(to_messages(to_records(counts, F.col("date_time")), self._key), batch_id)
 
-    def _tally(self, lines: DataFrame) -> DataFrame:
+    def _tally(self, lines: DataFrame, date_time: str) -> DataFrame:
         is_named = F.col("name").isNotNull()
-        output = F.when(is_named, "counts").otherwise("rejects")
-        tally = count_or_set_aside(lines, is_named, [*self._by, "name"], MESSAGE_COLUMNS)
-        return tally.withColumns({"reason": F.when(~is_named, reject_reason("msg_value")), "output": output})
+        return count_or_set_aside(lines, is_named, [*self._by, "name"], MESSAGE_COLUMNS).withColumns(
+            {
+                "date_time": F.lit(date_time),
+                "reason": F.when(~is_named, reject_reason("msg_value")),
+                "output": F.when(is_named, "counts").otherwise("rejects"),
+            }
+        )
 
 
 def interval_previews(counts: DataFrame) -> DataFrame:

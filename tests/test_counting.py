@@ -5,6 +5,7 @@ import time
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,6 +41,15 @@ def test_counts_restart_with_each_batch_and_share_its_stamp(spark, tmp_path, fol
     assert plain.tuples(rejected) == [(3, b"no name", "no_comma")]
 
 
+def test_a_batch_that_is_redone_publishes_the_same_records(spark, tmp_path, folder, topic):
+    feed = Feed(spark, tmp_path, sightings("A"))
+    broken = Mock(**{"publish.side_effect": OSError("broker down")})
+    with pytest.raises(StreamingQueryException, match="broker down"):
+        NameCounter(feed.stream, folder, broken, clock=lambda: datetime(2024, 4, 1, 8)).job.drain()
+    NameCounter(feed.stream, folder, topic, clock=lambda: datetime(2024, 4, 1, 9)).job.drain()
+    assert [row.value for row in topic.read().collect()] == ['{"name":"A","total":1,"date_time":"2024-04-01 08:00:00"}']
+
+
 def test_a_flood_of_one_bad_message_is_set_aside_as_one_row(spark, tmp_path, folder):
     # The invalid bytes are made up for the test.
     bad = message(7, b"\xff", key=b"\xfe")
