@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from roadtally.functions.columns import floor_div, or_zero
 from roadtally.functions.text import byte_length
-from roadtally.functions.times import HOUR, period_number
 from roadtally.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
-SPAN_BUCKET_SECONDS = 6 * HOUR
+SPAN_BUCKETS = 128
 
 
 def measure_bytes(rows: DataFrame) -> int:
@@ -49,15 +49,18 @@ def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], time: s
     """Pair each point with the spans of its ``keys`` for which ``start <= time < end``.
 
     A null ``start`` or ``end`` leaves that side open. Spans are listed under every time bucket they
-    reach into, so a point is compared with the spans around it and not with all spans of its keys.
+    reach into, so a point is compared with the spans around it and not with all spans of its keys. The
+    buckets divide the spans' own stretch of time, and the outer two take whatever lies beyond it.
     """
+    ends = F.unix_seconds(start), F.unix_seconds(end)
+    earliest, latest = spans.agg(or_zero(F.min(F.least(*ends))), or_zero(F.max(F.greatest(*ends)))).first()
 
-    def bucket(column: str) -> Column:
-        return period_number(column, SPAN_BUCKET_SECONDS)
+    def bucket(column: str, if_null: int = earliest) -> Column:
+        second = F.coalesce(F.unix_seconds(column), F.lit(if_null))
+        within = F.least(F.greatest(second, F.lit(earliest)), F.lit(latest))
+        return floor_div(within - earliest, (latest - earliest) // SPAN_BUCKETS + 1)
 
-    first, last = points.agg(F.min(bucket(time)), F.max(bucket(time))).first()
-    first_bucket = F.greatest(bucket(start), F.lit(first or 0))
-    last_bucket = F.least(bucket(end), F.lit(last or 0))
+    first_bucket, last_bucket = bucket(start), bucket(end, if_null=latest)
     buckets = F.when(first_bucket <= last_bucket, F.sequence(first_bucket, last_bucket))
     begun = F.col(start).isNull() | (F.col(start) <= F.col(time))
     not_over = F.col(end).isNull() | (F.col(time) < F.col(end))

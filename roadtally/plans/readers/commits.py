@@ -37,7 +37,9 @@ def hourly_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     times = commits.select(F.col("committed_at").alias("time")).union(messages.select("msg_ts"))
     last_hour = period_number(latest_time(times, "time"), HOUR) + 1
     positions = _hourly_maximum(commits, READER, "committed_at", F.struct("commit_id", "next_offset"), last_hour)
-    ends = _hourly_maximum(messages, PARTITION, "msg_ts", F.col("msg_offset") + 1, last_hour)
+    # No hour before the first commit is asked for, however long ago a sender dates its message.
+    arrivals = messages.withColumn("msg_ts", F.greatest("msg_ts", commits.agg(F.min("committed_at")).scalar()))
+    ends = _hourly_maximum(arrivals, PARTITION, "msg_ts", F.col("msg_offset") + 1, last_hour)
     lag = F.col("end_offset") - F.col("next_offset")
     return (
         positions.select(*READER, "hour", "value.next_offset")

@@ -30,9 +30,9 @@ def subscriptions(runs: DataFrame) -> DataFrame:
 
 def received_by_launch(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per launch, the rows and names that arrived on its topics while it ran."""
-    received = join_spans(messages, subscriptions(runs), ["topic"], "msg_ts", "started_at", "stopped_at")
+    received = join_spans(with_name(messages), subscriptions(runs), ["topic"], "msg_ts", "started_at", "stopped_at")
     counts = (
-        count_names(with_name(received), "run_id")
+        count_names(received, "run_id")
         .groupBy("run_id")
         .agg(
             F.sum("total").alias("messages"),

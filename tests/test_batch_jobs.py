@@ -8,6 +8,7 @@ import pytest
 from roadtally.plans.counts.recount import count_echoed
 from roadtally.plans.counts.replays import count_until_failure, republish
 from roadtally.plans.partitions.intake import backlog_under_caps, count_capped_batches
+from roadtally.plans.readers.commits import hourly_lag
 from roadtally.plans.readers.restarts import current_positions, resume, seek_and_count
 from roadtally.plans.sends.reports import write_answer_lines
 from roadtally.plans.sends.resend import Resender
@@ -139,6 +140,12 @@ def test_resuming_from_the_positions_reached_reads_only_what_is_new(spark, folde
     assert plain.tuples(later) == [("behind", "C", 1), ("expired", "C", 1), ("too old", "C", 1)]
 
 
+def test_a_message_dated_centuries_back_counts_towards_the_lag(spark):
+    commits = frame(spark, [(1, "group", "cars", 0, 2, START)], OFFSET_COMMITS)
+    lag = hourly_lag(commits, frame(spark, [message(6, None, time=at(days=-100_000))]))
+    assert plain.tuples(lag.select("mark_ts", "offset_lag")) == [(START, 5), (at(hours=1), 5)]
+
+
 def test_seeking_writes_the_starting_offsets(spark, folder):
     rows = [*sightings("A", time=at(-1)), message(1, None), *sightings("B", 2, time=at(-5))]
     rows += sightings("C", partition=1, time=at(-1))

@@ -141,6 +141,13 @@ def test_points_meet_the_spans_around_them(spark, monkeypatch, broadcast_limit):
     assert ("BroadcastHashJoin" in plain.plan_of(joined)) == bool(broadcast_limit)
 
 
+def test_points_centuries_away_meet_only_the_open_spans(spark):
+    times = [at(days=-100_000), at(1), at(days=2_000_000)]
+    spans = table(spark, key=["a"] * 3, start=[None, at(0), at(2)], end=[at(0), at(2), None], span=[0, 1, 2])
+    joined = joins.join_spans(table(spark, key=["a"] * 3, time=times), spans, ["key"], "time", "start", "end")
+    assert plain.tuples(joined.select("span", "time")) == list(enumerate(times))
+
+
 def test_components_of_a_chain_a_star_and_scraps(spark):
     edges = [(f"c{i}", f"c{i + 1}") for i in range(150)] + [("hub", f"s{i}") for i in range(50)]
     edges += [("x", "y"), ("y", "x"), ("x", "x"), ("", "z")]
