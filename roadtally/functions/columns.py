@@ -1,6 +1,6 @@
 """Small general helpers for building column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -27,3 +27,16 @@ def or_zero(number: ColumnOrName) -> Column:
 def sum_if(condition: Column, number: ColumnOrName) -> Column:
     """Aggregate: the sum of ``number`` over the rows that meet ``condition``, 0 if none does."""
     return F.sum(F.when(condition, as_column(number)).otherwise(0))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def spread(rows: DataFrame, record: str) -> DataFrame:
+    """Replace a struct column by its fields, which take the place of any columns with their names."""
+    return rows.withColumns({name: F.col(record)[name] for name in rows.schema[record].dataType.names}).drop(record)

@@ -9,9 +9,10 @@ and the edges of a giant component vanish instead of piling up on one key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.storage import materialize
+from roadtally.storage import materialize, stores_result
 
 
+@stores_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that ``edges`` (``left``, ``right``) links to another.
 

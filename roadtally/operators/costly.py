@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.functions.columns import spread, unused_name
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many filters use it later.
@@ -11,3 +13,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     cost of parsing. It moves nothing through a generator, even one that yields a single row.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def with_costly_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Compute a struct once per row and add its fields as columns, in place of any with their names."""
+    slot = unused_name(rows, "_record")
+    return spread(with_costly_column(rows, slot, record), slot)

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from roadtally.functions.columns import floor_div, or_zero
+from roadtally.functions.columns import floor_div, or_zero, spread, unused_name
 from roadtally.functions.text import byte_length
 from roadtally.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 SPAN_BUCKETS = 128
+HOT_KEY_SHARE = 0.001
+HOT_KEY_SALTS = 256
 
 
 def measure_bytes(rows: DataFrame) -> int:
@@ -22,8 +24,11 @@ def measure_bytes(rows: DataFrame) -> int:
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
-    if isinstance(kind, ArrayType | MapType):
+    if isinstance(kind, MapType):
         raise TypeError(f"the size of a column of type {kind.simpleString()} can't be measured")
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _value_bytes(item, kind.elementType))
+        return BYTES_PER_FIELD + or_zero(items)
     if isinstance(kind, StructType):
         return BYTES_PER_FIELD + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, StringType | BinaryType):
@@ -45,6 +50,28 @@ def lookup_side(side: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(side))
 
 
+def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``rows`` with the rows of a stored ``table`` whose ``key`` column equals ``key``.
+
+    The table's other columns are added, in place of any with their names. ``how`` is ``left`` or
+    ``inner``. A struct as the key makes nulls match each other.
+
+    A table that fits is broadcast. Otherwise the keys that hold over a thousandth of ``rows`` are
+    found in one pass, and each is dealt over 256 tasks.
+    """
+    key_name, salt_name, found_name = (unused_name(rows, name) for name in ("_key", "_salt", "_found"))
+    keyed = rows.withColumn(key_name, key)
+    side = table.select(F.col("key").alias(key_name), F.struct(*table.drop("key").columns).alias(found_name))
+    if measure_bytes(table) <= BROADCAST_LIMIT_BYTES:
+        return spread(keyed.join(F.broadcast(side), key_name, how).drop(key_name), found_name)
+    digest = F.xxhash64(key_name)
+    hot = keyed.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+    salts = F.when(digest.isin(hot), HOT_KEY_SALTS).otherwise(1)
+    keyed = keyed.withColumn(salt_name, F.spark_partition_id() % salts)
+    side = side.withColumn(salt_name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread(keyed.join(side.hint("merge"), [key_name, salt_name], how).drop(key_name, salt_name), found_name)
+
+
 def join_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], time: str, start: str, end: str) -> DataFrame:
     """Pair each point with the spans of its ``keys`` for which ``start <= time < end``.
 

@@ -1,9 +1,11 @@
 """Folders on the file system that the whole cluster shares."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The tables written inside the innermost ``temporary_steps`` block.
+_steps: ContextVar[list["OwnFolder"] | None] = ContextVar("steps", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -42,7 +47,39 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    return _store_step(rows, _steps.get())
+
+
+def _store_step(rows: DataFrame, steps: list["OwnFolder"] | None) -> DataFrame:
+    folder = OwnFolder(rows.sparkSession, f"{shared_root(rows.sparkSession)}/step-")
+    if steps is not None:
+        steps.append(folder)
+    return store(rows, folder.path)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the tables that :func:`materialize` wrote inside it."""
+    steps: list[OwnFolder] = []
+    token = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(token)
+        for step in steps:
+            step.remove()
+
+
+def stores_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: materialize the function's result, and remove the tables that it wrote on the way."""
+
+    @functools.wraps(function)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_steps = _steps.get()
+        with temporary_steps():
+            return _store_step(function(*args, **kwargs), callers_steps)
+
+    return run
 
 
 @contextmanager

@@ -119,8 +119,9 @@ def test_texts_count_towards_the_size_of_a_join_side_even_inside_structs(spark):
     numbers = spark.range(10)
     assert joins.measure_bytes(numbers) == 10 * joins.BYTES_PER_FIELD
     assert joins.measure_bytes(numbers.select(F.struct(F.lit("x" * 1000)).alias("key"))) > 10_000
+    assert joins.measure_bytes(numbers.select(F.array_repeat(F.lit("x" * 100), 50).alias("texts"))) > 50_000
     with pytest.raises(TypeError, match="can't be measured"):
-        joins.measure_bytes(numbers.select(F.array("id").alias("ids")))
+        joins.measure_bytes(numbers.select(F.create_map("id", "id").alias("ids")))
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
