@@ -6,20 +6,41 @@ return, so that two runs can be compared cheaply.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.language import fit_language_model, identify_language
+from roadtally.llm.mixing import Mix, plan_mix
+from roadtally.llm.neighbours import nearest_neighbours
 from roadtally.llm.packing import pack_documents
+from roadtally.llm.quality_model import fit_quality_model, score_quality
 from roadtally.llm.quality_rules import apply_quality_rules
+from roadtally.llm.secret_scan import KNOWN_FORMS, RANDOM_KIND, scan_secrets
+from roadtally.llm.simhash import near_duplicate_classes
 from roadtally.llm.substrings import remove_repeats
 from roadtally.llm.text import words
 from roadtally.llm.tokens import ID_BYTES
+from roadtally.llm.urls import ALLOW, BLOCK, filter_urls
 from roadtally.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
+LABELS = Table("labels", "doc_id bigint, quality int")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+PAGES = Table("pages", "page_id bigint, url string, html string")
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+TRAINING_MIX = Mix(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+MIN_QUALITY_SCORE = 0.3
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+# Host, start of the path, and action.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +55,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words that the training mix takes of it, and the shards that they go to."""
+    plan = plan_mix(DOCUMENTS.read(spark, data_dir), TRAINING_MIX)
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["taken"])
+    per_row = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    shards = F.col("draws.shard").alias("shards")
+    return per_row.select("key.doc_id", "size", "source_size", "target", taken.alias("taken"), "key.source", shards)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: where it lies in the packed sequences, and a checksum of the ids there."""
     return list_pieces(pack_for_training(DOCUMENTS.read(spark, data_dir))).drop("ids")
@@ -48,7 +78,7 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of the packed sequences, with its ``ids`` as they stand there and their CRC-32."""
 
-    def with_ids(piece):
+    def with_ids(piece: Column) -> Column:
         start, length = ((piece[name] * ID_BYTES).cast("int") for name in ("offset", "length"))
         return piece.withField("ids", F.substring("ids", start + 1, length))
 
@@ -57,9 +87,73 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its predicted language. A third of the documents is held out of the training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(1, folds=3)
+    identified = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text statistics, the boilerplate found in it, and whether it is kept."""
     judged = apply_quality_rules(DOCUMENTS.read(spark, data_dir))
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     removed = [F.size("removed_lines").alias("n_removed_lines"), "n_removed_words"]
     return judged.select("doc_id", *statistics, "base_failed", "kept", *removed, "depleted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its learned quality score. A fifth of the documents is held out of the training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(0, folds=5)
+    scored = score_quality(docs, fit_quality_model(docs, LABELS.read(spark, data_dir).where(~held_out)))
+    score = F.col("quality_score")
+    predicted = (score >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: whether its URL is allowed or blocked, and by which rule of its own or of an alias."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "action")
+    judged = filter_urls(PAGES.read(spark, data_dir), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where its secrets stand, with counts and a digest of those in known forms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return scan_secrets(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        *map(count, KNOWN_FORMS),
+        F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(RANDOM_KIND),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint, and its class of near duplicates."""
+    classes = near_duplicate_classes(DOCUMENTS.read(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return classes.select("doc_id", in_hex.alias("fingerprint"), "component_id", "class_size")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document's id falls into a fold. One without an id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
