@@ -24,7 +24,8 @@ from roadtally.storage import materialize, stores_result
 
 # Half the width of a window, in units of the search radius.
 WINDOW_REACH = 1.5
-RADIUS_GROWTH = 3.0
+# The least and the most that the radius grows in one step.
+RADIUS_GROWTH = 1.15, 8.0
 QUERIES_PER_STEP = 128
 
 
@@ -125,7 +126,10 @@ class CollisionIndex:
             last = min(k, len(self._ids)) - 1
             kth = np.partition(distances[active], last, axis=1)[:, last]
             done = exhausted | (kth <= radii[active]) | ~np.isfinite(radii[active])
-            radii[active] = np.fmin(radii[active] * RADIUS_GROWTH, kth)
+            # Collisions grow no faster than the radius, so this step brings few more than k to the threshold.
+            leading = -np.partition(-collisions[active], last, axis=1)[:, last]
+            growth = np.clip(self._threshold / np.maximum(leading, 1), *RADIUS_GROWTH)
+            radii[active] = np.fmin(radii[active] * growth, kth)
             active = active[~done]
         return distances
 
