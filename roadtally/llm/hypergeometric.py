@@ -7,11 +7,13 @@ parallel random sampling", 2018). Each level of this tree is one projection. All
 hashes, so a task that is run again draws the same.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import floor_div
-from roadtally.llm.text import unit_hash
+from roadtally.llm.text import unit_hash, using
 
 LEVELS_PER_STAGE = 6
 PERMUTATION_ROUNDS = 32
@@ -100,12 +102,14 @@ def _split(total: int, shards: int, seed: int) -> tuple[Column, Column]:
 
     def draw_source(rest: Column, share: Column) -> Column:
         def after(count: Column) -> Column:
-            return urn(rest["population"] - share["blocks"], rest["draws"] - count, F.array_append(rest["drawn"], count))
+            drawn = F.array_append(rest["drawn"], count)
+            return urn(rest["population"] - share["blocks"], rest["draws"] - count, drawn)
 
         own_seed = F.xxhash64(F.lit(seed), low, high, share["source_no"])
-        return F.transform(F.array(hypergeometric(rest["population"], share["blocks"], rest["draws"], own_seed)), after)[0]
+        own_count = hypergeometric(rest["population"], share["blocks"], rest["draws"], own_seed)
+        return using(own_count, after)
 
-    def child(start: Column, end: Column, part) -> Column:
+    def child(start: Column, end: Column, part: Callable[[Column, Column], Column]) -> Column:
         shares = F.filter(F.zip_with("shares", "drawn", part), lambda share: share["blocks"] > 0)
         return F.struct(start.alias("low"), end.alias("high"), shares.alias("shares"))
 

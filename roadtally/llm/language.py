@@ -16,7 +16,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.llm.arrays import find_sorted, scramble, sorted_distinct
@@ -133,7 +133,7 @@ class _Landmarks:
         return np.unpackbits(self._bits[rows], axis=1, count=len(self._norms))
 
 
-def _text_with_letters():
+def _text_with_letters() -> Column:
     return F.when(F.col("text").rlike(r"\p{L}"), F.make_valid_utf8("text"))
 
 
@@ -152,7 +152,9 @@ def _balanced_sample(labelled: DataFrame, max_rows: int, max_languages: int, see
     return materialize(ranked.where(F.col("rank") <= quota))
 
 
-def _kernel_ridge(to_landmarks: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+def _kernel_ridge(
+    to_landmarks: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float
+) -> np.ndarray:
     """Ridge regression on the Nyström features, given as a weight for each landmark and target."""
     values, vectors = np.linalg.eigh(among_landmarks)
     independent = values > 1e-8 * values.max()

@@ -5,11 +5,13 @@ off at the target's very word. That stream is divided into blocks of words, a hy
 tree deals the blocks to the output shards, and each shard is shuffled on its own.
 
 The plan is made from ids and sizes alone. A source's order is built in many stretches at once, so no
-task sees a whole source.
+task sees a whole source. The list of sources does pass through one task, as does the table of weights:
+it is meant for thousands of sources, not for a weight per web host.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,7 +79,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     sized = docs.select(document_key("source").alias("key"), word_count("text").alias("size"))
     documents = materialize(sized.groupBy("key", "size").agg(F.count("*").alias("copies")))
     sources = materialize(_source_targets(documents, mix))
-    quotas = sources.select("source_no", floor_div(F.col("quota") + mix.block_words - 1, mix.block_words).alias("blocks"))
+    quotas = sources.withColumn("blocks", floor_div(F.col("quota") + mix.block_words - 1, mix.block_words))
     blocks = deal_blocks(quotas, mix.shard_blocks, mix.seed)
     shards = materialize(blocks.select(F.struct("source_no", "block").alias("key"), "shard"))
 
@@ -87,8 +89,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         "epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1)))
     )
     position = F.col("epoch") * F.col("source_size") + or_zero("offset")
-    room = floor_div(F.col("quota") - position, F.col("copies"))
-    placed = materialize(passes.withColumns({"block": floor_div(position, mix.block_words), "taken": F.least("size", room)}))
+    taken = F.least("size", floor_div(F.col("quota") - position, F.col("copies")))
+    placed = materialize(passes.withColumns({"block": floor_div(position, mix.block_words), "taken": taken}))
     draw = F.struct("epoch", "taken", "shard", F.xxhash64(F.lit(mix.seed), "epoch", "key").alias("shuffle_key"))
     return (
         look_up(placed, F.struct("source_no", "block"), shards)
@@ -130,8 +132,8 @@ def _source_targets(documents: DataFrame, mix: Mix) -> DataFrame:
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
         return F.get(F.lit([float(weight) for weight in weights]), F.col("source_no") % len(weights))
-    named = [F.lit(item) for source, weight in weights.items() if source is not None for item in (source, float(weight))]
-    listed = F.try_element_at(F.create_map(*named).cast("map<string, double>"), "source")
+    named = chain.from_iterable((source, float(weight)) for source, weight in weights.items() if source is not None)
+    listed = F.try_element_at(F.create_map(*map(F.lit, named)).cast("map<string, double>"), "source")
     return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(or_zero(listed))
 
 

@@ -96,7 +96,8 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings):
         self._ids, self._vectors, self._threshold = ids, vectors, settings.threshold
-        self._directions = np.random.default_rng(settings.seed).standard_normal((settings.projections, vectors.shape[1]))
+        random = np.random.default_rng(settings.seed)
+        self._directions = random.standard_normal((settings.projections, vectors.shape[1]))
         projected = self._directions @ vectors.T
         self._members = np.argsort(projected, axis=1)
         self._values = np.take_along_axis(projected, self._members, axis=1)
@@ -119,7 +120,8 @@ class CollisionIndex:
             wider = self._places(centres[:, active] - reach, "left"), self._places(centres[:, active] + reach, "right")
             for query, new_low, new_high in zip(active, wider[0].T, wider[1].T):
                 collisions[query] += self._count(new_low, low[:, query]) + self._count(high[:, query], new_high)
-                due = (collisions[query] >= self._threshold) & np.isnan(distances[query]) & (self._ids != query_ids[query])
+                unverified = np.isnan(distances[query]) & (self._ids != query_ids[query])
+                due = unverified & (collisions[query] >= self._threshold)
                 distances[query, due] = np.sqrt(np.square(self._vectors[due] - queries[query]).sum(axis=1))
             low[:, active], high[:, active] = wider
             exhausted = (wider[1] - wider[0]).min(axis=0) == len(self._ids)

@@ -44,7 +44,8 @@ def hamming_links(
         return F.greatest(F.ceil(F.count_if(role) / tile_points), F.lit(1))
 
     resides = F.col("resides")
-    sizes = placed.groupBy(F.col("cell").alias("key")).agg(slices(resides).alias("rows"), slices(~resides).alias("columns"))
+    cells = placed.groupBy(F.col("cell").alias("key"))
+    sizes = cells.agg(slices(resides).alias("rows"), slices(~resides).alias("columns"))
     crowded = materialize(sizes.where(F.col("rows") * F.col("columns") > 1))
     rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
     row, column = F.pmod(F.xxhash64("print"), rows), F.pmod(F.xxhash64("print"), columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import or_zero, unused_name
-from roadtally.llm.text import document_key, or_empty, words
+from roadtally.llm.text import document_key, or_empty, using, words
 from roadtally.operators.costly import with_costly_column
 from roadtally.operators.joins import look_up
 from roadtally.storage import materialize, stores_result
@@ -144,8 +144,7 @@ def _repeated_words(its_words: Column) -> Column:
         both = F.transform(repeats, lambda place: F.concat(positions(place - 1), positions(place)))
         return F.size(F.array_distinct(F.flatten(both)))
 
-    # Passing the sorted triples through a lambda's argument has them computed once.
-    return F.when(count >= 2, F.transform(F.array(F.sort_array(triples)), covered)[0]).otherwise(0)
+    return F.when(count >= 2, using(F.sort_array(triples), covered)).otherwise(0)
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
@@ -153,4 +152,4 @@ def _without_lines(text: Column, removed: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    return F.when(F.size(removed) > 0, F.transform(F.array(F.split(text, "\n")), rejoined)[0]).otherwise(text)
+    return F.when(F.size(removed) > 0, using(F.split(text, "\n"), rejoined)).otherwise(text)

@@ -42,7 +42,7 @@ LAST_LEVEL = 20 * LEVELS_PER_DECADE
 
 Stratum = tuple[str, int]
 
-_TESTED = pa.schema([("encoding", pa.string()), ("band", pa.int32()), ("level", pa.int32()), ("token", pa.int64())])
+_TESTED = pa.schema([("encoding", pa.string()), ("band", pa.int32()), ("level", pa.int32()), ("token", pa.binary())])
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SCANNED = pa.struct([("secrets", pa.list_(_SPAN)), ("redacted_text", pa.string())])
 
@@ -87,8 +87,10 @@ def clearing_levels(docs: DataFrame, false_discovery_rate: float) -> dict[Stratu
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = _tested_tokens(batch["text"])
-            rows = [(*stratum, level, xxhash.xxh3_64_intdigest(match[0].encode()) >> 1) for _, match, stratum, level in tokens]
+            rows = [
+                (*stratum, level, xxhash.xxh3_64_digest(match[0].encode()))
+                for _, match, stratum, level in _tested_tokens(batch["text"])
+            ]
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_TESTED)
 

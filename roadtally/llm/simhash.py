@@ -47,7 +47,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance
     representative is the document with that id, or among several the one with the smallest hash.
     Repeated rows get the same result each. Texts without words share the fingerprint 0 and so a class.
     """
-    prints = materialize(docs.select(document_key().alias("document"), fingerprint("text", shingle_words).alias("print")))
+    prints = materialize(docs.select(document_key(), fingerprint("text", shingle_words)).toDF("document", "print"))
     rank = F.struct(F.isnull("document.doc_id").alias("without_id"), "document")
     points = materialize(prints.groupBy("print").agg(F.min(rank).alias("first"), F.count("*").alias("class_size")))
     components = connected_components(hamming_links(points.select("print"), max_distance)).toDF("key", "component")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtally.llm.arrays import find_sorted, ranges, run_starts, runs, scramble, sorted_distinct
-from roadtally.llm.text import document_key, utf8
+from roadtally.llm.text import document_key, using, utf8
 from roadtally.operators.joins import look_up
 from roadtally.storage import materialize
 
@@ -294,4 +294,4 @@ def _without_spans(text: Column, spans: Column) -> Column:
         gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
         return F.concat_ws("", gaps)
 
-    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), rest)[0]).otherwise(text)
+    return F.when(F.size(spans) > 0, using(text.cast("binary"), rest)).otherwise(text)

@@ -1,5 +1,7 @@
 """Column expressions over document texts. A null text counts as an empty one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def document_key(*more: ColumnOrName) -> Column:
 def unit_hash(*values: ColumnOrName) -> Column:
     """A number in [0, 1) that looks random, but is the same whenever a task is run again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Used inside a lambda, it would be computed for every element."""
+    return F.transform(F.array(value), body)[0]

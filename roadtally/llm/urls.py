@@ -50,8 +50,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     get the same result each.
     """
     decisions = _decide(pages.select("url"), rules, declared_links(pages) if links is None else links)
-    judged = look_up(pages, F.col("url"), decisions)
-    return judged.withColumns({"host": host_of("url"), "path": path_of("url"), "verdict": F.coalesce("verdict", F.lit(ALLOW))})
+    parsed = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
+    return look_up(parsed, F.col("url"), decisions).withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
 
 
 def declared_links(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 
 SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 ODD_TEXTS = [
     *[None, "", " \t\n\x0b\f\r", "one", "a b c", "123 456", "?!"],
@@ -22,8 +22,8 @@ def split(text):
 
 def prose(seed, length, vocabulary=5000):
     """Invented words without digits, different for every seed."""
-    rng = random.Random(seed)
-    return " ".join(str(rng.randrange(vocabulary)).translate(str.maketrans("0123456789", "aeioubcdfg")) for _ in range(length))
+    rng, letters = random.Random(seed), str.maketrans("0123456789", "aeioubcdfg")
+    return " ".join(str(rng.randrange(vocabulary)).translate(letters) for _ in range(length))
 
 
 def document(doc_id, text, source="web", lang="en"):

@@ -17,7 +17,8 @@ from tests.llm.corpus import assert_untouched, document, frame, odd_documents, p
 def reshared_targets(sizes, weights, volume, epochs):
     full = {}
     while True:
-        left, weight = volume * sum(sizes.values()) - sum(full.values()), sum(weights[s] for s in sizes if s not in full)
+        left = volume * sum(sizes.values()) - sum(full.values())
+        weight = sum(weights[source] for source in sizes if source not in full)
         targets = {source: left * weights[source] / weight for source in sizes if source not in full}
         above = {source: epochs * sizes[source] for source in targets if targets[source] > epochs * sizes[source]}
         if not above:
@@ -44,7 +45,9 @@ def test_the_mixture_of_odd_rows_is_the_same_in_any_order(spark):
     sources = ["books"] * 5 + ["web"] * 40 + ["unlisted"] * 5 + [None] * 9
     rows = [document(n, prose(n, 50 + n), source) for n, source in enumerate(sources)]
     rows += [*odd_documents(), document(900, "", "silent")]
-    mix = Mix({"books": 5, "web": 1, None: 0.02, "silent": 1}, volume=0.9, max_epochs=3, block_words=100, shard_blocks=200)
+    mix = Mix(
+        {"books": 5, "web": 1, None: 0.02, "silent": 1}, volume=0.9, max_epochs=3, block_words=100, shard_blocks=200
+    )
     mixture = mix_sources(with_clashes(frame(spark, rows), "Size", "shard"), mix)
     result, again = records(mixture), records(mix_sources(frame(spark, rows[::-1], partitions=1), mix))
     assert_untouched(result)
@@ -85,7 +88,9 @@ def test_draws_are_hypergeometric(spark):
 
     seen = Counter(draws(5000, 20, 14, 9))
     for count in range(10):
-        assert seen[count] / 5000 == pytest.approx(math.comb(14, count) * math.comb(6, 9 - count) / math.comb(20, 9), abs=0.02)
+        assert seen[count] / 5000 == pytest.approx(
+            math.comb(14, count) * math.comb(6, 9 - count) / math.comb(20, 9), abs=0.02
+        )
     assert all(abs(count - 15_000_000) < 12_000 for count in draws(3, 10**8, 3 * 10**7, 5 * 10**7))
 
 

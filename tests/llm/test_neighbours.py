@@ -18,7 +18,9 @@ def test_recall_and_exact_distances_on_the_sample(spark, sample_dir):
     table = pq.read_table(EMBEDDINGS.path(sample_dir))
     vectors = dict(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
     result = embedding_neighbours(spark, sample_dir).collect()
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in result)
+    assert all(
+        row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in result
+    )
     truth = {
         (query, other)
         for query in vectors
@@ -41,9 +43,13 @@ def test_the_index_verifies_few_vectors_and_finds_the_nearest(scale):
 
 def test_copies_tie_by_id_across_shards_and_blocks(spark):
     vectors = spark.createDataFrame([(n, [1.0, float(n % 3)]) for n in range(90)], SCHEMA)
-    found = nearest_neighbours(vectors, vectors.where("vec_id < 6"), 4, SearchSettings(shard_vectors=20, block_queries=2))
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id < 6"), 4, SearchSettings(shard_vectors=20, block_queries=2)
+    )
     copies = {query: [n for n in range(query % 3, 90, 3) if n != query] for query in range(6)}
-    assert plain.tuples(found) == [(query, rank, copies[query][rank - 1], 0) for query in range(6) for rank in range(1, 5)]
+    assert plain.tuples(found) == [
+        (query, rank, copies[query][rank - 1], 0) for query in range(6) for rank in range(1, 5)
+    ]
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_found(spark):

@@ -31,7 +31,8 @@ def ids_of():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    tokenizer, encode = Tokenizer.from_file(tokenizer_path(name)), text_encoder(Path(tokenizer_path(name)).read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encode = text_encoder(Path(tokenizer_path(name)).read_text("utf-8"))
     parts = [*"aZéÉßÿ×.,!' \n\xa0́Σİ7", "'s", "'ll", "the", "<|endoftext|>", "</w>"]
 
     @settings(max_examples=400, deadline=None, database=None)

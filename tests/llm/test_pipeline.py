@@ -37,7 +37,9 @@ def test_each_stages_decisions_take_effect(spark, tmp_path):
     def ids(result):
         return Counter(row["doc_id"] for row in result)
 
-    assert all(list(row) == SCHEMA.names and row["n_chars"] == len(row["text"]) for kept in results[:-1] for row in kept)
+    assert all(
+        list(row) == SCHEMA.names and row["n_chars"] == len(row["text"]) for kept in results[:-1] for row in kept
+    )
     assert ids(filtered) == Counter([*range(15), 20, 21, 1050, *[1051] * 3, 1052, 1052, None])
     assert {row["doc_id"] for row in filtered if "reserved" in row["text"]} == {12, 13, 14}
     assert ids(filtered) - ids(distinct) == Counter([20, 1051, 1051])

@@ -17,7 +17,9 @@ def test_held_out_documents_get_their_label(spark, larger_sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in result)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in result if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in result if row.held_out and truth.get(row.doc_id) == label]
+        ) > 0.9
 
 
 def test_a_pair_learns_what_single_features_cannot():

@@ -51,5 +51,7 @@ def test_lines_above_the_limits_go_and_depleted_documents_with_them(spark, monke
     rows += [document(40 + n, prose("copied", 60), "mirror") for n in range(9)]
     result = records(apply_quality_rules(frame(spark, rows), limits=QualityLimits(line_documents=2, line_share=0.2)))
     changed = [(r["doc_id"], r["clean_text"], r["n_removed_words"], r["kept"]) for r in result if r["removed_lines"]]
-    assert sorted(changed) == [(n, f"{prose(n, 60)}\n", 44, True) for n in range(3)] + [(3, prose(3, 20), 44, False)] * 2
+    assert sorted(changed) == [(n, f"{prose(n, 60)}\n", 44, True) for n in range(3)] + [
+        (3, prose(3, 20), 44, False)
+    ] * 2
     assert sum(row["kept"] for row in result) == len(rows) - 2

@@ -58,7 +58,9 @@ def test_odd_rows(spark):
     result = records(scan_secrets(with_clashes(frame(spark, rows), "Secrets", "redacted_text")))
     assert len(result) == len(rows)
     assert_untouched(result)
-    assert [row["redacted_text"] for row in result if row["redacted_text"] != row["text"]] == ['a token = "[REDACTED]" b']
+    assert [row["redacted_text"] for row in result if row["redacted_text"] != row["text"]] == [
+        'a token = "[REDACTED]" b'
+    ]
     assert all(row["secrets"] == [] for row in result if row["doc_id"] != 1)
 
 

@@ -41,7 +41,8 @@ def test_the_grid_join_connects_what_all_pairs_would(spark, settings, distance,
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     rng = random.Random(distance)
     prints = {0, 2**64 - 1}
-    for centre, copies in [(0, 20), (2**64 - 1, 20), (rng.getrandbits(64), 150)] + [(rng.getrandbits(64), 1) for _ in range(300)]:
+    crowds = [(0, 20), (2**64 - 1, 20), (rng.getrandbits(64), 150)]
+    for centre, copies in crowds + [(rng.getrandbits(64), 1) for _ in range(300)]:
         flips = (rng.sample(range(64), rng.choice([1, distance, distance, distance + 1])) for _ in range(copies))
         prints |= {centre, *(centre ^ sum(1 << bit for bit in bits) for bits in flips)}
     signed = [value - (value >> 63 << 64) for value in prints]
@@ -61,7 +62,9 @@ def test_fingerprints_and_classes(spark, tmp_path):
         return min((row[0] for row, other in zip(rows, prints) if other in members[own] and row[0]), default=None)
 
     result = near_duplicates(spark, str(tmp_path)).collect()
-    assert Counter(row[:3] for row in result) == Counter((r[0], f"{p:016x}", smallest_id(p)) for r, p in zip(rows, prints))
+    assert Counter(row[:3] for row in result) == Counter(
+        (r[0], f"{p:016x}", smallest_id(p)) for r, p in zip(rows, prints)
+    )
     assert {row.class_size for row in result if row.doc_id == 30} == {5}
 
 

@@ -27,7 +27,8 @@ def kept_words(texts_in_order, length):
 @pytest.mark.parametrize("length", [1, 7, 20])
 def test_exactly_the_words_of_later_windows_go(spark, length):
     rng = random.Random(length)
-    texts = [prose(seed, 300, vocabulary=2) for seed in range(6)] + ["again " * 90, prose("copy", 45), prose("copy", 45)]
+    texts = [prose(seed, 300, vocabulary=2) for seed in range(6)]
+    texts += ["again " * 90, prose("copy", 45), prose("copy", 45)]
     # Passages of just the length and of one word less, at every offset from the blocks of both copies.
     for offset in range(22):
         for words in (length - 1, length):
