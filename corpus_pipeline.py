@@ -77,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
     """The columns of the documents table, with the given column as the text."""
-    return docs.select("doc_id", F.col(text).alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
+    length = F.length(text).cast("long")
+    return docs.select("doc_id", F.col(text).alias("text"), "lang", "source", length.alias("n_chars"))
 
 
 def main() -> None:
