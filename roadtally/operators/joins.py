@@ -27,7 +27,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, MapType):
         raise TypeError(f"the size of a column of type {kind.simpleString()} can't be measured")
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _value_bytes(item, kind.elementType))
+        nothing = F.lit(0).cast("long")
+        items = F.aggregate(value, nothing, lambda size, item: size + _value_bytes(item, kind.elementType))
         return BYTES_PER_FIELD + or_zero(items)
     if isinstance(kind, StructType):
         return BYTES_PER_FIELD + sum(_value_bytes(value[field.name], field.dataType) for field in kind)

@@ -8,6 +8,7 @@ from roadtally.functions.columns import or_zero
 from roadtally.functions.lines import has_name
 from roadtally.functions.records import record_json
 from roadtally.functions.times import add_seconds, floor_time, format_time
+from roadtally.operators.bounds import scan_bounds
 from roadtally.operators.counts import count_names, count_per_interval
 from roadtally.operators.joins import broadcast_if_small
 from roadtally.operators.messages import named
@@ -53,7 +54,8 @@ def count_until_failure(messages: DataFrame, folder: str) -> DataFrame:
     """
     failures = store(first_failures(messages), f"{folder}/failures")
     before_failure = F.col("failed_interval").isNull() | (F.col("msg_ts") < F.col("failed_interval"))
-    reached = messages.join(broadcast_if_small(failures), "topic").where(before_failure)
+    heads = messages.where(scan_bounds(failures, "msg_ts", ["topic"], high="failed_interval"))
+    reached = heads.join(broadcast_if_small(failures), "topic").where(before_failure)
     interval_start = floor_time("msg_ts", BATCH_SECONDS).alias("interval_start")
     counts = store(count_names(named(reached), "topic", interval_start), f"{folder}/counts")
     progress = counts.groupBy("topic").agg(F.count("*").alias("records"), F.sum("total").alias("counted"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.columns import sum_if
 from roadtally.functions.times import HOUR, add_seconds
+from roadtally.operators.bounds import scan_bounds
 from roadtally.operators.joins import broadcast_if_small
 from roadtally.operators.latest import latest_time
 from roadtally.operators.messages import named
@@ -22,6 +23,12 @@ def current_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_id", *PARTITION).agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
 
 
+def read_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each row of the stored ``starts`` with its partition's messages from its ``start_offset`` on."""
+    tails = messages.where(scan_bounds(starts, "msg_offset", PARTITION, low="start_offset"))
+    return tails.join(broadcast_if_small(starts), PARTITION).where(F.col("msg_offset") >= F.col("start_offset"))
+
+
 def resume(messages: DataFrame, positions: DataFrame, reached_path: str) -> DataFrame:
     """Count per group the names that it has yet to read.
 
@@ -37,8 +44,7 @@ def resume(messages: DataFrame, positions: DataFrame, reached_path: str) -> Data
         "group_id", *PARTITION, start.alias("start_offset"), F.greatest("next_offset", "end").alias("next_offset")
     )
     behind = store(reached, reached_path).where(F.col("start_offset") < F.col("next_offset"))
-    unread = messages.join(broadcast_if_small(behind), PARTITION).where(F.col("msg_offset") >= F.col("start_offset"))
-    return count_messages(named(unread), "group_id", "name", alias="total")
+    return count_messages(named(read_from(messages, behind)), "group_id", "name", alias="total")
 
 
 def seek_and_count(messages: DataFrame, restart_time: Column | datetime, starts_path: str) -> DataFrame:
@@ -49,8 +55,7 @@ def seek_and_count(messages: DataFrame, restart_time: Column | datetime, starts_
     """
     recent = messages.where(F.col("msg_ts") >= restart_time)
     starts = store(recent.groupBy(*PARTITION).agg(F.min("msg_offset").alias("start_offset")), starts_path)
-    read = messages.join(broadcast_if_small(starts), PARTITION).where(F.col("msg_offset") >= F.col("start_offset"))
-    lines = named(read).withColumn("is_older", F.col("msg_ts") < restart_time)
+    lines = named(read_from(messages, starts)).withColumn("is_older", F.col("msg_ts") < restart_time)
     return (
         count_messages(lines, "topic", "name", "is_older")
         .groupBy("topic", "name")

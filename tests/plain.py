@@ -85,6 +85,27 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result, folder):
+    """Collect a result, and count the rows that its scans of the tables under ``folder`` gave."""
+
+    def count(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        if name.startswith("Scan parquet") and folder in node.relation().location().rootPaths().toString():
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
+def pushed_filters(result):
+    return " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(result)))
+
+
 def records(result):
     """A DataFrame's rows as objects, with times that are aware of their zone."""
     return [SimpleNamespace(**row) for row in result.toArrow().to_pylist()]

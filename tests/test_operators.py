@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadtally.operators import joins, medians
+from roadtally.operators import bounds, joins, medians
 from roadtally.operators.components import connected_components
 from roadtally.operators.costly import with_costly_column
 from roadtally.operators.counts import count_or_set_aside
@@ -180,3 +180,32 @@ def test_no_close_entry_is_missed(spark, max_edits):
     joined = join_within_edits(table(spark, text=texts), "text", table(spark, entry=entries), "entry", max_edits)
     distances = {(text, entry, plain.edit_distance(text, entry)) for text in texts for entry in entries}
     assert set(plain.tuples(joined)) == {row for row in distances if row[2] <= max_edits}
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_a_look_up_matches_nulls_in_struct_keys_and_splits_a_hot_key(spark, monkeypatch, settings, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(800, numPartitions=8).selectExpr(
+        "if(id % 100 = 0, id, null) AS code", "'mine' AS _key", "0 AS Label"
+    )
+    table = spark.createDataFrame([((None,), "hot"), ((100,), "rare")], "key struct<code: long>, label string")
+    joined = joins.look_up(rows, F.struct("code"), table)
+    assert plain.tuples(joined.groupBy("_key", "label").count()) == [
+        ("mine", None, 7), ("mine", "hot", 792), ("mine", "rare", 1)
+    ]
+    tasks = joined.select("label", F.spark_partition_id()).collect()
+    assert len({task for label, task in tasks if label == "hot"}) > 2
+
+
+@pytest.mark.parametrize(("most", "passed"), [(3, 6), (2, 11), (1, 27)])
+def test_scan_bounds_widen_as_they_are_merged_and_lose_no_row(spark, monkeypatch, most, passed):
+    monkeypatch.setattr(bounds, "MAX_RANGES", most)
+    ranges = spark.createDataFrame(
+        [("it's\\", 1, 2), ("it's\\", 8, None), ("", 4, 5)], "topic string, low long, high long"
+    )
+    rows = spark.range(10).withColumn("topic", F.explode(F.lit(["it's\\", "", "other"])))
+    wanted = bounds.scan_bounds(ranges, "id", ["topic"], low="low", high="high", stretch=F.col("low") > 5)
+    kept = plain.tuples(rows.where(wanted))
+    assert len(kept) == passed
+    assert {(1, "it's\\"), (9, "it's\\"), (4, ""), (5, "")} <= set(kept)
