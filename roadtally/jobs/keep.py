@@ -1,13 +1,13 @@
 """Keep one or more tables up to date from Kafka topics, each in a subfolder of its name."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from roadtally.jobs.launch import Launch, job_arguments
 from roadtally.streaming.archive import Archiver
 from roadtally.streaming.echo import SampledEcho
 from roadtally.streaming.popularity import FadingScores, FrequentNames
-from roadtally.streaming.senders import SESSION_GAP_SEC, SILENCE_SEC, SenderActivity
+from roadtally.streaming.senders import SenderActivity
+from roadtally.streaming.silences import SilenceWatch
 from roadtally.streaming.upserts import ExactlyOnceTotals, LatestCounts, LatestValues, RunningTotals
 from roadtally.streaming.validation import LineSorter, RecordReader
 from roadtally.streaming.windows import EventTimeCounts, SlidingCounts, SurgeWatch
@@ -23,8 +23,8 @@ KEEPERS = {
     "event-time-counts": EventTimeCounts,
     "sliding-counts": SlidingCounts,
     "surges": SurgeWatch,
-    "sessions": partial(SenderActivity, gap_sec=SESSION_GAP_SEC),
-    "silences": partial(SenderActivity, gap_sec=SILENCE_SEC),
+    "sessions": SenderActivity,
+    "silences": SilenceWatch,
     "fading-scores": FadingScores,
     "frequent-names": FrequentNames,
     "count-records": RecordReader,

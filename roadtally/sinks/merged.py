@@ -1,6 +1,6 @@
 """A table that a stream's batches are upserted into."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,22 @@ class MergedTable:
     Parquet files can't be changed in place, so an upsert is a rewrite. Once that is expensive, small
     batches wait beside the table and are merged in together; readers see them at once all the same.
     The work per batch so follows the size of the batch rather than that of the table.
+
+    A table whose days are kept in an ``order`` is one that batches look small ranges up in. As a rewrite
+    would cost more than all the rest of a batch, its batches wait however small it is.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, combine: Combine, day_column: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Combine,
+        day_column: str | None = None,
+        order: Sequence[str] = (),
     ):
         location = spark, f"{path}/merged", schema
-        self._merged = DailyTable(*location, day_column) if day_column else SnapshotTable(*location)
+        self._merged = DailyTable(*location, day_column, order) if day_column else SnapshotTable(*location)
         self._waiting = BatchTable(spark, f"{path}/waiting", schema)
         self._combine, self._day_column = combine, day_column
 
@@ -43,7 +52,7 @@ class MergedTable:
         """Apply a batch's changes. Doing the last batch again changes nothing."""
         last_batch_id = self.next_batch_id - 1
         if batch_id < last_batch_id:
-            raise LostProgressError(self._merged.path, batch_id)
+            raise LostProgressError(f"{self._merged.path} already holds batches after {batch_id}")
         if batch_id == last_batch_id:
             return
         waiting = self._waiting_batches(as_of=batch_id)
@@ -57,17 +66,25 @@ class MergedTable:
         self._merged.merge(changes, batch_id, self._combine)
         self._waiting.retire_batches_before(merged_earlier)
 
-    def read(self, days: Collection[date] | None = None, as_of: int | None = None) -> DataFrame:
-        """The given days or all rows, as they are now or as they were after the batch ``as_of``."""
+    def read(
+        self,
+        days: Collection[date] | None = None,
+        as_of: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The given days or all rows, as they are now or as they were after the batch ``as_of``.
+
+        ``narrow`` picks rows by their keys. It comes before any combining, so only those rows are shuffled.
+        """
         as_of = self.next_batch_id - 1 if as_of is None else as_of
         merged = self._merged.read(as_of=as_of) if days is None else self._merged.read(days, as_of)
         waiting = self._waiting_batches(as_of)
         if not waiting:
-            return merged
+            return narrow(merged)
         changes = self._waiting.read_batches(waiting)
         if days is not None:
             changes = changes.where(F.col(self._day_column).isin(*days))
-        return self._combine(merged.unionByName(changes)).select(*merged.columns)
+        return self._combine(narrow(merged.unionByName(changes))).select(*merged.columns)
 
     def days_changed_by(self, batch_id: int) -> set[date]:
         """The days of a batch, and those of any waiting batches that were merged in with it."""
@@ -82,6 +99,7 @@ class MergedTable:
     def _is_rewrite_due(self, waiting: list[int]) -> bool:
         """The last rewrite stands for the cost of the next."""
         cost = self._merged.bytes_written(self._merged.versions()[-1:])
-        if cost <= CHEAP_REWRITE_BYTES or len(waiting) >= MAX_WAITING_BATCHES:
+        cheap = 0 if self._merged.order else CHEAP_REWRITE_BYTES
+        if cost <= cheap or len(waiting) >= MAX_WAITING_BATCHES:
             return True
         return self._waiting.bytes_written(waiting) >= WORTHWHILE_SHARE * cost

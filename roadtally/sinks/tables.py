@@ -6,7 +6,9 @@ marker there. Readers ignore unfinished attempts, and writers skip a number that
 That needs no atomic rename, so it holds on object stores too. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,17 +31,38 @@ Combine = Callable[[DataFrame], DataFrame]
 
 # How many of the newest versions stay readable, for readers that started a while ago.
 KEPT_VERSIONS = 20
+# Parquet skips data page by page, so a table that is read in small ranges gets small pages.
+SORTED_PAGE_ROWS = 2048
+
+# For each table's path, the folder of every finished write.
+Listings = dict[str, dict[int, str]]
+_listings: ContextVar[Listings | None] = ContextVar("listings", default=None)
 
 
 class LostProgressError(RuntimeError):
     """A job's batch numbers went back further than a redone batch explains. Going on would skip new input."""
 
-    def __init__(self, path: str, batch_id: int):
-        super().__init__(f"{path} already holds batches after {batch_id}; restore the checkpoint or use a new folder")
+    def __init__(self, finding: str):
+        super().__init__(f"{finding}; restore the checkpoint or use a new folder")
+
+
+@contextmanager
+def as_only_writer(listings: Listings) -> Iterator[None]:
+    """Within the block, list each table's folders only if ``listings`` lacks them, and keep them there.
+
+    A running job is the only writer of its tables. What it wrote itself is all that can have changed, so
+    its batches needn't list the ever more folders again.
+    """
+    token = _listings.set(listings)
+    try:
+        yield
+    finally:
+        _listings.reset(token)
 
 
 class _NumberedWrites:
     label: str
+    order: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -52,12 +75,23 @@ class _NumberedWrites:
         """The size of the files of these finished writes."""
         return sum(folder_bytes(self.spark, folder) for folder in self._folders(numbers))
 
-    def _finished(self, number: int | str = "*") -> dict[int, str]:
+    def _finished(self) -> dict[int, str]:
         """The folder of each finished write, in the order of their numbers."""
-        markers = find_paths(self.spark, f"{self.path}/{self.label}={number}_*/_SUCCESS")
+        listings = _listings.get()
+        if listings is None:
+            return self._list_finished()
+        if self.path not in listings:
+            listings[self.path] = self._list_finished()
+        return listings[self.path]
+
+    def _list_finished(self) -> dict[int, str]:
+        markers = find_paths(self.spark, f"{self.path}/{self.label}=*_*/_SUCCESS")
         folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return dict(sorted((int(partition_value(folder).partition("_")[0]), folder) for folder in folders))
 
+    def _remembered(self) -> dict[int, str]:
+        return (_listings.get() or {}).get(self.path, {})
+
     def _folders(self, numbers: Iterable[int]) -> list[str]:
         finished = self._finished()
         return [finished[number] for number in numbers]
@@ -67,8 +101,15 @@ class _NumberedWrites:
 
     def _write(self, rows: DataFrame, number: int, attempt: OwnFolder, *partition_by: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("append").partitionBy(*partition_by)
+        if self.order:
+            writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt.path)
         self._written_here[number] = attempt
+        self._remembered()[number] = attempt.path
+
+    def _retire(self, number: int) -> None:
+        self._remembered().pop(number, None)
+        self._written_here.pop(number).remove()
 
     def _read(self, folders: Iterable[str], *more_columns: Column) -> DataFrame:
         schema = StructType([*self.schema.fields]).add(self.label, "string")
@@ -87,15 +128,18 @@ class BatchTable(_NumberedWrites):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is the last one being done again."""
-        if not self._finished(batch_id):
+        finished = self._finished()
+        if batch_id not in finished:
             self._write(rows, batch_id, self._new_attempt(batch_id), *self.partition_by)
-        elif self._finished(batch_id + 1):
-            raise LostProgressError(self.path, batch_id)
+        elif batch_id + 1 in finished:
+            raise LostProgressError(f"{self.path} already holds batches after {batch_id}")
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch or of all, with a ``batch_id`` column."""
         number = F.substring_index(self.label, "_", 1).cast("long").alias("batch_id")
-        return self._read(self._finished("*" if batch_id is None else batch_id).values(), number)
+        finished = self._finished()
+        wanted = finished.keys() if batch_id is None else finished.keys() & {batch_id}
+        return self._read((finished[batch] for batch in wanted), number)
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of these stored batches, as they were appended."""
@@ -104,7 +148,7 @@ class BatchTable(_NumberedWrites):
     def retire_batches_before(self, batch_id: int) -> None:
         """Remove the earlier batches that this object appended. Those of other runs stay."""
         for old in [number for number in self._written_here if number < batch_id]:
-            self._written_here.pop(old).remove()
+            self._retire(old)
 
 
 @dataclass(frozen=True)
@@ -162,7 +206,7 @@ class _VersionedTable(_NumberedWrites):
         written = list(self._written_here)
         if len(written) > KEPT_VERSIONS:
             for old in set(written[:-KEPT_VERSIONS]) - self._versions_in_use(written[-KEPT_VERSIONS]):
-                self._written_here.pop(old).remove()
+                self._retire(old)
 
 
 class SnapshotTable(_VersionedTable):
@@ -186,11 +230,18 @@ class SnapshotTable(_VersionedTable):
 
 
 class DailyTable(_VersionedTable):
-    """A table divided by a date column. A version replaces the days it holds and no others."""
+    """A table divided by a date column. A version replaces the days it holds and no others.
+
+    With an ``order``, each day is stored sorted, so that a filter on those columns skips most of it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, day_column: str, order: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema)
-        self.day_column = day_column
+        self.day_column, self.order = day_column, order
+        # A finished version never changes, so its days are listed once.
+        self._days_in: dict[str, list[str]] = {}
 
     def days(self, as_of: int | None = None) -> dict[date, int]:
         """The version that wrote each day last."""
@@ -212,8 +263,13 @@ class DailyTable(_VersionedTable):
         attempt = self._new_attempt(version)
         for day in days:
             make_folder(self.spark, f"{attempt.path}/{self.day_column}={day}")
-        # Rebalancing gathers small days into few files and splits a large day over many tasks.
-        self._write(rows.hint("rebalance", self.day_column), version, attempt, self.day_column)
+        # Either way gathers small days into few files and splits a large day over many tasks.
+        if self.order:
+            order = self.day_column, *self.order
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance", self.day_column)
+        self._write(rows, version, attempt, self.day_column)
         self._retire_old_versions()
 
     def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
@@ -227,11 +283,31 @@ class DailyTable(_VersionedTable):
             days = [day for (day,) in reduced.select(self.day_column).distinct().collect()]
             self.replace(combine(reduced.unionByName(self.read(days))), version)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of days that a later version has replaced. Removing them changes only reads ``as_of``."""
+        current = {folder for _, folder in self._day_folders(None).values()}
+        return [folder for folders in self._days_in.values() for folder in folders if folder not in current]
+
+    def purge(self) -> None:
+        """Remove at once the superseded days that this object wrote. Those of other runs stay."""
+        writers = self.days()
+        for version, folder in self._written_here.items():
+            for day in self.days_written_by(version):
+                if writers[day] > version:
+                    folder.remove(f"{self.day_column}={day}")
+        self._days_in = {}
+
     def _day_folders(self, as_of: int | None) -> dict[date, tuple[int, str]]:
+        versions = self._version_folders(None)
+        self._days_in = {
+            folder: self._days_in.get(folder) or find_paths(self.spark, f"{folder}/{self.day_column}=*")
+            for folder in versions.values()
+        }
         return {
             date.fromisoformat(partition_value(day_folder)): (version, day_folder)
-            for version, folder in self._version_folders(as_of).items()
-            for day_folder in find_paths(self.spark, f"{folder}/{self.day_column}=*")
+            for version, folder in versions.items()
+            if as_of is None or version <= as_of
+            for day_folder in self._days_in[folder]
         }
 
     def _versions_in_use(self, as_of: int) -> set[int]:

@@ -34,6 +34,13 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path that a later process finds again. A temporary folder won't do, so the setting is required."""
+    if not spark.conf.get(SHARED_FOLDER_SETTING, None):
+        raise ValueError(f"{SHARED_FOLDER_SETTING} is not set, so nothing could be kept beyond this process")
+    return f"{shared_root(spark)}/{name}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared root that nothing has used before."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -141,6 +148,9 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{prefix}{uuid.uuid4().hex}"
 
-    def remove(self) -> None:
-        file_system, location = _locate(self._spark, self.path)
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one of those directly in it."""
+        if "/" in subfolder or subfolder == "..":
+            raise ValueError(f"{subfolder} is not the name of a subfolder")
+        file_system, location = _locate(self._spark, f"{self.path}/{subfolder}")
         file_system.delete(location, True)

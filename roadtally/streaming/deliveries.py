@@ -3,6 +3,7 @@
 ``dropDuplicates`` without a watermark would hold a state row per message for ever, and would send
 all copies of a message to one task. This log takes a bit per message, and copies are merged before
 any shuffle. A copy carries the time of its original, so a batch consults only the days it touches.
+Those are stored in the order of the offsets, and only the stretches that the batch holds are read.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,12 @@ from pyspark.sql.types import StructType
 from roadtally.functions.bitmaps import bit_of, word_of
 from roadtally.functions.columns import or_zero
 from roadtally.functions.times import utc_day
+from roadtally.operators.bounds import scan_bounds
 from roadtally.sinks.merged import MergedTable
+from roadtally.storage import materialize
+
+# Within 2 ** STRETCH_BITS neighbouring words, all from a batch's first to its last are read.
+STRETCH_BITS = 12
 
 
 class DeliveryLog:
@@ -28,7 +34,7 @@ class DeliveryLog:
     def __init__(self, spark: SparkSession, path: str, number: str, time: str, scope: Sequence[str] = ()):
         schema = StructType.fromDDL(", ".join(["day date", *scope, "word bigint", "mask bigint"]))
         self._keys = schema.names[:-1]
-        self._table = MergedTable(spark, path, schema, self._unite, "day")
+        self._table = MergedTable(spark, path, schema, self._unite, "day", order=self._keys[1:])
         self._number, self._time = number, time
 
     @classmethod
@@ -48,29 +54,39 @@ class DeliveryLog:
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Once each, the rows that no earlier batch brought."""
-        self._log(batch, batch_id)
+        earlier = self._log(batch, batch_id)
         bits = self._with_bit(batch.distinct())
-        return self._clear_earlier(bits, batch_id).where(F.col("mask") != 0).select(*batch.columns)
+        return self._without(bits, earlier).where(F.col("mask") != 0).select(*batch.columns)
 
     def count_deliveries(self, batch: DataFrame, batch_id: int, *keys: str) -> DataFrame:
         """Partial sums, several per ``keys``, of the ``total`` of first deliveries and of the ``repeats``."""
-        self._log(batch, batch_id)
+        earlier = self._log(batch, batch_id)
         bits = self._with_bit(batch)
         words = bits.groupBy(*self._keys, *keys).agg(F.bit_or("mask").alias("mask"), F.count("*").alias("rows"))
         total = F.bit_count("mask").cast("long")
         repeats = F.col("rows") - total
-        return self._clear_earlier(words, batch_id).select(*keys, total.alias("total"), repeats.alias("repeats"))
+        return self._without(words, earlier).select(*keys, total.alias("total"), repeats.alias("repeats"))
 
     def _with_bit(self, rows: DataFrame) -> DataFrame:
         day, word, mask = utc_day(self._time), word_of(self._number), bit_of(self._number)
         return rows.withColumns({"day": day, "word": word, "mask": mask})
 
-    def _log(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(self._with_bit(batch).select(*self._keys, "mask"), batch_id)
+    def _log(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch, and return what the batches before it brought in the same words."""
+        words = materialize(self._unite(self._with_bit(batch)))
+        self._table.upsert(words, batch_id)
+        if batch_id == 0:
+            return words.limit(0)
+        scope, stretch = self._keys[1:-1], F.shiftright("word", STRETCH_BITS)
+        in_reach = scan_bounds(words, "word", scope, low="word", high="word", stretch=stretch)
+
+        def same_words(logged: DataFrame) -> DataFrame:
+            return logged.where(in_reach).join(words, self._keys, "left_semi")
+
+        return self._table.read(self.days_of(batch_id), batch_id - 1, same_words)
 
-    def _clear_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Take out of each ``mask`` what the batches before this one brought."""
-        earlier = self._table.read(self.days_of(batch_id), as_of=batch_id - 1)
+    def _without(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Take the ``earlier`` bits out of each ``mask``."""
         new_bits = F.col("mask").bitwiseAND(F.bitwise_not(or_zero("earlier")))
         return rows.join(earlier.withColumnRenamed("mask", "earlier"), self._keys, "left").withColumn("mask", new_bits)
 

@@ -25,7 +25,8 @@ class Echo:
 
     def __init__(self, messages: DataFrame, folder: str):
         self._spark, self._path = messages.sparkSession, f"{folder}/lines"
-        self.job = StreamJob(echo_lines(messages).writeStream.format("text").option("path", self._path), folder)
+        writer = echo_lines(messages).writeStream.format("text").option("path", self._path)
+        self.job = StreamJob(self._spark, writer, folder)
 
     def lines(self) -> DataFrame:
         return read_lines(self._spark, self._path)
@@ -34,7 +35,7 @@ class Echo:
 def console_echo(messages: DataFrame, folder: str) -> StreamJob:
     """A job that only shows the first lines of each batch, for a quick look at a topic."""
     writer = echo_lines(messages).writeStream.format("console").options(numRows=PREVIEW_ROWS, truncate=False)
-    return StreamJob(writer, folder)
+    return StreamJob(messages.sparkSession, writer, folder)
 
 
 class SampledEcho:
@@ -65,7 +66,7 @@ def echo_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def echo_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Echo the same one message in a hundred on every run, for topics too busy to read in full."""
-    with replay(spark, CAR_MESSAGES, data_dir) as messages:
+    with replay(spark, CAR_MESSAGES, data_dir, [*POSITION, "msg_ts", "msg_value"], SEVERAL_BATCHES) as messages:
         echo = SampledEcho(messages, new_folder(spark, "echo_sample"))
         echo.job.drain()
     return echo.sample.read().drop("batch_id")

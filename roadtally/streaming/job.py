@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack, nullcontext
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.config import BATCH_SECONDS
 from roadtally.session import temporary_settings
-from roadtally.storage import cached
+from roadtally.sinks.tables import Listings, LostProgressError, as_only_writer
+from roadtally.storage import cached, find_paths, make_folder, temporary_steps
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -36,9 +37,14 @@ class StreamJob:
 
     Its progress is saved under ``folder``, and every run carries on from there. Used in a ``with``
     statement, it starts on entry and stops gracefully on exit.
+
+    A job whose checkpoint is gone refuses to start. It would number its batches from 0 again, and its
+    tables would take them for batches that they already hold.
     """
 
-    def __init__(self, writer: DataStreamWriter, folder: str):
+    def __init__(self, spark: SparkSession, writer: DataStreamWriter, folder: str):
+        self._spark, self._folder = spark, folder
+        self._listings: Listings = {}
         self._writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
         self._query: StreamingQuery | None = None
         self._grace_sec: float = BATCH_SECONDS
@@ -52,15 +58,17 @@ class StreamJob:
 
         Unless ``handle`` ``reads_once``, a live batch is cached so that the broker is asked only once.
         The large batches of a replay are not: reading their files again costs less than caching them.
+        What ``handle`` materializes is removed when it returns.
         """
         settings = {key: stream.sparkSession.conf.get(key, default) for key, default in BATCH_SETTINGS.items()}
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
             holding = cached(rows) if job._is_live and not reads_once else nullcontext()
-            with temporary_settings(rows.sparkSession, settings), holding:
+            tuned = temporary_settings(rows.sparkSession, settings)
+            with tuned, holding, temporary_steps(), as_only_writer(job._listings):
                 handle(rows, batch_id)
 
-        job = cls(stream.writeStream.outputMode(mode).foreachBatch(run_batch), folder)
+        job = cls(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(run_batch), folder)
         return job
 
     @property
@@ -127,8 +135,12 @@ class StreamJob:
     def _launch(self, is_live: bool = False, **trigger) -> StreamingQuery:
         if self.is_running:
             raise RuntimeError("the job is already running")
-        self._is_live = is_live
+        has_run = find_paths(self._spark, f"{self._folder}/query=*")
+        if has_run and not find_paths(self._spark, f"{self._folder}/checkpoint/metadata"):
+            raise LostProgressError(f"a job has run in {self._folder}, but its checkpoint is gone")
+        self._is_live, self._listings = is_live, {}
         self._query = self._writer.trigger(**trigger).start()
+        make_folder(self._spark, f"{self._folder}/query={self._query.id}")
         return self._query
 
     def _last_trigger(self) -> str | None:

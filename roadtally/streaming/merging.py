@@ -5,6 +5,7 @@ dropped, so the state is a table instead, which other jobs can read as well.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,9 @@ from roadtally.streaming.job import StreamJob
 class MergedStream(ABC):
     """Keeps ``table`` equal to :meth:`combine` of all rows so far; divided by ``day_column`` if given."""
 
-    def __init__(self, rows: DataFrame, folder: str, day_column: str | None = None):
+    def __init__(self, rows: DataFrame, folder: str, day_column: str | None = None, order: Sequence[str] = ()):
         schema = self.combine(rows).schema
-        self.table = MergedTable(rows.sparkSession, f"{folder}/table", schema, self.combine, day_column)
+        self.table = MergedTable(rows.sparkSession, f"{folder}/table", schema, self.combine, day_column, order)
         self.job = StreamJob.per_batch(rows, self.process, folder, reads_once=True)
 
     @abstractmethod

@@ -1,18 +1,17 @@
-"""When each sender was active, and when it fell silent."""
+"""When each sender was active."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.lines import has_name
-from roadtally.functions.times import HOUR, MINUTE, add_seconds, period_number, utc_day
-from roadtally.operators.messages import with_sender
-from roadtally.sources.replay import replay
+from roadtally.functions.times import MINUTE, add_seconds, period_number, utc_day
+from roadtally.operators.messages import from_senders
+from roadtally.sources.replay import SEVERAL_BATCHES, replay
 from roadtally.sources.tables import CAR_MESSAGES
 from roadtally.storage import new_folder
 from roadtally.streaming.merging import MergedStream
 
 SESSION_GAP_SEC = 5 * MINUTE
-SILENCE_SEC = 6 * HOUR
 
 
 def _unite(spells: DataFrame, *keys: str) -> DataFrame:
@@ -28,13 +27,12 @@ class SenderActivity(MergedStream):
     """Tracks each sender's activity closely enough to find every pause of more than ``gap_sec``.
 
     Such a pause can't lie inside a time slot of that length, so one row per sender and slot is all
-    that is kept and sorted, however much a sender says. A late row simply updates its slot. Rows
-    without a key are kept under the null sender, because they too tell how far the stream has got.
+    that is kept and sorted, however much a sender says. A late row simply updates its slot.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, gap_sec: int):
+    def __init__(self, messages: DataFrame, folder: str, gap_sec: int = SESSION_GAP_SEC):
         self._gap_sec = gap_sec
-        signs_of_life = with_sender(messages).select(
+        signs_of_life = from_senders(messages).select(
             utc_day("msg_ts").alias("day"),
             "sender",
             period_number("msg_ts", gap_sec).alias("slot"),
@@ -54,35 +52,15 @@ class SenderActivity(MergedStream):
         after_pause = add_seconds(F.lag("last_ts").over(in_order), self._gap_sec) < F.col("first_ts")
         numbered = (
             self.table.read()
-            .where(F.col("sender").isNotNull())
             .withColumn("after_pause", after_pause)
             .withColumn("session", F.count_if("after_pause").over(in_order))
         )
         return _unite(numbered, "sender", "session").drop("session")
 
-    def silences(self) -> DataFrame:
-        """The pauses. One that lasts up to the newest message of the whole stream has no end yet."""
-        slots = self.table.read()
-        now = slots.agg(F.max("last_ts")).scalar()
-        returned = F.lead("first_ts").over(Window.partitionBy("sender").orderBy("first_ts"))
-        return (
-            slots.where(F.col("sender").isNotNull())
-            .select("sender", F.col("last_ts").alias("silent_from"), returned.alias("silent_until"))
-            .where(add_seconds("silent_from", self._gap_sec) < F.coalesce("silent_until", now))
-        )
-
 
 def sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each sender's messages into sessions wherever it pauses for more than five minutes."""
-    with replay(spark, CAR_MESSAGES, data_dir) as messages:
-        activity = SenderActivity(messages, new_folder(spark, "sender_activity"), SESSION_GAP_SEC)
+    with replay(spark, CAR_MESSAGES, data_dir, ["msg_ts", "msg_key", "msg_value"], SEVERAL_BATCHES) as messages:
+        activity = SenderActivity(messages, new_folder(spark, "sender_activity"))
         activity.job.drain()
     return activity.sessions()
-
-
-def silent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every time a sender went unheard for over six hours, and when it came back, if it has."""
-    with replay(spark, CAR_MESSAGES, data_dir) as messages:
-        activity = SenderActivity(messages, new_folder(spark, "sender_activity"), SILENCE_SEC)
-        activity.job.drain()
-    return activity.silences()

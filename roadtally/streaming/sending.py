@@ -109,7 +109,7 @@ def send_unkeyed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ack_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the send log: answers per topic and day, and how long confirmations take."""
-    with replay(spark, SEND_ACKS, data_dir) as acks:
+    with replay(spark, SEND_ACKS, data_dir, batches=SEVERAL_BATCHES) as acks:
         health = SendHealth(acks, new_folder(spark, "send_health"))
         health.job.drain()
     return health.report()

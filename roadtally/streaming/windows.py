@@ -1,25 +1,26 @@
 """Counts per time window that late lines keep correcting, and alerts on them."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.config import BATCH_SECONDS
 from roadtally.functions.columns import or_zero
-from roadtally.functions.times import DAY, HOUR, MINUTE, floor_time, utc_day
+from roadtally.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, period_number, utc_day
+from roadtally.operators.bounds import scan_bounds
 from roadtally.operators.counts import add_totals, count_names, count_or_set_aside
 from roadtally.operators.messages import named, with_event_time
 from roadtally.sinks.merged import MergedTable
-from roadtally.sinks.tables import DailyTable, SplitTables
-from roadtally.sources.replay import replay
+from roadtally.sinks.tables import SplitTables
+from roadtally.sources.replay import SEVERAL_BATCHES, replay
 from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_COLUMNS
-from roadtally.storage import new_folder
+from roadtally.storage import materialize, new_folder
 from roadtally.streaming.job import StreamJob
 from roadtally.streaming.merging import MergedStream
 
 WINDOW_COUNTS_SCHEMA = "day date, window_start timestamp, name string, total bigint"
 SLIDING_WINDOW_SEC = 5 * MINUTE
+USUAL_LATENESS_SEC = HOUR
+TIME_AND_LINE = ("msg_ts", "msg_value")
 
 # A surge is a window with at least the minimum count and more than the factor times the usual one.
 SURGE_WINDOW_SEC = 5 * MINUTE
@@ -39,28 +40,38 @@ def tallies(lines: DataFrame, time: str, window_sec: int) -> DataFrame:
 
 
 class WatermarkedCounts:
-    """Counts per window of arrival time, for streams whose disorder has a known bound.
+    """Counts per window of arrival time, with the rows that came ``on_time`` and ``late`` told apart.
 
-    The open windows live in Spark's streaming state, and each batch upserts those it changed into
-    ``table``. A window is closed ``lateness_sec`` after its end, and rows that come later are dropped.
+    The open windows live in Spark's streaming state, which lets a window go ``lateness_sec`` after its
+    end. Rows that come later still are counted beside the state, so the ``total`` in ``table`` lacks none.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, window_sec: int, lateness_sec: int):
-        lines = named(messages).withWatermark("msg_ts", f"{lateness_sec} seconds")
-        counts = count_names(lines, F.window("msg_ts", f"{window_sec} seconds")).select(
-            utc_day("window.start").alias("day"), F.col("window.start").alias("window_start"), "name", "total"
+    def __init__(self, messages: DataFrame, folder: str, window_sec: int, lateness_sec: int = USUAL_LATENESS_SEC):
+        lines = named(messages).select("msg_ts", "name")
+        watermarked = lines.withWatermark("msg_ts", f"{lateness_sec} seconds")
+        open_windows = count_names(watermarked, F.window("msg_ts", f"{window_sec} seconds")).select(
+            utc_day("window.start").alias("day"),
+            F.col("window.start").alias("window_start"),
+            "name",
+            F.col("total").alias("on_time"),
         )
-        self.table = MergedTable(messages.sparkSession, f"{folder}/table", WINDOW_COUNTS_SCHEMA, self._greatest, "day")
-        self.job = StreamJob.per_batch(counts, self.process, folder, reads_once=True, mode="update")
-
-    def process(self, updated: DataFrame, _batch_id: int) -> None:
-        # A redone batch must not be skipped, because Spark saves its state only as the rows are read.
-        # Counts only grow, so keeping the greater one makes the second upsert harmless.
-        self.table.upsert(updated, self.table.next_batch_id)
+        arrivals = tallies(lines, "msg_ts", window_sec).withColumnRenamed("total", "late")
+        both = open_windows.unionByName(arrivals, allowMissingColumns=True)
+        schema = f"{WINDOW_COUNTS_SCHEMA}, on_time bigint, late bigint"
+        self.table = MergedTable(messages.sparkSession, f"{folder}/table", schema, self._combine, "day")
+        self.job = StreamJob.per_batch(both, self.process, folder, reads_once=True, mode="update")
+
+    def process(self, updates_and_arrivals: DataFrame, batch_id: int) -> None:
+        # This reads even a batch that is redone, as it must: Spark saves its state only as the rows are read.
+        windows = materialize(self._combine(updates_and_arrivals))
+        # A window's arrivals were late exactly if the state gave no update for it.
+        self.table.upsert(windows.withColumn("late", F.when(F.col("on_time") == 0, F.col("late"))), batch_id)
 
     @staticmethod
-    def _greatest(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("day", "window_start", "name").agg(F.max("total").alias("total"))
+    def _combine(counts: DataFrame) -> DataFrame:
+        on_time, late = or_zero(F.max("on_time")), or_zero(F.sum("late"))
+        sums = (on_time + late).alias("total"), on_time.alias("on_time"), late.alias("late")
+        return counts.groupBy("day", "window_start", "name").agg(*sums)
 
 
 class EventTimeCounts:
@@ -114,41 +125,69 @@ class SlidingCounts(MergedStream):
         )
 
 
-def find_surges(counts: DataFrame) -> DataFrame:
-    """The windows in which a name's count is far above its mean over the ``hour_before``."""
-    last_hour = Window.partitionBy("name").orderBy(F.unix_seconds("window_start")).rangeBetween(-HOUR, -1)
-    hourly_rate = F.col("total") * (HOUR // SURGE_WINDOW_SEC)
-    return counts.withColumn("hour_before", or_zero(F.sum("total").over(last_hour))).where(
-        (F.col("total") >= SURGE_MINIMUM) & (hourly_rate > SURGE_FACTOR * F.col("hour_before"))
-    )
+def is_surge(total: Column, hour_before: Column) -> Column:
+    """Whether a window's count is far above the mean of the windows in the hour before."""
+    return (total >= SURGE_MINIMUM) & (total * (HOUR // SURGE_WINDOW_SEC) > SURGE_FACTOR * hour_before)
 
 
 class SurgeWatch(MergedStream):
-    """Keeps the table ``alerts`` up to date with every batch. Late lines can raise or withdraw an alert."""
+    """Keeps the :meth:`alerts` up to date with every batch. Late lines can raise or withdraw an alert.
+
+    A batch reads the counts of its own names within an hour of its own windows, and no others.
+    """
 
     def __init__(self, messages: DataFrame, folder: str):
-        counts = tallies(named(messages), "msg_ts", SURGE_WINDOW_SEC)
-        self.alerts = DailyTable(messages.sparkSession, f"{folder}/alerts", find_surges(counts).schema, "day")
-        super().__init__(counts, folder, "day")
+        schema = f"{WINDOW_COUNTS_SCHEMA}, hour_before bigint"
+        self._flagged = MergedTable(messages.sparkSession, f"{folder}/flagged", schema, self._newest, "day")
+        super().__init__(tallies(named(messages), "msg_ts", SURGE_WINDOW_SEC), folder, "day", ["window_start", "name"])
+
+    def alerts(self) -> DataFrame:
+        """The windows that are surges, with the name's count in the ``hour_before``."""
+        return self._flagged.read().where(is_surge(F.col("total"), F.col("hour_before"))).drop("day")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return add_totals(rows)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        super().process(rows, batch_id)
-        # The hour before a window can lie on the day before.
-        changed = self.table.days_changed_by(batch_id)
-        affected = changed | {day + timedelta(days=1) for day in changed}
-        counts = self.table.read(affected | {day - timedelta(days=1) for day in affected})
-        self.alerts.replace(find_surges(counts).where(F.col("day").isin(*affected)), batch_id, affected)
+        additions = materialize(add_totals(rows))
+        super().process(additions, batch_id)
+        last_hour = Window.partitionBy("name").orderBy(F.unix_seconds("window_start")).rangeBetween(-HOUR, -1)
+        windows = (
+            self._counts_around(additions)
+            .join(additions.withColumnRenamed("total", "added"), ["day", "window_start", "name"], "left")
+            .withColumn("hour_before", F.sum("total").over(last_hour))
+            .withColumn("added_before", F.sum("added").over(last_hour))
+            .fillna(0)
+        )
+        total, added, hour_before, added_before = map(F.col, ["total", "added", "hour_before", "added_before"])
+        is_or_was = is_surge(total, hour_before) | is_surge(total - added, hour_before - added_before)
+        changed = windows.where((added + added_before > 0) & is_or_was)
+        self._flagged.upsert(changed.drop("added", "added_before"), batch_id)
+
+    def _counts_around(self, additions: DataFrame) -> DataFrame:
+        hour = period_number("window_start", HOUR)
+        reach = additions.withColumns(
+            {"low": add_seconds("window_start", -HOUR), "high": add_seconds("window_start", HOUR)}
+        )
+        in_reach = scan_bounds(reach, "window_start", low="low", high="high", stretch=hour)
+        days = reach.select(F.explode(F.array(utc_day("low"), utc_day("high")))).distinct().collect()
+
+        def same_names(counts: DataFrame) -> DataFrame:
+            return counts.where(in_reach).join(additions.select("name").distinct(), "name", "left_semi")
+
+        return self.table.read([day for (day,) in days], narrow=same_names)
+
+    @staticmethod
+    def _newest(flagged: DataFrame) -> DataFrame:
+        """Counts only grow, so the greatest are the newest."""
+        newest = (F.max(count).alias(count) for count in ("total", "hour_before"))
+        return flagged.groupBy("day", "window_start", "name").agg(*newest)
 
 
 def daily_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count names per day of arrival in streaming state, under a watermark that no stored row is behind."""
-    times = CAR_MESSAGES.read(spark, data_dir).select(F.unix_seconds("msg_ts").alias("second"))
-    span_sec = times.agg(or_zero(F.max("second") - F.min("second"))).first()[0] + 1
-    with replay(spark, CAR_MESSAGES, data_dir) as messages:
-        counts = WatermarkedCounts(messages, new_folder(spark, "daily_counts"), DAY, span_sec)
+    """Count names per day of arrival: in streaming state until an hour after the day, and beside it from then on."""
+    with replay(spark, CAR_MESSAGES, data_dir, TIME_AND_LINE, SEVERAL_BATCHES) as messages:
+        counts = WatermarkedCounts(messages, new_folder(spark, "daily_counts"), DAY)
         counts.job.drain()
     return counts.table.read().select(F.col("day").alias("arrival_day"), "name", "total")
 
@@ -163,7 +202,7 @@ def event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count names in five-minute windows that advance by 30 seconds."""
-    with replay(spark, CAR_MESSAGES, data_dir) as messages:
+    with replay(spark, CAR_MESSAGES, data_dir, TIME_AND_LINE, SEVERAL_BATCHES) as messages:
         counts = SlidingCounts(messages, new_folder(spark, "sliding_counts"))
         counts.job.drain()
     return counts.windows()
@@ -171,7 +210,7 @@ def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the five-minute windows in which a name is over five times as frequent as in the hour before."""
-    with replay(spark, CAR_MESSAGES, data_dir) as messages:
+    with replay(spark, CAR_MESSAGES, data_dir, TIME_AND_LINE, SEVERAL_BATCHES) as messages:
         watch = SurgeWatch(messages, new_folder(spark, "surges"))
         watch.job.drain()
-    return watch.alerts.read().drop("day")
+    return watch.alerts()

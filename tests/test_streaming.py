@@ -1,19 +1,25 @@
 """Late rows, repeats and crashes in the jobs that keep tables."""
 
+import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadtally.sinks import merged
+from roadtally.operators.messages import named
+from roadtally.sinks import merged, tables
 from roadtally.sources.tables import CAR_MAKES, SEND_ACKS
 from roadtally.streaming.archive import Archiver
-from roadtally.streaming.echo import SampledEcho
+from roadtally.streaming.deliveries import DeliveryLog
+from roadtally.streaming.echo import Echo, SampledEcho
 from roadtally.streaming.popularity import FadingScores, FrequentNames, KnownMakeCounts
 from roadtally.streaming.senders import SenderActivity
 from roadtally.streaming.sending import SendHealth
+from roadtally.streaming.silences import SilenceWatch
 from roadtally.streaming.upserts import ExactlyOnceTotals, LatestCounts, LatestValues, RunningTotals
 from roadtally.streaming.validation import LineSorter, RecordReader
-from roadtally.streaming.windows import EventTimeCounts, SlidingCounts, SurgeWatch, WatermarkedCounts
+from roadtally.streaming.windows import EventTimeCounts, SlidingCounts, SurgeWatch, WatermarkedCounts, tallies
 from tests import plain
 from tests.made_up import STAMP, START, Feed, at, frame, message, sightings
 
@@ -141,13 +147,22 @@ def test_a_redone_batch_leaves_streaming_state_right(run_with_crash):
     assert plain.tuples(counts.table.read().select("name", "total")) == [("A", 2), ("B", 1)]
 
 
-def test_a_watermark_drops_only_what_is_too_late(spark, tmp_path, folder):
-    feed = Feed(spark, tmp_path, [*sightings("A"), *sightings("A", 1, time=at(600))])
+def test_closed_windows_leave_the_state_and_still_take_late_rows(spark, tmp_path, folder):
+    feed = Feed(spark, tmp_path)
     counts = WatermarkedCounts(feed.stream, folder, window_sec=30, lateness_sec=60)
-    counts.job.drain()
-    feed.add([*sightings("A", 2), *sightings("A", 3, time=at(570))])
-    counts.job.drain()
-    assert plain.tuples(counts.table.read().select("window_start", "total")) == [(START, 1), (at(570), 1), (at(600), 1)]
+    state_sizes = []
+    stragglers = [*sightings("AD", 4), *sightings("A", 6, time=at(570))]
+    for batch in (sightings("ABC"), sightings("A", 3, time=at(600)), stragglers):
+        feed.add(batch)
+        counts.job.drain()
+        state_sizes.append(spark.read.format("statestore").load(f"{folder}/checkpoint").count())
+    assert state_sizes == [3, 1, 2]
+    assert plain.tuples(counts.table.read().where("name IN ('A', 'D')").drop("day")) == [
+        (START, "A", 2, 1, 1),
+        (START, "D", 1, 0, 1),
+        (at(570), "A", 1, 1, 0),
+        (at(600), "A", 1, 1, 0),
+    ]
 
 
 @with_small_and_large_table
@@ -155,21 +170,92 @@ def test_late_lines_of_the_day_before_withdraw_an_alert(spark, tmp_path, folder)
     feed = Feed(spark, tmp_path, sightings("A" * 20 + "B" * 19))
     watch = SurgeWatch(feed.stream, folder)
     watch.job.drain()
-    assert plain.tuples(watch.alerts.read().drop("day")) == [(START, "A", 20, 0)]
+    assert plain.tuples(watch.alerts()) == [(START, "A", 20, 0)]
     feed.add([row for n in range(48) for row in sightings("A", 100 + n, time=at(-3600 + 60 * n))])
     watch.job.drain()
-    assert watch.alerts.read().collect() == []
+    assert watch.alerts().collect() == []
+
+
+def test_a_surge_can_build_up_over_batches(run_with_crash):
+    watch = run_with_crash(SurgeWatch, sightings("A" * 19) + sightings("A", time=at(-1)), sightings("A", 30))
+    assert plain.tuples(watch.alerts()) == [(START, "A", 20, 1)]
+
+
+def heard(sender, *seconds):
+    return [message(second, None, key=sender, time=at(second)) for second in seconds]
 
 
 @with_small_and_large_table
-def test_a_late_row_joins_two_sessions_and_ends_a_silence(run_with_crash):
-    def heard(sender, *seconds):
-        return [message(second, None, key=sender, time=at(second)) for second in seconds]
+def test_a_late_row_joins_two_sessions(run_with_crash):
+    activity = run_with_crash(SenderActivity, heard("post", -300, 300, 601), [*heard("post", 0), *heard(None, 902)])
+    assert plain.tuples(activity.sessions()) == [("post", at(-300), at(300), 3, 0), ("post", at(601), at(601), 1, 0)]
+
 
+def test_a_late_row_withdraws_a_silence(run_with_crash):
     first, second = heard("post", -300, 300, 601), [*heard("post", 0), *heard(None, 902)]
-    activity = run_with_crash(lambda messages, folder: SenderActivity(messages, folder, 300), first, second)
-    assert plain.tuples(activity.sessions()) == [("post", at(-300), at(300), 3, 0), ("post", at(601), at(601), 1, 0)]
-    assert plain.tuples(activity.silences()) == [("post", at(300), at(601)), ("post", at(601), None)]
+    watch = run_with_crash(lambda messages, folder: SilenceWatch(messages, folder, 300), first, second)
+    assert plain.tuples(watch.alerts()) == [("post", at(300), at(601)), ("post", at(601), None)]
+    events = watch.events.read(1).select("silent_from", "event")
+    assert plain.tuples(events) == [(at(-300), "withdrawn"), (at(601), "raised")]
+
+
+def test_an_alert_is_raised_by_one_batch_and_closed_by_another(spark, tmp_path, folder):
+    week = 7 * 86_400
+    batches = heard("post", 0) + heard(None, 300), heard(None, 301), [], heard("post", week), heard("post", -week)
+    watch = SilenceWatch(Feed(spark, tmp_path, *batches).stream, folder, 300)
+    watch.job.drain()
+    assert plain.tuples(watch.events.read().select("batch_id", "event", "silent_from", "silent_until")) == [
+        (1, "raised", START, None),
+        (3, "closed", START, at(week)),
+        (4, "closed", at(-week), START),
+    ]
+
+
+def many_messages(spark, count, offset, second, name):
+    columns = {"topic": F.lit("cars"), "partition_id": F.lit(0).cast("long"), "msg_offset": F.expr(offset)}
+    columns |= {"msg_ts": F.timestamp_seconds(F.expr(second) + int(START.timestamp()))}
+    return spark.range(count).withColumns(columns | {"msg_value": F.concat(F.lit("t,"), F.expr(name)).cast("binary")})
+
+
+def test_a_small_batch_reads_as_little_of_a_large_delivery_log_as_of_a_small_one(spark, folder):
+    batch, scanned = frame(spark, sightings("AB", 64)), []
+    for words in (20_000, 200_000):
+        log = DeliveryLog.of_messages(spark, f"{folder}/{words}")
+        log.first_deliveries(many_messages(spark, words, "id * 64", "0", "'A'"), 0)
+        new = log.first_deliveries(batch, 1)
+        scanned.append(plain.rows_scanned(new, folder))
+        assert [row.msg_offset for row in new.collect()] == [65]
+        assert len(list(Path(folder, str(words), "merged").iterdir())) == 1
+    assert 0 < scanned[0] == scanned[1] < 5000
+
+
+def test_a_small_batch_reads_only_the_counts_around_its_windows(spark, tmp_path, folder, settings, monkeypatch):
+    settings({"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+    watch, scanned = SurgeWatch(Feed(spark, tmp_path).stream, folder), []
+    whole_day = many_messages(spark, 288 * 500, "id", "id % 288 * 300", "id div 288")
+    watch.process(tallies(named(whole_day), "msg_ts", 300), 0)
+    monkeypatch.setattr(watch._flagged, "upsert", lambda rows, _: scanned.append(plain.rows_scanned(rows, folder)))
+    watch.process(tallies(named(frame(spark, sightings("7" * 30, time=at(hours=12)))), "msg_ts", 300), 1)
+    assert 0 < scanned[0] < 35 * 500
+
+
+@pytest.mark.parametrize("build", [RunningTotals, LineSorter, Echo])
+def test_a_job_that_has_lost_its_checkpoint_after_one_batch_does_not_start(spark, tmp_path, folder, build):
+    feed = Feed(spark, tmp_path, sightings("A"))
+    build(feed.stream, folder).job.drain()
+    shutil.rmtree(Path(folder, "checkpoint"))
+    with pytest.raises(tables.LostProgressError, match="checkpoint is gone"):
+        build(feed.stream, folder).job.drain()
+
+
+def test_a_run_lists_each_table_once_and_leaves_no_intermediate_tables(spark, tmp_path, folder, monkeypatch):
+    shared, find_paths = Path(spark.conf.get("spark.checkpoint.dir")), Mock(wraps=tables.find_paths)
+    before = set(shared.iterdir())
+    monkeypatch.setattr(tables, "find_paths", find_paths)
+    SampledEcho(Feed(spark, tmp_path, *(sightings("A", n) for n in range(3))).stream, folder, rate=1).job.drain()
+    patterns = [call.args[1] for call in find_paths.call_args_list]
+    assert len(patterns) == len(set(patterns))
+    assert set(shared.iterdir()) == before
 
 
 @with_small_and_large_table
