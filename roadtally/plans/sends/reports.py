@@ -1,12 +1,12 @@
 """Reports over the send log: each answer, each delivery, and streaks of failures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import or_zero
 from roadtally.functions.lines import NULL_TEXT
 from roadtally.functions.sends import CONFIRMED, FAILED, PENDING, send_answer, send_latency_ms
-from roadtally.operators.joins import broadcast_if_small, lookup_side
+from roadtally.operators.joins import look_up
 from roadtally.operators.ordered import with_preceding, with_range_block
 from roadtally.sources.tables import COUNT_MESSAGES, POSITION, SEND_ACKS
 from roadtally.storage import materialize, new_folder
@@ -45,22 +45,31 @@ def audit_deliveries(acks: DataFrame, messages: DataFrame) -> DataFrame:
 
     A confirmed send is "delivered", "altered" or "lost", going by the message at the position it was
     given. Any other is "present" or "absent", going by the ``copies`` of its text anywhere in the topic.
+
+    Texts are reduced to their SHA-256 digests where they are read, so none is shuffled or stored.
     """
-    body = F.col("message_body").cast("binary").alias("body")
-    sends = acks.select("send_id", *POSITION, body, send_answer().alias("answer")).distinct()
-    stored = materialize(messages.select(*POSITION, "msg_value").distinct())
-    copies = stored.groupBy("topic", F.col("msg_value").alias("body")).agg(F.count("*").alias("copies"))
+    sends = acks.select("send_id", *POSITION, _digest("message_body").alias("digest"), send_answer().alias("answer"))
+    stored = materialize(messages.select(*POSITION, _digest("msg_value").alias("digest")).distinct())
+    position, text = F.struct(*POSITION), F.struct("topic", "digest")
+    by_position = stored.select(position.alias("key"), F.struct("digest").alias("found"))
+    by_text = materialize(stored.groupBy(text.alias("key")).agg(F.count("*").alias("copies")))
+
+    is_confirmed = F.col("answer") == CONFIRMED
+    # Only a confirmed send has a position. During an outage the others would all meet under the null one.
+    confirmed = look_up(sends.where(is_confirmed).distinct(), position, by_position)
+    every_send = confirmed.unionByName(sends.where(~is_confirmed).distinct(), allowMissingColumns=True)
     verdict = (
-        F.when(F.col("answer") != CONFIRMED, F.when(F.col("copies") > 0, "present").otherwise("absent"))
-        .when(F.col("is_stored").isNull(), "lost")
-        .when(F.col("msg_value") == F.col("body"), "delivered")
+        F.when(~is_confirmed, F.when(F.col("copies") > 0, "present").otherwise("absent"))
+        .when(F.isnull("found"), "lost")
+        .when(F.col("found.digest") == F.col("digest"), "delivered")
         .otherwise("altered")
     )
-    return (
-        sends.join(broadcast_if_small(stored.withColumn("is_stored", F.lit(True))), POSITION, "left")
-        .join(lookup_side(copies), ["topic", "body"], "left")
-        .select("send_id", "topic", "answer", verdict.alias("verdict"), or_zero("copies").alias("copies"))
-    )
+    audited = look_up(every_send, text, by_text)
+    return audited.select("send_id", "topic", "answer", verdict.alias("verdict"), or_zero("copies").alias("copies"))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
 
 
 def find_outages(acks: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFrame:

@@ -4,35 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import or_zero
+from roadtally.functions.lines import event_time_of, name_of
 from roadtally.functions.times import DAY, period_number, period_start, utc_day
-from roadtally.operators.counts import add_totals, count_names
-from roadtally.operators.messages import timed
+from roadtally.operators.counts import add_totals
+from roadtally.plans.upkeep.intake_log import IntakeLog
 from roadtally.sinks.tables import DailyTable
 from roadtally.sources.tables import CAR_MESSAGES
 from roadtally.storage import new_folder
 
 
 def event_day_table(spark: SparkSession, path: str) -> DailyTable:
-    """Its version is the last day of arrivals that it includes, as days since the epoch."""
     return DailyTable(spark, path, "event_day date, name string, total bigint", "event_day")
 
 
 def merge_arrivals(messages: DataFrame, table: DailyTable, through_day: int) -> None:
-    """Add the lines that arrived after the table's last day, up to the end of ``through_day``.
+    """Add the lines up to the end of ``through_day`` that the table doesn't have yet, however old they are.
 
-    Only the event days that those lines state are rewritten. A day that is already in changes nothing.
+    Only the event days that those lines state are rewritten. Merging the same messages again changes nothing.
     """
-    arrivals = messages.where(F.col("msg_ts") < period_start(F.lit(through_day + 1), DAY))
-    merged_day = table.version
-    if merged_day is not None:
-        arrivals = arrivals.where(F.col("msg_ts") >= period_start(F.lit(merged_day + 1), DAY))
-    counts = count_names(timed(arrivals), utc_day("event_time").alias("event_day"))
-    table.merge(counts, through_day, add_totals)
+    details = {"event_day": utc_day(event_time_of("msg_value")), "name": name_of("msg_value")}
+    log = IntakeLog(table.spark, f"{table.path}/arrivals", details)
 
+    def apply_log() -> None:
+        for number, arrivals in log.entries_from(table.next_version):
+            table.merge(arrivals.select(*details, F.col("copies").alias("total")).dropna(), number, add_totals)
 
-def changes_since(table: DailyTable, day: int) -> DataFrame:
-    """Every count next to what it was after the arrivals of ``day``, and the ``outcome`` of the two."""
-    before = table.read(as_of=day).withColumnRenamed("total", "total_before")
+    apply_log()
+    log.record(messages.where(F.col("msg_ts") < period_start(F.lit(through_day + 1), DAY)), table.next_version)
+    apply_log()
+
+
+def changes_since(table: DailyTable, version: int) -> DataFrame:
+    """Every count next to what it was in an earlier version, and the ``outcome`` of the two."""
+    before = table.read(as_of=version).withColumnRenamed("total", "total_before")
     outcome = (
         F.when(F.col("total_before").isNull(), "inserted")
         .when(F.col("total_before") != F.col("total"), "updated")
@@ -48,5 +52,6 @@ def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_day = messages.agg(or_zero(period_number(F.max("msg_ts"), DAY))).first()[0]
     table = event_day_table(spark, new_folder(spark, "event_day_counts"))
     merge_arrivals(messages, table, newest_day - 1)
+    loaded = table.version
     merge_arrivals(messages, table, newest_day)
-    return changes_since(table, newest_day - 1)
+    return changes_since(table, loaded)

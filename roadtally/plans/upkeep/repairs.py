@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.lines import has_name, repair_separator
+from roadtally.functions.lines import has_name, name_of, repair_separator
 from roadtally.operators.messages import REJECT_SCHEMA, named, rejects
+from roadtally.plans.upkeep.intake_log import IntakeLog
 from roadtally.sinks.tables import SnapshotTable
-from roadtally.sources.tables import CAR_MESSAGES
+from roadtally.sources.tables import CAR_MESSAGES, MESSAGE_COLUMNS
 from roadtally.storage import new_folder
 
 
 class RepairableCounts:
-    """Counts per name, next to a quarantine of the lines that could not be counted.
+    """Counts per name, next to a quarantine of the lines that could not be counted, with their ``copies``.
 
     A step writes both tables under one version, the quarantine last, and the counts are read as of the
     quarantine's version. A step that dies between the two writes has therefore not happened at all.
@@ -19,17 +20,22 @@ class RepairableCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._counts = SnapshotTable(spark, f"{folder}/counts", "name string, accepted bigint, repaired bigint")
-        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", REJECT_SCHEMA)
+        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", f"{REJECT_SCHEMA}, copies bigint")
+        nameless = F.when(~has_name("msg_value"), F.struct(*MESSAGE_COLUMNS))
+        self._loads = IntakeLog(spark, f"{folder}/loads", {"name": name_of("msg_value"), "nameless": nameless})
 
     def load(self, messages: DataFrame) -> None:
-        """Count the named messages and quarantine the others."""
-        self._commit(messages, "accepted", self.quarantine.read().unionByName(rejects(messages)))
+        """Count the named messages and quarantine the others. Those of earlier loads are passed over."""
+        self._finish_loads()
+        self._loads.record(messages, self._counts.next_version)
+        self._finish_loads()
 
     def repair(self) -> None:
         """Move the lines that a comma in place of their separator makes whole into the counts."""
-        quarantined = self.quarantine.read()
-        mended = repair_separator("msg_value")
-        self._commit(quarantined.select(mended.alias("msg_value")), "repaired", quarantined.where(~has_name(mended)))
+        self._finish_loads()
+        quarantined, mended = self._quarantined(), repair_separator("msg_value")
+        repaired = named(quarantined.withColumn("msg_value", mended))
+        self._commit(repaired, "repaired", quarantined.where(~has_name(mended)), self._counts.next_version)
 
     def totals(self) -> DataFrame:
         return self._committed_counts().withColumn("total", F.col("accepted") + F.col("repaired"))
@@ -37,10 +43,19 @@ class RepairableCounts:
     def _committed_counts(self) -> DataFrame:
         return self._counts.read(as_of=self.quarantine.next_version - 1)
 
-    def _commit(self, messages: DataFrame, counted_as: str, still_rejected: DataFrame) -> None:
-        version = self._counts.next_version
-        columns = {"accepted": F.lit(0), "repaired": F.lit(0), counted_as: F.lit(1)}
-        additions = named(messages).select("name").withColumns(columns)
+    def _quarantined(self) -> DataFrame:
+        """A row that states no number of copies stands for one."""
+        return self.quarantine.read().fillna({"copies": 1})
+
+    def _finish_loads(self) -> None:
+        for version, loaded in self._loads.entries_from(self.quarantine.next_version):
+            rejected = rejects(loaded.where(F.isnull("name")).select("nameless.*", "copies"))
+            quarantined = self._quarantined().unionByName(rejected)
+            self._commit(loaded.where(F.isnotnull("name")), "accepted", quarantined, version)
+
+    def _commit(self, lines: DataFrame, counted_as: str, still_rejected: DataFrame, version: int) -> None:
+        columns = {"accepted": F.lit(0), "repaired": F.lit(0), counted_as: F.col("copies")}
+        additions = lines.withColumns(columns).select("name", *columns)
         self._counts.replace(_add_counts(additions.unionByName(self._committed_counts())), version)
         self.quarantine.replace(still_rejected, version)
 

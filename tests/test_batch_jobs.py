@@ -2,24 +2,27 @@
 
 import random
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from roadtally.operators.joins import look_up
 from roadtally.plans.counts.recount import count_echoed
 from roadtally.plans.counts.replays import count_until_failure, republish
 from roadtally.plans.partitions.intake import backlog_under_caps, count_capped_batches
 from roadtally.plans.readers.commits import hourly_lag
 from roadtally.plans.readers.restarts import current_positions, resume, seek_and_count
-from roadtally.plans.sends.reports import write_answer_lines
+from roadtally.plans.sends.reports import audit_deliveries, write_answer_lines
 from roadtally.plans.sends.resend import Resender
 from roadtally.plans.upkeep.corrections import event_day_table, merge_arrivals
 from roadtally.plans.upkeep.intervals import backfill, compact, period_counts_table
 from roadtally.plans.upkeep.repairs import RepairableCounts
 from roadtally.sinks.topics import FolderTopic, PublishError
-from roadtally.sources.tables import OFFSET_COMMITS, SEND_ACKS
+from roadtally.sources.tables import CAR_MESSAGES, OFFSET_COMMITS, SEND_ACKS
 from roadtally.sources.text import read_lines
+from roadtally.storage import store
 from tests import plain
-from tests.made_up import START, at, frame, message, sightings
+from tests.made_up import START, at, frame, message, sightings, write_tables
 
 FIRST_DAY, SECOND_DAY = date(2024, 3, 30), date(2024, 3, 31)
 
@@ -58,7 +61,31 @@ def test_late_arrivals_are_merged_once_and_only_into_their_days(spark, folder):
     for day in (first_day, first_day + 1, first_day + 1):
         merge_arrivals(frame(spark, rows), table, day)
     assert plain.tuples(table.read()) == [(date(2024, 3, 29), "A", 1), (FIRST_DAY, "A", 2)]
-    assert table.days_written_by(first_day + 1) == [FIRST_DAY]
+    assert (table.version, table.days_written_by(1)) == (1, [FIRST_DAY])
+
+
+def test_rows_stored_after_their_day_was_merged_are_counted_once(spark, folder, monkeypatch):
+    first_day, table = (FIRST_DAY - date(1970, 1, 1)).days, event_day_table(spark, folder)
+    merge_arrivals(frame(spark, sightings("AB")), table, first_day)
+    # By now A has expired, B has a copy, and C has come with a time in the merged day.
+    later = frame(spark, [*sightings("BC", 1), *sightings("B", 1)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "merge", fail)
+        merge_arrivals(later, table, first_day + 1)
+    for _ in range(2):
+        merge_arrivals(later, table, first_day + 1)
+        assert plain.tuples(table.read().drop("event_day")) == [("A", 1), ("B", 2), ("C", 1)]
+
+
+def test_a_load_can_be_retried(spark, folder, monkeypatch):
+    counts, rows = RepairableCounts(spark, folder), [message(0, "t,A"), message(1, "t;A")] * 2
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(counts.quarantine, "replace", fail)
+        counts.load(frame(spark, rows))
+    counts.load(frame(spark, rows))
+    counts.load(frame(spark, [*rows, message(2, "t,A")]))
+    counts.repair()
+    assert plain.tuples(counts.totals()) == [("A", 3, 2, 5)]
 
 
 def test_a_repair_adds_its_lines_once_even_if_it_is_interrupted(spark, folder, monkeypatch):
@@ -153,6 +180,19 @@ def test_seeking_writes_the_starting_offsets(spark, folder):
     assert plain.tuples(spark.read.parquet(folder)) == [("cars", 0, 1)]
 
 
+def test_restarts_and_strict_counts_push_their_bounds_into_the_scan(spark, tmp_path, folder, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    rows = [*sightings("AB", 10, time=at(-60)), *sightings("C", 12), message(13, None)]
+    messages = CAR_MESSAGES.read(spark, write_tables(tmp_path / "data", car_messages=rows))
+    positions = current_positions(frame(spark, [(1, "group", "cars", 0, 11, START)], OFFSET_COMMITS))
+    assert "GreaterThanOrEqual(msg_offset,11)" in plain.pushed_filters(resume(messages, positions, f"{folder}/a"))
+    assert "GreaterThanOrEqual(msg_offset,12)" in plain.pushed_filters(seek_and_count(messages, START, f"{folder}/b"))
+    storing = Mock(wraps=store)
+    monkeypatch.setattr("roadtally.plans.counts.replays.store", storing)
+    count_until_failure(messages, folder)
+    assert "LessThanOrEqual(msg_ts," in plain.pushed_filters(storing.call_args.args[0])
+
+
 def send(send_id, body, offset=None):
     return (send_id, "out", body, START, at(milliseconds=7), 0, offset, "full")
 
@@ -163,6 +203,27 @@ def test_confirmations_and_errors_go_to_separate_outputs(spark, folder):
     assert lines == {"out": "message(50%) sent to partition(0), offset(12) in 7 ms", "err": "full"}
 
 
+def test_an_audit_during_an_outage_moves_no_text_and_joins_no_null_position(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("roadtally.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    looking_up = Mock(wraps=look_up)
+    monkeypatch.setattr("roadtally.plans.sends.reports.look_up", looking_up)
+    acks = [send(n, "a", n) for n in range(4)] + [send(4, "a")] * 2 + [send(n, "never") for n in range(5, 500)]
+    stored = [
+        message(offset, value, topic="out") for offset, value in [(0, "a"), (0, "a"), (1, "b"), (2, None), (9, "a")]
+    ]
+    audit = audit_deliveries(frame(spark, acks, SEND_ACKS), frame(spark, stored))
+    assert [row[3:] for row in plain.tuples(audit)] == [
+        *((verdict, 2) for verdict in ("delivered", "altered", "altered", "lost", "present")),
+        *[("absent", 0)] * 495,
+    ]
+    by_position, by_text = (call.args for call in looking_up.call_args_list)
+    assert by_position[0].count() == 4
+    assert not {"message_body", "msg_value"} & {
+        name for side in (*by_position[::2], *by_text[::2]) for name in side.columns
+    }
+
+
 def test_a_message_is_resent_once_even_after_a_failed_run(spark, folder, monkeypatch):
     topics = FolderTopic(spark, f"{folder}/topics")
     resender = Resender(spark, folder, topics)
