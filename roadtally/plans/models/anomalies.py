@@ -7,7 +7,7 @@ make itself look normal. Each of the three scores is roughly a number of standar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import floor_to, sum_if
+from roadtally.functions.columns import floor_to, or_zero, sum_if
 from roadtally.functions.lines import name_of
 from roadtally.functions.text import is_damaged
 from roadtally.functions.times import HOUR, period_number, period_start
@@ -15,7 +15,7 @@ from roadtally.operators.joins import lookup_side
 from roadtally.operators.messages import from_senders
 from roadtally.operators.offsets import count_messages
 from roadtally.sources.tables import CAR_MESSAGES
-from roadtally.storage import materialize
+from roadtally.storage import materialize, stores_result
 
 HOURS_PER_DAY = 24
 ANOMALY_SCORE = 6.0
@@ -26,16 +26,17 @@ PRIOR_LINES = 50
 
 
 def score_hours(messages: DataFrame) -> DataFrame:
-    """Score all 24 hours of every day on which a sender was heard. Copies count once.
+    """Score every hour from a sender's first to the last of the whole table. Copies count once.
 
     ``errors`` are lines without a name or with invalid bytes. ``volume_score`` is negative for too few
-    messages. ``score`` is the strongest of the three signals, and ``cause`` names it if it is high
-    enough to be an anomaly.
+    messages. ``mix_score`` is null where there are too few names to compare. ``score`` is the strongest
+    of the three signals, and ``cause`` names it if it is high enough to be an anomaly.
     """
     sound_name = F.when(~is_damaged("msg_value"), name_of("msg_value"))
     lines = from_senders(messages).withColumns({"hour": period_number("msg_ts", HOUR), "name": sound_name})
-    hours = materialize(_hour_summaries(materialize(count_messages(lines, "sender", "hour", "name"))))
-    scored = _with_error_score(_with_mix_score(_with_volume_score(_with_quiet_hours(hours))))
+    hours = _hour_summaries(count_messages(lines, "sender", "hour", "name"))
+    last_hour = messages.agg(or_zero(period_number(F.max("msg_ts"), HOUR))).first()[0]
+    scored = _with_error_score(_with_mix_score(_with_volume_score(_with_quiet_hours(hours, last_hour))))
     signals = {"volume": F.abs("volume_score"), "names": F.col("mix_score"), "errors": F.col("error_score")}
     strongest = F.greatest(*(F.struct(s.alias("score"), F.lit(cause).alias("cause")) for cause, s in signals.items()))
     return scored.withColumn("strongest", strongest).select(
@@ -49,36 +50,45 @@ def score_hours(messages: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
 def _hour_summaries(counts: DataFrame) -> DataFrame:
     """Per sender and hour: its messages and errors, and the sums that compare its names with the sender's.
 
-    With the hour's name counts as a vector h and the sender's as s, those are h.h, h.s and s.s.
+    With the hour's name counts as a vector h and the sender's as s, those are h.h and h.s. An hour enters
+    s with a ``weight`` that lets it count as the logarithm of its size, so one flood can't become the norm.
     """
-    is_sound = F.col("name").isNotNull()
-    usual = counts.where(is_sound).groupBy("sender", "name").agg(F.sum("messages").alias("usual"))
-    messages = F.col("messages").cast("double")
+    counts, is_sound = materialize(counts), F.col("name").isNotNull()
+    sound, size = counts.where(is_sound), F.sum("messages")
+    weights = lookup_side(sound.groupBy("sender", "hour").agg((F.log1p(size) / size).alias("weight")))
+    weighted = F.sum(F.col("weight") * F.col("messages")).alias("usual")
+    usual = sound.join(weights, ["sender", "hour"]).groupBy("sender", "name").agg(weighted)
+    messages, sound_size = F.col("messages").cast("double"), sum_if(is_sound, "messages")
     return (
         counts.join(lookup_side(usual), ["sender", "name"], "left")
         .groupBy("sender", "hour")
         .agg(
             F.sum("messages").alias("messages"),
             sum_if(~is_sound, "messages").alias("errors"),
+            F.try_divide(F.log1p(sound_size), sound_size).alias("weight"),
             sum_if(is_sound, messages * messages).alias("hour_by_hour"),
             sum_if(is_sound, messages * F.col("usual")).alias("hour_by_sender"),
         )
     )
 
 
-def _with_quiet_hours(hours: DataFrame) -> DataFrame:
-    """Fill up each active day to 24 hours, and add the ``rhythm`` of all senders at that hour of day."""
+def _with_quiet_hours(hours: DataFrame, last_hour: int) -> DataFrame:
+    """Add the hours in which a sender said nothing, and the ``rhythm`` of all senders at each hour of day."""
     hour_of_day = F.pmod("hour", F.lit(HOURS_PER_DAY)).alias("hour_of_day")
     # Summing logarithms keeps one flood from shaping everybody's rhythm. There are 24 rows at most.
     rhythm = hours.groupBy(hour_of_day).agg(F.sum(F.log1p("messages")).alias("rhythm"))
-    midnight = F.col("midnight")
+    # Days first and then their hours, so that no single row has to hold all hours of a long history.
+    days = F.sequence(F.min("hour"), F.lit(last_hour), F.lit(HOURS_PER_DAY))
+    hours_of_day = F.sequence("start", F.least(F.col("start") + HOURS_PER_DAY - 1, F.lit(last_hour)))
     return (
-        hours.select("sender", floor_to("hour", HOURS_PER_DAY).alias("midnight"))
-        .distinct()
-        .select("sender", F.explode(F.sequence(midnight, midnight + HOURS_PER_DAY - 1)).alias("hour"))
+        hours.groupBy("sender")
+        .agg(days.alias("starts"))
+        .select("sender", F.explode("starts").alias("start"))
+        .select("sender", F.explode(hours_of_day).alias("hour"))
         .join(hours, ["sender", "hour"], "left")
         .select("*", hour_of_day)
         .join(F.broadcast(rhythm), "hour_of_day", "left")
@@ -92,13 +102,19 @@ def _other_hours(value: Column) -> Column:
 
 
 def _with_volume_score(hours: DataFrame) -> DataFrame:
-    """The Anscombe residual of a Poisson count, scaled down for senders that are bursty anyway."""
+    """The Anscombe residual of a Poisson count, scaled down for senders that are bursty anyway.
+
+    The usual volume is learned from the days on which the sender was heard, or an outage would lower it.
+    """
     messages, rhythm, residual = F.col("messages"), F.col("rhythm"), F.col("residual")
-    expected = F.when(_other_hours(messages) > 0, rhythm * _other_hours(messages) / _other_hours(rhythm))
+    midnight = floor_to("hour", HOURS_PER_DAY)
+    was_heard = F.sum(messages).over(Window.partitionBy("sender").orderBy(midnight).rangeBetween(0, 0)) > 0
+    expected = F.when(_other_hours(messages) > 0, rhythm * _other_hours(messages) / _other_hours(F.col("exposure")))
     is_active = (messages > 0).cast("int")
     burstiness = F.sqrt(F.try_divide(_other_hours(is_active * residual**2), _other_hours(is_active)))
     return (
-        hours.withColumn("expected_messages", expected.otherwise(messages))
+        hours.withColumn("exposure", F.when(was_heard, rhythm).otherwise(0.0))
+        .withColumn("expected_messages", expected.otherwise(messages))
         .withColumn("residual", 2 * (F.sqrt(messages + 3 / 8) - F.sqrt(F.col("expected_messages") + 3 / 8)))
         .withColumn("volume_score", residual / F.greatest(F.nanvl(burstiness, F.lit(1.0)), F.lit(1.0)))
     )
@@ -107,15 +123,15 @@ def _with_volume_score(hours: DataFrame) -> DataFrame:
 def _with_mix_score(hours: DataFrame) -> DataFrame:
     """The distance between the name shares of the hour and of the others, over what chance would give."""
     here = (F.col("messages") - F.col("errors")).cast("double")
-    elsewhere = _other_hours(here)
-    here_by_here = F.col("hour_by_hour")
-    here_by_elsewhere = F.col("hour_by_sender") - here_by_here
-    elsewhere_by_elsewhere = _other_hours(F.col("hour_by_sender")) - here_by_elsewhere
+    weight, here_by_here = F.col("weight"), F.col("hour_by_hour")
+    elsewhere = _other_hours(weight * here)
+    here_by_elsewhere = F.col("hour_by_sender") - weight * here_by_here
+    elsewhere_by_elsewhere = _other_hours(weight * F.col("hour_by_sender")) - weight * here_by_elsewhere
     concentration = elsewhere_by_elsewhere / elsewhere**2
     squared = here_by_here / here**2 - 2 * here_by_elsewhere / (here * elsewhere) + concentration
-    by_chance = (1 - concentration + 1 / here) * (1 / here + 1 / elsewhere)
+    by_chance = (1 - concentration + 1 / here) * (1 / here + _other_hours(weight**2 * here) / elsewhere**2)
     score = 2 * (F.sqrt(F.greatest(squared / by_chance, F.lit(1.0))) - 1)
-    return hours.withColumn("mix_score", F.when((here > 0) & (elsewhere >= MIN_HISTORY), score).otherwise(0.0))
+    return hours.withColumn("mix_score", F.when((here > 0) & (_other_hours(here) >= MIN_HISTORY), score))
 
 
 def _with_error_score(hours: DataFrame) -> DataFrame:
@@ -127,5 +143,5 @@ def _with_error_score(hours: DataFrame) -> DataFrame:
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sender's hours against its own habits, and flag floods, odd names and error bursts."""
+    """Score every sender's hours against its own habits, and flag floods, outages, odd names and errors."""
     return score_hours(CAR_MESSAGES.read(spark, data_dir))

@@ -2,7 +2,9 @@
 
 A name's mean count in an hour of the day is noisy, and one surge distorts it for good. The model
 pulls those means towards the rhythm that all names share. It pulls as far as the name's departure
-from that rhythm can be put down to day-to-day noise, which is James-Stein shrinkage.
+from that rhythm can be put down to day-to-day noise, which is James-Stein shrinkage. The noise is
+measured by leaving out each training day in turn: it is how badly the name's rhythm on the other days
+spreads that day's total over its hours. A name whose days differ in volume alone keeps its own rhythm.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,9 +34,15 @@ def fit(training: DataFrame) -> DataFrame:
     """
     days = max(training.select("day").distinct().count(), 1)
     named_counts = training.where(F.col("name").isNotNull())
-    total = F.col("total").cast("double")
-    moments = named_counts.groupBy("name", "hour").agg(
-        (F.sum(total) / days).alias("baseline"), (F.sum(total * total) / days).alias("mean_square")
+    total, day_total, name_total = F.col("total").cast("double"), F.col("day_total"), F.col("name_total")
+    # This factor turns a day's error under the rhythm of all days into that under the rhythm of the others.
+    left_out = F.try_divide(name_total * (1 - 1 / days), name_total - day_total) ** 2
+    products = {"baseline": total, "mean_square": left_out * total * total, "times_day": left_out * total * day_total}
+    moments = (
+        named_counts.withColumn("name_total", F.sum(total).over(Window.partitionBy("name")))
+        .withColumn("day_total", F.sum(total).over(Window.partitionBy("name", "day")))
+        .groupBy("name", "hour")
+        .agg(*((F.sum(product) / days).alias(name) for name, product in products.items()))
     )
     regular_hours = (
         named_counts.groupBy("name")
@@ -47,13 +55,16 @@ def fit(training: DataFrame) -> DataFrame:
     baseline, of_name = F.col("baseline"), Window.partitionBy("name")
     rhythm = means.groupBy("hour").agg(F.sum(baseline).alias("rhythm"))
     shared = F.sum(baseline).over(of_name) * F.col("rhythm") / F.sum("rhythm").over(of_name)
-    noise = F.sum(F.col("mean_square") - baseline**2).over(of_name) / max(days - 1, 1)
+    # The mean square of: an hour's count, less the hour's usual share of that day's total.
+    share, day_square = baseline / F.sum(baseline).over(of_name), F.sum("times_day").over(of_name)
+    scatter = F.col("mean_square") - 2 * share * F.col("times_day") + share**2 * day_square
+    noise = F.sum("scatter").over(of_name) / max(days - 1, 1)
     departure = F.sum((baseline - F.col("shared")) ** 2).over(of_name)
     pull = F.least(F.greatest(F.try_divide(noise, departure), F.lit(0)), F.lit(1))
     # The rhythm has one row per hour of the day. Rounding hides the order in which sums were taken.
     return (
         means.join(F.broadcast(rhythm), "hour")
-        .withColumn("shared", shared)
+        .withColumns({"shared": shared, "scatter": scatter})
         .withColumn("predicted", F.round((1 - pull) * baseline + pull * F.col("shared"), 6))
         .select("name", "hour", "baseline", "predicted")
     )

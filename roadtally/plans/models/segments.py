@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from roadtally.functions.columns import or_zero, sum_if
 from roadtally.operators.costly import with_costly_column
 from roadtally.operators.counts import count_names
+from roadtally.operators.joins import look_up
 from roadtally.operators.messages import from_senders, named
 from roadtally.sources.tables import CAR_MESSAGES
-from roadtally.storage import materialize
+from roadtally.storage import materialize, stores_result
 
 SEGMENTS = 5
 MIN_NAMED_ROWS = 20
@@ -35,6 +36,7 @@ def name_profiles(messages: DataFrame, min_named: int = MIN_NAMED_ROWS) -> DataF
     return counts.join(materialize(senders), "sender").withColumn("share", F.col("total") / F.col("named"))
 
 
+@stores_result
 def segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each sender's ``segment``, and its Euclidean ``distance`` from that segment's mean profile."""
     profiles = materialize(profiles)
@@ -43,7 +45,7 @@ def segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         sizes = dict(members.groupBy("segment").count().collect())
         if not sizes:
             return members.withColumn("distance", F.lit(0.0))
-        measured = materialize(_measure(profiles, members, sizes))
+        measured = _measure(profiles, members, sizes)
         is_misplaced = F.col("nearest.squared") < F.col("squared") - ROUNDING
         furthest = F.max(F.struct(F.round("squared", 13), "sender"))
         misplaced, (spread, outlier) = measured.agg(F.count_if(is_misplaced), furthest).first()
@@ -91,12 +93,13 @@ def _hashed_vectors(profiles: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
 def _measure(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Each member's ``squared`` distance from its own centre, and the ``nearest`` centre."""
-    placed = profiles.join(members.select("sender", "segment"), "sender")
+    placed = materialize(profiles.join(members.select("sender", "segment"), "sender"))
     centre = {number: F.col(f"centre_{number}") for number in sorted(sizes)}
     means = ((sum_if(F.col("segment") == n, "share") / sizes[n]).alias(f"centre_{n}") for n in centre)
-    centres = materialize(placed.groupBy("name").agg(*means))
+    centres = materialize(placed.groupBy(F.col("name").alias("key")).agg(*means))
     centre_norms = centres.agg(*(F.sum(mean**2) for mean in centre.values())).first()
 
     share = F.col("share")
@@ -109,7 +112,7 @@ def _measure(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) ->
     )
     own = F.filter("distances", lambda distance: distance["segment"] == F.col("segment"))[0]["squared"]
     return (
-        placed.join(centres, "name")
+        look_up(placed, F.col("name"), centres)
         .groupBy("sender", "named", "segment")
         .agg(F.array(*distances).alias("distances"))
         .withColumns({"squared": F.when(own > ROUNDING, own).otherwise(0.0), "nearest": F.array_min("distances")})

@@ -51,6 +51,15 @@ def test_the_forecast_beats_hourly_means_on_the_held_out_day(spark, larger_sampl
     assert error < 0.9 * baseline_error
 
 
+def test_a_night_name_of_changing_volume_is_not_pulled_towards_the_day(spark):
+    flat = [sightings("F" * 5, time=at(hours=hour)) for hour in range(5 * 24)]
+    nightly = [sightings("N" * count, time=at(days=day, hours=2)) for day, count in enumerate([5, 90, 10, 75, 50])]
+    [(_, error, baseline_error)] = plain.tuples(
+        squared_errors(backtest(frame(spark, [*itertools.chain(*flat, *nightly)])))
+    )
+    assert error <= 1.1 * baseline_error
+
+
 def test_a_steady_rhythm_is_forecast_as_it_is_whatever_the_held_out_day_brings(spark):
     training = [sightings("AA", time=at(days=d, hours=8)) + sightings("B", time=at(days=d, hours=20)) for d in range(3)]
     held_out = sightings("A" * 12 + "C", time=at(days=3, hours=8))
@@ -121,10 +130,29 @@ def test_planted_incidents_are_flagged_with_their_cause_and_nothing_else_is(spar
     ]
 
 
-def test_every_hour_of_an_active_day_has_a_finite_score(spark, data_dir):
-    keyed = {(r.topic, r.partition_id, r.msg_offset): r for r in plain.car_rows(data_dir) if r.sender is not None}
+def test_a_silent_day_is_flagged_and_hours_after_the_data_are_not_scored(spark):
+    rows = [
+        row
+        for sender, hour in itertools.product(range(3), range(3 * 24 + 10))
+        if sender or hour // 24 != 1
+        for row in sightings("A" * 30, 30 * hour, key=f"post-{sender}", time=at(hours=hour), partition=sender)
+    ]
+    hours = plain.records(score_hours(frame(spark, rows + sightings("A", key="new", time=at(hours=81), partition=9))))
+    flagged = sorted((hour.sender, hour.hour_start, hour.cause) for hour in hours if hour.cause)
+    assert flagged == [("post-0", at(hours=hour), "volume") for hour in range(24, 48)]
+    assert max(hour.hour_start for hour in hours) == at(hours=81)
+    assert [hour.mix_score for hour in hours if hour.sender == "new"] == [None]
+
+
+def test_every_hour_since_a_senders_first_has_a_finite_score(spark, data_dir):
+    rows = plain.car_rows(data_dir)
+    keyed = {(r.topic, r.partition_id, r.msg_offset): r for r in rows if r.sender is not None}
+    last = max(row.msg_ts.timestamp() // 3600 for row in rows)
     hours = plain.records(traffic_anomalies(spark, data_dir))
-    assert Counter((h.sender, h.hour_start.date()) for h in hours) == {(r.sender, r.day): 24 for r in keyed.values()}
+    assert Counter(hour.sender for hour in hours) == {
+        sender: last - min(row.msg_ts.timestamp() // 3600 for row in own) + 1
+        for sender, own in plain.grouped(keyed.values(), lambda row: row.sender).items()
+    }
     assert sum(hour.messages for hour in hours) == len(keyed)
     assert all(0 <= hour.score < math.inf for hour in hours)
     assert sum(hour.cause is not None for hour in hours) < 0.02 * len(hours)
