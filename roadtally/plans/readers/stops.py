@@ -13,15 +13,19 @@ from roadtally.sources.tables import CAR_MESSAGES, JOB_RUNS, OFFSET_COMMITS, PAR
 def left_uncommitted(runs: DataFrame, commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per valid launch that has stopped: the messages that arrived while it ran, and the ``uncommitted`` ones.
 
-    A message is committed if the group's last commit in its partition during the launch lies past it.
-    The others are read again by a restart from the commits, and may be lost by one from the latest offsets.
+    A message is committed if the last position that the group saved in its partition lies past it, going
+    by the commits from the launch's start up to and including its stop. The others are read again by a
+    restart from the commits, and may be lost by one from the latest offsets. An expiry uncommits nothing;
+    ``expired`` counts the committed messages whose position had expired by the stop.
     """
     stopped = runs.where(F.col("stopped_at").isNotNull())
     spans = subscriptions(stopped)
+    through_stop = spans.withColumn("stopped_at", F.timestamp_micros(F.unix_micros("stopped_at") + 1))
+    last_saved = F.max_by("next_offset", F.when(F.isnotnull("next_offset"), F.col("commit_id")))
     positions = (
-        join_spans(commits, spans, ["group_id", "topic"], "committed_at", "started_at", "stopped_at")
+        join_spans(commits, through_stop, ["group_id", "topic"], "committed_at", "started_at", "stopped_at")
         .groupBy("run_id", *PARTITION)
-        .agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
+        .agg(last_saved.alias("next_offset"), F.max_by("next_offset", "commit_id").isNull().alias("has_expired"))
     )
     received = (
         join_spans(messages, spans, ["topic"], "msg_ts", "started_at", "stopped_at")
@@ -29,9 +33,13 @@ def left_uncommitted(runs: DataFrame, commits: DataFrame, messages: DataFrame) -
         .withColumn("is_open", F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
     )
     counts = (
-        count_messages(received, "run_id", "is_open")
+        count_messages(received, "run_id", "is_open", "has_expired")
         .groupBy("run_id")
-        .agg(F.sum("messages").alias("messages"), sum_if(F.col("is_open"), "messages").alias("uncommitted"))
+        .agg(
+            F.sum("messages").alias("messages"),
+            sum_if(F.col("is_open"), "messages").alias("uncommitted"),
+            sum_if(~F.col("is_open") & F.col("has_expired"), "messages").alias("expired"),
+        )
     )
     launches = check_launches(stopped).where("is_valid").select("run_id", "group_id", "stop_kind")
     return launches.join(counts, "run_id", "left").fillna(0)

@@ -5,21 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtally.functions.columns import floor_div, or_zero
 from roadtally.functions.text import byte_length
-from roadtally.functions.times import HOUR, period_number, period_start
+from roadtally.functions.times import HOUR, MICROS_PER_SECOND, period_number
+from roadtally.operators.joins import lookup_side
 from roadtally.operators.offsets import count_messages
+from roadtally.operators.ordered import with_preceding
 from roadtally.sources.tables import CAR_MESSAGES
+from roadtally.storage import materialize, stores_result
 
 RETENTION_CHOICES_HOURS = (6, 24, 72)
+# The changes of so many seconds are put in order by one task.
+BLOCK_SECONDS = 10
 
 
+@stores_result
 def peak_retained(messages: DataFrame, choices_hours: Sequence[int] = RETENTION_CHOICES_HOURS) -> DataFrame:
-    """Per topic and retention: the most bytes of keys and values held at a full hour, and when first.
+    """Per topic and retention: the most bytes of keys and values held at any instant, and when first.
 
-    Copies count once, since the broker stores a message once. The windows see one row per hour of a topic.
+    A message is held from its time until just before it is as old as the retention. Copies count once,
+    since the broker stores a message once. Hourly sums rule out most hours; the others are followed
+    message by message.
     """
     size = byte_length("msg_key") + byte_length("msg_value")
     sized = messages.withColumns({"hour": period_number("msg_ts", HOUR), "size": size})
+    keys, hour = ["topic", "retention_hours", "peak_hour", "held_before"], F.col("peak_hour")
+    # During an hour its own messages come, and those of the hour one retention earlier go.
+    coming_and_going = F.explode(F.array(hour, hour - F.col("retention_hours")))
+    candidates = _possible_peak_hours(sized, choices_hours).withColumn("hour", coming_and_going)
+    moves = sized.join(lookup_side(candidates), ["topic", "hour"]).withColumns(
+        {
+            "micros": F.unix_micros("msg_ts") + (hour - F.col("hour")) * HOUR * MICROS_PER_SECOND,
+            "sign": F.when(F.col("hour") == hour, 1).otherwise(-1),
+        }
+    )
+    change = F.sum(F.col("sign") * F.col("size") * F.col("messages")).alias("change")
+    instants = count_messages(moves, *keys, "micros", "sign", "size").groupBy(*keys, "micros")
+    changes = materialize(instants.agg(change, (F.max("sign") > 0).alias("has_arrival")))
+    block = floor_div("micros", BLOCK_SECONDS * MICROS_PER_SECOND)
+    held = F.col("held_before") + or_zero("earlier") + F.col("change")
+    first_peak = F.timestamp_micros(F.max_by("micros", F.struct(held, -F.col("micros"))))
+    return (
+        with_preceding(changes, "earlier", F.sum, "change", keys=keys, order=["micros"], block=block)
+        .where("has_arrival")
+        .groupBy("topic", "retention_hours")
+        .agg(F.max(held).alias("peak_bytes"), first_peak.alias("peak_ts"))
+    )
+
+
+def _possible_peak_hours(sized: DataFrame, choices_hours: Sequence[int]) -> DataFrame:
+    """Each ``peak_hour`` that could top all that is held at the end of any hour, and the bytes ``held_before`` it.
+
+    The windows see one row per hour of a topic.
+    """
     hourly = (
         count_messages(sized, "topic", "hour", "size")
         .groupBy("topic", "hour")
@@ -27,15 +65,19 @@ def peak_retained(messages: DataFrame, choices_hours: Sequence[int] = RETENTION_
     )
 
     def held(hours: int) -> Column:
-        retained = Window.partitionBy("topic").orderBy("hour").rangeBetween(1 - hours, 0)
-        return F.struct(F.lit(hours).alias("retention_hours"), F.sum("bytes").over(retained).alias("bytes"))
+        in_order = Window.partitionBy("topic").orderBy("hour")
+        return F.struct(
+            F.lit(hours).alias("retention_hours"),
+            or_zero(F.sum("bytes").over(in_order.rangeBetween(-hours, -1))).alias("held_before"),
+            F.sum("bytes").over(in_order.rangeBetween(1 - hours, 0)).alias("held_after"),
+        )
 
-    peak_hour = F.max_by("hour", F.struct("bytes", -F.col("hour")))
     return (
         hourly.withColumn("choices", F.array(*map(held, choices_hours)))
-        .select("topic", "hour", F.inline("choices"))
-        .groupBy("topic", "retention_hours")
-        .agg(F.max("bytes").alias("peak_bytes"), period_start(peak_hour + 1, HOUR).alias("peak_ts"))
+        .select("topic", "hour", "bytes", F.inline("choices"))
+        .withColumn("reached", F.max("held_after").over(Window.partitionBy("topic", "retention_hours")))
+        .where(F.col("held_before") + F.col("bytes") >= F.col("reached"))
+        .select("topic", "retention_hours", F.col("hour").alias("peak_hour"), "held_before")
     )
 
 

@@ -1,12 +1,13 @@
-WITH hourly AS (
-    SELECT topic, date_trunc('hour', ts) + INTERVAL 1 HOUR AS mark,
-        sum(coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0)) AS bytes
+WITH sized AS (
+    SELECT topic, ts, coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0) AS bytes,
+        unnest([6, 24, 72]) AS retention_hours
     FROM distinct_messages
-    GROUP BY ALL
 )
-SELECT DISTINCT ON (m.topic, retention_hours)
-    m.topic, retention_hours, sum(h.bytes)::BIGINT AS peak_bytes, m.mark AS peak_ts
-FROM (SELECT topic, mark, unnest([6, 24, 72]) AS retention_hours FROM hourly) m
-JOIN hourly h ON h.topic = m.topic AND h.mark <= m.mark AND h.mark > m.mark - to_hours(retention_hours)
-GROUP BY m.topic, retention_hours, m.mark
-ORDER BY m.topic, retention_hours, peak_bytes DESC, peak_ts
+SELECT DISTINCT ON (topic, retention_hours) topic, retention_hours,
+    sum(bytes) OVER (
+        PARTITION BY topic, retention_hours ORDER BY epoch_us(ts)
+        RANGE BETWEEN retention_hours * 3600000000 - 1 PRECEDING AND CURRENT ROW
+    )::BIGINT AS peak_bytes,
+    ts AS peak_ts
+FROM sized
+ORDER BY topic, retention_hours, peak_bytes DESC, peak_ts
