@@ -1,5 +1,6 @@
 """Settings of the counting and echo jobs."""
 
+import hashlib
 from dataclasses import dataclass, field
 
 # The length of a batch, and how many messages a job takes per second from one partition.
@@ -44,9 +45,15 @@ class JobConfig:
         return (self.write_topic or "").strip() or None
 
     @property
-    def max_messages_per_batch(self) -> int:
-        """The intake cap over all partitions; one partition per topic unless their number is given."""
-        return self.max_rate * self.interval_sec * (self.partitions or len(self.topics))
+    def max_messages_per_batch(self) -> int | None:
+        """The intake cap over all partitions; None as long as their number isn't known."""
+        return self.partitions and self.max_rate * self.interval_sec * self.partitions
+
+    @property
+    def identity(self) -> str:
+        """The same for launches with the same input and output, so that one resumes where the other stopped."""
+        route = (self.broker.servers, sorted(self.topics), self.output_topic, self.group_id)
+        return hashlib.sha256(repr(route).encode()).hexdigest()[:12]
 
 
 def parse_topics(typed: str) -> tuple[str, ...]:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from roadtally.jobs.launch import Launch, job_arguments
 from roadtally.operators.records import MessageKey
 from roadtally.streaming.counting import NameCounter
+from roadtally.streaming.launches import COUNTING_JOB
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = job_arguments("roadtally-count", __doc__)
+    parser = job_arguments(COUNTING_JOB, __doc__)
     parser.add_argument("write_topic", nargs="?", help="the topic for the counts; without one they are only printed")
     parser.add_argument("--strict", action="store_true", help="fail on a line without a name; don't set it aside")
     parser.add_argument(

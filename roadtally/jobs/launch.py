@@ -1,13 +1,13 @@
 """What the streaming entry points share: their arguments, their input and their life cycle."""
 
 import argparse
-import hashlib
 import logging
 import os
 import signal
 import sys
 import threading
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from roadtally.config import BATCH_SECONDS, MAX_RATE_PER_PARTITION, Broker, JobConfig, parse_topics
 from roadtally.session import build_session
 from roadtally.sinks.topics import FolderTopic, KafkaTopic, Topic
-from roadtally.sources.kafka import subscribe
+from roadtally.sources.folder import FOLDER_PREFIX
 from roadtally.sources.replay import stream_files
 from roadtally.sources.tables import MESSAGE_SCHEMA
-from roadtally.storage import shared_root
 from roadtally.streaming.job import StreamJob, run_live
+from roadtally.streaming.launches import open_topics, progress_folder, topic_folder
 from roadtally.streaming.progress import logging_progress
 
 FROM_ENVIRONMENT = "env:"
@@ -39,14 +39,14 @@ class ArgumentParser(argparse.ArgumentParser):
 def job_arguments(program: str, description: str) -> ArgumentParser:
     parser = ArgumentParser(prog=program, description=description)
     add = parser.add_argument
-    add("brokers", help="comma list of host:port")
+    add("brokers", help=f"comma list of host:port, or {FOLDER_PREFIX}PATH for topics that are delivered as files")
     add("topics", type=parse_topics, help="comma list of the topics to read")
     add("username")
     add("password", type=secret, help=f"the password, or better {FROM_ENVIRONMENT}NAME to read it from that variable")
-    add("--folder", help="where progress and tables are kept (default: under spark.checkpoint.dir)")
+    add("--folder", help="where progress and tables are kept (required unless spark.checkpoint.dir is set)")
     add("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default: %(default)s)")
     add("--max-rate", type=int, default=MAX_RATE_PER_PARTITION, help="per second and partition (default: %(default)s)")
-    add("--partitions", type=int, help="how many partitions the topics have in all (default: one each)")
+    add("--partitions", type=int, help="how many partitions the topics have in all (default: ask the broker)")
     add("--group-id", help="the reader group, if the broker's access rules call for a certain one")
     add("--start", default="latest", help="where a first launch begins: latest (default), earliest or JSON offsets")
     add("--skip-expired", action="store_true", help="carry on if the broker has dropped unread messages; don't fail")
@@ -88,11 +88,18 @@ class Launch:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("roadtally").setLevel(logging.INFO)
         self.spark = build_session(parser.prog)
-        self.folder = args.folder or f"{shared_root(self.spark)}/{parser.prog}-{self._identity()}"
+        # A replay's progress belongs to its files, not to the broker that the arguments name.
+        source = replace(self.config.broker, servers=args.replay or args.brokers)
+        try:
+            self.folder = args.folder or progress_folder(self.spark, parser.prog, replace(self.config, broker=source))
+        except ValueError as problem:
+            parser.error(f"{problem}; set it or give --folder")
 
     def messages(self) -> DataFrame:
         if self.args.replay is None:
-            return subscribe(self.spark, self.config)
+            messages, intake_limit = open_topics(self.spark, self.config, self.folder)
+            log.info("a batch takes at most %d messages", intake_limit)
+            return messages
         stored = stream_files(self.spark, self.args.replay, MESSAGE_SCHEMA, self.args.files_per_batch)
         return stored.where(F.col("topic").isin(*self.config.topics))
 
@@ -100,7 +107,7 @@ class Launch:
         name = self.config.output_topic
         if name is None:
             return None
-        if self.args.replay is None:
+        if self.args.replay is None and not topic_folder(self.spark, self.config):
             return KafkaTopic(self.config.broker, name)
         return FolderTopic(self.spark, f"{self.folder}/published", name)
 
@@ -116,9 +123,3 @@ class Launch:
             signal.signal(number, lambda *_: asked_to_stop.set())
         with logging_progress(self.spark, self.config.interval_sec):
             run_live(jobs, self.config.interval_sec, until=asked_to_stop.is_set)
-
-    def _identity(self) -> str:
-        """The same for launches with the same input and output, so that one resumes where the other stopped."""
-        config = self.config
-        route = (self.args.replay or config.broker.servers, sorted(config.topics), config.output_topic, config.group_id)
-        return hashlib.sha256(repr(route).encode()).hexdigest()[:12]

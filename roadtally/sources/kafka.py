@@ -1,11 +1,13 @@
 """Live Kafka topics. Needs Spark's ``spark-sql-kafka-0-10`` connector on the class path."""
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.config import Broker, JobConfig
+from roadtally.storage import OwnFolder, shared_root
 
 CONNECTOR = "kafka"
 
@@ -42,10 +44,11 @@ def subscription_options(config: JobConfig) -> dict[str, str]:
     options = connection_options(config.broker) | {
         "subscribe": ",".join(config.topics),
         "startingOffsets": config.starting_offsets,
-        "maxOffsetsPerTrigger": str(config.max_messages_per_batch),
         "maxRecordsPerPartition": str(MAX_MESSAGES_PER_TASK),
         "kafka.session.timeout.ms": str(SESSION_TIMEOUT_MS),
     }
+    if config.partitions:
+        options["maxOffsetsPerTrigger"] = str(config.max_messages_per_batch)
     if config.group_id:
         options["kafka.group.id"] = config.group_id
     if config.skip_expired:
@@ -61,8 +64,31 @@ def starting_offsets(positions: DataFrame) -> str:
     return json.dumps(by_topic, sort_keys=True)
 
 
+def count_partitions(spark: SparkSession, config: JobConfig) -> int:
+    """Ask the broker how many partitions the topics have in all.
+
+    A stream that starts at the latest offsets reads next to nothing, but reports an offset for each.
+    """
+    options = subscription_options(replace(config, starting_offsets="latest"))
+    scratch = OwnFolder(spark, f"{shared_root(spark)}/partitions-")
+    writer = spark.readStream.format(CONNECTOR).options(**options).load().writeStream.format("noop")
+    try:
+        probe = writer.option("checkpointLocation", scratch.path).trigger(availableNow=True).start()
+        probe.awaitTermination()
+    finally:
+        scratch.remove()
+    offsets = probe.lastProgress and json.loads(probe.lastProgress.json)["sources"][0]["endOffset"]
+    if not offsets:
+        raise RuntimeError(f"the broker reports no partitions for {', '.join(config.topics)}")
+    return sum(map(len, offsets.values()))
+
+
 def subscribe(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """The configured topics as a stream with the columns of the stored message tables."""
+    """The configured topics as a stream with the columns of the stored message tables.
+
+    The intake cap goes by the number of partitions, which the broker is asked for unless it is given.
+    """
+    config = replace(config, partitions=config.partitions or count_partitions(spark, config))
     records = spark.readStream.format(CONNECTOR).options(**subscription_options(config)).load()
     return records.select(
         "topic",

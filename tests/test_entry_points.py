@@ -6,6 +6,7 @@ import threading
 import time
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import SparkConf
@@ -16,11 +17,13 @@ from roadtally.jobs import count, echo, forward, keep, query
 from roadtally.session import build_session, fill_defaults
 from roadtally.sinks.topics import FolderTopic
 from roadtally.sources import kafka
+from roadtally.sources.folder import TopicFolder
 from roadtally.sources.text import read_lines
+from roadtally.streaming.launches import MeteredLaunch
 from roadtally.streaming.live import live_broker_jobs
 from roadtally.streaming.upserts import RunningTotals
 from tests import plain
-from tests.made_up import STAMP, Feed, sightings
+from tests.made_up import STAMP, Feed, frame, sightings
 
 SIGN_IN = ["broker.invalid:9094", "cars, vans", "reader", "not-a-real-password"]
 BROKER = Broker("a.invalid:9094,b.invalid:9094", "reader", 'made"up\\')
@@ -94,6 +97,32 @@ def test_a_second_launch_finds_the_progress_of_the_first(feed, capsys):
     assert capsys.readouterr().out.splitlines()[1::2] == ["(A,3)", "(C,1)"]
 
 
+@pytest.mark.parametrize("main", [count.main, echo.main])
+def test_a_job_refuses_to_keep_its_progress_in_a_temporary_folder(monkeypatch, capsys, main):
+    monkeypatch.setattr("roadtally.jobs.launch.build_session", lambda _: Mock(**{"conf.get.return_value": None}))
+    with pytest.raises(SystemExit) as stop:
+        main(SIGN_IN)
+    assert stop.value.code == 1
+    assert "spark.checkpoint.dir is not set" in capsys.readouterr().err
+
+
+def test_a_launch_on_a_folder_starts_at_its_end_is_capped_and_resumes(spark, folder):
+    topics, config = TopicFolder(spark, folder), JobConfig(Broker(f"folder:{folder}", *SIGN_IN[2:]), ("cars",))
+    topics.add_partitions(frame(spark, [*sightings("A"), *sightings("A", partition=1), *sightings("A", topic="vans")]))
+    topics.deliver(frame(spark, sightings("X")))
+    first = MeteredLaunch(spark, config)
+    topics.deliver(frame(spark, sightings("A" * 9000, 1)).coalesce(1))
+    assert plain.tuples(first.run()) == [("A", 9000, 6000, 6000)]
+    topics.deliver(frame(spark, [*sightings("B", partition=1) * 2, *sightings("C", topic="vans")]).coalesce(1))
+    assert plain.tuples(MeteredLaunch(spark, config).run()) == [("B", 2, 6000, 1)]
+
+
+def test_the_console_echo_takes_its_batches_and_writes_no_lines(feed, folder):
+    echo.main([*SIGN_IN, "--console", "--replay", str(feed.path), "--folder", folder])
+    assert Path(folder, "console", "checkpoint", "commits", "0").exists()
+    assert not Path(folder, "lines").exists()
+
+
 def test_the_echo_job_writes_its_topics(spark, feed, folder):
     echo.main([*SIGN_IN, "--replay", str(feed.path), "--folder", folder])
     assert plain.tuples(read_lines(spark, f"{folder}/lines")) == [(f"kafka: {STAMP},A",)] * 3
@@ -136,15 +165,18 @@ def test_a_query_can_be_saved(spark, sample_dir, folder):
 def stand_in_connector(log):
     """A source and sink with the columns of Spark's Kafka connector. It notes in ``log`` what it is given."""
 
+    def positions(offset):
+        return {"cars": {"0": offset}, "vans": {str(partition): 0 for partition in range(23)}}
+
     class Reader(SimpleDataSourceStreamReader):
         def initialOffset(self):
-            return {"next": 0}
+            return positions(0)
 
         def read(self, start):
-            return self.readBetweenOffsets(start, {"next": 2}), {"next": 2}
+            return self.readBetweenOffsets(start, positions(2)), positions(2)
 
         def readBetweenOffsets(self, start, end):
-            offsets = range(start["next"], end["next"])
+            offsets = range(start["cars"]["0"], end["cars"]["0"])
             return iter([(None, b"t,A", "cars", 0, offset, datetime(2024, 4, 1), 0) for offset in offsets])
 
     class Writer(DataSourceWriter):
@@ -195,7 +227,7 @@ def test_a_live_job_publishes_through_the_connector_until_it_is_signalled(spark,
     notes = (tmp_path / f"{name}.json" for name in ("sent", "reader", "writer"))
     sent, reader, writer = (json.loads(note.read_text()) for note in notes)
     assert (sent["topic"], json.loads(sent["value"])["total"]) == ("counts", 2)
-    assert reader["subscribe"] == "cars,vans"
+    assert (reader["subscribe"], reader["maxoffsetspertrigger"]) == ("cars,vans", "72000")
     assert all(options["kafka.sasl.jaas.config"].endswith('password="made-up";') for options in (reader, writer))
     assert Path(folder, "checkpoint", "commits", "0").exists()
     assert spark.streams.active == []
