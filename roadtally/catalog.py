@@ -8,6 +8,9 @@ from roadtally.plans.counts.replays import count_job_strict, replay_count_messag
 from roadtally.plans.counts.series import daily_leaderboard, watched_name_series
 from roadtally.plans.counts.sketches import approx_distinct_counts
 from roadtally.plans.counts.totals import count_by_name, suppress_resent_lines
+from roadtally.plans.custody.erasure import erase_withdrawn_senders
+from roadtally.plans.custody.expiry import expire_consumed_messages
+from roadtally.plans.custody.migration import migrate_topics
 from roadtally.plans.lines.delays import arrival_delay_quantiles, late_data_loss
 from roadtally.plans.lines.parsing import decode_messages, parse_lines
 from roadtally.plans.lines.quality import sender_quality
@@ -38,8 +41,9 @@ from roadtally.streaming.counting import count_and_print_job, count_and_publish_
 from roadtally.streaming.echo import echo_job, echo_sample
 from roadtally.streaming.live import live_broker_jobs
 from roadtally.streaming.popularity import approx_frequent_names, decayed_name_counts, known_make_counts
-from roadtally.streaming.senders import sender_sessions, silent_senders
+from roadtally.streaming.senders import sender_sessions
 from roadtally.streaming.sending import ack_latency_quantiles, send_keyed, send_unkeyed_metrics
+from roadtally.streaming.silences import silent_senders
 from roadtally.streaming.upserts import (
     deduplicated_counts,
     latest_count_upsert,
@@ -114,6 +118,10 @@ QUERIES: dict[str, Query] = {
         subscribed_run_counts,
         downtime_losses,
         uncommitted_at_stop,
+        # Moving and deleting stored messages
+        migrate_topics,
+        expire_consumed_messages,
+        erase_withdrawn_senders,
         # Published counts
         read_count_records,
         latest_count_upsert,

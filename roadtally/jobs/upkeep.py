@@ -1,4 +1,4 @@
-"""The batch steps around the jobs: build, correct, repair and shrink tables, resend, and prepare a restart."""
+"""The batch steps around the jobs: build, correct, repair, shrink and delete from tables, resend, and move."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from roadtally.config import Broker
 from roadtally.jobs.launch import ArgumentParser, secret
 from roadtally.plans.counts.recount import count_echoed
+from roadtally.plans.custody.erasure import daily_counts_table, erase, refresh_counts
+from roadtally.plans.custody.expiry import RETENTION_HOURS, expire
+from roadtally.plans.custody.migration import Migration
+from roadtally.plans.custody.store import message_table, store_messages
 from roadtally.plans.readers.restarts import current_positions
 from roadtally.plans.sends.resend import Resender
 from roadtally.plans.upkeep.corrections import event_day_table, merge_arrivals
 from roadtally.plans.upkeep.intervals import backfill, compact, period_counts_table
 from roadtally.plans.upkeep.repairs import RepairableCounts
 from roadtally.session import build_session
+from roadtally.sinks.tables import DailyTable
 from roadtally.sinks.topics import FolderTopic, KafkaTopic
 from roadtally.sources.kafka import starting_offsets
 from roadtally.sources.tables import MESSAGE_SCHEMA, OFFSET_COMMITS, SEND_ACKS
@@ -28,6 +33,16 @@ def _messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(OFFSET_COMMITS.schema).parquet(path)
+
+
+def _name_leftovers(table: DailyTable) -> None:
+    """A run removes no files that another has written, so their owner is told which can go."""
+    for folder in table.superseded_folders():
+        print(f"superseded, to be removed: {folder}")
+
+
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count stored messages per batch into a table, replacing the days that are counted."""
     backfill(_messages(spark, args.messages), period_counts_table(spark, args.table), args.days)
@@ -67,10 +82,37 @@ def run_resend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_positions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a reader group's last commits as a value for --start, so that a job can take over from it."""
-    commits = spark.read.schema(OFFSET_COMMITS.schema).parquet(args.commits)
+    commits = _commits(spark, args.commits)
     print(starting_offsets(current_positions(commits.where(F.col("group_id") == args.group))))
 
 
+def run_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add messages to a table that expire and erase can delete from, and count them per day."""
+    table = message_table(spark, args.folder)
+    store_messages(_messages(spark, args.messages), table)
+    refresh_counts(table, daily_counts_table(spark, args.folder))
+
+
+def run_expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the old stored messages that every reader group has read."""
+    table = message_table(spark, args.folder)
+    expire(table, _commits(spark, args.commits), args.hours).orderBy(F.desc("held")).show(truncate=False)
+    _name_leftovers(table)
+
+
+def run_erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the stored messages of the senders that have withdrawn, and correct the daily counts."""
+    table = message_table(spark, args.folder)
+    erase(table, daily_counts_table(spark, args.folder))
+    _name_leftovers(table)
+
+
+def run_migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy stored topics under the offsets that a new broker gives them, and translate the groups' positions."""
+    positions = Migration(spark, args.folder).run(_messages(spark, args.messages), _commits(spark, args.commits))
+    print(f"positions translated: {positions.count()}")
+
+
 def upkeep_arguments() -> ArgumentParser:
     parser = ArgumentParser(prog="roadtally-upkeep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="step")
@@ -97,6 +139,12 @@ def upkeep_arguments() -> ArgumentParser:
         "--broker", nargs=3, type=secret, metavar=("BROKERS", "USERNAME", "PASSWORD"), help="where to send"
     )
     add_step("positions", run_positions, "commits", "group")
+    add_step("store", run_store, "messages", "folder")
+    add_step("expire", run_expire, "folder", "commits").add_argument(
+        "--hours", type=int, default=RETENTION_HOURS, help="how long every message is kept (default: %(default)s)"
+    )
+    add_step("erase", run_erase, "folder")
+    add_step("migrate", run_migrate, "messages", "commits", "folder")
     return parser
 
 
