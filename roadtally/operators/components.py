@@ -3,12 +3,14 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 Every pass merges each node into the neighbour that comes first in a fresh pseudo-random order. That
 shrinks the graph by a constant factor, so even a long chain needs only logarithmically many passes,
-and the edges of a giant component vanish instead of piling up on one key.
+and the edges of a giant component vanish instead of piling up on one key. A hub is a hot key of the
+first passes, which their joins split.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.operators.joins import look_up
 from roadtally.storage import materialize, stores_result
 
 
@@ -21,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_tidy(edges))
     merges = []
     while not merges or not edges.isEmpty():
-        targets = _merge_targets(edges, seed=len(merges))
+        targets = materialize(_merge_targets(edges, seed=len(merges)))
         # Going on to the target's own target saves about every third pass.
-        merges.append(materialize(_relabel(targets.toDF("node", "target"), "target", targets).toDF("_from", "_to")))
+        merges.append(materialize(_relabel(targets.toDF("node", "target"), "target", targets)))
         edges = materialize(_tidy(_relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])))
     # Working back from the last and smallest pass, only the final join involves all nodes.
     components = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
-        components = _relabel(merge.toDF("node", "component"), "component", components.toDF("_from", "_to"))
+        components = _relabel(merge.toDF("node", "component"), "component", materialize(components))
     return components
 
 
@@ -51,5 +53,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    joined = rows.join(merge, F.col(column) == F.col("_from"), "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+    """Replace the values of ``column`` that the first column of the stored ``merge`` lists by its second."""
+    joined = look_up(rows, F.col(column), merge.toDF("key", "_to"))
+    return joined.withColumn(column, F.coalesce("_to", column)).drop("_to")

@@ -10,12 +10,13 @@ from roadtally.operators.joins import lookup_side
 from roadtally.operators.messages import named
 from roadtally.operators.spelling import one_edit_links
 from roadtally.sources.tables import CAR_MESSAGES
-from roadtally.storage import materialize
+from roadtally.storage import materialize, stores_result
 
 # The lengths at which one changed character is taken for a typo and not for another name.
 TYPO_LENGTHS = (5, 40)
 
 
+@stores_result
 def group_variants(counts: DataFrame) -> DataFrame:
     """Add to each name's count its group's most frequent name, number of names and total.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtally.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The tables written inside the innermost ``temporary_steps`` block.
@@ -61,7 +63,9 @@ def _store_step(rows: DataFrame, steps: list["OwnFolder"] | None) -> DataFrame:
     folder = OwnFolder(rows.sparkSession, f"{shared_root(rows.sparkSession)}/step-")
     if steps is not None:
         steps.append(folder)
-    return store(rows, folder.path)
+    # Once the table is written, nothing can need the shuffle files that led to it.
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return store(rows, folder.path)
 
 
 @contextmanager

@@ -26,11 +26,13 @@ def commits(spark, **positions):
 
 
 def values_on_disk(folder, column):
-    return [value for file in Path(folder, "messages").rglob("*.parquet") for value in pq.read_table(file)[column].to_pylist()]
+    files = Path(folder, "messages").rglob("*.parquet")
+    return [value for file in files for value in pq.read_table(file)[column].to_pylist()]
 
 
 def test_only_old_messages_that_every_group_has_read_expire(spark, folder):
-    rows = [message(0, "abc", time=at(-1)), message(1, "x"), message(2, "x", time=at(-1)), message(3, None, time=at(hours=48))]
+    rows = [message(0, "abc", time=at(-1)), message(1, "x"), message(2, "x", time=at(-1))]
+    rows.append(message(3, None, time=at(hours=48)))
     table, readers = message_table(spark, folder), commits(spark, slow=2, fast=4, gone=None)
     store_messages(frame(spark, rows * 2), table)
     assert plain.tuples(expire(table, readers)) == [("cars", 0, 1, 3, 3, 1, "slow")]

@@ -216,7 +216,8 @@ def test_key_partition_spread(report):
 
 
 def test_batch_interval_sizing(report):
-    rows = [*sightings("AB"), *sightings("A", 2, time=at(10)), *sightings("A", 3, time=at(59)), message(4, None, time=at(60))]
+    rows = [*sightings("AB"), *sightings("A", 2, time=at(10)), *sightings("A", 3, time=at(59))]
+    rows.append(message(4, None, time=at(60)))
     assert report("batch_interval_sizing", car_messages=rows) == [
         (10, 4, 2, 4, 2),
         (30, 3, 3, 3, 2),
@@ -237,7 +238,8 @@ def test_retention_sizing_equals_a_sliding_maximum(report):
     ]
 
     def peak(messages, hours):
-        held = {now: sum(size for time, size in messages if now - timedelta(hours=hours) < time <= now) for now, _ in messages}
+        retention = timedelta(hours=hours)
+        held = {now: sum(size for time, size in messages if now - retention < time <= now) for now, _ in messages}
         return max(held.values()), min(held, key=lambda now: (-held[now], now))
 
     result = report("retention_sizing", car_messages=rows * 2)
