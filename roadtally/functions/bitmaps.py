@@ -54,3 +54,9 @@ def number_at(word: ColumnOrName, place: Column | int) -> Column:
 def highest_in(word: ColumnOrName, mask: ColumnOrName) -> Column:
     """The greatest value in a word's mask; null if the mask is empty."""
     return F.when(as_column(mask) != 0, number_at(word, F.length(F.bin(mask)) - 1))
+
+
+def lowest_in(word: ColumnOrName, mask: ColumnOrName) -> Column:
+    """The least value in a word's mask; null if the mask is empty."""
+    trailing_zeros = F.length(F.substring_index(F.bin(mask), "1", -1))
+    return F.when(as_column(mask) != 0, number_at(word, trailing_zeros))

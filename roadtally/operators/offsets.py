@@ -13,13 +13,14 @@ from roadtally.functions.bitmaps import (
     bit_of,
     count_below,
     highest_in,
+    lowest_in,
     mask_below,
     mask_holds,
     number_at,
     run_starts,
     word_of,
 )
-from roadtally.functions.columns import ColumnOrName, or_zero
+from roadtally.functions.columns import ColumnOrName, floor_div, or_zero
 from roadtally.operators.joins import lookup_side
 from roadtally.operators.ordered import with_preceding
 from roadtally.sources.tables import PARTITION, POSITION
@@ -53,6 +54,25 @@ def ranked_offsets(messages: DataFrame) -> DataFrame:
     return positions.select(*POSITION, _rank("msg_offset").alias("rank"))
 
 
+def cut_by_rank(messages: DataFrame, part_size: int) -> DataFrame:
+    """Cut each partition into consecutive parts of ``part_size`` messages, numbered from 0 as ``part``.
+
+    A part comes as pieces that each lie within one word: their ``lowest`` and ``highest`` offset, and their
+    ``size``. Only the words in which a part ends are taken apart.
+    """
+    before = or_zero("_before")
+    is_in_one_part = floor_div(before, part_size) == floor_div(before + F.bit_count("_mask") - 1, part_size)
+    places = F.filter(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1)), lambda place: mask_holds("_mask", place))
+    masks = F.when(is_in_one_part, F.array("_mask")).otherwise(F.transform(places, bit_of))
+    return (
+        _with_count_before(_words(_bits(messages)))
+        .withColumn("_piece", F.explode(masks))
+        .withColumns({"lowest": lowest_in("_word", "_piece"), "highest": highest_in("_word", "_piece")})
+        .withColumns({"part": floor_div(_rank("lowest"), part_size), "size": F.bit_count("_piece")})
+        .select(*PARTITION, "part", "lowest", "highest", "size")
+    )
+
+
 def with_rank(rows: DataFrame, offset: str, messages: DataFrame) -> DataFrame:
     """Add ``rank``: how many messages of the row's partition lie below ``offset``, stored there or not."""
     rows = rows.withColumn("_word", word_of(offset))

@@ -44,7 +44,8 @@ def to_records(counts: DataFrame, date_time: Column) -> DataFrame:
 
 def to_messages(records: DataFrame, key: MessageKey = MessageKey.SEND_TIME) -> DataFrame:
     """Records as the ``key`` and ``value`` that a topic takes."""
-    return records.select(key.column().alias("key"), record_json(*RECORD_FIELDS).alias("value"))
+    # Reading the clock takes a projection out of generated code, so the JSON gets one of its own.
+    return with_costly_column(records, "value", record_json(*RECORD_FIELDS)).select(key.column().alias("key"), "value")
 
 
 def parse_records(messages: DataFrame) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.config import BATCH_SECONDS, MAX_RATE_PER_PARTITION
+from roadtally.functions.bitmaps import WORD_SIZE, word_of
 from roadtally.functions.columns import floor_div
 from roadtally.functions.times import period_number, period_start
 from roadtally.operators.joins import broadcast_if_small
 from roadtally.operators.messages import named
-from roadtally.operators.offsets import count_messages, ranked_offsets
+from roadtally.operators.offsets import count_messages, cut_by_rank
 from roadtally.sources.tables import CAR_MESSAGES, PARTITION
 from roadtally.storage import materialize, new_folder
 
@@ -23,13 +24,16 @@ def count_capped_batches(messages: DataFrame, ranges_path: str, cap: int = BATCH
 
     The batches are laid out first, from offsets alone, and their offset ranges are written to
     ``ranges_path``. All batches are then counted at once. A message finds its range through its
-    stretch of ``cap`` offsets, into which at most two batches reach.
+    stretch of about ``cap`` offsets, into which few batches reach.
     """
-    stretch = floor_div("msg_offset", cap).alias("stretch")
+
+    def stretch(offset: str) -> Column:
+        return floor_div(word_of(offset), max(1, cap // WORD_SIZE)).alias("stretch")
+
     pieces = materialize(
-        ranked_offsets(messages)
-        .groupBy((floor_div("rank", cap) + 1).alias("batch_no"), *PARTITION, stretch)
-        .agg(F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest"), F.count("*").alias("size"))
+        cut_by_rank(messages, cap)
+        .groupBy((F.col("part") + 1).alias("batch_no"), *PARTITION, stretch("lowest"))
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.sum("size").alias("size"))
     )
     ranges = pieces.groupBy("batch_no", *PARTITION).agg(
         F.min("lowest").alias("from_offset"),
@@ -39,7 +43,7 @@ def count_capped_batches(messages: DataFrame, ranges_path: str, cap: int = BATCH
     ranges.write.parquet(ranges_path)
     batched = (
         named(messages)
-        .select("*", stretch)
+        .select("*", stretch("msg_offset"))
         .join(broadcast_if_small(pieces), [*PARTITION, "stretch"])
         .where(F.col("msg_offset").between(F.col("lowest"), F.col("highest")))
     )
