@@ -16,7 +16,7 @@ from roadtally.functions.columns import floor_div
 from roadtally.llm.text import unit_hash, using
 
 LEVELS_PER_STAGE = 6
-PERMUTATION_ROUNDS = 32
+PERMUTATION_STEPS = 32
 # So many standard deviations from the mean, the probability is below what a double can resolve.
 TAIL_DEVIATIONS = 10
 
@@ -86,7 +86,7 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(seed, step), size) - place, size)
         return F.when(F.xxhash64(seed, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_STEPS)), index.cast("long"), swap_or_not)
 
 
 def _split(total: int, shards: int, seed: int) -> tuple[Column, Column]:
