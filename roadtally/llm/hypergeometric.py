@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import floor_div
+from roadtally.llm.groups import shuffle_tasks
 from roadtally.llm.text import unit_hash, using
 
 LEVELS_PER_STAGE = 6
@@ -40,12 +41,12 @@ def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         nodes = nodes.withColumn("drawn", F.explode(F.array(drawn))).select(F.inline(children))
         nodes = nodes.where(F.col("low") < F.col("high"))
         if level % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("low")
+            nodes = nodes.repartition(shuffle_tasks(nodes), "low")
     # A shard owns a stretch of ranks in each source's permutation of its blocks, so no two draw the same one.
     ranks = F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))
     block = permuted(F.col("rank"), F.col("quota"), F.xxhash64(F.lit(seed), "source_no"))
     return (
-        nodes.repartition("low")
+        nodes.repartition(shuffle_tasks(nodes), "low")
         .select(F.col("low").alias("shard"), F.inline("shares"))
         .withColumn("rank", ranks)
         .select("source_no", block.alias("block"), "shard")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.arrays import ranges, run_starts, runs
+from roadtally.llm.groups import shuffle_tasks
 from roadtally.operators.joins import look_up
 from roadtally.storage import materialize
 
@@ -37,7 +38,8 @@ def hamming_links(
     change only the cost: with fewer ``grids`` a point visits more cells but meets fewer strangers.
     """
     layout = _Layout(segments, min(grids, max_distance + 1), max_distance)
-    points = fingerprints.toDF("print").repartition("print")
+    # With their number stated, the tasks aren't merged for being small before their rows multiply.
+    points = fingerprints.toDF("print").repartition(shuffle_tasks(fingerprints), "print")
     placed = points.mapInArrow(lambda batches: layout.place(batches), "cell long, resides boolean, print long")
 
     def slices(role: Column) -> Column:
