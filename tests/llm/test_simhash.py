@@ -35,7 +35,10 @@ def all_links(prints, distance):
 
 @pytest.mark.parametrize(
     ("distance", "layout"),
-    [(4, {}), (4, {"tile_points": 16}), (0, {}), (3, {"segments": 4, "grids": 1}), (6, {"segments": 16})],
+    [
+        *[(4, {}), (4, {"tile_points": 16}), (4, {"grids": 2})],
+        *[(0, {}), (3, {"segments": 4, "grids": 1}), (6, {"segments": 16})],
+    ],
 )
 def test_the_grid_join_connects_what_all_pairs_would(spark, settings, distance, layout):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
