@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from roadtally.llm.groups import grouped_evenly
 from roadtally.llm.text import utf8
 from roadtally.llm.tokens import ID_BYTES, pack_ids, text_encoder
 
@@ -26,7 +27,7 @@ GROUP_BYTES = 8 << 20
 ROWS_PER_BATCH = 1024
 
 _PIECE_FIELDS = [(name, pa.int64()) for name in ("doc_id", "row_id", "start", "length", "doc_tokens")]
-_CUT = pa.schema([("group", pa.int64()), *_PIECE_FIELDS, ("ids", pa.binary())])
+_CUT = pa.schema([("group", pa.int32()), *_PIECE_FIELDS, ("ids", pa.binary())])
 _SEQUENCES = pa.schema(
     [
         ("sequence_id", pa.int64()),
@@ -76,7 +77,7 @@ def pack_documents(
         return pa.Table.from_pylist(list(_fill(group.to_pylist(), capacity, pack_ids([pad_id]))), _SEQUENCES)
 
     pieces = texts.mapInArrow(cut, from_arrow_schema(_CUT))
-    return pieces.groupBy("group").applyInArrow(fill, from_arrow_schema(_SEQUENCES))
+    return grouped_evenly(pieces, "group", groups).applyInArrow(fill, from_arrow_schema(_SEQUENCES))
 
 
 def first_fit(sizes: Sequence[int], capacity: int) -> list[int]:
