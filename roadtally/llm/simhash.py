@@ -1,6 +1,6 @@
 """Near-duplicate classes by SimHash (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
 
-The texts are read once and never shuffled. Equal fingerprints are merged before the search, so a group
+The classes are found on fingerprints alone. Equal fingerprints are merged before the search, so a group
 of exact copies is one point in it, however large.
 """
 

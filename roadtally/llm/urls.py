@@ -4,8 +4,7 @@ Redirects and canonical links tie addresses to one another. The connected compon
 the sets of aliases, and a rule that blocks one address of a set blocks the rest. An explicit allow
 always comes first.
 
-Only URLs are shuffled, never pages. A site that many pages point to is a hub of the graph, which the
-contraction in :mod:`roadtally.operators.components` takes in its stride.
+The decisions are made on URLs alone, and joined to the pages at the end.
 """
 
 import re
@@ -99,15 +98,25 @@ def _decide(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
 
 @stores_result
 def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url``, with the ``rule`` and ``action`` that decide on it, if any."""
+    """Each distinct ``url``, with the ``rule`` and ``action`` that decide on it, if any.
+
+    A URL isn't held against every rule of its domains, of which one site can have millions. It looks up
+    the starts of its path, one for each length that such a rule has.
+    """
     known = rules.where((F.col("host") != "") & F.col("action").isin(ALLOW, BLOCK))
-    by_host = materialize(known.select(_ascii_lower("host").alias("key"), or_empty("path").alias("prefix"), "action"))
-    most_labels = by_host.agg(F.max(F.size(F.split("key", r"\.")))).first()[0] or 1
-    domains = [F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)]
-    listed = urls.withColumn("host", host_of("url")).withColumn("domain", F.explode(F.array_distinct(F.array(domains))))
-    rule = F.concat("domain", "prefix")
-    fitting = F.when(F.startswith(path_of("url"), "prefix"), F.struct(-F.length(rule), "action", rule.alias("rule")))
-    best = look_up(listed, F.col("domain"), by_host).groupBy("url").agg(F.min(fitting).alias("best"))
+    stated = known.select(_ascii_lower("host").alias("domain"), or_empty("path").alias("prefix"), "action")
+    rule_key, rule = F.struct("domain", "prefix"), F.concat("domain", "prefix")
+    actions = materialize(stated.groupBy(rule_key.alias("key")).agg(F.min("action").alias("action")))
+    by_domain = actions.select("key.*").groupBy(F.col("domain").alias("key"))
+    lengths = materialize(by_domain.agg(F.collect_set(F.length("prefix")).alias("lengths")))
+
+    most_labels = lengths.agg(F.max(F.size(F.split("key", r"\.")))).first()[0] or 1
+    domains = F.array_distinct(F.array([F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)]))
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.substring("path", 1, length)))
+    listed = urls.withColumns({"host": host_of("url"), "path": path_of("url")}).withColumn("domain", F.explode(domains))
+    tried = look_up(listed, F.col("domain"), lengths).withColumn("prefix", F.explode_outer(prefixes))
+    fitting = F.when(F.isnotnull("action"), F.struct(-F.length(rule), "action", rule.alias("rule")))
+    best = look_up(tried, rule_key, actions).groupBy("url").agg(F.min(fitting).alias("best"))
     return best.select("url", "best.rule", "best.action")
 
 

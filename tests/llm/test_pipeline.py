@@ -25,7 +25,7 @@ def no_corpus(spark, tmp_path_factory):
     return folder
 
 
-def test_each_stages_decisions_take_effect(spark, tmp_path):
+def test_each_stages_decisions_take_effect(spark, tmp_path, either_join):
     rows = [document(n, f"{prose(n, 200)}\nAll rights reserved.", "web" if n < 12 else "books") for n in range(15)]
     rows += [document(20, prose(3, 200).upper()), document(21, f"{prose(21, 80)} token=made-up-1 end", "books")]
     docs, results = with_clashes(frame(spark, rows + odd_documents()), "kept", "shard"), []

@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from roadtally.llm.quality_rules import QualityLimits, apply_quality_rules
 from tests import plain
 from tests.llm.corpus import assert_untouched, document, frame, odd_documents, prose, records, split, with_clashes
@@ -39,9 +37,7 @@ def test_statistics_of_ordinary_and_odd_rows(spark):
     assert "Python" not in plain.plan_of(judged)
 
 
-@pytest.mark.parametrize("broadcast_limit", [1 << 20, -1])
-def test_lines_above_the_limits_go_and_depleted_documents_with_them(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("roadtally.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_limit)
+def test_lines_above_the_limits_go_and_depleted_documents_with_them(spark, either_join):
     menu = prose("menu", 40)
     rows = [document(n, f"{prose(n, 60)}\n\n  PAGE {n}\tof 99 \n{menu}", None) for n in range(3)]
     rows += [document(3, f"page 1 of 2\n{menu}\n{prose(3, 20)}", None)] * 2

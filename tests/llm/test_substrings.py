@@ -45,7 +45,7 @@ def test_exactly_the_words_of_later_windows_go(spark, length):
     assert all(row["n_removed"] == len(split(row["text"])) - len(split(row["kept_text"])) for row in result)
 
 
-def test_odd_rows_and_the_spans(spark):
+def test_odd_rows_and_the_spans(spark, either_join):
     passage = prose("passage", 30)
     rows = [document(1, passage), document(2, f"é 🚗\n{passage}\nend"), document(None, passage), *odd_documents()]
     result = records(remove_repeats(with_clashes(frame(spark, rows), "Repeats", "kept_text")))
