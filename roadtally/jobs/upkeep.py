@@ -94,9 +94,10 @@ def run_store(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete the old stored messages that every reader group has read."""
+    """Delete the old stored messages that every reader group has read, and count what is left."""
     table = message_table(spark, args.folder)
     expire(table, _commits(spark, args.commits), args.hours).orderBy(F.desc("held")).show(truncate=False)
+    refresh_counts(table, daily_counts_table(spark, args.folder))
     _name_leftovers(table)
 
 

@@ -19,7 +19,7 @@ from roadtally.storage import materialize, new_folder, temporary_steps
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> DailyTable:
-    """Its version is that of the message table which it was counted from."""
+    """Counts of the messages that are stored. Its version is that of the message table which it was counted from."""
     return DailyTable(spark, f"{folder}/counts", "arrival_day date, name string, total bigint", "arrival_day")
 
 

@@ -65,6 +65,17 @@ def test_files_of_an_earlier_run_are_named_but_not_removed(spark, tmp_path, fold
     assert plain.tuples(message_table(spark, folder).read().select("msg_offset")) == [(1,)]
 
 
+def test_expiry_and_migration_from_the_command_line(spark, tmp_path, folder, capsys):
+    rows = [*sightings("A"), *sightings("B", 5, time=at(hours=2))]
+    data_dir = write_tables(tmp_path / "data", car_messages=rows, offset_commits=[(1, "group", "cars", 0, 5, START)])
+    messages, saved = CAR_MESSAGES.path(data_dir), OFFSET_COMMITS.path(data_dir)
+    upkeep.main(["migrate", messages, saved, f"{folder}-moved"])
+    assert capsys.readouterr().out == "positions translated: 1\n"
+    upkeep.main(["store", messages, folder])
+    upkeep.main(["expire", folder, saved, "--hours", "1"])
+    assert plain.tuples(daily_counts_table(spark, folder).read()) == [(date(2024, 3, 30), "B", 1)]
+
+
 def test_positions_are_switched_only_once_the_copy_is_right(spark, folder):
     rows = [message(offset, value, time=at(offset)) for offset, value in [(10, None), (12, ""), (2**20, "t,A")]]
     migration, readers = Migration(spark, folder), commits(spark, first=10, hole=13, lost=9)

@@ -11,7 +11,7 @@ from roadtally.operators.counts import add_totals
 from roadtally.sinks import merged, tables
 from roadtally.sinks.merged import MergedTable
 from roadtally.sinks.tables import BatchTable, DailyTable, LostProgressError, SnapshotTable, SplitTables
-from roadtally.storage import materialize, shared_root
+from roadtally.storage import materialize, shared_root, stores_result, temporary_steps
 from tests import plain
 
 SCHEMA = "day date, total bigint"
@@ -162,3 +162,13 @@ def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
     session = session_without_shared_folder("local[2]")
     shared_root(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(str(next(tmp_path.iterdir())))
+
+
+def test_a_step_keeps_its_result_and_removes_the_tables_that_led_to_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    doubled = stores_result(lambda rows: materialize(materialize(rows).union(rows)))
+    with temporary_steps():
+        assert doubled(spark.range(3)).count() == 6
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
