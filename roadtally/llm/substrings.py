@@ -24,11 +24,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtally.llm.arrays import find_sorted, ranges, run_starts, runs, scramble, sorted_distinct
+from roadtally.llm.groups import grouped_evenly, shuffle_tasks
 from roadtally.llm.text import document_key, using, utf8
 from roadtally.operators.joins import look_up
 from roadtally.storage import materialize
@@ -40,8 +41,8 @@ _LAST_ID = np.iinfo(np.int64).max
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 
 _DOCUMENT = [("doc_id", pa.int64()), ("text_hash", pa.int64())]
-_TEXTS = pa.schema([("bucket", pa.int64()), *_DOCUMENT, ("text", pa.binary())])
-_PACKETS = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("arrays", pa.list_(pa.binary()))])
+_TEXTS = pa.schema([("bucket", pa.int32()), *_DOCUMENT, ("text", pa.binary())])
+_PACKETS = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("arrays", pa.list_(pa.binary()))])
 _SPAN = pa.struct([(name, pa.int32()) for name in ("start", "words", "start_byte", "end_byte")])
 _REPEATS = pa.schema([*_DOCUMENT, ("repeats", pa.list_(_SPAN))])
 
@@ -76,24 +77,22 @@ def find_repeats(docs: DataFrame, min_words: int = 20, bucket_bytes: int = BUCKE
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text")).select("key.*", "text")
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     # Smaller inputs take smaller buckets, down to a 32nd, so that every task has some.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full_buckets = total_bytes / bucket_bytes
-    search = _Search(min_words, parts=math.ceil(max(full_buckets, min(tasks, 32 * full_buckets))))
-
+    search = _Search(min_words, parts=math.ceil(max(full_buckets, min(shuffle_tasks(docs), 32 * full_buckets))))
     dealt = texts.mapInArrow(search.deal, from_arrow_schema(_TEXTS))
 
-    def buckets():
-        # Each use needs columns of its own, or joining it with its descendants would be ambiguous.
-        return dealt.toDF(*dealt.columns).groupBy("bucket")
+    def by(part: str, rows: DataFrame) -> GroupedData:
+        # Each use of the texts needs columns of its own, or joining them with their descendants would be ambiguous.
+        return grouped_evenly(rows.toDF(*rows.columns), part, search.parts)
 
     def answer(replies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], result: pa.Schema) -> DataFrame:
-        both = buckets().cogroup(replies.groupBy("bucket"))
+        both = by("bucket", dealt).cogroup(by("bucket", replies))
         return both.applyInArrow(lambda rows, packets: step(rows, packets), from_arrow_schema(result))
 
-    probes = buckets().applyInArrow(lambda rows: search.send_probes(rows), from_arrow_schema(_PACKETS))
-    hits = probes.groupBy("shard").applyInArrow(_match_probes, probes.schema)
+    probes = by("bucket", dealt).applyInArrow(lambda rows: search.send_probes(rows), from_arrow_schema(_PACKETS))
+    hits = by("shard", probes).applyInArrow(_match_probes, probes.schema)
     passages = answer(hits, search.extend, _PACKETS)
-    later = passages.groupBy("shard").applyInArrow(_later_passages, passages.schema)
+    later = by("shard", passages).applyInArrow(_later_passages, passages.schema)
     repeats = answer(later, search.chain, _REPEATS)
     return repeats.select(F.struct("doc_id", "text_hash").alias("key"), "repeats")
 
