@@ -92,8 +92,10 @@ class _Layout:
         """Each grid's axes and search radius. To be out of range in all grids takes ``max_distance + 1``."""
         steps = self.max_distance + 1
         cuts = [math.ceil(grid * steps / self.grids) for grid in range(self.grids + 1)]
-        for low, high in zip(cuts, cuts[1:]):
-            yield range(low * self.segments // steps, high * self.segments // steps), high - low - 1
+        # The last grid has the smallest radius, and gains most from a spare axis.
+        borders = [*(cut * (self.segments - 1) // steps for cut in cuts[:-1]), self.segments]
+        for grid in range(self.grids):
+            yield range(borders[grid], borders[grid + 1]), cuts[grid + 1] - cuts[grid] - 1
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
