@@ -168,7 +168,7 @@ class _Search:
         )
 
     def extend(self, rows: pa.Table, hits: pa.Table) -> pa.Table:
-        """To each shard: the bucket's earliest of each anchored passage, and where it has later ones."""
+        """To each shard: the bucket's earliest of each anchored passage, and a share of its later ones' starts."""
         if not hits.num_rows:
             return _packets([])
         bucket = _Bucket(rows)
@@ -184,10 +184,15 @@ class _Search:
             chosen = part.start + np.flatnonzero(earliest[part])
             chosen = chosen[np.argsort(starts[chosen])]
             ids = bucket.ids[bucket.documents_of(starts[chosen])]
-            later = starts[part][~earliest[part]]
-            return [addresses[chosen].astype(np.uint32), digests[chosen], ids, starts[chosen], later]
+            return [addresses[chosen].astype(np.uint32), digests[chosen], ids, starts[chosen]]
 
-        return _packets((bucket.number, shard, arrays(part)) for shard, part in runs(addresses >> np.uint64(32)))
+        # The later ones are known to be repeats and only pass through. They are shared out evenly,
+        # or those of a very common passage would all go to its shard.
+        shards, later = list(runs(addresses >> np.uint64(32))), starts[~earliest]
+        return _packets(
+            (bucket.number, shard, [*arrays(part), later[place :: len(shards)]])
+            for place, (shard, part) in enumerate(shards)
+        )
 
     def chain(self, rows: pa.Table, later: pa.Table) -> pa.Table:
         """Join the repeated passages of each document into maximal stretches."""
