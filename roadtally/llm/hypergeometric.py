@@ -5,6 +5,10 @@ the shards would be multivariate hypergeometric. Drawing that number, and doing
 half, gives every shard its share of every source with the totals exact (Sanders and others, "Efficient
 parallel random sampling", 2018). Each level of this tree is one projection. All randomness comes from
 hashes, so a task that is run again draws the same.
+
+No row lists all sources. They go down the tree in *bundles*, which are the leaves of a second binary
+tree. A bundle carries the other sources as a few totals, one for each branch off its path in that tree.
+Bundles with a common ancestor make the same draw there, so they agree without ever meeting.
 """
 
 from collections.abc import Callable
@@ -12,42 +16,45 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import floor_div
+from roadtally.functions.columns import floor_div, or_zero
 from roadtally.llm.groups import shuffle_tasks
 from roadtally.llm.text import unit_hash, using
+from roadtally.operators.joins import look_up
+from roadtally.storage import materialize
 
+BUNDLE_SOURCES = 64
 LEVELS_PER_STAGE = 6
 PERMUTATION_STEPS = 32
 # So many standard deviations from the mean, the probability is below what a double can resolve.
 TAIL_DEVIATIONS = 10
 
 
-def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
-    """Give each ``block`` (from 0) of each ``source_no`` a ``shard`` (from 0).
+def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int, bundle_sources: int = BUNDLE_SOURCES) -> DataFrame:
+    """Give each ``block`` (from 0) of each ``source_no`` (from 0) a ``shard`` (from 0).
 
     ``quotas`` is a stored table with each source's number of ``blocks``. Shards hold at most
-    ``shard_blocks`` and differ by at most one. A node of the tree lists its sources in one row.
+    ``shard_blocks`` and differ by at most one.
     """
-    total = quotas.agg(F.sum("blocks")).first()[0] or 0
+    total, last_source = quotas.agg(or_zero(F.sum("blocks")), or_zero(F.max("source_no"))).first()
     shards = max(1, -(-total // shard_blocks))
-    whole = F.struct("source_no", F.col("blocks").alias("quota"), F.lit(0).cast("long").alias("first"), "blocks")
-    nodes = quotas.where(F.col("blocks") > 0).agg(
-        F.lit(0).cast("long").alias("low"),
-        F.lit(shards).cast("long").alias("high"),
-        F.sort_array(F.collect_list(whole)).alias("shares"),
+    nodes = _bundles(quotas, last_source, bundle_sources).select(
+        F.lit(0).cast("long").alias("low"), F.lit(shards).cast("long").alias("high"), "shares"
     )
+    # Once only totals of other sources are left in a node, this is negative.
+    own_source = F.array_max("shares.source_no")
     drawn, children = _split(total, shards, seed)
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.withColumn("drawn", F.explode(F.array(drawn))).select(F.inline(children))
-        nodes = nodes.where(F.col("low") < F.col("high"))
+        nodes = nodes.where((F.col("low") < F.col("high")) & (own_source >= 0))
         if level % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(shuffle_tasks(nodes), "low")
+            nodes = nodes.repartition(shuffle_tasks(nodes), "low", own_source)
     # A shard owns a stretch of ranks in each source's permutation of its blocks, so no two draw the same one.
     ranks = F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))
     block = permuted(F.col("rank"), F.col("quota"), F.xxhash64(F.lit(seed), "source_no"))
     return (
-        nodes.repartition(shuffle_tasks(nodes), "low")
+        nodes.repartition(shuffle_tasks(nodes), "low", own_source)
         .select(F.col("low").alias("shard"), F.inline("shares"))
+        .where(F.col("source_no") >= 0)
         .withColumn("rank", ranks)
         .select("source_no", block.alias("block"), "shard")
     )
@@ -90,6 +97,30 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_STEPS)), index.cast("long"), swap_or_not)
 
 
+def _bundles(quotas: DataFrame, last_source: int, bundle_sources: int) -> DataFrame:
+    """Each bundle's ``shares`` in the order of drawing: the branches off its path from the root, then its sources.
+
+    The tree over the bundles is numbered like a heap. A branch takes its parent's number, shifted below
+    zero, as its ``source_no``. The right one of two branches is ``mirrored``: it gets what the left one leaves.
+    """
+    depth = (last_source // bundle_sources).bit_length()
+
+    def share(source_no: Column, mirrored: Column) -> Column:
+        stretch = F.col("blocks").alias("quota"), F.lit(0).cast("long").alias("first"), "blocks"
+        return F.struct(source_no.cast("long").alias("source_no"), *stretch, mirrored.alias("mirrored")).alias("share")
+
+    sources = quotas.where(F.col("blocks") > 0).withColumn("bundle", floor_div("source_no", bundle_sources) + 2**depth)
+    shares = sources.select("bundle", share(F.col("source_no"), F.lit(False)))
+    if depth:
+        path = F.explode(F.array([F.shiftright("bundle", level) for level in range(depth)]))
+        paths = sources.groupBy("bundle").agg(F.sum("blocks").alias("blocks")).withColumn("node", path)
+        totals = materialize(paths.groupBy(F.col("node").alias("key")).agg(F.sum("blocks").alias("blocks")))
+        branch = share(F.shiftright("node", 1) - 2**depth, mirrored=F.col("node") % 2 == 0)
+        shares = shares.union(look_up(paths, F.col("node").bitwiseXOR(1), totals, "inner").select("bundle", branch))
+    bundled = shares.repartition(shuffle_tasks(shares), "bundle").groupBy("bundle")
+    return bundled.agg(F.sort_array(F.collect_list("share")).alias("shares"))
+
+
 def _split(total: int, shards: int, seed: int) -> tuple[Column, Column]:
     """For the node of the shards ``low`` to ``high``: the blocks drawn for its first half, and its children."""
     low, high = F.col("low"), F.col("high")
@@ -102,13 +133,14 @@ def _split(total: int, shards: int, seed: int) -> tuple[Column, Column]:
         return F.struct(population.alias("population"), draws.alias("draws"), drawn.alias("drawn"))
 
     def draw_source(rest: Column, share: Column) -> Column:
-        def after(count: Column) -> Column:
+        def after(hits: Column) -> Column:
+            count = F.when(share["mirrored"], rest["draws"] - hits).otherwise(hits)
             drawn = F.array_append(rest["drawn"], count)
             return urn(rest["population"] - share["blocks"], rest["draws"] - count, drawn)
 
         own_seed = F.xxhash64(F.lit(seed), low, high, share["source_no"])
-        own_count = hypergeometric(rest["population"], share["blocks"], rest["draws"], own_seed)
-        return using(own_count, after)
+        marked = F.when(share["mirrored"], rest["population"] - share["blocks"]).otherwise(share["blocks"])
+        return using(hypergeometric(rest["population"], marked, rest["draws"], own_seed), after)
 
     def child(start: Column, end: Column, part: Callable[[Column, Column], Column]) -> Column:
         shares = F.filter(F.zip_with("shares", "drawn", part), lambda share: share["blocks"] > 0)

@@ -5,22 +5,22 @@ off at the target's very word. That stream is divided into blocks of words, a hy
 tree deals the blocks to the output shards, and each shard is shuffled on its own.
 
 The plan is made from ids and sizes alone. A source's order is built in many stretches at once, so no
-task sees a whole source. The list of sources does pass through one task, as does the table of weights:
-it is meant for thousands of sources, not for a weight per web host.
+task sees a whole source. Nor does any need the whole list of sources, which can be as long as that of
+all web hosts.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import floor_div, or_zero
+from roadtally.functions.columns import floor_div, or_zero, sum_if
 from roadtally.llm.hypergeometric import deal_blocks
 from roadtally.llm.text import document_key, first_words, unit_hash, word_count
 from roadtally.operators.joins import look_up
-from roadtally.operators.ordered import with_preceding
+from roadtally.operators.ordered import with_preceding, with_range_block
 from roadtally.storage import materialize, stores_result
 
 # The words whose documents one task puts in order.
@@ -78,7 +78,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     sized = docs.select(document_key("source").alias("key"), word_count("text").alias("size"))
     documents = materialize(sized.groupBy("key", "size").agg(F.count("*").alias("copies")))
-    sources = materialize(_source_targets(documents, mix))
+    sources = _source_targets(documents, mix)
     quotas = sources.withColumn("blocks", floor_div(F.col("quota") + mix.block_words - 1, mix.block_words))
     blocks = deal_blocks(quotas, mix.shard_blocks, mix.seed)
     shards = materialize(blocks.select(F.struct("source_no", "block").alias("key"), "shard"))
@@ -100,41 +100,40 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _source_targets(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: its number, size, ``target``, and that in whole words as its ``quota``.
+    """Per source, from a stored table: its number, size, ``target``, and that in whole words as its ``quota``."""
+    sizes = documents.groupBy("key.source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
+    order = ["nameless", "source"]
+    ranged = with_range_block(sizes.withColumn("nameless", F.isnull("source")), *order)
+    counted = with_preceding(ranged, "earlier", F.sum, F.lit(1), keys=[], order=order, block="block")
+    numbered = counted.select(F.struct("source").alias("key"), or_zero("earlier").alias("source_no"), "source_size")
+    sources = materialize(numbered.withColumn("weight", _weight(mix.weights)))
+    most = mix.max_epochs * F.col("source_size")
+    target = F.least(most.cast("double"), F.col("weight") * _words_per_weight(sources, most, mix.volume))
+    return sources.withColumns({"target": target, "quota": F.round(target).cast("long")}).drop("weight")
+
+
+def _words_per_weight(sources: DataFrame, most: Column, volume: float) -> float:
+    """What a source gives per unit of its weight, unless that is more than the ``most`` that it has.
 
-    All sources get the same words per weight, unless they run out first. Taking them in the order in
-    which they run out, that level is the largest of: the words left, over the weight left.
+    Each pass reshares what the exhausted sources can't give. That is Newton's method on a concave
+    function, so the level only rises, and a few passes do for any number of sources.
     """
-    sizes = documents.groupBy("key.source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
-    # These windows are over one row per source.
-    numbered = sizes.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-    weight, most = F.col("weight"), mix.max_epochs * F.col("source_size")
-    in_turn = Window.orderBy(F.try_divide(most, weight), "source_no")
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    not_earlier = Window.orderBy(F.try_divide(most, weight).desc(), F.desc("source_no"))
-    given = or_zero(F.sum(F.when(weight > 0, most)).over(earlier))
-    level = F.try_divide(mix.volume * F.sum("source_size").over(everything) - given, F.sum(weight).over(not_earlier))
-    return (
-        numbered.withColumn("weight", _weight(mix.weights))
-        .withColumn("level", level)
-        .withColumn("target", F.least(most.cast("double"), weight * or_zero(F.max("level").over(everything))))
-        .select(
-            F.struct("source").alias("key"),
-            "source_no",
-            "source_size",
-            "target",
-            F.round("target").cast("long").alias("quota"),
-        )
-    )
+    level = 0.0
+    while True:
+        exhausted = F.col("weight") * level >= most
+        words_left = volume * F.sum("source_size") - sum_if(exhausted, most)
+        reshared = sources.agg(F.try_divide(words_left, sum_if(~exhausted, F.col("weight")))).first()[0]
+        if reshared is None or reshared <= level:
+            return level
+        level = reshared
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
-        return F.get(F.lit([float(weight) for weight in weights]), F.col("source_no") % len(weights))
+        return F.get(F.lit([float(weight) for weight in weights]), (F.col("source_no") % len(weights)).cast("int"))
     named = chain.from_iterable((source, float(weight)) for source, weight in weights.items() if source is not None)
-    listed = F.try_element_at(F.create_map(*map(F.lit, named)).cast("map<string, double>"), "source")
-    return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(or_zero(listed))
+    listed = F.try_element_at(F.create_map(*map(F.lit, named)).cast("map<string, double>"), "key.source")
+    return F.when(F.isnull("key.source"), float(weights.get(None, 0))).otherwise(or_zero(listed))
 
 
 def _in_random_order(documents: DataFrame, stretches: int, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.llm.hypergeometric import deal_blocks, hypergeometric
-from roadtally.llm.mixing import Mix, mix_sources
+from roadtally.llm.mixing import Mix, mix_sources, plan_mix
 from roadtally.llm.queries import DOCUMENTS, mixed_sources
 from tests import plain
 from tests.llm.corpus import assert_untouched, document, frame, odd_documents, prose, records, split, with_clashes
@@ -68,10 +68,23 @@ def test_the_mixture_of_odd_rows_is_the_same_in_any_order(spark):
     assert all(abs(taken[source] - target) < 3 for source, target in targets.items())
 
 
-def test_the_tree_deals_every_block_once_and_fills_the_shards_evenly(spark):
+def test_thousands_of_sources_are_numbered_and_dealt_across_tasks(spark, settings, either_join):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [*sorted(f"{prefix}{n}" for prefix in ("Z", "a", "\uffee", "🚗") for n in range(500)), None]
+    sizes = {name: 1 + n * n % 37 for n, name in enumerate(names)}
+    rows = [document(n, prose(n, size), name) for n, (name, size) in enumerate(sizes.items())]
+    mix = Mix((3, 1, 2), volume=1.5, max_epochs=2, block_words=10, shard_blocks=1000)
+    targets = reshared_targets(sizes, {name: mix.weights[n % 3] for n, name in enumerate(names)}, 1.5, 2)
+    plan = records(plan_mix(frame(spark, rows[::-1]), mix))
+    assert {row["key"]["source"]: row["target"] for row in plan} == pytest.approx(targets)
+    assert all(abs(sum(draw["taken"] for draw in row["draws"]) - row["target"]) <= 0.5 for row in plan)
+
+
+@pytest.mark.parametrize("bundle_sources", [1, 3, 64])
+def test_the_tree_deals_every_block_once_and_fills_the_shards_evenly(spark, bundle_sources):
     quotas = {0: 700, 1: 1, 2: 0, 3: 299}
     table = spark.createDataFrame(list(quotas.items()), "source_no int, blocks long")
-    dealt = deal_blocks(table, shard_blocks=15, seed=1).collect()
+    dealt = deal_blocks(table, shard_blocks=15, seed=1, bundle_sources=bundle_sources).collect()
     assert sorted((row.source_no, row.block) for row in dealt) == [(s, b) for s, n in quotas.items() for b in range(n)]
     loads = Counter(row.shard for row in dealt)
     assert (sorted(loads), set(loads.values())) == (list(range(67)), {14, 15})
