@@ -8,7 +8,7 @@ first sequence with room is found in a tournament tree (Johnson, "Fast algorithm
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -45,14 +45,16 @@ def pack_documents(
     end_id: int,
     pad_id: int = 0,
     capacity: int = 4096,
+    unpadded_lengths: Collection[int] = (),
     group_bytes: int = GROUP_BYTES,
     seed: int = 0,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens`` before padding, ``ids`` and ``pieces``.
 
-    ``ids`` are ``capacity`` little-endian unsigned 32-bit integers. Each of the ``pieces`` says that
-    ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start``, stand at ``offset``. A document
-    is cut only if it is longer than a sequence. A group holds about ``group_bytes`` of text.
+    ``ids`` are little-endian unsigned 32-bit integers, padded to ``capacity`` unless their number is one
+    of the ``unpadded_lengths``. Each of the ``pieces`` says that ``length`` of the ``doc_tokens`` ids of
+    ``doc_id``, from ``start``, stand at ``offset``. A document is cut only if it is longer than a
+    sequence. A group holds about ``group_bytes`` of text.
 
     Every document ends in ``end_id``, which is all there is of a null or empty text. Every row is
     packed, also if it is repeated or has no ``doc_id``; the pieces of one row share a ``row_id``. Other
@@ -74,7 +76,8 @@ def pack_documents(
             yield pa.record_batch(list(zip(*rows)), schema=_CUT)
 
     def fill(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_fill(group.to_pylist(), capacity, pack_ids([pad_id]))), _SEQUENCES)
+        sequences = _fill(group.to_pylist(), capacity, pack_ids([pad_id]), unpadded_lengths)
+        return pa.Table.from_pylist(list(sequences), _SEQUENCES)
 
     pieces = texts.mapInArrow(cut, from_arrow_schema(_CUT))
     return grouped_evenly(pieces, "group", groups).applyInArrow(fill, from_arrow_schema(_SEQUENCES))
@@ -124,7 +127,7 @@ def _draw(*values: object) -> int:
     return xxhash.xxh3_64_intdigest(repr(values).encode()) >> 1
 
 
-def _fill(pieces: list[dict], capacity: int, padding: bytes) -> Iterator[dict]:
+def _fill(pieces: list[dict], capacity: int, padding: bytes, unpadded_lengths: Collection[int]) -> Iterator[dict]:
     pieces.sort(key=lambda piece: (-piece["length"], piece["row_id"], piece["start"]))
     sequences = defaultdict(list)
     for piece, number in zip(pieces, first_fit([piece["length"] for piece in pieces], capacity)):
@@ -134,5 +137,7 @@ def _fill(pieces: list[dict], capacity: int, padding: bytes) -> Iterator[dict]:
         for piece in members:
             piece["offset"] = filled
             filled += piece["length"]
-        ids = b"".join(piece.pop("ids") for piece in members) + padding * (capacity - filled)
+        ids = b"".join(piece.pop("ids") for piece in members)
+        if filled not in unpadded_lengths:
+            ids += padding * (capacity - filled)
         yield {"sequence_id": sequence_id, "n_tokens": filled, "ids": ids, "pieces": members}

@@ -30,6 +30,7 @@ PAGES = Table("pages", "page_id bigint, url string, html string")
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+SEQUENCE_TOKENS = 4096
 TRAINING_MIX = Mix(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 MIN_QUALITY_SCORE = 0.3
 SHINGLE_WORDS = 4
@@ -70,9 +71,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Sequences of 4,096 tokens, by the tokenizer in ``tokenizer_dir`` or else in ``$TOKENIZER_DIR``."""
+    """Sequences of 4,096 tokens, by the tokenizer in ``tokenizer_dir`` or else in ``$TOKENIZER_DIR``.
+
+    A sequence whose length is a power of two can be batched as it is, and gets no padding.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, path, end_id=END_OF_DOCUMENT_ID, capacity=4096)
+    powers = {2**exponent for exponent in range(SEQUENCE_TOKENS.bit_length())}
+    return pack_documents(docs, path, end_id=END_OF_DOCUMENT_ID, capacity=SEQUENCE_TOKENS, unpadded_lengths=powers)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

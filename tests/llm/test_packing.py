@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roadtally.llm.packing import first_fit, pack_documents
-from roadtally.llm.queries import DOCUMENTS, TOKENIZER_FILE, packed_pieces
+from roadtally.llm.queries import DOCUMENTS, TOKENIZER_FILE, pack_for_training, packed_pieces
 from roadtally.llm.tokens import pack_ids, text_encoder
 from tests.llm.corpus import document, frame, odd_documents, prose, records, with_clashes
 
@@ -72,6 +72,12 @@ def test_every_row_comes_back_whole_from_the_sequences(spark, ids_of):
     assert sum(sequence["n_tokens"] for sequence in sequences) > 0.98 * 256 * len(sequences)
 
 
+@pytest.mark.parametrize(("tokens", "stored"), [(1, 1), (63, 4096), (64, 64)])
+def test_training_sequences_are_padded_except_at_a_power_of_two(spark, tokens, stored):
+    [sequence] = records(pack_for_training(frame(spark, [document(1, "the " * (tokens - 1))])))
+    assert (sequence["n_tokens"], len(sequence["ids"])) == (tokens, 4 * stored)
+
+
 def test_the_report_on_the_sample(spark, sample_dir, ids_of):
     ids = {doc["doc_id"]: ids_of(doc["text"]) for doc in pq.read_table(DOCUMENTS.path(sample_dir)).to_pylist()}
     pieces = packed_pieces(spark, sample_dir).collect()
