@@ -9,14 +9,21 @@ among a few grids, and the distance with them: two points within 4 of each other
 first of three grids, within 1 in the second, or in the same cell of the third. In each grid a point
 *resides* in its own cell and *visits* the cells in range. A crowded cell is cut into tiles of a
 bounded size, and a task reports only a spanning forest of the links that it finds.
+
+Fixed grids would make the work grow with the square of the points, so more points get finer grids. Cut
+the axes into ten parts, say: two points within 4 of each other agree in six, and each choice of six
+parts is a grid. Every such layout finds the same links.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.polynomial import polypow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +34,25 @@ from roadtally.storage import materialize
 
 TILE_POINTS = 2048
 PAIRS_PER_STEP = 1 << 20
+# About so many pairs can be compared in the time that it takes to count, shuffle and sort one row.
+PAIRS_PER_ROW = 400
+# With more, the cells could not be numbered in 63 bits.
+MAX_PARTS = 16
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, segments: int = 32, grids: int = 3, tile_points: int = TILE_POINTS
+    fingerprints: DataFrame,
+    max_distance: int,
+    segments: int = 32,
+    parts: int | None = None,
+    tile_points: int = TILE_POINTS,
 ) -> DataFrame:
     """Edges (``left``, ``right``) that connect the fingerprints just as all links within ``max_distance`` do.
 
     ``fingerprints`` is a stored table with one column of distinct, non-null longs. The other arguments
-    change only the cost: with fewer ``grids`` a point visits more cells but meets fewer strangers.
+    change only the cost. By default the axes are cut into as many ``parts`` as suit the number of rows.
     """
-    layout = _Layout(segments, min(grids, max_distance + 1), max_distance)
+    layout = GridLayout(segments, parts or cheapest_parts(fingerprints.count(), segments, max_distance), max_distance)
     # With their number stated, the tasks aren't merged for being small before their rows multiply.
     points = fingerprints.toDF("print").repartition(shuffle_tasks(fingerprints), "print")
     placed = points.mapInArrow(lambda batches: layout.place(batches), "cell long, resides boolean, print long")
@@ -63,15 +78,27 @@ def hamming_links(
     )
 
 
+def cheapest_parts(points: int, segments: int, max_distance: int) -> int:
+    """The number of parts with the least expected work for so many unrelated fingerprints."""
+
+    def work(parts: int) -> float:
+        rows, share = GridLayout(segments, parts, max_distance).expected_load()
+        return PAIRS_PER_ROW * rows + share * points
+
+    return min([min(3, segments, max_distance + 1), *range(max_distance + 2, min(segments, MAX_PARTS) + 1)], key=work)
+
+
 @dataclass(frozen=True)
-class _Layout:
+class GridLayout:
+    """The grids of a join, and the steps that run in its tasks."""
+
     segments: int
-    grids: int
+    parts: int
     max_distance: int
 
     def __post_init__(self):
-        if self.segments not in (2, 4, 8, 16, 32) or not 1 <= self.grids <= self.segments:
-            raise ValueError("segments must be a power of two from 2 to 32, with at least one in each grid")
+        if self.segments not in (2, 4, 8, 16, 32) or not 1 <= self.parts <= min(self.segments, MAX_PARTS):
+            raise ValueError(f"segments must be a power of two from 2 to 32, and fill from 1 to {MAX_PARTS} parts")
 
     @property
     def width(self) -> int:
@@ -88,21 +115,39 @@ class _Layout:
         shifts = np.arange(0, 64, self.width, dtype=np.uint64)
         return sum(((one << count) - one) << shift for count, shift in zip(self.counts(prints), shifts))
 
-    def axes_and_radii(self) -> Iterator[tuple[range, int]]:
+    def grids(self) -> list[tuple[list[int], int]]:
         """Each grid's axes and search radius. To be out of range in all grids takes ``max_distance + 1``."""
         steps = self.max_distance + 1
-        cuts = [math.ceil(grid * steps / self.grids) for grid in range(self.grids + 1)]
+        if self.parts > steps:
+            parts = [range(part, self.segments, self.parts) for part in range(self.parts)]
+            return [(list(chain(*chosen)), 0) for chosen in combinations(parts, self.parts - self.max_distance)]
+        cuts = [math.ceil(part * steps / self.parts) for part in range(self.parts + 1)]
         # The last grid has the smallest radius, and gains most from a spare axis.
         borders = [*(cut * (self.segments - 1) // steps for cut in cuts[:-1]), self.segments]
-        for grid in range(self.grids):
-            yield range(borders[grid], borders[grid + 1]), cuts[grid + 1] - cuts[grid] - 1
+        return [(list(range(borders[n], borders[n + 1])), cuts[n + 1] - cuts[n] - 1) for n in range(self.parts)]
+
+    def expected_load(self) -> tuple[float, float]:
+        """For a random fingerprint: the rows that it becomes, and the share of all others that its visits meet."""
+        counts = np.arange(self.width + 1)
+        chances = np.array([math.comb(self.width, count) for count in counts]) / 2**self.width
+        gaps = np.abs(counts[:, None] - counts).ravel()
+
+        def visited(weights: np.ndarray, axes: int, radius: int) -> float:
+            """The expected weight of a point's own cell and of half its neighbours, given each count's."""
+            by_distance = polypow(np.bincount(gaps, np.outer(chances, weights).ravel()), axes)
+            return by_distance[0] + by_distance[1 : radius + 1].sum() / 2
+
+        shapes = Counter((len(axes), radius) for axes, radius in self.grids())
+        rows = sum(grids * (1 + visited(np.ones(len(counts)), *shape)) for shape, grids in shapes.items())
+        return rows, sum(grids * visited(chances, *shape) for shape, grids in shapes.items())
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grids = self.grids()
         for batch in batches:
             prints = batch["print"].to_numpy()
             counts = np.column_stack(self.counts(prints.view(np.uint64))).astype(np.int64)
-            for grid, (axes, radius) in enumerate(self.axes_and_radii()):
-                strides = (self.width + 1) ** np.arange(len(axes)) * self.grids
+            for grid, (axes, radius) in enumerate(grids):
+                strides = (self.width + 1) ** np.arange(len(axes)) * len(grids)
                 home, stay = counts[:, axes], (0,) * len(axes)
                 # Of two neighbouring cells only one needs to visit the other.
                 visits = [(move, False) for move in _moves(len(axes), radius) if move <= stay]

@@ -39,19 +39,18 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 4) -> Column:
 
 
 @stores_result
-def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, grids: int = 3) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Group the documents that a chain of fingerprints, each within ``max_distance`` bits of the next, connects.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` (the
     class's smallest id, null if it has only null ids), ``class_size`` and ``is_representative``. The
     representative is the document with that id, or among several the one with the smallest hash.
     Repeated rows get the same result each. Texts without words share the fingerprint 0 and so a class.
-    ``grids`` changes only the cost; see :func:`~roadtally.llm.popcount_grid.hamming_links`.
     """
     prints = materialize(docs.select(document_key(), fingerprint("text", shingle_words)).toDF("document", "print"))
     rank = F.struct(F.isnull("document.doc_id").alias("without_id"), "document")
     points = materialize(prints.groupBy("print").agg(F.min(rank).alias("first"), F.count("*").alias("class_size")))
-    links = hamming_links(points.select("print"), max_distance, grids=grids)
+    links = hamming_links(points.select("print"), max_distance)
     components = connected_components(links).toDF("key", "component")
 
     def with_class(rows: DataFrame) -> DataFrame:
@@ -68,9 +67,9 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, grids: int = 3) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each of the :func:`near_duplicate_classes`, its representative, with the columns of ``docs``."""
-    classes = near_duplicate_classes(docs, shingle_words, max_distance, grids)
+    classes = near_duplicate_classes(docs, shingle_words, max_distance)
     copies = unused_name(docs, "_copies")
     chosen = classes.where("is_representative").groupBy(F.struct("doc_id", "text_hash").alias("key"))
     staying = materialize(chosen.agg(F.count("*").alias(copies)))

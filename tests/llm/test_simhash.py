@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from roadtally.llm.popcount_grid import hamming_links
+from roadtally.llm.popcount_grid import GridLayout, cheapest_parts, hamming_links
 from roadtally.llm.queries import near_duplicates
 from roadtally.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import assert_untouched, document, frame, odd_documents, prose, records, split, with_clashes
@@ -36,8 +38,8 @@ def all_links(prints, distance):
 @pytest.mark.parametrize(
     ("distance", "layout"),
     [
-        *[(4, {}), (4, {"tile_points": 16}), (4, {"grids": 2})],
-        *[(0, {}), (3, {"segments": 4, "grids": 1}), (6, {"segments": 16})],
+        *[(4, {}), (4, {"tile_points": 16}), (4, {"parts": 2}), (4, {"parts": 7, "tile_points": 16})],
+        *[(0, {}), (3, {"segments": 4, "parts": 1}), (6, {"segments": 16}), (4, {"parts": 10})],
     ],
 )
 def test_the_grid_join_connects_what_all_pairs_would(spark, settings, distance, layout):
@@ -53,6 +55,23 @@ def test_the_grid_join_connects_what_all_pairs_would(spark, settings, distance,
     assert classes(signed, links.collect()) == classes(signed, all_links(signed, distance))
 
 
+@pytest.mark.parametrize("parts", [2, 3, 7, 9])
+def test_the_expected_load_is_the_real_one(parts):
+    prints = np.random.default_rng(parts).integers(-(2**63), 2**63, 20_000)
+    layout = GridLayout(32, parts, 4)
+    placed = pa.Table.from_batches(layout.place([pa.record_batch({"print": prints})]))
+    cells, resides = placed["cell"].to_numpy(), placed["resides"].to_numpy()
+    homes, visits = np.sort(cells[resides]), np.sort(cells[~resides])
+    meetings = (np.searchsorted(homes, visits, "right") - np.searchsorted(homes, visits)).sum() - len(homes)
+    assert (len(cells) / len(prints), meetings / len(prints) ** 2) == pytest.approx(layout.expected_load(), rel=0.15)
+
+
+def test_more_points_get_finer_grids():
+    layouts = [GridLayout(32, cheapest_parts(10**power, 32, 4), 4) for power in (5, 8, 11)]
+    few, many, most = (layout.expected_load()[1] for layout in layouts)
+    assert few > many > most and few > 100 * most
+
+
 def test_fingerprints_and_classes(spark, tmp_path):
     text = prose("original", 900)
     texts = [text, text.upper(), text.replace(" ", "\n "), f"{text} more", f"first {text}", text[:2000], "É b", "é B"]
