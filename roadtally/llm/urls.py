@@ -2,7 +2,7 @@
 
 Redirects and canonical links tie addresses to one another. The connected components of those links are
 the sets of aliases, and a rule that blocks one address of a set blocks the rest. An explicit allow
-always comes first.
+always comes first. All spellings of an address are one node, so a port or an escaped letter hides nothing.
 
 The decisions are made on URLs alone, and joined to the pages at the end.
 """
@@ -26,6 +26,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_USER_OR_PORT = r"(?s)^.*@|\.?(:[0-9]*)?\z"
+# Query parameters that only say where a visitor came from, and empty ones.
+_IDLE_PARAMETER = r"^((utm_\w+|gclid|fbclid)=|\z)"
 # Comments and scripts are matched too, so that the tags inside them are passed over.
 _TAGS = re.compile(r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(link|meta|base)\s([^<>]*)>", re.I | re.S)
 _ATTRIBUTES = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -43,6 +46,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     is allowed if a rule allows one of them, else blocked if a rule blocks one, else allowed. ``links``
     (``url``, ``target``) ties the aliases together, and its ends need not be among the pages. By default
     it is :func:`declared_links` of the pages; add the crawler's HTTP redirects to those if you have them.
+    A URL is also an alias of its :func:`canonical_url`.
 
     A null URL, or one without ``://``, has an empty host and path and no aliases, and is allowed. A rule
     without a host or a known action is ignored, and one with a null path fits every path. Repeated rows
@@ -66,6 +70,18 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return listed.select("url", F.explode_outer("targets").alias("target")).dropna()
 
 
+def canonical_url(url: ColumnOrName) -> Column:
+    """One spelling for all URLs that name the same page.
+
+    The scheme is ``http``. User, port, the host's final dot, tracking parameters and fragment are left
+    out. The path is at least ``/``, with its escapes decoded and its dot segments resolved.
+    """
+    host = F.regexp_replace(host_of(url), _USER_OR_PORT, "")
+    parameters = F.split(F.substr(F.regexp_extract(or_empty(url), _HOST_PATH_QUERY, 3), F.lit(2)), "&")
+    query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.rlike(_IDLE_PARAMETER)), "&")
+    return F.concat_ws("?", F.concat(F.lit("http://"), host, _plain_path(path_of(url))), F.nullif(query, F.lit("")))
+
+
 def host_of(url: ColumnOrName) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
     return _ascii_lower(F.regexp_extract(or_empty(url), _HOST_PATH_QUERY, 1))
@@ -80,10 +96,15 @@ def path_of(url: ColumnOrName) -> Column:
 def _decide(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """The ``rule``, ``verdict`` and ``alias_rule`` of each URL (``key``) that a rule bears on."""
     links = materialize(links.select("url", "target").where((host_of("url") != "") & (host_of("target") != "")))
-    everything = urls.union(links.select(F.explode(F.array("url", "target")))).where(host_of("url") != "")
-    components = connected_components(links.select(_address("url").alias("left"), _address("target").alias("right")))
-    grouped = look_up(_with_best_rule(everything, rules), _address("url"), components.toDF("key", "component"))
-    grouped = materialize(grouped.withColumn("component", F.coalesce("component", _address("url"))))
+    url, address = F.col("url"), canonical_url("url")
+    # A rule can fit the canonical spelling alone only where that has another host or path.
+    respelled = F.when((host_of(address) != host_of(url)) | (path_of(address) != path_of(url)), address)
+    named = urls.union(links.select(F.explode(F.array("url", "target")))).where(host_of(url) != "")
+    everything = named.select(F.explode(F.array(url, respelled)).alias("url")).dropna()
+    components = connected_components(links.select(address.alias("left"), canonical_url("target").alias("right")))
+    nodes = _with_best_rule(everything, rules).withColumn("address", address)
+    grouped = look_up(nodes, F.col("address"), components.toDF("key", "component"))
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "address")).drop("address"))
 
     # "allow" sorts before "block", so the least of a set's rules is an allowing one if it has any.
     strongest = F.min(F.struct("action", "rule")).alias("inherited")
@@ -120,10 +141,17 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("url", "best.rule", "best.action")
 
 
-def _address(url: str) -> Column:
-    """What a URL names, whatever its scheme and fragment."""
-    path, query = path_of(url), F.regexp_extract(url, _HOST_PATH_QUERY, 3)
-    return F.concat(host_of(url), F.when(path == "", "/").otherwise(path), query)
+def _plain_path(path: Column) -> Column:
+    """Escapes of ``/?#%`` stay, as they differ from those characters. A path with a broken escape keeps all."""
+    guarded = F.replace(F.regexp_replace(path, "(?i)%(2f|3f|23|25)", "%25$1"), F.lit("+"), F.lit("%2B"))
+    decoded = F.coalesce(F.try_url_decode(guarded), path)
+    segments = F.split(F.regexp_replace(decoded, r"(^|/\.\.?)\z", "$1/"), "/")
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
 
 
 def _ascii_lower(text: ColumnOrName) -> Column:
