@@ -7,7 +7,8 @@ collisions have their distance computed (Huang and others, "Query-aware locality
 approximate nearest neighbor search", 2015).
 
 Vectors are dealt into shards by id and queries into blocks, so a dense cluster or a much copied vector
-overloads no task. Each task searches one shard for one block of queries.
+overloads no task. Each task searches one shard for one block of queries. A few *pilot* shards go first.
+What a query finds there limits its radius in all the others, which report only the vectors within it.
 """
 
 import math
@@ -16,9 +17,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.llm.groups import shuffle_tasks
 from roadtally.operators.joins import look_up
 from roadtally.storage import materialize, stores_result
 
@@ -71,24 +73,17 @@ def nearest_neighbours(
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy(F.col("length").alias("key")).agg(F.ceil(F.count("*") / size).alias(name))
 
-    shards, blocks = parts(vectors, settings.shard_vectors, "shard"), parts(queries, settings.block_queries, "block")
+    shards, blocks = parts(vectors, settings.shard_vectors, "shards"), parts(queries, settings.block_queries, "blocks")
     layout = materialize(shards.join(blocks, "key"))
+    vectors, queries = (look_up(rows, F.col("length"), layout, "inner") for rows in (vectors, queries))
 
-    def dealt(rows: DataFrame, one_of: str, each_of: str):
-        return (
-            look_up(rows, F.col("length"), layout, "inner")
-            .withColumn(one_of, F.pmod(F.xxhash64("vec_id"), one_of))
-            .withColumn(each_of, F.explode(F.sequence(F.lit(0), F.col(each_of) - 1)))
-            .groupBy("length", "shard", "block")
-        )
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(shard, block, k, settings)
-
-    tasks = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-    found = tasks.applyInArrow(search, "query_id long, vec_id long, distance double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    # With this many pilots, they report about as many vectors as all other shards together.
+    pilots = F.ceil(F.sqrt("shards"))
+    unlimited = queries.withColumn("limit", F.lit(math.inf))
+    first = materialize(_search_shards(vectors, unlimited, F.lit(0), pilots, k, settings))
+    limits = first.where(F.col("rank") == k).select(F.col("query_id").alias("key"), F.col("distance").alias("limit"))
+    limited = look_up(queries, F.col("vec_id"), limits).fillna(math.inf, "limit")
+    return _nearest(first.union(_search_shards(vectors, limited, pilots, F.col("shards"), k, settings)), k)
 
 
 class CollisionIndex:
@@ -102,16 +97,21 @@ class CollisionIndex:
         self._members = np.argsort(projected, axis=1)
         self._values = np.take_along_axis(projected, self._members, axis=1)
 
-    def verified_distances(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    def verified_distances(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, limits: np.ndarray | float = math.inf
+    ) -> np.ndarray:
         """For each query, its distance to the vectors that reached the threshold, and NaN for the others.
 
         A query is done once it has verified ``k`` vectors within its radius: any nearer vector has then
-        had its full chance to collide.
+        had its full chance to collide. It is also done once its radius has reached its limit.
         """
         centres = self._directions @ queries.T
         low = self._places(centres, "left")
         high = low.copy()
-        radii = self._first_radii(centres, low, k)
+        # No window is narrower than the rounding in the projections of a query's exact copies.
+        rounding = 1e-9 * np.abs(centres).max(axis=0) + np.finfo(float).tiny
+        limits = np.maximum(limits, rounding)
+        radii = np.clip(self._first_radii(low, k), rounding, limits)
         collisions = np.zeros((len(queries), len(self._ids)), np.int32)
         distances = np.full(collisions.shape, np.nan)
         active = np.arange(len(queries))
@@ -127,24 +127,22 @@ class CollisionIndex:
             exhausted = (wider[1] - wider[0]).min(axis=0) == len(self._ids)
             last = min(k, len(self._ids)) - 1
             kth = np.partition(distances[active], last, axis=1)[:, last]
-            done = exhausted | (kth <= radii[active]) | ~np.isfinite(radii[active])
+            done = exhausted | (kth <= radii[active]) | ~(radii[active] < limits[active])
             # Collisions grow no faster than the radius, so this step brings few more than k to the threshold.
             leading = -np.partition(-collisions[active], last, axis=1)[:, last]
             growth = np.clip(self._threshold / np.maximum(leading, 1), *RADIUS_GROWTH)
-            radii[active] = np.fmin(radii[active] * growth, kth)
+            radii[active] = np.minimum(radii[active] * growth, np.fmin(kth, limits[active]))
             active = active[~done]
         return distances
 
     def _places(self, values: np.ndarray, side: str) -> np.ndarray:
         return np.stack([np.searchsorted(array, own, side) for array, own in zip(self._values, values)])
 
-    def _first_radii(self, centres: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
+    def _first_radii(self, places: np.ndarray, k: int) -> np.ndarray:
         """Radii whose windows hold a few times ``k`` vectors, whatever the scale of the data."""
         below, above = (np.clip(places + step, 0, len(self._ids) - 1) for step in (-k, k))
         widths = np.take_along_axis(self._values, above, axis=1) - np.take_along_axis(self._values, below, axis=1)
-        # Wide enough, too, for the rounding in the projections of a query's exact copies.
-        rounding = 1e-9 * np.abs(centres).max(axis=0) + np.finfo(float).tiny
-        return np.maximum(np.median(widths, axis=0), rounding)
+        return np.median(widths, axis=0)
 
     def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each vector stands in these stretches, one of each array."""
@@ -160,6 +158,36 @@ def _usable(rows: DataFrame) -> DataFrame:
     return single.withColumn("length", F.size("embedding"))
 
 
+def _search_shards(
+    vectors: DataFrame, queries: DataFrame, start: Column, end: Column, k: int, settings: SearchSettings
+) -> DataFrame:
+    """Each query's ``k`` nearest within its ``limit``, of the shards from ``start`` to below ``end``."""
+    shard, block = (F.pmod(F.xxhash64("vec_id"), parts) for parts in ("shards", "blocks"))
+    members = vectors.where((start <= shard) & (shard < end)).select(
+        "vec_id", "embedding", "length", shard.alias("shard"), _each(F.lit(0), F.col("blocks")).alias("block")
+    )
+    asking = queries.where(start < end).select(
+        "vec_id", "embedding", "length", "limit", _each(start, end).alias("shard"), block.alias("block")
+    )
+
+    def search(own_vectors: pa.Table, own_queries: pa.Table) -> pa.Table:
+        return _search(own_vectors, own_queries, k, settings)
+
+    # With their number stated, the tasks aren't merged for having few bytes to read.
+    task = "length", "shard", "block"
+    members, asking = (rows.repartition(shuffle_tasks(rows), *task).groupBy(*task) for rows in (members, asking))
+    return _nearest(members.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, distance double"), k)
+
+
+def _each(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(start, end - 1))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+
+
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(rows.num_rows, -1)
@@ -171,9 +199,11 @@ def _search(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings)
         ids, vectors = _as_arrays(shard.sort_by("vec_id"))
         index = CollisionIndex(ids, vectors, settings)
         for start in range(0, block.num_rows, QUERIES_PER_STEP):
-            query_ids, queries = _as_arrays(block.slice(start, QUERIES_PER_STEP))
-            for query_id, distances in zip(query_ids, index.verified_distances(query_ids, queries, k)):
-                verified = np.flatnonzero(~np.isnan(distances))
+            step = block.slice(start, QUERIES_PER_STEP)
+            (query_ids, queries), limits = _as_arrays(step), step["limit"].to_numpy()
+            results = index.verified_distances(query_ids, queries, k, limits)
+            for query_id, limit, distances in zip(query_ids, limits, results):
+                verified = np.flatnonzero(distances <= limit)
                 nearest = verified[np.argsort(distances[verified], kind="stable")[:k]]
                 found.append((np.full(len(nearest), query_id), ids[nearest], distances[nearest]))
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "distance"])

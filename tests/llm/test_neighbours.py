@@ -41,6 +41,24 @@ def test_the_index_verifies_few_vectors_and_finds_the_nearest(scale):
     assert np.isfinite(found).mean() < 0.1
 
 
+def test_a_limit_spares_the_verification_of_far_vectors():
+    vectors = np.random.default_rng(3).standard_normal((4000, 16))
+    ids = np.arange(len(vectors))
+    index, queries = CollisionIndex(ids, vectors, SearchSettings()), vectors[:40] + 0.1
+    free, limited = (np.isfinite(index.verified_distances(-1 - ids[:40], queries, 10, to)) for to in (math.inf, 1.0))
+    assert limited.diagonal().all() and 10 * limited.sum() < free.sum()
+
+
+def test_recall_holds_over_many_shards(spark, either_join):
+    points = np.random.default_rng(4).standard_normal((3000, 12)).astype(np.float32)
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    settings = SearchSettings(shard_vectors=100, block_queries=25)
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 50"), settings=settings).collect()
+    nearest = np.linalg.norm(points[:50, None] - points, axis=2).argsort(axis=1)[:, 1:11]
+    assert len(found) == nearest.size
+    assert sum(row.vec_id in nearest[row.query_id] for row in found) >= 0.95 * nearest.size
+
+
 def test_copies_tie_by_id_across_shards_and_blocks(spark):
     vectors = spark.createDataFrame([(n, [1.0, float(n % 3)]) for n in range(90)], SCHEMA)
     found = nearest_neighbours(
