@@ -95,7 +95,9 @@ def find_boilerplate(docs: DataFrame, host: str = "source", limits: QualityLimit
     Documents with the same text count as one, so that a text doesn't become boilerplate by being
     copied. Documents without a host form one host.
     """
-    numbered = docs.select(_key(host).alias("document"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Selected beside the lines, the key would hash the whole text again for each of them.
+    keyed = docs.select(_key(host).alias("document"), "text")
+    numbered = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     normalised = numbered.withColumn("line", words(F.regexp_replace(F.lower("line"), "[0-9]+", "0")))
     lines = materialize(
         normalised.select("document", "line_no", F.xxhash64("line").alias("line_hash"), F.size("line").alias("words"))

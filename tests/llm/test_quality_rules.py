@@ -1,5 +1,6 @@
 """The text statistics against plain Python, and the removal of boilerplate on built hosts."""
 
+import time
 from collections import Counter
 
 from roadtally.llm.quality_rules import QualityLimits, apply_quality_rules
@@ -37,6 +38,12 @@ def test_statistics_of_ordinary_and_odd_rows(spark):
     assert "Python" not in plain.plan_of(judged)
 
 
+def test_a_text_of_very_many_lines_takes_no_quadratic_time(spark):
+    docs, started = frame(spark, [document(1, "a short line\n" * 500_000)]), time.monotonic()
+    assert records(apply_quality_rules(docs).select("n_dup_lines")) == [{"n_dup_lines": 499_999}]
+    assert time.monotonic() - started < 120
+
+
 def test_lines_above_the_limits_go_and_depleted_documents_with_them(spark, either_join):
     menu = prose("menu", 40)
     rows = [document(n, f"{prose(n, 60)}\n\n  PAGE {n}\tof 99 \n{menu}", None) for n in range(3)]
