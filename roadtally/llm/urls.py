@@ -10,7 +10,7 @@ The decisions are made on URLs alone, and joined to the pages at the end.
 import re
 from collections.abc import Iterator
 from html import unescape
-from urllib.parse import urljoin
+from urllib.parse import quote, unquote, urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,8 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _USER_OR_PORT = r"(?s)^.*@|\.?(:[0-9]*)?\z"
+_RESERVED_ESCAPE = re.compile("%(2f|3f|23|25)", re.I)
+_STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
 # Query parameters that only say where a visitor came from, and empty ones.
 _IDLE_PARAMETER = r"^((utm_\w+|gclid|fbclid)=|\z)"
 # Comments and scripts are matched too, so that the tags inside them are passed over.
@@ -76,10 +78,15 @@ def canonical_url(url: ColumnOrName) -> Column:
     The scheme is ``http``. User, port, the host's final dot, tracking parameters and fragment are left
     out. The path is at least ``/``, with its escapes decoded and its dot segments resolved.
     """
-    host = F.regexp_replace(host_of(url), _USER_OR_PORT, "")
+
+    @F.arrow_udf("string")
+    def plain_paths(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_plain_path, paths.to_pylist()), pa.string())
+
+    host, path = F.regexp_replace(host_of(url), _USER_OR_PORT, ""), plain_paths(F.make_valid_utf8(path_of(url)))
     parameters = F.split(F.substr(F.regexp_extract(or_empty(url), _HOST_PATH_QUERY, 3), F.lit(2)), "&")
     query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.rlike(_IDLE_PARAMETER)), "&")
-    return F.concat_ws("?", F.concat(F.lit("http://"), host, _plain_path(path_of(url))), F.nullif(query, F.lit("")))
+    return F.concat_ws("?", F.concat(F.lit("http://"), host, path), F.nullif(query, F.lit("")))
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -141,17 +148,19 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("url", "best.rule", "best.action")
 
 
-def _plain_path(path: Column) -> Column:
-    """Escapes of ``/?#%`` stay, as they differ from those characters. A path with a broken escape keeps all."""
-    guarded = F.replace(F.regexp_replace(path, "(?i)%(2f|3f|23|25)", "%25$1"), F.lit("+"), F.lit("%2B"))
-    decoded = F.coalesce(F.try_url_decode(guarded), path)
-    segments = F.split(F.regexp_replace(decoded, r"(^|/\.\.?)\z", "$1/"), "/")
-
-    def follow(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
-
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+def _plain_path(path: str) -> str:
+    """Escapes of ``/?#%`` stay, as they differ from those characters, and so do bytes that aren't UTF-8."""
+    decoded = unquote(_RESERVED_ESCAPE.sub(r"%25\1", path), errors="surrogateescape")
+    segments = _STRAY_BYTE.sub(lambda byte: quote(byte[0], errors="surrogateescape"), decoded).split("/")
+    kept = []
+    for segment in segments[1:]:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    if segments[-1] in (".", ".."):
+        kept.append("")
+    return "/" + "/".join(kept)
 
 
 def _ascii_lower(text: ColumnOrName) -> Column:
