@@ -13,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,16 +44,24 @@ LAST_LEVEL = 20 * LEVELS_PER_DECADE
 Stratum = tuple[str, int]
 
 _TESTED = pa.schema([("encoding", pa.string()), ("band", pa.int32()), ("level", pa.int32()), ("token", pa.binary())])
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value_start", pa.int64())])
 _SCANNED = pa.struct([("secrets", pa.list_(_SPAN)), ("redacted_text", pa.string())])
 
 
+class _Secret(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
+
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Add each document's ``secrets`` and its ``redacted_text``.
 
     A secret has a ``kind`` (``assign``, ``access``, ``hex`` or ``random``), and a ``start`` and an
-    exclusive ``end`` in code points. For an assignment they cover the value. Secrets are ordered by
-    start and then by kind as listed. Those of different kinds can overlap, and are redacted as one.
+    exclusive ``end`` in code points. It is redacted from its ``value_start``, which is its start except
+    in an assignment, whose name stays readable. Secrets are ordered by start and then by kind as listed.
+    Those of different kinds can overlap, and are redacted as one.
 
     A null or empty text has none and stays as it is. Repeated rows get the same result each.
     """
@@ -64,14 +73,14 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
         for kind, (pattern, min_length) in KNOWN_FORMS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[match.lastindex]) >= min_length:
-                    found[row].append((kind, *match.span(match.lastindex)))
+                    found[row].append(_Secret(kind, *match.span(), match.start(match.lastindex)))
         for row, match, stratum, level in _tested_tokens(texts):
             if level < bars.get(stratum, math.inf):
-                found[row].append((RANDOM_KIND, *match.span()))
+                found[row].append(_Secret(RANDOM_KIND, *match.span(), match.start()))
         results = [([], None)] * len(texts)
-        for row, spans in found.items():
-            spans.sort(key=lambda span: span[1])
-            results[row] = spans, _redact(texts[row].as_py(), spans)
+        for row, secrets in found.items():
+            secrets.sort(key=lambda secret: secret.start)
+            results[row] = secrets, _redact(texts[row].as_py(), secrets)
         return pa.array(results, _SCANNED)
 
     # Only the texts that changed come back from Python.
@@ -128,9 +137,9 @@ def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match, Stratum, in
             yield row, match, (encoding.name, band), min(int(decades * LEVELS_PER_DECADE), LAST_LEVEL)
 
 
-def _redact(text: str, spans: list[tuple[str, int, int]]) -> str:
+def _redact(text: str, secrets: list[_Secret]) -> str:
     parts, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
         if start >= done:
             parts += text[done:start], REDACTION
         done = max(done, end)

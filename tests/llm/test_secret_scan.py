@@ -24,7 +24,7 @@ ORDERLY = [
 
 def known_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
@@ -53,6 +53,16 @@ def test_random_tokens_are_redacted_and_orderly_ones_stay(spark):
     assert texts[len(keys) :] == [f"é ({token})." for token in ORDERLY]
 
 
+def test_an_assignment_is_reported_whole_but_keeps_its_name(spark):
+    [row] = records(scan_secrets(frame(spark, [document(1, f"🚗 Secret: '{'a' * 24}' passwd=made-up")])))
+    assert [tuple(secret.values()) for secret in row["secrets"]] == [
+        ("assign", 2, 35, 11),
+        ("hex", 11, 35, 11),
+        ("assign", 37, 51, 44),
+    ]
+    assert row["redacted_text"] == "🚗 Secret: '[REDACTED]' passwd=[REDACTED]"
+
+
 def test_odd_rows(spark):
     rows = [document(1, f'a token = "x{"0f" * 15}.y" b'), document(2, "z" * 200_000), *odd_documents()]
     result = records(scan_secrets(with_clashes(frame(spark, rows), "Secrets", "redacted_text")))
