@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -24,6 +26,11 @@ def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return places[inside][table[places[inside]] == values[inside]]
 
 
+def is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, but through a hash table instead of a sort of both arrays."""
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

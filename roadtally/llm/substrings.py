@@ -16,7 +16,7 @@ document costs its shard one entry per bucket. The texts are shuffled once, and
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +27,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from roadtally.llm.arrays import find_sorted, ranges, run_starts, runs, scramble, sorted_distinct
+from roadtally.llm.arrays import find_sorted, is_among, ranges, run_starts, scramble, sorted_distinct
 from roadtally.llm.groups import grouped_evenly, shuffle_tasks
+from roadtally.llm.packets import Load, PacketFormat, receiver_of
 from roadtally.llm.text import document_key, using, utf8
 from roadtally.operators.joins import look_up
 from roadtally.storage import materialize
@@ -42,10 +44,15 @@ _LOW_BITS = np.uint64(0xFFFFFFFF)
 
 _DOCUMENT = [("doc_id", pa.int64()), ("text_hash", pa.int64())]
 _TEXTS = pa.schema([("bucket", pa.int32()), *_DOCUMENT, ("text", pa.binary())])
-_PACKETS = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("arrays", pa.list_(pa.binary()))])
 _SPAN = pa.struct([(name, pa.int32()) for name in ("start", "words", "start_byte", "end_byte")])
 _REPEATS = pa.schema([*_DOCUMENT, ("repeats", pa.list_(_SPAN))])
 
+# From buckets to shards and back, twice.
+_PROBES = PacketFormat(blocks=np.uint32, probes=np.uint32, again=np.uint32)
+_HITS = PacketFormat(hits=np.uint32)
+_PASSAGES = PacketFormat(hashes=np.uint32, digests=np.uint64, ids=np.int64, starts=np.uint32, known=np.uint32)
+_LATER = PacketFormat(starts=np.uint32)
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Remove each word within a run of ``min_words`` words that also starts earlier in the input.
@@ -85,15 +92,15 @@ def find_repeats(docs: DataFrame, min_words: int = 20, bucket_bytes: int = BUCKE
         # Each use of the texts needs columns of its own, or joining them with their descendants would be ambiguous.
         return grouped_evenly(rows.toDF(*rows.columns), part, search.parts)
 
-    def answer(replies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], result: pa.Schema) -> DataFrame:
-        both = by("bucket", dealt).cogroup(by("bucket", replies))
-        return both.applyInArrow(lambda rows, packets: step(rows, packets), from_arrow_schema(result))
+    def answer(replies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], result: StructType) -> DataFrame:
+        both = by("bucket", dealt).cogroup(by("receiver", replies))
+        return both.applyInArrow(lambda rows, packets: step(rows, packets), result)
 
-    probes = by("bucket", dealt).applyInArrow(lambda rows: search.send_probes(rows), from_arrow_schema(_PACKETS))
-    hits = by("shard", probes).applyInArrow(_match_probes, probes.schema)
-    passages = answer(hits, search.extend, _PACKETS)
-    later = by("shard", passages).applyInArrow(_later_passages, passages.schema)
-    repeats = answer(later, search.chain, _REPEATS)
+    probes = by("bucket", dealt).applyInArrow(lambda rows: search.send_probes(rows), _PROBES.schema)
+    hits = by("receiver", probes).applyInArrow(_match_probes, _HITS.schema)
+    passages = answer(hits, search.extend, _PASSAGES.schema)
+    later = by("receiver", passages).applyInArrow(_later_passages, _LATER.schema)
+    repeats = answer(later, search.chain, from_arrow_schema(_REPEATS))
     return repeats.select(F.struct("doc_id", "text_hash").alias("key"), "repeats")
 
 
@@ -160,38 +167,35 @@ class _Search:
         anchors = self._addresses(bucket.word_hashes()[0], self.block_words)
         probes = np.sort(anchors[bucket.starts(self.block_words)])
         new = run_starts(probes)
-        blocks = _by_shard(sorted_distinct(anchors[bucket.starts(self.block_words, step=self.block_words)]))
-        again = _by_shard(sorted_distinct(probes[~new]))
-        return _packets(
-            (bucket.number, shard, [blocks.get(shard, hashes[:0]), hashes, again.get(shard, hashes[:0])])
-            for shard, hashes in _by_shard(probes[new]).items()
+        blocks = sorted_distinct(anchors[bucket.starts(self.block_words, step=self.block_words)])
+        again = sorted_distinct(probes[~new])
+        return _PROBES.pack(
+            bucket.number, blocks=_to_shards(blocks), probes=_to_shards(probes[new]), again=_to_shards(again)
         )
 
     def extend(self, rows: pa.Table, hits: pa.Table) -> pa.Table:
         """To each shard: the bucket's earliest of each anchored passage, and a share of its later ones' starts."""
         if not hits.num_rows:
-            return _packets([])
+            return _PASSAGES.nothing()
         bucket = _Bucket(rows)
         hashes, second_hashes = bucket.word_hashes()
         starts = self._anchored(bucket, hashes, hits)
         addresses = self._addresses(hashes, self.min_words)[starts]
         digests = _rolling(second_hashes, self.min_words)[starts]
         order = np.lexsort((digests, addresses))
-        starts, addresses, digests = starts[order].astype(np.uint32), addresses[order], digests[order]
-        earliest = run_starts(addresses, digests)
-
-        def arrays(part: slice) -> list[np.ndarray]:
-            chosen = part.start + np.flatnonzero(earliest[part])
-            chosen = chosen[np.argsort(starts[chosen])]
-            ids = bucket.ids[bucket.documents_of(starts[chosen])]
-            return [addresses[chosen].astype(np.uint32), digests[chosen], ids, starts[chosen]]
-
+        earliest = np.empty(len(order), bool)
+        earliest[order] = run_starts(addresses[order], digests[order])
         # The later ones are known to be repeats and only pass through. They are shared out evenly,
         # or those of a very common passage would all go to its shard.
-        shards, later = list(runs(addresses >> np.uint64(32))), starts[~earliest]
-        return _packets(
-            (bucket.number, shard, [*arrays(part), later[place :: len(shards)]])
-            for place, (shard, part) in enumerate(shards)
+        shards, low_bits = _to_shards(addresses[earliest])
+        carriers = np.resize(sorted_distinct(shards), np.count_nonzero(~earliest))
+        return _PASSAGES.pack(
+            bucket.number,
+            hashes=(shards, low_bits),
+            digests=(shards, digests[earliest]),
+            ids=(shards, bucket.ids[bucket.documents_of(starts[earliest])]),
+            starts=(shards, starts[earliest]),
+            known=(carriers, starts[~earliest]),
         )
 
     def chain(self, rows: pa.Table, later: pa.Table) -> pa.Table:
@@ -199,7 +203,7 @@ class _Search:
         if not later.num_rows:
             return _REPEATS.empty_table()
         bucket = _Bucket(rows)
-        starts = np.sort(np.concatenate(_unpack(later, 0, np.uint32))).astype(np.int64)
+        starts = np.sort(_LATER.values(later, "starts")).astype(np.int64)
         documents = bucket.documents_of(starts)
         opens = run_starts(documents) | (np.diff(starts, prepend=0) > self.min_words)
         documents, first, last = documents[opens], starts[opens], starts[np.roll(opens, -1)] + self.min_words - 1
@@ -218,10 +222,8 @@ class _Search:
 
     def _anchored(self, bucket: _Bucket, hashes: np.ndarray, hits: pa.Table) -> np.ndarray:
         """The starts of the passages in which a hit could be the first whole block of the original."""
-        replies = zip(hits["shard"].to_pylist(), _unpack(hits, 0, np.uint32))
-        found = [np.uint64(shard << 32) | low for shard, low in replies]
-        anchors = pa.array(self._addresses(hashes, self.block_words))
-        is_hit = pc.is_in(anchors, pa.array(np.concatenate(found))).to_numpy(zero_copy_only=False)
+        found = _HITS.senders(hits, "hits").astype(np.uint64) << np.uint64(32) | _HITS.values(hits, "hits")
+        is_hit = is_among(self._addresses(hashes, self.block_words), found)
         anchored = is_hit.copy()
         for left in range(1, self.block_words):
             anchored[:-left] |= is_hit[left:]
@@ -236,29 +238,24 @@ class _Search:
 
 def _match_probes(packets: pa.Table) -> pa.Table:
     """To each bucket: its probes that are an indexed block and stand in the corpus more than once."""
-    index = sorted_distinct(np.concatenate(_unpack(packets, 0, np.uint32)))
-    probed = [find_sorted(index, probes) for probes in _unpack(packets, 1, np.uint32)]
-    again = [find_sorted(index, probes) for probes in _unpack(packets, 2, np.uint32)]
+    index = sorted_distinct(_PROBES.values(packets, "blocks"))
+    probes = _PROBES.values(packets, "probes")
+    places = find_sorted(index, np.sort(np.append(probes, _PROBES.values(packets, "again"))))
     # A block is always probed once, by the window in its own place.
-    repeated = np.bincount(np.concatenate(probed + again), minlength=len(index)) > 1
-    replies = zip(packets["bucket"].to_pylist(), (index[places[repeated[places]]] for places in probed))
-    return _packets((bucket, packets["shard"][0].as_py(), [hits]) for bucket, hits in replies if len(hits))
+    is_hit = is_among(probes, index[places[~run_starts(places)]])
+    return _HITS.pack(receiver_of(packets), hits=(_PROBES.senders(packets, "probes")[is_hit], probes[is_hit]))
 
 
 def _later_passages(packets: pa.Table) -> pa.Table:
     """To each bucket: the starts of its passages that are not the earliest of their kind."""
-    packets = packets.sort_by("bucket")
-    low, digests, ids = (
-        np.concatenate(_unpack(packets, place, kind)) for place, kind in enumerate((np.uint32, np.uint64, np.int64))
-    )
-    order = np.lexsort((ids, low, digests))
+    packets = packets.sort_by("sender")
+    hashes, digests, ids = (_PASSAGES.values(packets, name) for name in ("hashes", "digests", "ids"))
+    order = np.lexsort((ids, hashes, digests))
     is_later = np.empty(len(order), bool)
-    is_later[order] = ~run_starts(low[order], digests[order])
-    starts, known = _unpack(packets, 3, np.uint32), _unpack(packets, 4, np.uint32)
-    verdicts = np.split(is_later, np.cumsum([len(own) for own in starts]))
-    later = (np.append(own[verdict], more) for own, verdict, more in zip(starts, verdicts, known))
-    replies = zip(packets["bucket"].to_pylist(), later)
-    return _packets((bucket, packets["shard"][0].as_py(), [found]) for bucket, found in replies if len(found))
+    is_later[order] = ~run_starts(hashes[order], digests[order])
+    buckets = np.append(_PASSAGES.senders(packets, "starts")[is_later], _PASSAGES.senders(packets, "known"))
+    starts = np.append(_PASSAGES.values(packets, "starts")[is_later], _PASSAGES.values(packets, "known"))
+    return _LATER.pack(receiver_of(packets), starts=(buckets, starts))
 
 
 def _scatter(key: tuple[int | None, int]) -> int:
@@ -274,21 +271,8 @@ def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
     return windows
 
 
-def _by_shard(addresses: np.ndarray) -> dict[int, np.ndarray]:
-    return {shard: addresses[part].astype(np.uint32) for shard, part in runs(addresses >> np.uint64(32))}
-
-
-def _packets(packets: Iterable[tuple[int, int, list[np.ndarray]]]) -> pa.Table:
-    rows = [
-        {"bucket": bucket, "shard": shard, "arrays": [array.tobytes() for array in arrays]}
-        for bucket, shard, arrays in packets
-    ]
-    return pa.Table.from_pylist(rows, _PACKETS)
-
-
-def _unpack(packets: pa.Table, place: int, kind: type) -> list[np.ndarray]:
-    """The array at ``place`` of every packet."""
-    return [np.frombuffer(array.as_buffer(), kind) for array in pc.list_element(packets["arrays"], place)]
+def _to_shards(addresses: np.ndarray) -> Load:
+    return addresses >> np.uint64(32), addresses.astype(np.uint32)
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
