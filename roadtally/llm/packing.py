@@ -8,7 +8,7 @@ first sequence with room is found in a tournament tree (Johnson, "Fast algorithm
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtally.llm.groups import grouped_evenly
-from roadtally.llm.text import utf8
-from roadtally.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from roadtally.llm.text import or_empty
+from roadtally.llm.tokens import ID_BYTES, Encoder, pack_ids, text_encoder
 
 GROUP_BYTES = 8 << 20
 ROWS_PER_BATCH = 1024
@@ -62,8 +62,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 1
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    total_bytes = docs.agg(F.sum(F.octet_length(or_empty("text")) + 64)).first()[0] or 1
     groups = math.ceil(total_bytes / group_bytes)
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": Path(tokenizer_path).read_text("utf-8")})
 
@@ -102,7 +102,7 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[int]:
 
 def _cut(
     batches: Iterator[pa.RecordBatch],
-    encode: Callable[[bytes], bytes],
+    encode: Encoder,
     ending: bytes,
     capacity: int,
     groups: int,
@@ -111,8 +111,8 @@ def _cut(
     """Each piece draws its own group, so neither a huge document nor a much repeated row overfills one."""
     partition, seen = TaskContext.get().partitionId(), Counter()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py()) + ending
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+            ids = text_ids + ending
             tokens = len(ids) // ID_BYTES
             # Counting equal rows, not all rows, gives the same ids in whatever order a rerun reads them.
             document = doc_id, xxhash.xxh3_64_intdigest(ids)

@@ -2,70 +2,93 @@
 
 Running a tokenizer costs far more than looking a word up, and most words of a corpus have been seen
 before. Where a tokenizer ignores white space, each distinct word is therefore encoded only once.
+Arrow splits the texts, looks the words up and joins their ids; only new words reach Python.
 """
 
 import re
+import string
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from roadtally.llm.arrays import runs
+
 ID_BYTES = 4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
+TEXT_BYTES_PER_STEP = 8 << 20
+
+Encoder = Callable[[pa.Array], Iterator[bytes]]
 
 # The letters of Latin-1, which Unicode normalisation never joins to their neighbours.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
-_TRIAL_TEXT = "  The Café's 12 naïve\tstraße-signs,  unmistakably\n\nÉCLAIRÉS!? 東京 (é.g.) end. "
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f"{_LETTER}+")
+_TRIAL_TEXTS = [
+    "  The Café's 12 naïve\tstraße-signs,  unmistakably\n\nÉCLAIRÉS!? 東京 (é.g.) end. ",
+    *(f"word{mark} word{mark}s word{mark}{mark}" for mark in string.punctuation),
+]
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its packed ids, without added special tokens.
+def text_encoder(tokenizer_json: str) -> Encoder:
+    """A function from an array of non-null strings to the packed ids of each, without added special tokens.
 
-    It goes word by word if that gives the tokenizer's own ids on a trial text. A tokenizer that makes
+    It goes word by word if that gives the tokenizer's own ids on some trial texts. A tokenizer that makes
     tokens of white space fails the trial and is given whole texts.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known = _WordIds(tokenizer)
-    trial = _TRIAL_TEXT.encode()
-    return known.encode_by_word if known.encode_by_word(trial) == known.encode_whole(trial) else known.encode_whole
+    encoder, trial = _WordEncoder(Tokenizer.from_str(tokenizer_json)), pa.array(_TRIAL_TEXTS)
+    return encoder.by_word if list(encoder.by_word(trial)) == list(encoder.whole(trial)) else encoder.whole
 
 
-class _WordIds(dict):
-    """The packed ids of the words seen so far. It starts afresh when it is full."""
+class _WordEncoder:
+    """Remembers the ids of the words seen so far. When full it keeps the older half, which has the common ones."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._split_word = tokenizer.model.tokenize
-        letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(256))))
+        letters = re.findall(_LETTER, "".join(map(chr, range(256))))
         self._model_letters = {ord(letter): self._as_model_input(letter) for letter in letters}
-
-    def encode_whole(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if plain is None:
-            ids = self.encode_whole(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            # Plain letters are prepared one by one, which spares the tokenizer its costliest steps.
-            ids = pack_ids([token.id for token in self._split_word(plain[1].translate(self._model_letters))])
-        self[word] = ids
-        return ids
+        # Punctuation is set apart from the word before it, unless that could break up a special token.
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = "".join(f"\\{mark}" for mark in string.punctuation if mark not in special)
+        self._word_end = f"({_LETTER})([{marks}\\t])"
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def whole(self, texts: pa.Array) -> Iterator[bytes]:
+        return (self._encode_text(text.as_py()) for text in texts)
+
+    def by_word(self, texts: pa.Array) -> Iterator[bytes]:
+        for _, step in runs(np.cumsum(pc.binary_length(texts).to_numpy()) // TEXT_BYTES_PER_STEP):
+            spaced = pc.replace_substring_regex(texts[step], self._word_end, r"\1 \2")
+            words = pc.ascii_split_whitespace(spaced.cast(pa.string()))
+            ids = pa.ListArray.from_arrays(words.offsets, self._look_up(words.values))
+            yield from pc.binary_join(ids, b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known = len(self._words) if len(self._words) <= CACHED_WORDS else CACHED_WORDS // 2
+        # The dictionary lists words as they first come, so the new ones follow the known.
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words[:known], words]))
+        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        new_ids = pa.array([self._encode_word(word) for word in new_words], pa.binary())
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new_ids])
+        return self._ids.take(coded.indices[known:])
+
+    def _encode_word(self, word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._encode_text(word)
+        # Plain letters are prepared one by one, which spares the tokenizer its costliest steps.
+        return pack_ids([token.id for token in self._split_word(word.translate(self._model_letters))])
+
+    def _encode_text(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _as_model_input(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

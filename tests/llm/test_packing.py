@@ -2,11 +2,13 @@
 
 import os
 import random
+import string
 import struct
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -30,15 +32,19 @@ def ids_of():
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name):
+def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
+    monkeypatch.setattr("roadtally.llm.tokens.CACHED_WORDS", 100)
+    monkeypatch.setattr("roadtally.llm.tokens.TEXT_BYTES_PER_STEP", 50)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encode = text_encoder(Path(tokenizer_path(name)).read_text("utf-8"))
     parts = [*"aZéÉßÿ×.,!' \n\xa0́Σİ7", "'s", "'ll", "the", "<|endoftext|>", "</w>"]
+    any_part = st.sampled_from(parts) | st.sampled_from(string.punctuation) | st.text(max_size=2)
 
     @settings(max_examples=400, deadline=None, database=None)
-    @given(st.lists(st.sampled_from(parts) | st.text(max_size=2), max_size=20).map("".join))
-    def check(text):
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    @given(st.lists(st.lists(any_part, max_size=20).map("".join), max_size=5))
+    def check(texts):
+        expected = [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert list(encode(pa.array(texts, pa.string()))) == expected
 
     check()
 
