@@ -19,10 +19,13 @@ from roadtally.llm.arrays import runs
 
 ID_BYTES = 4
 CACHED_WORDS = 800_000
-TEXT_BYTES_PER_STEP = 8 << 20
+WORDS_PER_CHUNK = 50_000
+TEXT_BYTES_PER_STEP = 2 << 20
 
 Encoder = Callable[[pa.Array], Iterator[bytes]]
 
+_ENCODED_WORDS = pa.schema([("word", pa.string()), ("ids", pa.binary())])
+
 # The letters of Latin-1, which Unicode normalisation never joins to their neighbours.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _PLAIN_WORD = re.compile(f"{_LETTER}+")
@@ -60,26 +63,36 @@ class _WordEncoder:
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         marks = "".join(f"\\{mark}" for mark in string.punctuation if mark not in special)
         self._word_end = f"({_LETTER})([{marks}\\t])"
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._cache = _ENCODED_WORDS.empty_table()
 
     def whole(self, texts: pa.Array) -> Iterator[bytes]:
         return (self._encode_text(text.as_py()) for text in texts)
 
     def by_word(self, texts: pa.Array) -> Iterator[bytes]:
         for _, step in runs(np.cumsum(pc.binary_length(texts).to_numpy()) // TEXT_BYTES_PER_STEP):
-            spaced = pc.replace_substring_regex(texts[step], self._word_end, r"\1 \2")
-            words = pc.ascii_split_whitespace(spaced.cast(pa.string()))
-            ids = pa.ListArray.from_arrays(words.offsets, self._look_up(words.values))
-            yield from pc.binary_join(ids, b"").to_pylist()
+            encoded = self._encode_step(texts[step])
+            # Arrow's allocator would keep the freed pages for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+            yield from encoded
+
+    def _encode_step(self, texts: pa.Array) -> list[bytes]:
+        spaced = pc.replace_substring_regex(texts, self._word_end, r"\1 \2")
+        words = pc.ascii_split_whitespace(spaced.cast(pa.string()))
+        coded = pc.dictionary_encode(words.values)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words) if len(self._words) <= CACHED_WORDS else CACHED_WORDS // 2
-        # The dictionary lists words as they first come, so the new ones follow the known.
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words[:known], words]))
-        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        new_ids = pa.array([self._encode_word(word) for word in new_words], pa.binary())
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new_ids])
-        return self._ids.take(coded.indices[known:])
+        """The ids of distinct words. The cache is only read through: it is neither copied nor put in a hash table."""
+        cache = self._cache if len(self._cache) <= CACHED_WORDS else self._cache[: CACHED_WORDS // 2]
+        known = cache.filter(pc.is_in(cache["word"], words))
+        new_words = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new_ids = [self._encode_word(word) for word in new_words.to_numpy(zero_copy_only=False)]
+        new = pa.table([new_words, new_ids], schema=_ENCODED_WORDS)
+        settled = len(cache) - len(cache) % WORDS_PER_CHUNK
+        self._cache = pa.concat_tables([cache[:settled], pa.concat_tables([cache[settled:], new]).combine_chunks()])
+        found = pa.concat_tables([known, new])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
 
     def _encode_word(self, word: str) -> bytes:
         if not _PLAIN_WORD.fullmatch(word):

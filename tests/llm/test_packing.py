@@ -6,6 +6,7 @@ import string
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import islice, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,6 +50,24 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     check()
 
 
+def test_a_short_text_takes_little_memory_however_many_words_are_remembered(ids_of):
+    encode = text_encoder(Path(tokenizer_path()).read_text("utf-8"))
+    words = list(map("".join, islice(product(string.ascii_lowercase, repeat=4), 210_000)))
+    list(encode(pa.array([" ".join(words)])))
+    text = " ".join([*words[::5000], "unheard"])
+    usual_pool = pa.default_memory_pool()
+    watched_pool = pa.proxy_memory_pool(usual_pool)
+    pa.set_memory_pool(watched_pool)
+    try:
+        encoded = list(encode(pa.array([text])))
+    finally:
+        # No buffer may outlive its pool.
+        del encode
+        pa.set_memory_pool(usual_pool)
+    assert encoded == [pack_ids(ids_of(text)[:-1])]
+    assert watched_pool.max_memory() < 1 << 20
+
+
 def test_the_tree_finds_the_first_bin_with_room():
     sizes = random.Random(1).choices(range(1, 101), k=512)
     room, expected = [100] * len(sizes), []
