@@ -1,15 +1,30 @@
 """Turn a table of wanted ranges into a filter that a Parquet scan can skip files and pages by.
 
 A range that is only a join condition never reaches the scan, so every row is read to find a few.
+Spark also tests the filter on each row that it reads. The ranges are therefore nested by halves, so that
+a row is compared with a few of them and not with all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 MAX_RANGES = 256
+# Halving so few ranges would take more comparisons than it saves.
+UNNESTED_RANGES = 4
+
+
+class _Range(NamedTuple):
+    """A ``condition`` in SQL that only values from ``low`` to ``high`` can meet. An end of None is open."""
+
+    low: str | int | None
+    high: str | int | None
+    condition: str
 
 
 def scan_bounds(
@@ -36,13 +51,37 @@ def scan_bounds(
     groups = [*keys] if stretch is None else [*keys, stretch]
     while len(found := ranges.groupBy(*groups).agg(*merged).take(MAX_RANGES + 1)) > MAX_RANGES:
         groups.pop()
+    return F.expr(_condition(found, keys[: len(groups)], column, as_literal.format))
+
+
+def _condition(rows: list[Row], keys: Sequence[str], column: str, literal: Callable[[int], str]) -> str:
+    """Search for each of the ``keys`` in turn, and then among that key's ranges of ``column``."""
+    if not keys:
+        ends = [(row.asDict().get(">="), row.asDict().get("<=")) for row in rows]
+        ends.sort(key=lambda pair: (pair[0] is not None, pair[0]))
+        return _any_of([_Range(*pair, _between(column, *pair, literal)) for pair in ends], column, literal)
+    key, *later_keys = keys
+    ranges = []
+    for value, its_rows in groupby(sorted(rows, key=itemgetter(key)), itemgetter(key)):
+        rest = _condition(list(its_rows), later_keys, column, literal)
+        ranges.append(_Range(value, value, f"{key} = {_key_literal(value)} AND ({rest})"))
+    return _any_of(ranges, key, _key_literal)
+
+
+def _any_of(ranges: list[_Range], column: str, literal: Callable[..., str]) -> str:
+    """Whether a row meets the condition of one of the ``ranges``, which are sorted by their low end."""
+    if len(ranges) <= UNNESTED_RANGES:
+        return " OR ".join(each.condition for each in ranges) or "false"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    highs = [each.high for each in lower]
+    in_lower = _between(column, None, None if None in highs else max(highs), literal)
+    in_upper = _between(column, upper[0].low, None, literal)
+    return f"{in_lower} AND ({_any_of(lower, column, literal)}) OR {in_upper} AND ({_any_of(upper, column, literal)})"
 
-    def condition(row: Row) -> str:
-        same_keys = (f"{key} = {_key_literal(row[key])}" for key in keys[: len(groups)])
-        within = (f"{column} {sign} {as_literal.format(row[sign])}" for _, _, sign in ends if row[sign] is not None)
-        return " AND ".join(["true", *same_keys, *within])
 
-    return F.expr(" OR ".join(["false", *map(condition, found)]))
+def _between(column: str, low: str | int | None, high: str | int | None, literal: Callable[..., str]) -> str:
+    ends = [(">=", low), ("<=", high)]
+    return " AND ".join(f"{column} {sign} {literal(end)}" for sign, end in ends if end is not None) or "true"
 
 
 def _key_literal(value: str | int) -> str:

@@ -2,8 +2,10 @@
 
 import itertools
 import random
+import re
 import statistics
 from collections import Counter
+from unittest.mock import MagicMock, Mock
 
 import pyarrow as pa
 import pytest
@@ -209,3 +211,33 @@ def test_scan_bounds_widen_as_they_are_merged_and_lose_no_row(spark, monkeypatch
     kept = plain.tuples(rows.where(wanted))
     assert len(kept) == passed
     assert {(1, "it's\\"), (9, "it's\\"), (4, ""), (5, "")} <= set(kept)
+
+
+@pytest.mark.parametrize("keys", [["topic", "part"], ["topic"], []])
+def test_scan_bounds_compare_a_row_with_few_of_many_ranges(spark, monkeypatch, keys):
+    parsing = Mock(wraps=F.expr)
+    monkeypatch.setattr(F, "expr", parsing)
+    ranges = spark.range(240).selectExpr("id % 6 AS topic", "id div 6 AS part", "10 * id AS low", "10 * id + 5 AS high")
+    bounds.scan_bounds(ranges, "value", keys, low="low", high="high", stretch=F.col("low"))
+    in_python = re.sub(r"(?<=\d)L", "", parsing.call_args.args[0]).lower().replace(" = ", " == ")
+    for number, beyond_low in itertools.product(range(0, 240, 7), [5, 6]):
+        row = MagicMock()
+        row.__getitem__.side_effect = {"topic": number % 6, "part": number // 6, "value": 10 * number + beyond_low}.get
+        assert eval(in_python.replace("true", "True"), {}, row) == (beyond_low == 5)
+        assert row.__getitem__.call_count <= 25
+
+
+def test_scan_bounds_pass_exactly_the_rows_in_overlapping_and_open_ranges(spark):
+    rng, topics = random.Random(1), ["", "B", "a", "it's", "é", "\uffff", "🚗"]
+    listed = [(topic, low, low + rng.randrange(40)) for topic in topics for low in rng.sample(range(-200, 200), 15)]
+    listed += [("a", None, -150), ("B", -100, None), ("é", None, None)]
+    ranges = spark.createDataFrame(listed, "topic string, low long, high long")
+    rows = spark.range(-250, 250).withColumn("topic", F.explode(F.lit([*topics, "other"])))
+    expected = {
+        (value, topic)
+        for value, (topic, low, high) in itertools.product(range(-250, 250), listed)
+        if (low is None or low <= value) and (high is None or value <= high)
+    }
+    wanted = bounds.scan_bounds(ranges, "id", ["topic"], low="low", high="high", stretch=F.struct("low", "high"))
+    assert plain.tuples(rows.where(wanted)) == sorted(expected)
+    assert rows.where(bounds.scan_bounds(ranges.limit(0), "id", ["topic"], low="low")).isEmpty()
