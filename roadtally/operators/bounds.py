@@ -35,13 +35,15 @@ def scan_bounds(
     low: str | None = None,
     high: str | None = None,
     stretch: Column | None = None,
+    max_ranges: int | None = None,
 ) -> Column:
     """A filter of literals that passes every row whose ``column`` lies in one of the ``ranges`` of its ``keys``.
 
     ``low`` and ``high`` name the ranges' inclusive ends, integers or times; a null or unnamed end is open.
     Keys are strings or integers, and never null. The ranges of one key are merged unless they differ in
-    ``stretch``. While more than ``MAX_RANGES`` are left, they are merged further, giving up the stretch
-    and then the keys from the last. The filter may so pass other rows too: keep the join for exactness.
+    ``stretch``. While more than ``max_ranges`` are left, by default ``MAX_RANGES``, they are merged further,
+    giving up the stretch and then the keys from the last. The filter may so pass other rows too: keep the
+    join for exactness.
     """
     ends = [(name, widest, sign) for name, widest, sign in [(low, F.min, ">="), (high, F.max, "<=")] if name]
     is_time = isinstance(ranges.schema[ends[0][0]].dataType, TimestampType)
@@ -49,7 +51,8 @@ def scan_bounds(
     merged = [F.when(F.every(F.isnotnull(name)), widest(as_number(name))).alias(sign) for name, widest, sign in ends]
 
     groups = [*keys] if stretch is None else [*keys, stretch]
-    while len(found := ranges.groupBy(*groups).agg(*merged).take(MAX_RANGES + 1)) > MAX_RANGES:
+    most = max_ranges or MAX_RANGES
+    while len(found := ranges.groupBy(*groups).agg(*merged).take(most + 1)) > most:
         groups.pop()
     return F.expr(_condition(found, keys[: len(groups)], column, as_literal.format))
 

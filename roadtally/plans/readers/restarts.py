@@ -16,6 +16,9 @@ from roadtally.sources.tables import CAR_MESSAGES, OFFSET_COMMITS, PARTITION
 from roadtally.storage import new_folder, store
 
 REPLAY_LOOKBACK_SEC = 36 * HOUR
+# More partitions share one bound per topic. A much longer filter makes the loop over the messages too large
+# for the JVM to compile.
+MAX_SCAN_BOUNDS = 32
 
 
 def current_positions(commits: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def current_positions(commits: DataFrame) -> DataFrame:
 
 def read_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Each row of the stored ``starts`` with its partition's messages from its ``start_offset`` on."""
-    tails = messages.where(scan_bounds(starts, "msg_offset", PARTITION, low="start_offset"))
+    tails = messages.where(scan_bounds(starts, "msg_offset", PARTITION, low="start_offset", max_ranges=MAX_SCAN_BOUNDS))
     return tails.join(broadcast_if_small(starts), PARTITION).where(F.col("msg_offset") >= F.col("start_offset"))
 
 

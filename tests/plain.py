@@ -102,6 +102,12 @@ def rows_scanned(result, folder):
     return count(result._jdf.queryExecution().executedPlan())
 
 
+def largest_generated_method(result):
+    """The size in bytes of the largest method in the code that Spark generates for a result."""
+    stages = result._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(place)._3().maxMethodCodeSize() for place in range(stages.size()))
+
+
 def pushed_filters(result):
     return " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(result)))
 

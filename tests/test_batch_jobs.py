@@ -180,6 +180,22 @@ def test_seeking_writes_the_starting_offsets(spark, folder):
     assert plain.tuples(spark.read.parquet(folder)) == [("cars", 0, 1)]
 
 
+@pytest.mark.parametrize("partitions", [32, 240])
+def test_resuming_many_partitions_is_exact_and_its_scan_can_be_compiled(spark, tmp_path, folder, settings, partitions):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows, commits = [], []
+    for number in range(partitions):
+        topic = f"cars.{number % 6}"
+        rows += sightings("ABC", 10 * number, topic=topic, partition=number) * 2
+        commits += [(2 * number + read, f"read {read}", topic, number, 10 * number + read, START) for read in (1, 2)]
+    messages = CAR_MESSAGES.read(spark, write_tables(tmp_path / "data", car_messages=rows))
+    counts = resume(messages, current_positions(frame(spark, commits, OFFSET_COMMITS)), folder)
+    unread = [("read 1", "B"), ("read 1", "C"), ("read 2", "C")]
+    assert plain.tuples(counts) == [(group, name, partitions) for group, name in unread]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert 0 < plain.largest_generated_method(counts) <= 8000
+
+
 def test_restarts_and_strict_counts_push_their_bounds_into_the_scan(spark, tmp_path, folder, settings, monkeypatch):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     rows = [*sightings("AB", 10, time=at(-60)), *sightings("C", 12), message(13, None)]
