@@ -2,33 +2,33 @@
 
 Running a tokenizer costs far more than looking a word up, and most words of a corpus have been seen
 before. Where a tokenizer ignores white space, each distinct word is therefore encoded only once.
-Arrow splits the texts, looks the words up and joins their ids; only new words reach Python.
+Arrow and NumPy split the texts, look the words up and join their ids; only new words reach Python.
 """
 
 import re
 import string
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Buffer, Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from roadtally.llm.arrays import runs
+from roadtally.llm.arrays import runs, scramble
 
 ID_BYTES = 4
 CACHED_WORDS = 800_000
-WORDS_PER_CHUNK = 50_000
-TEXT_BYTES_PER_STEP = 2 << 20
+CACHED_BYTES = 32 << 20
+TEXT_BYTES_PER_STEP = 512 << 10
 
 Encoder = Callable[[pa.Array], Iterator[bytes]]
 
-_ENCODED_WORDS = pa.schema([("word", pa.string()), ("ids", pa.binary())])
-
 # The letters of Latin-1, which Unicode normalisation never joins to their neighbours.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"{_LETTER}+")
+_PLAIN_WORD = f"^{_LETTER}+$"
 _TRIAL_TEXTS = [
     "  The Café's 12 naïve\tstraße-signs,  unmistakably\n\nÉCLAIRÉS!? 東京 (é.g.) end. ",
     *(f"word{mark} word{mark}s word{mark}{mark}" for mark in string.punctuation),
@@ -50,23 +50,22 @@ def text_encoder(tokenizer_json: str) -> Encoder:
 
 
 class _WordEncoder:
-    """Remembers the ids of the words seen so far. When full it keeps the older half, which has the common ones."""
-
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._split_word = tokenizer.model.tokenize
-        letters = re.findall(_LETTER, "".join(map(chr, range(256))))
-        self._model_letters = {ord(letter): self._as_model_input(letter) for letter in letters}
+        self._model_letters = pa.array(
+            [self._as_model_input(sign) if re.match(_LETTER, sign) else "" for sign in map(chr, range(256))]
+        )
         # Punctuation is set apart from the word before it, unless that could break up a special token.
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        marks = "".join(f"\\{mark}" for mark in string.punctuation if mark not in special)
-        self._word_end = f"({_LETTER})([{marks}\\t])"
-        self._cache = _ENCODED_WORDS.empty_table()
+        marks = set(string.punctuation) - set(special)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        self._cache = _WordCache()
 
     def whole(self, texts: pa.Array) -> Iterator[bytes]:
-        return (self._encode_text(text.as_py()) for text in texts)
+        return (pack_ids(self._ids_of(text.as_py())) for text in texts)
 
     def by_word(self, texts: pa.Array) -> Iterator[bytes]:
         for _, step in runs(np.cumsum(pc.binary_length(texts).to_numpy()) // TEXT_BYTES_PER_STEP):
@@ -76,34 +75,155 @@ class _WordEncoder:
             yield from encoded
 
     def _encode_step(self, texts: pa.Array) -> list[bytes]:
-        spaced = pc.replace_substring_regex(texts, self._word_end, r"\1 \2")
-        words = pc.ascii_split_whitespace(spaced.cast(pa.string()))
-        coded = pc.dictionary_encode(words.values)
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The cache is only read through: it is neither copied nor put in a hash table."""
-        cache = self._cache if len(self._cache) <= CACHED_WORDS else self._cache[: CACHED_WORDS // 2]
-        known = cache.filter(pc.is_in(cache["word"], words))
-        new_words = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        new_ids = [self._encode_word(word) for word in new_words.to_numpy(zero_copy_only=False)]
-        new = pa.table([new_words, new_ids], schema=_ENCODED_WORDS)
-        settled = len(cache) - len(cache) % WORDS_PER_CHUNK
-        self._cache = pa.concat_tables([cache[:settled], pa.concat_tables([cache[settled:], new]).combine_chunks()])
-        found = pa.concat_tables([known, new])
-        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
-
-    def _encode_word(self, word: str) -> bytes:
-        if not _PLAIN_WORD.fullmatch(word):
-            return self._encode_text(word)
-        # Plain letters are prepared one by one, which spares the tokenizer its costliest steps.
-        return pack_ids([token.id for token in self._split_word(word.translate(self._model_letters))])
-
-    def _encode_text(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        words, first_words = self._split(texts)
+        offsets, ids = _contents(self._cache.look_up(words, self._encode_words))
+        return [ids[start:end].tobytes() for start, end in pairwise(offsets[first_words].tolist())]
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the offsets of the texts among them."""
+        spaced = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        offsets, data = _contents(spaced.values)
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        is_cut[marks[_follows_letter(data, marks)]] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        return _binary(cuts, data), np.searchsorted(cuts, offsets[spaced.offsets.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        inputs = pc.replace_with_mask(words, is_plain, self._prepare(words.filter(is_plain)))
+        ids, offsets = [], [0]
+        for word, plain in zip(np.asarray(inputs).tolist(), np.asarray(is_plain).tolist()):
+            if plain:
+                for token in self._split_word(word):
+                    ids.append(token.id)
+            else:
+                ids += self._ids_of(word)
+            offsets.append(len(ids))
+        return _binary(np.array(offsets, np.int32) * ID_BYTES, pack_ids(ids))
+
+    def _prepare(self, plain_words: pa.Array) -> pa.Array:
+        """Plain letters are prepared one by one, which spares the tokenizer its costliest steps."""
+        letters = _contents(plain_words)[1].tobytes().decode().encode("latin-1")
+        offsets, data = _contents(self._model_letters.take(np.frombuffer(letters, np.uint8)))
+        first_letters = np.r_[0, np.cumsum(pc.utf8_length(plain_words).to_numpy())]
+        return _binary(offsets[first_letters], data).cast(pa.string())
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _as_model_input(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normal = letter if normalizer is None else normalizer.normalize_str(letter)
         return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+
+class _WordCache:
+    """Remembers the ids of the words seen so far. When full it keeps the half that was used most.
+
+    A word's hash names a pair of slots, and each slot a row that the word is compared with, so a look-up
+    costs the same however many words there are. A word that has lost its slot to another is encoded again.
+    """
+
+    def __init__(self):
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
+        self._rows = np.zeros(2 * CACHED_WORDS, np.int32)
+        self._uses = np.zeros(CACHED_WORDS, np.uint16)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word. ``encode`` is given the distinct ones that are not remembered."""
+        if len(self._words) > CACHED_WORDS or len(self._words.data) + len(self._ids.data) > CACHED_BYTES:
+            self._keep_most_used()
+        slots = self._slots(words)
+        rows = self._matching(self._rows.take(slots), words)
+        unknown = np.flatnonzero(rows == 0)
+        rows[unknown] = self._matching(self._rows[slots[unknown] ^ 1], words.take(unknown))
+        self._uses[rows] += 1
+        unknown = unknown[rows[unknown] == 0]
+        if len(unknown):
+            new = pc.dictionary_encode(words.take(unknown))
+            rows[unknown] = len(self._words) + new.indices.to_numpy()
+            self._add(new.dictionary, encode(new.dictionary))
+        return self._ids.take(rows)
+
+    def _matching(self, rows: np.ndarray, words: pa.Array) -> np.ndarray:
+        """For each word its row if that holds it, or else 0."""
+        # Lengths go first, so that a huge word is not copied for every short one that shares its slot.
+        rows = rows * (self._words.lengths(rows) == pc.binary_length(words).to_numpy())
+        return rows * np.asarray(pc.equal(self._words.take(rows), words))
+
+    def _add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Each word takes the less used slot of its pair. Of several that want one slot, the first gets it."""
+        slots, rows = self._slots(words)[::-1], len(self._words) + np.arange(len(words))[::-1]
+        holders = self._rows[np.stack([slots, slots ^ 1])]
+        own_uses, other_uses = np.where(holders == 0, 0, self._uses[holders] + 1)
+        slots ^= other_uses < own_uses
+        self._rows[slots] = rows
+        moved = (self._rows[slots] != rows) & (self._rows[slots ^ 1] == 0)
+        self._rows[slots[moved] ^ 1] = rows[moved]
+        self._words.extend(words)
+        self._ids.extend(ids)
+
+    def _keep_most_used(self) -> None:
+        ranked = 1 + np.argsort(~self._uses[1 : len(self._words)], kind="stable")[: CACHED_WORDS // 2]
+        kept = ranked[np.cumsum(self._words.lengths(ranked) + self._ids.lengths(ranked)) <= CACHED_BYTES // 2]
+        words, ids, uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
+        self._words, self._ids = _GrowingColumn(), _GrowingColumn()
+        self._rows[:] = self._uses[:] = 0
+        self._add(words, ids)
+        # Halving lets the words of later texts catch up.
+        self._uses[1 : len(self._words)] = uses - uses // 2
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        """Hashes the first eight bytes of each word, and of a longer one also the last eight and the length."""
+        offsets, data = _contents(words)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        eight_bytes = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=1)
+        beyond_word = (8 * np.maximum(8 - lengths, 0)).astype(np.uint8)
+        hashes = scramble(eight_bytes[starts] << beyond_word)
+        long = np.flatnonzero(lengths > 8)
+        hashes[long] += eight_bytes[offsets[long + 1] - 8] + lengths[long].astype(np.uint64)
+        return ((scramble(hashes) >> 32) * len(self._rows) >> 32).view(np.int64)
+
+
+class _GrowingColumn:
+    """Byte strings that, unlike an Arrow array, are added to in place. Row 0 is always the empty one."""
+
+    def __init__(self):
+        self._offsets, self.data = array("i", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        return _binary(self._offsets, self.data).take(rows)
+
+    def lengths(self, rows: np.ndarray) -> np.ndarray:
+        offsets = np.frombuffer(self._offsets, np.int32)
+        return offsets[1:].take(rows) - offsets.take(rows)
+
+    def extend(self, values: pa.Array) -> None:
+        offsets, data = _contents(values)
+        self._offsets.frombytes((offsets[1:] + len(self.data)).tobytes())
+        self.data += memoryview(data)
+
+
+def _follows_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a letter of Latin-1 ends just before each of some places in UTF-8 text."""
+    padded = np.pad(data, (2, 0))
+    lead, small = padded[places], padded[places + 1] | 0x20
+    # The byte C3 begins the characters from À to ÿ, of which only × and ÷ are no letters.
+    return ((small >= ord("a")) & (small <= ord("z"))) | ((lead == 0xC3) & (small != "÷".encode()[1]))
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets, from 0, and the bytes of a string or binary array."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+
+
+def _binary(offsets: np.ndarray | array, data: Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

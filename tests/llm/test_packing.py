@@ -4,10 +4,14 @@ import os
 import random
 import string
 import struct
+import time
+import timeit
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import islice, product
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,6 +72,50 @@ def test_a_short_text_takes_little_memory_however_many_words_are_remembered(ids_
     assert watched_pool.max_memory() < 1 << 20
 
 
+def test_a_short_text_takes_little_time_however_many_words_are_remembered():
+    encode = text_encoder(Path(tokenizer_path()).read_text("utf-8"))
+    texts = pa.array([prose(1, 100)])
+
+    def cpu_seconds():
+        return min(timeit.repeat(lambda: list(encode(texts)), timer=time.thread_time, number=5, repeat=20))
+
+    with_few_words = cpu_seconds()
+    list(encode(pa.array([" ".join(map("".join, product(string.ascii_lowercase, repeat=4)))])))
+    assert cpu_seconds() < 4 * with_few_words
+
+
+def test_a_common_word_is_tokenized_once_however_late_it_first_comes(ids_of, monkeypatch):
+    monkeypatch.setattr("roadtally.llm.tokens.CACHED_WORDS", 1000)
+    encode = text_encoder(Path(tokenizer_path()).read_text("utf-8"))
+    split_word = Mock(wraps=encode.__self__._split_word)
+    monkeypatch.setattr(encode.__self__, "_split_word", split_word)
+    for number in range(40):
+        text = prose(number, 100, vocabulary=10**9) + " latecomer" * (number >= 5)
+        assert list(encode(pa.array([text]))) == [pack_ids(ids_of(text)[:-1])]
+    assert split_word.call_args_list.count(call("latecomer")) == 1
+
+
+def test_words_that_differ_only_in_the_middle_or_in_length_keep_their_own_ids(ids_of):
+    encode = text_encoder(Path(tokenizer_path()).read_text("utf-8"))
+    texts = [f"overland{letter}carriage" for letter in string.ascii_lowercase] + ["\0" * n + "a" for n in range(12)]
+    for _ in range(2):
+        assert list(encode(pa.array(texts))) == [pack_ids(ids_of(text)[:-1]) for text in texts]
+
+
+def test_texts_without_spaces_do_not_pile_up_in_memory(ids_of, monkeypatch):
+    monkeypatch.setattr("roadtally.llm.tokens.CACHED_BYTES", 100_000)
+    encode = text_encoder(Path(tokenizer_path()).read_text("utf-8"))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for number in range(200):
+            text = f"{number}{'東京' * 500}"
+            assert list(encode(pa.array([text]))) == [pack_ids(ids_of(text)[:-1])]
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_tree_finds_the_first_bin_with_room():
     sizes = random.Random(1).choices(range(1, 101), k=512)
     room, expected = [100] * len(sizes), []
